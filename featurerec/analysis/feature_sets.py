@@ -40,7 +40,8 @@ def duplicate_feature_sets(catalog: DataFrame) -> DataFrame:
 
     The keeper is the group's lowest id, and ``same_ranks`` says whether the item ranks the set as it does.
     """
-    ranked = item_sets(catalog).select("item_id", "feature_set", F.map_values(rank_map(F.col("features"))).alias("ranks"))
+    ranks = F.map_values(rank_map(F.col("features")))
+    ranked = item_sets(catalog).select("item_id", "feature_set", ranks.alias("ranks"))
     groups = ranked.groupBy("feature_set").agg(
         F.min(F.struct("item_id", "ranks")).alias("keeper"), F.count("*").alias("group_size")
     )
@@ -61,7 +62,8 @@ def similar_feature_sets(catalog: DataFrame, threshold: Fraction = Fraction(3, 5
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The threshold must be above 1/2, so that different sets share two features, and at most 1.")
     sets = materialize(distinct_sets(catalog))
-    own, other = sets.select("set_id", "feature_set"), sets.select("set_id", "feature_set").toDF("other_set_id", "other_set")
+    own = sets.select("set_id", "feature_set")
+    other = own.toDF("other_set_id", "other_set")
     both = F.size(F.array_intersect("feature_set", "other_set"))
     either = F.size("feature_set") + F.size("other_set") - both
     similar = (
@@ -102,11 +104,11 @@ def frequent_feature_sets(catalog: DataFrame, min_support: int = 5, max_size: in
             F.struct("feature_id", (F.col("holders") / items).alias("share")).alias("last"),
         )
     )
+    combination = ["prefix", "last"]
     for _ in range(2, max_size + 1):
         tried = state.advance(_extend(extensions))
-        combination = ["prefix", "last"]
-        supported = tried.groupBy(*combination).agg(F.sum("copies").alias("support"), F.max("expected").alias("expected"))
-        found.append(materialize(supported.where(F.col("support") >= min_support)))
+        counted = tried.groupBy(*combination).agg(F.sum("copies").alias("support"), F.max("expected").alias("expected"))
+        found.append(materialize(counted.where(F.col("support") >= min_support)))
         extensions = lookup(tried, found[-1].select(*combination), combination, "left_semi")
     return reduce(DataFrame.union, found).select(
         F.array_append("prefix", F.col("last.feature_id")).alias("feature_ids"),
@@ -148,8 +150,8 @@ def _sets_sharing_rare_features(sets: DataFrame, threshold: Fraction) -> DataFra
     def reach(share: Fraction) -> Column:
         return F.col("size") - F.ceil(F.col("size") * share.numerator / share.denominator).cast("int") + 2
 
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "feature_id")))
-    prefixes = set_entries(sets).groupBy("set_id", "size").agg(F.slice(rarest_first, 1, reach(threshold)).alias("prefix"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("holders", "feature_id"))), 1, reach(threshold))
+    prefixes = set_entries(sets).groupBy("set_id", "size").agg(rarest.alias("prefix"))
     signatures = materialize(
         _ordered_pairs(prefixes, "prefix")
         .where(F.col("first.holders") > 1)

@@ -13,6 +13,7 @@ from featurerec.matching.join import FeatureJoin
 from featurerec.matching.positions import best_positions
 from featurerec.matching.search import top_matches
 from featurerec.matching.tally import tally_candidates
+from featurerec.operators.candidates import count_related
 from featurerec.operators.catalog import feature_postings
 from featurerec.operators.ranking import rank_recommendations
 from featurerec.plans.scratch import materialize
@@ -59,8 +60,7 @@ def recommendation_exposure(catalog: DataFrame) -> DataFrame:
         exposure = entries.agg(F.count("*").alias("in_lists"), *near_the_top, F.min("position").alias("best_position"))
     else:
         # An item is in as many lists as its own list has entries.
-        tallies = tally_candidates(postings, plain_scorer())
-        lengths = tallies.groupBy("item_id").agg(F.sum("candidates").alias("in_lists"))
+        lengths = count_related(postings).withColumnRenamed("related_count", "in_lists")
         leading = top_matches(join).groupBy(shown_item).agg(*near_the_top)
         exposure = lengths.join(leading, "item_id", "left").join(best_positions(split), "item_id")
     counts = ["in_lists", "in_top_ten", "in_first"]

@@ -14,14 +14,10 @@ def list_order(score: str = "score", tie_break: str = "other_id") -> list[Column
 
 def order_key(other_id: Column, score: Column) -> Column:
     """A struct that sorts ascending in list order. Unlike negation, the complement cannot overflow."""
-    return F.struct(F.bitwise_not(score).alias("complement"), other_id.alias("other_id"))
+    return F.struct(F.bitwise_not(score).alias("complement"), other_id.alias("other_id"), score.alias("score"))
 
 
 def entries_in_order(order_keys: Column) -> Column:
     """Sort an array of :func:`order_key` structs into a list of ``(other_id, score)`` entries."""
-    return F.transform(
-        F.sort_array(order_keys),
-        lambda key: F.struct(
-            key["other_id"].alias("other_id"), F.bitwise_not(key["complement"]).alias("score")
-        ),
-    )
+    keys = F.sort_array(order_keys)
+    return F.arrays_zip(keys["other_id"].alias("other_id"), keys["score"].alias("score"))

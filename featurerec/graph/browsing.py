@@ -55,9 +55,9 @@ def autoplay_loops(successors: DataFrame) -> DataFrame:
             "loop_id",
         )
     )
+    lead_in = (F.col("lead_in") + F.col("then.lead_in")).alias("lead_in")
     while not walks.where(~is_on_loop).isEmpty():
-        lead_in = F.col("lead_in") + F.col("then.lead_in")
-        walks = state.advance(_continued(walks).select("item_id", "then.ahead", lead_in.alias("lead_in"), "then.loop_id"))
+        walks = state.advance(_continued(walks).select("item_id", "then.ahead", lead_in, "then.loop_id"))
     return lookup(walks, loops, "loop_id").select("item_id", "loop_id", "loop_length", "lead_in")
 
 

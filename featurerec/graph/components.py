@@ -36,7 +36,9 @@ def connected_components(items: DataFrame, edges: DataFrame) -> DataFrame:
         for earlier in reversed(merges):
             final_roots = _follow(earlier, "root", final_roots)
         labels = materialize(_follow(labels, "root", final_roots))
-    components = labels.groupBy("root").agg(F.min("item_id").alias("component_id"), F.count("*").alias("component_size"))
+    components = labels.groupBy("root").agg(
+        F.min("item_id").alias("component_id"), F.count("*").alias("component_size")
+    )
     return lookup(labels, components, "root").drop("root")
 
 

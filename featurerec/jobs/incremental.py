@@ -7,7 +7,6 @@ one therefore knows which movies it still has to catch up on.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,9 @@ from featurerec.operators.candidates import inverted_index
 from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.operators.changes import as_changes, latest_changes
 from featurerec.operators.recommend import top_recommendations
-from featurerec.operators.refresh import list_differences, refresh_differences
+from featurerec.operators.refresh import refresh_differences
 from featurerec.plans.scratch import materialize
-from featurerec.sources.store import KeyedTable
+from featurerec.sources.store import REMOVED, KeyedTable
 from featurerec.sources.tables import CATALOG_SCHEMA, CHANGES, LISTS_SCHEMA, MOVIES
 
 
@@ -34,11 +33,10 @@ class StoredCatalog:
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. If there are none, nothing is written."""
         stored = self.table.read()
-        incoming = materialize(latest_changes(changes.select(*stored.columns)))
         stamp = F.struct("changed_at", "change_id")
-        stamps = stored.join(incoming, "item_id", "left_semi").select("item_id", stamp.alias("stored"))
-        is_newer = F.isnull("stored") | (stamp > F.col("stored"))
-        newer = materialize(incoming.join(stamps, "item_id", "left").where(is_newer).drop("stored"))
+        stamps = stored.where(F.col("change_id").isNotNull()).select("item_id", stamp.alias("stored"))
+        incoming = latest_changes(changes.select(*stored.columns)).join(stamps, "item_id", "left")
+        newer = materialize(incoming.where(F.isnull("stored") | (stamp > F.col("stored"))).drop("stored"))
         if not newer.isEmpty():
             self.table.merge(newer)
 
@@ -56,12 +54,13 @@ class Follower(ABC):
         if not table.versions():
             table.replace(self._build(), catalog.table.versions()[-1])
 
-    def catch_up(self) -> None:
-        """Take in all the catalog's merges that this table doesn't reflect yet."""
+    def catch_up(self) -> DataFrame:
+        """Take in all the catalog's merges that this table doesn't reflect yet, and return the edits."""
         reflected, current = self.table.versions()[-1], self.catalog.table.versions()[-1]
         if reflected < current:
-            changed = materialize(self.catalog.table.keys_merged_after(reflected))
-            self.table.merge(*self._edits(changed, reflected), version=current)
+            changed = materialize(self.catalog.table.added_after(reflected).select("item_id").distinct())
+            self.table.merge(self._edits(changed, reflected), current)
+        return self.table.added_after(reflected)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -72,37 +71,33 @@ class Follower(ABC):
         """All rows, for the current catalog."""
 
     @abstractmethod
-    def _edits(self, changed: DataFrame, reflected: int) -> tuple[DataFrame, DataFrame]:
-        """The rows to write and the keys to remove, given the movies changed since version ``reflected``."""
+    def _edits(self, changed: DataFrame, reflected: int) -> DataFrame:
+        """The rows to merge, given the movies changed since the catalog's version ``reflected``."""
 
 
 class StoredLists(Follower):
-    """Every movie's top list, in ``recommendations`` under ``folder``."""
+    """Every movie's top list, in ``recommendations`` under ``folder``.
+
+    An edit also records the ``old_score`` and ``old_position`` that it replaces, for serving stores.
+    """
 
     def __init__(self, folder: str, catalog: StoredCatalog, length: int = LIST_LENGTH) -> None:
         self.length = length
-        path = f"{folder}/recommendations"
-        super().__init__(catalog, KeyedTable(catalog.table.spark, path, LISTS_SCHEMA, ["item_id", "other_id"]))
+        schema = f"{LISTS_SCHEMA}, old_score bigint, old_position int"
+        table = KeyedTable(catalog.table.spark, f"{folder}/recommendations", schema, ["item_id", "other_id"])
+        super().__init__(catalog, table)
 
     def read(self) -> DataFrame:
         """``item_id, other_id, score, position``."""
-        return self.table.read()
-
-    def differences_since(self, version: int) -> DataFrame:
-        """What a serving store that holds ``version`` must add, update or drop."""
-        touched = self.table.keys_merged_after(version)
-        old, new = (rows.join(touched, self.table.key, "left_semi") for rows in (self.table.read(version), self.read()))
-        return list_differences(old, new)
+        return self.table.read().drop("old_score", "old_position")
 
     def _build(self) -> DataFrame:
         return top_recommendations(self.catalog.read(), self.length)
 
-    def _edits(self, changed: DataFrame, reflected: int) -> tuple[DataFrame, DataFrame]:
-        differences = materialize(refresh_differences(self.read(), self.catalog.read(), changed, self.length))
-        entries = differences.select(
-            "item_id", "other_id", F.col("new_score").alias("score"), F.col("new_position").alias("position")
-        )
-        return entries.where(F.col("score").isNotNull()), entries.where(F.col("score").isNull())
+    def _edits(self, changed: DataFrame, reflected: int) -> DataFrame:
+        differences = refresh_differences(self.read(), self.catalog.read(), changed, self.length)
+        entries = differences.withColumnsRenamed({"new_score": "score", "new_position": "position"})
+        return entries.withColumn(REMOVED, F.isnull("score"))
 
 
 class StoredIndex(Follower):
@@ -120,30 +115,31 @@ class StoredIndex(Follower):
         return inverted_index(self.table.read()).withColumn("holders", F.size("items").cast("long"))
 
     def _build(self) -> DataFrame:
-        return self._entries(self.catalog.read())
-
-    def _edits(self, changed: DataFrame, reflected: int) -> tuple[DataFrame, DataFrame]:
-        old = self._entries(self.catalog.read(reflected).join(changed, "item_id", "left_semi"))
-        new = self._entries(self.catalog.read().join(changed, "item_id", "left_semi"))
-        signed = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
-        net = materialize(signed.groupBy(*self.table.key).agg(F.sum("sign").alias("sign")))
-        return net.where(F.col("sign") > 0).drop("sign"), net.where(F.col("sign") < 0)
+        return feature_postings(self.catalog.read()).select(*self.table.key)
 
-    def _entries(self, catalog: DataFrame) -> DataFrame:
-        return feature_postings(catalog).select(*self.table.key)
+    def _edits(self, changed: DataFrame, reflected: int) -> DataFrame:
+        old, new = (
+            feature_postings(catalog.join(changed, "item_id", "left_semi")).withColumn("sign", F.lit(sign))
+            for catalog, sign in ((self.catalog.read(reflected), -1), (self.catalog.read(), 1))
+        )
+        net = old.union(new).groupBy(*self.table.key).agg(F.sum("sign").alias("sign"))
+        return net.where(F.col("sign") != 0).select(*self.table.key, (F.col("sign") < 0).alias(REMOVED))
 
 
 def arrival_batches(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Divide a log into about equal batches, in order of ``received_at``."""
-    arrival = F.unix_micros("received_at")
     shares = [number / batches for number in range(1, batches)]
-    cuts = changes.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
-    for after, until in pairwise([None, *(cuts or []), None]):
-        batch = changes if after is None else changes.where(F.col("received_at") > F.timestamp_micros(F.lit(after)))
-        yield batch if until is None else batch.where(F.col("received_at") <= F.timestamp_micros(F.lit(until)))
+    cuts = changes.agg(F.percentile_approx(F.unix_micros("received_at"), shares)).first()[0] if shares else None
+    for cut in cuts or []:
+        has_arrived = F.col("received_at") <= F.timestamp_micros(F.lit(cut))
+        yield changes.where(has_arrived)
+        changes = changes.where(~has_arrived)
+    yield changes
 
 
-def upsert_changes(spark: SparkSession, movies_path: str, changes_path: str, output: str, batches: int = 3) -> DataFrame:
+def upsert_changes(
+    spark: SparkSession, movies_path: str, changes_path: str, output: str, batches: int = 3
+) -> DataFrame:
     """Merge a log of changes into the stored catalog, batch by batch, and return the catalog."""
     catalog = StoredCatalog(output, MOVIES.read(spark, movies_path))
     for batch in arrival_batches(CHANGES.read(spark, changes_path), batches):
@@ -154,10 +150,12 @@ def upsert_changes(spark: SparkSession, movies_path: str, changes_path: str, out
 def refresh_lists(
     spark: SparkSession, movies_path: str, changes_path: str, output: str, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Bring the stored top lists up to date with a log of changes, and return the entries that differ."""
+    """Bring the stored top lists up to date with a log of changes, and return the entries that differ.
+
+    The rows are ``item_id, other_id, old_score, old_position, new_score, new_position``.
+    """
     catalog = StoredCatalog(output, MOVIES.read(spark, movies_path))
     lists = StoredLists(output, catalog, length)
-    before = lists.table.versions()[-1]
     catalog.merge(CHANGES.read(spark, changes_path))
-    lists.catch_up()
-    return lists.differences_since(before)
+    edits = lists.catch_up().withColumnsRenamed({"score": "new_score", "position": "new_position"})
+    return edits.select("item_id", "other_id", "old_score", "old_position", "new_score", "new_position")

@@ -26,13 +26,14 @@ class ResumableRun:
         self._postings = Table(spark, f"{output}/postings", f"{POSTINGS_SCHEMA}, shard int")
         self._recs = Table(spark, f"{output}/recs", RECS_SCHEMA)
 
-    def run(self, movies_path: str, shards: int = 16, stop_after: int | None = None) -> list[int]:
+    def run(self, movies_path: str, shards: int, stop_after: int | None = None) -> list[int]:
         """Work on the unfinished shards, or on ``stop_after`` of them, and return the ones worked on."""
         if shards < 1:
             raise ValueError("A run needs at least one shard.")
-        shard = F.pmod(F.xxhash64("item_id"), F.lit(shards)).cast("int")
-        catalog = load_catalog(MOVIES.read(self.spark, movies_path))
-        self._postings.replace(feature_postings(catalog).withColumn("shard", shard), version=0)
+        if not self._postings.versions():
+            shard = F.pmod(F.xxhash64("item_id"), F.lit(shards)).cast("int")
+            catalog = load_catalog(MOVIES.read(self.spark, movies_path))
+            self._postings.replace(feature_postings(catalog).withColumn("shard", shard))
 
         postings = self._postings.read()
         planned = {row["shard"] for row in postings.select("shard").distinct().collect()}
@@ -54,3 +55,10 @@ class ResumableRun:
         if not self.is_complete():
             raise RuntimeError(f"The run in {self._folder.path} has not finished.")
         return self._recs.read()
+
+
+def store_lists(spark: SparkSession, movies_path: str, output: str, shards: int = 16) -> DataFrame:
+    """Store and return the whole lists as a nested table, continuing the run in ``output`` if there is one."""
+    run = ResumableRun(spark, output)
+    run.run(movies_path, shards)
+    return run.read()

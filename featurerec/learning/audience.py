@@ -35,11 +35,9 @@ class AudienceModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "AudienceModel":
-        """Learn from ``item_id, features, target`` rows."""
-        mean = training.agg(F.avg("target")).first()[0]
-        if mean is None:
-            raise ValueError("There is no item to learn from.")
-        postings = feature_postings(training.withColumn("own_surplus", F.col("target") - mean), ["item_id", "own_surplus"])
+        """Learn from ``item_id, features, target`` rows. Without any, the model expects no audience."""
+        centred = training.withColumn("own_surplus", F.col("target") - _mean_target(training))
+        postings = feature_postings(centred, ["item_id", "own_surplus"])
         records = materialize(
             postings.groupBy("feature_id").agg(F.count("*").alias("holders"), F.sum("own_surplus").alias("surplus"))
         )
@@ -51,7 +49,10 @@ class AudienceModel:
             VectorAssembler(inputCols=_INPUTS, outputCol="inputs"),
             LinearRegression(featuresCol="inputs", labelCol="target", regParam=0.01, solver="normal"),
         ]
-        return cls(records, Pipeline(stages=stages).fit(materialize(_with_inputs(training, without_itself))))
+        examples = materialize(_with_inputs(training, without_itself).select(*_INPUTS, "target"))
+        if examples.isEmpty():
+            examples = training.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in examples.columns))
+        return cls(records, Pipeline(stages=stages).fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AudienceModel":
@@ -72,15 +73,18 @@ class AudienceModel:
 
 def forecast_quality(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:
     """The held-out mean squared error beside that of always guessing the training mean."""
-    mean = training.agg(F.avg("target")).first()[0]
     errors = predicted.agg(
         F.count("*").alias("held_out_rows"),
         F.avg((F.col("target") - F.col("predicted")) ** 2).alias("model_squared_error"),
-        F.avg((F.col("target") - mean) ** 2).alias("constant_squared_error"),
+        F.avg((F.col("target") - _mean_target(training)) ** 2).alias("constant_squared_error"),
     )
     return errors.first().asDict()
 
 
+def _mean_target(training: DataFrame) -> float:
+    return training.agg(F.avg("target")).first()[0] or 0.0
+
+
 def _with_inputs(items: DataFrame, postings_with_records: DataFrame) -> DataFrame:
     appeal, fame = F.col("surplus") / (F.col("holders") + _PRIOR_HOLDERS), F.log1p("holders")
     inputs = postings_with_records.groupBy("item_id").agg(

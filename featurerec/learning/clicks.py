@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurerec.analysis.evaluation import click_counts
@@ -107,9 +107,9 @@ class ClickRanker:
     @classmethod
     def fit(cls, described: DataFrame) -> "ClickRanker":
         """Learn from the rows whose ``clicked`` is known."""
-        examples = _labelled(described)
-        if examples.isEmpty():
-            raise ValueError("There is no impression with a known outcome to learn from.")
+        # Laplace smoothing: one click and one miss keep the fit finite even if the log lacks either.
+        prior = described.sparkSession.range(2, numPartitions=1).select(*[F.lit(0)] * len(_INPUTS), "id")
+        examples = _labelled(described).select(*_INPUTS, "label").union(prior)
         stages = [VectorAssembler(inputCols=_INPUTS, outputCol="features"), LogisticRegression(regParam=1e-3)]
         return cls(Pipeline(stages=stages).fit(examples))
 
@@ -129,6 +129,18 @@ class ClickRanker:
         return self.pipeline.transform(described).select(*described.columns, bounded.alias("click_probability"))
 
 
+def rerank_lists(lists: DataFrame, catalog: DataFrame, feature_names: DataFrame, ranker: ClickRanker) -> DataFrame:
+    """Reorder short lists by each entry's ``click_probability`` in the first slot.
+
+    The rows are ``item_id, other_id, score, click_probability, position`` and the earlier ``old_position``.
+    """
+    offers = lists.select("item_id", "other_id", F.col("position").alias("old_position"), F.lit(1).alias("slot"))
+    predicted = ranker.predict(describe_impressions(materialize(offers), catalog, feature_names))
+    position = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("click_probability"), "old_position"))
+    reranked = predicted.withColumn("position", position)
+    return reranked.select("item_id", "other_id", "score", "click_probability", "position", "old_position")
+
+
 def click_quality(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:
     """Held-out log loss beside that of the training click rate, and ROC area beside the plain score's."""
     held_out = _labelled(predicted)

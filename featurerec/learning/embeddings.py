@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurerec.learning.factorization import column_factors, norm, project, scaled
+from featurerec.learning.factorization import column_factors, project, with_unit_vectors
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import with_group_size
 
@@ -21,6 +21,6 @@ def learn_embeddings(postings: DataFrame, dimensions: int = 64, passes: int = 3,
     weight = F.col("feature_rank") ** -0.5 * F.col("holders") ** -_FEATURE_DAMPING
     entries = materialize(counted.select("item_id", "feature_id", weight).toDF("row", "column", "weight"))
     vectors = project(entries, column_factors(entries, dimensions, passes, seed), "row", dimensions)
-    measured = materialize(vectors.withColumn("norm", norm(F.col("vector"))))
-    unit = scaled(F.col("vector"), F.zeroifnull(F.try_divide(F.lit(1), "norm")))
-    return measured.select(F.col("row").alias("item_id"), unit.cast("array<float>").alias("embedding"))
+    return with_unit_vectors(vectors).select(
+        F.col("row").alias("item_id"), F.col("vector").cast("array<float>").alias("embedding")
+    )

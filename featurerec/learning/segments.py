@@ -40,15 +40,16 @@ def learn_segments(
         raise ValueError("The numbers of segments and passes must be positive.")
     center_state, fit_state = LoopState(), LoopState()
     assigned = materialize(_first_segments(materialize(distinct_sets(catalog)), segments, seed))
+    similarity = F.col("cosines")[F.col("segment")]
+    would_move = F.array_max("cosines") > similarity + _TIE
+    next_segment = F.when(would_move, _nearest()).otherwise(F.col("segment"))
     for _ in range(max_passes):
         centers = center_state.advance(_centers(assigned))
         fitted = fit_state.advance(assigned.join(_cosines(assigned, centers, segments), "set_id"))
-        similarity = F.col("cosines")[F.col("segment")]
-        would_move = F.array_max("cosines") > similarity + _TIE
         moving = fitted.agg(F.sum(F.when(would_move, F.col("copies"))) / F.sum("copies")).first()[0] or 0
         if moving <= tolerance:
             break
-        assigned = fitted.withColumn("segment", F.when(would_move, _nearest()).otherwise(F.col("segment"))).drop("cosines")
+        assigned = fitted.withColumn("segment", next_segment).drop("cosines")
     members = lookup(item_sets(catalog), fitted.withColumn("similarity", similarity), "feature_set")
     return Segmentation(members.select("item_id", "segment", "similarity"), centers)
 
@@ -87,9 +88,10 @@ def _coordinates(sets: DataFrame) -> DataFrame:
 
 def _centers(assigned: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("segment").agg(F.sum("copies").alias("items"))
-    sums = _coordinates(assigned).groupBy("segment", "feature_id").agg(F.sum(F.col("coordinate") * F.col("copies")).alias("sum"))
-    means = sums.join(F.broadcast(sizes), "segment")
-    return means.select("segment", "feature_id", (F.col("sum") / F.col("items")).alias("weight"))
+    # The sizes are one row per segment.
+    coordinates = _coordinates(assigned.join(F.broadcast(sizes), "segment"))
+    weight = F.sum(F.col("coordinate") * F.col("copies") / F.col("items"))
+    return coordinates.groupBy("segment", "feature_id").agg(weight.alias("weight"))
 
 
 def _cosines(sets: DataFrame, centers: DataFrame, segments: int) -> DataFrame:

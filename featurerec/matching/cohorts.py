@@ -122,8 +122,8 @@ class HotSplit:
         return self.join.with_score(sums)
 
     def near_pairs(self) -> DataFrame:
-        """The wanted near pairs, with the columns of :meth:`sum_blocks`."""
-        return self.join.wanted(self.sum_blocks(self.join.gathered(self.near_blocks(), self.near_fan_out)))
+        """The near pairs without self-matches, with the columns of :meth:`sum_blocks`."""
+        return self.sum_blocks(self.join.gathered(self.near_blocks(), self.near_fan_out)).where(self.join.is_other())
 
     @cached_property
     def cohort_join(self) -> FeatureJoin:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.scoring import Scorer, plain_scorer
-from featurerec.plans.tiles import ROWS_PER_TASK, FanOut, join_blocks, unpack
+from featurerec.plans.tiles import FanOut, join_blocks, unpack
 
 # The askers of a feature with more holders than this have too many matches to gather in one task.
-_MOST_HOLDERS_TO_GATHER = ROWS_PER_TASK // 10
+_MOST_HOLDERS_TO_GATHER = 200_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,14 +21,13 @@ class FeatureJoin:
     the scorer's inputs, and its other columns identify the asker: an item, a viewer, an edit. If
     ``item_id`` is among them, an asker is not its own candidate.
 
-    ``excluded`` holds pairs to leave out, as some key columns and ``other_id``. Set ``uneven_askers`` if
-    a single asker may have a large share of all postings. ``measured`` saves counting the postings again.
+    Set ``uneven_askers`` if a single asker may have a large share of all postings. ``measured`` saves
+    counting the postings again.
     """
 
     asking: DataFrame
     offered: DataFrame
     scorer: Scorer = field(default_factory=plain_scorer)
-    excluded: DataFrame | None = None
     uneven_askers: bool = False
     measured: FanOut | None = None
 
@@ -67,7 +66,8 @@ class FeatureJoin:
         """
         if self.uneven_askers or fan_out.most_right_rows > _MOST_HOLDERS_TO_GATHER:
             return blocks
-        return blocks.repartition(fan_out.partitions, *self.key)
+        # Sorting the few blocks leaves the many pairs nearly in order, which makes ranking them cheap.
+        return blocks.repartition(fan_out.pair_partitions, *self.key).sortWithinPartitions(*self.key)
 
     def gathered_blocks(self) -> DataFrame:
         """Each asking posting with blocks of the ``other_id, other_rank`` of its feature's holders."""
@@ -84,27 +84,21 @@ class FeatureJoin:
         return {name: term(posting, F.col("other_rank")) for name, term in self.scorer.terms.items()}
 
     def sums(self) -> DataFrame:
-        """The key, ``other_id``, the scorer's sums and ``score`` for every pair, wanted or not."""
+        """The key, ``other_id``, the scorer's sums and ``score`` for every pair, self-matches included."""
         summed = [F.sum(term).alias(name) for name, term in self.terms().items()]
         return self.with_score(self.matches().groupBy(*self.key, "other_id").agg(*summed))
 
     def scores(self) -> DataFrame:
         """The key, ``other_id``, the scorer's sums and ``score`` for every candidate of every asker."""
-        return self.wanted(self.sums())
+        return self.sums().where(self.is_other())
 
     def with_score(self, sums: DataFrame) -> DataFrame:
         """Derive ``score`` from the sums, unless it is one of them."""
         return sums if self.scorer.total is None else sums.withColumn("score", self.scorer.total())
 
-    def wanted(self, pairs: DataFrame, exempt: Column | None = None) -> DataFrame:
-        """Remove self-matches and excluded pairs, except for the rows where ``exempt`` holds."""
-        exempt = F.lit(False) if exempt is None else exempt
-        if "item_id" in self.key:
-            pairs = pairs.where(exempt | ~F.col("item_id").eqNullSafe(F.col("other_id")))
-        if self.excluded is not None:
-            barred = self.excluded.withColumn("_exempt", F.lit(False))
-            pairs = pairs.withColumn("_exempt", exempt).join(barred, barred.columns, "left_anti").drop("_exempt")
-        return pairs
+    def is_other(self) -> Column:
+        """Whether a pair's ``other_id`` is something else than the asker itself."""
+        return F.col("item_id") != F.col("other_id") if "item_id" in self.key else F.lit(True)
 
 
 def as_other(postings: DataFrame, *extra: Column) -> DataFrame:

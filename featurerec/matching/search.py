@@ -5,6 +5,7 @@ winners, something better may have been missed, and that asker alone is searched
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from featurerec.matching.cohorts import HotSplit, split_hot
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.shortlist import CUT, shortlist
 from featurerec.plans.scratch import materialize
-from featurerec.plans.skew import top_per_group
+from featurerec.plans.skew import top_per_group, top_per_group_except
 from featurerec.plans.tiles import FanOut, join_blocks
 
 # How far the first shortlist reaches beyond the wanted length, and how fast later ones grow.
@@ -22,18 +23,28 @@ _SLACK = 6
 _GROWTH = 16
 
 
-def top_matches(join: FeatureJoin, length: int = LIST_LENGTH) -> DataFrame:
-    """The first ``length`` rows of each asker's list, with the columns of ``join.scores`` and ``position``."""
+def top_matches(join: FeatureJoin, length: int = LIST_LENGTH, excluded: DataFrame | None = None) -> DataFrame:
+    """The first ``length`` rows of each asker's list, with the columns of ``join.scores`` and ``position``.
+
+    ``excluded`` has the asker's key and the ``other_id`` of entries to take out of the whole lists first.
+    """
     if length < 1:
         raise ValueError("A list must have room for at least one entry.")
-    return search(join, lambda pairs: top_per_group(pairs, join.key, list_order(), length), length + _SLACK)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        if excluded is None:
+            return top_per_group(pairs, join.key, list_order(), length)
+        real_entries = excluded.withColumn(CUT, F.lit(False))
+        return top_per_group_except(pairs, join.key, list_order(), length, real_entries)
+
+    return search(join, best, length + _SLACK)
 
 
 def likely_top_matches(join: FeatureJoin, length: int = LIST_LENGTH) -> DataFrame:
     """Like :func:`top_matches`, but in one pass over the shortest useful shortlist.
 
-    Scores are exact. An entry can only be missed where a shared feature earns negative points or pairs are
-    excluded, because that pushes shortlisted candidates behind unseen ones.
+    Scores are exact. An entry can only be missed where a shared feature earns negative points, because
+    that pushes shortlisted candidates behind unseen ones.
     """
     split = split_hot(join)
     pairs = join.scores() if split is None else _candidates(split, length + 1).where(~F.col(CUT)).drop(CUT)
@@ -45,9 +56,7 @@ def matches_reaching(join: FeatureJoin, threshold: int) -> DataFrame:
     return search(join, lambda pairs: pairs.where(F.col("score") >= threshold))
 
 
-def search(
-    join: FeatureJoin, keep: Callable[[DataFrame], DataFrame], depth: int = LIST_LENGTH + _SLACK
-) -> DataFrame:
+def search(join: FeatureJoin, keep: Callable[[DataFrame], DataFrame], depth: int = LIST_LENGTH + _SLACK) -> DataFrame:
     """The same rows as ``keep(join.scores())``.
 
     ``keep`` must choose a leading stretch of each asker's list, such as the first ten entries or all
@@ -58,15 +67,12 @@ def search(
         kept = materialize(keep(_candidates(split, depth)))
         unsettled = kept.where(CUT).select(*join.key)
         if unsettled.isEmpty():
-            result = kept.drop(CUT)
             break
-        settled.append(kept.join(unsettled, join.key, "left_anti").drop(CUT))
+        settled.append(kept.join(unsettled, join.key, "left_anti"))
         join, tried, depth = join.restricted_to(unsettled), depth, depth * _GROWTH
     else:
-        result = keep(join.scores())
-    for earlier in settled:
-        result = result.unionByName(earlier)
-    return result
+        kept = keep(join.scores().withColumn(CUT, F.lit(False)))
+    return reduce(DataFrame.unionByName, settled, kept).drop(CUT)
 
 
 def _candidates(split: HotSplit, depth: int) -> DataFrame:
@@ -79,4 +85,4 @@ def _candidates(split: HotSplit, depth: int) -> DataFrame:
     far = join_blocks(split.asking.members, listed, "cohort", far_fan_out).drop("cohort")
     blocks = split.near_blocks(F.lit(False).alias(CUT)).unionByName(far, allowMissingColumns=True)
     fan_out = FanOut(split.near_fan_out.counts, [*split.near_fan_out.bands, *far_fan_out.bands])
-    return join.wanted(split.sum_blocks(join.gathered(blocks, fan_out), CUT).drop("hot"), exempt=F.col(CUT))
+    return split.sum_blocks(join.gathered(blocks, fan_out), CUT).drop("hot").where(F.col(CUT) | join.is_other())

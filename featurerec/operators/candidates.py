@@ -1,13 +1,16 @@
 """Which items share features, regardless of rank.
 
 The nested forms put a whole set in one row, because that is their result. For features with very many
-holders, prefer the flat forms: the postings themselves and :func:`candidate_pairs`.
+holders, prefer the forms whose rows are bounded: :func:`paged_index` and :func:`candidate_pairs`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurerec.functions.scoring import Scorer, count_term
 from featurerec.matching.join import FeatureJoin
+from featurerec.matching.tally import tally_candidates
+from featurerec.plans.sequences import Sequences
 from featurerec.plans.skew import lookup
 from featurerec.plans.tiles import BLOCK
 
@@ -27,6 +30,16 @@ def inverted_index(postings: DataFrame) -> DataFrame:
     return postings.groupBy("feature_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
 
 
+def paged_index(postings: DataFrame, page_size: int = 100) -> DataFrame:
+    """``feature_id, page, items``: the inverted index cut into pages, which are numbered from 1."""
+    if page_size < 1:
+        raise ValueError("A page must have room for at least one item.")
+    holders = Sequences.of(postings.select("feature_id", "item_id"), ["feature_id"], ["item_id"])
+    page = F.call_function("div", F.col("earlier"), F.lit(page_size)) + 1
+    pages = holders.sum_before("earlier", F.lit(1)).rows.groupBy("feature_id", page.alias("page"))
+    return pages.agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+
+
 def feature_peers(postings: DataFrame) -> DataFrame:
     """``item_id, feature_id, peers``: the feature's other holders, ascending; empty for a sole holder."""
     return _other_holders(postings, ["item_id", "feature_id"], "peers")
@@ -37,6 +50,14 @@ def related_items(postings: DataFrame) -> DataFrame:
     return _other_holders(postings, ["item_id"], "related")
 
 
+def count_related(postings: DataFrame) -> DataFrame:
+    """``item_id, related_count``: the exact size of each item's related set, without listing hot pairs."""
+    # Without ranks, the holders of hot features fall into far fewer cohorts.
+    tallies = tally_candidates(postings.withColumn("feature_rank", F.lit(1)), Scorer({"score": count_term}))
+    with_isolated = tallies.select("item_id", "candidates").union(postings.select("item_id", F.lit(0)))
+    return with_isolated.groupBy("item_id").agg(F.sum("candidates").alias("related_count"))
+
+
 def candidate_pairs(postings: DataFrame) -> DataFrame:
     """``item_id, other_id`` for different items that share a feature, once in each direction."""
     return FeatureJoin.within(postings).scores().select("item_id", "other_id")

@@ -48,10 +48,12 @@ def feature_postings(catalog: DataFrame, key: Sequence[str] = ("item_id",)) -> D
 
     Null elements and earlier repeats use up their positions, so the other ranks don't close the gap.
     """
-    places = catalog.select(*key, "features", F.posexplode("features").alias("index", "feature_id"))
-    feature_rank = F.col("index") + 1
-    counted = places.where(feature_rank == rank_of(F.col("features"), F.col("feature_id")))
-    return counted.select(*key, "feature_id", feature_rank.alias("feature_rank"))
+    return (
+        catalog.select(*key, F.reverse("features").alias("backwards"))
+        .select(*key, "backwards", F.posexplode("backwards").alias("index", "feature_id"))
+        .where(F.array_position("backwards", F.col("feature_id")) == F.col("index") + 1)
+        .select(*key, "feature_id", (F.array_size("backwards") - F.col("index")).alias("feature_rank"))
+    )
 
 
 def key_postings(
@@ -63,8 +65,9 @@ def key_postings(
 
 def catalog_from_credits(credits: DataFrame, arity: int = KEY_FEATURES) -> DataFrame:
     """The catalog of each item's best-billed features, from ``item_id, feature_id, billing`` rows."""
-    billed = credits.dropna(subset=["item_id", "feature_id"]).groupBy("item_id", "feature_id")
-    postings = key_postings(billed.agg(F.min("billing").alias("billing")), "item_id", [F.asc_nulls_last("billing")], arity)
+    credit = ["item_id", "feature_id"]
+    best_billed = credits.dropna(subset=credit).groupBy(credit).agg(F.min("billing").alias("billing"))
+    postings = key_postings(best_billed, "item_id", [F.asc_nulls_last("billing")], arity)
     return load_catalog(postings, feature="feature_id", order_by="feature_rank")
 
 

@@ -16,7 +16,8 @@ STRONG_SCORE = 24
 def shared_features(postings: DataFrame, weights: Weights = STANDARD) -> DataFrame:
     """The breakdown of every score: ``item_id, other_id, feature_id, item_rank, other_rank, points``."""
     join = FeatureJoin.within(postings)
-    return join.wanted(join.matches()).select(
+    matches = join.matches().where(join.is_other())
+    return matches.select(
         "item_id",
         "other_id",
         "feature_id",

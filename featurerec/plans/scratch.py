@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from featurerec.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -27,9 +32,28 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/featurerec/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table, whose true size the optimizer can see."""
-    return _write_and_read(rows, fresh_path(rows.sparkSession, "step"))
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a table, whose true size the optimizer can see.
+
+    The table is read back in the session ``reader``, by default the one that ``rows`` belong to.
+    """
+    return _write_and_read(rows, _scratch_folder(rows.sparkSession), reader or rows.sparkSession)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block or a decorated function materializes, once it has ended.
+
+    Outside a scope they stay, as Spark's own checkpoints do, because a lazy result may still need them.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.delete()
 
 
 class LoopState:
@@ -40,14 +64,21 @@ class LoopState:
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Store the next state. The DataFrame returned by the previous call becomes unreadable."""
-        folder = Folder(state.sparkSession, fresh_path(state.sparkSession, "loop"))
-        stored = _write_and_read(state, folder.path)
+        folder = _scratch_folder(state.sparkSession)
+        stored = _write_and_read(state, folder, state.sparkSession)
         if self._latest is not None:
             self._latest.delete()
         self._latest = folder
         return stored
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _scratch_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, fresh_path(spark, "scratch"))
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: Folder, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return reader.read.schema(rows.schema).parquet(folder.path)

@@ -42,6 +42,25 @@ def top_per_group(
     return trim(rows, group)
 
 
+def top_per_group_except(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, excluded: DataFrame
+) -> DataFrame:
+    """Like :func:`top_per_group`, after removing the rows that equal a row of ``excluded`` in its columns.
+
+    A group with ``n`` exclusions needs only its first ``limit + n`` rows. Each partition drops the others
+    where they are, which spares the anti-join from shuffling them all.
+    """
+    counts = excluded.groupBy(*group).agg(F.count("*").alias("_exclusions"))
+    leading = (
+        rows.withColumn(_SALT, F.spark_partition_id())
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*group, _SALT).orderBy(*order)))
+        .join(counts, list(group), "left")
+        .where(F.col("_place") <= limit + F.zeroifnull("_exclusions"))
+    )
+    allowed = leading.join(excluded, excluded.columns, "left_anti").select(*rows.columns)
+    return top_per_group(allowed, group, order, limit)
+
+
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering any group in one task."""
     return lookup(rows, rows.groupBy(group).agg(F.count("*").alias(name)), group)

@@ -16,8 +16,10 @@ from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 
 BLOCK = "block"
-ROWS_PER_TASK = 2_000_000
-MAX_PARTITIONS = 200_000
+ROWS_PER_TASK = 750_000
+MAX_PARTITIONS = 50_000
+# This many entries of a block are about as much work as one row of their own.
+_ENTRIES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,14 @@ class FanOut:
         return max((band.most_right_rows for band in self.bands), default=0)
 
     @property
-    def partitions(self) -> int:
-        """How many tasks should share the join's input and output."""
+    def block_partitions(self) -> int:
+        """How many tasks should share the join while its output is packed in blocks."""
+        rows = sum(band.left_rows + band.right_rows + band.pairs // _ENTRIES_PER_ROW for band in self.bands)
+        return partitions_for(self.counts.sparkSession, rows)
+
+    @property
+    def pair_partitions(self) -> int:
+        """How many tasks should share the join once its output is unpacked."""
         rows = sum(band.left_rows + band.right_rows + band.pairs for band in self.bands)
         return partitions_for(self.counts.sparkSession, rows)
 
@@ -84,11 +92,13 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return min(waves * cores, MAX_PARTITIONS)
 
 
-def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut) -> DataFrame:
+def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut, partitions: int = 0) -> DataFrame:
     """Each left row with the right rows of its key, as one or more rows that hold a bounded ``block``.
 
-    A block is a struct with one array for each other column of ``right``.
+    A block is a struct with one array for each other column of ``right``. The default number of
+    ``partitions`` suits blocks that are shuffled once more before they are unpacked.
     """
+    partitions = partitions or fan_out.block_partitions
     packed = [name for name in right.columns if name != on]
     tile_rows = settings.tile_rows(left.sparkSession)
     tile = []
@@ -100,17 +110,17 @@ def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut) ->
                 F.ceil(F.col("right_rows") / tile_rows).alias("_right_strips"),
             )
         )
-        left = _copy_to_tiles(left, grids, on, "_left_strip", "_right_strip", fan_out.partitions)
-        right = _copy_to_tiles(right, grids, on, "_right_strip", "_left_strip", fan_out.partitions)
+        left = _copy_to_tiles(left, grids, on, "_left_strip", "_right_strip", partitions)
+        right = _copy_to_tiles(right, grids, on, "_right_strip", "_left_strip", partitions)
         tile = ["_left_strip", "_right_strip"]
 
     blocks = (
-        right.repartition(fan_out.partitions, on, *tile)
+        right.repartition(partitions, on, *tile)
         .groupBy(on, *tile)
         .agg(F.collect_list(F.struct(*packed)).alias(BLOCK))
         .withColumn(BLOCK, F.struct(*(F.col(BLOCK)[name].alias(name) for name in packed)))
     )
-    return left.repartition(fan_out.partitions, on, *tile).join(blocks, [on, *tile]).drop(*tile)
+    return left.repartition(partitions, on, *tile).join(blocks.hint("merge"), [on, *tile]).drop(*tile)
 
 
 def unpack(blocks: DataFrame) -> DataFrame:
@@ -122,7 +132,8 @@ def unpack(blocks: DataFrame) -> DataFrame:
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """The inner join of two tables that have only the column ``on`` in common."""
-    return unpack(join_blocks(left, right, on, FanOut.measure(left, right, on)))
+    fan_out = FanOut.measure(left, right, on)
+    return unpack(join_blocks(left, right, on, fan_out, fan_out.pair_partitions))
 
 
 def _copy_to_tiles(

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurerec.functions.features import KEY_FEATURES
 from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.operators.recommend import top_recommendations
+from featurerec.sources.generate import DEFAULT_FEATURES, DEFAULT_ITEMS
 from featurerec.sources.tables import MOVIES
 
 
@@ -22,6 +24,12 @@ def top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_recommendations(movie_catalog(spark, data_dir))
 
 
+def drawn_catalog_size(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """The numbers of features and movies that scale the default drawn catalog up to a data folder's."""
+    movies = MOVIES.load(spark, data_dir).select("item_id").distinct().count()
+    return max(movies * DEFAULT_FEATURES // DEFAULT_ITEMS, KEY_FEATURES), movies
+
+
 POINTS = "(15 - 2 * a.feature_rank - abs(a.feature_rank - b.feature_rank))"
 ENTRIES = "list({'other_id': other_id, 'score': score} ORDER BY score DESC, other_id)"
 

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurerec.functions.features import KEY_FEATURES
-from featurerec.jobs import curate, export, incremental, ingest, publish
-from featurerec.jobs.resumable import ResumableRun
+from featurerec.jobs import curate, export, incremental, ingest, publish, resumable
 from featurerec.plans.scratch import fresh_path
 from featurerec.queries.common import (
     ENTRIES,
     WITH_CATALOG,
     changed_catalog_sql,
+    drawn_catalog_size,
     lines_sql,
     lists_sql,
     postings_sql,
 )
-from featurerec.sources.generate import DEFAULT_FEATURES, DEFAULT_ITEMS
 from featurerec.sources.lines import read_recommendation_lines
 from featurerec.sources.tables import AFFILIATE_LINES, CHANGES, CREDITS, FEATURE_NAMES, FEED, MOVIES
 
@@ -46,10 +44,8 @@ LINES_WITH_ISOLATED_SQL = f"""{_WITH_RECS},
 
 
 def recommend_generated_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the lists of a drawn catalog as large as the real one, at the default movies per feature."""
-    movies = MOVIES.load(spark, data_dir).select("item_id").distinct().count()
-    features = max(movies * DEFAULT_FEATURES // DEFAULT_ITEMS, KEY_FEATURES)
-    return export.export_generated(spark, fresh_path(spark, "generated"), (features, movies))
+    """Export the lists of a drawn catalog that is as large as the real one."""
+    return export.export_generated(spark, fresh_path(spark, "generated"), *drawn_catalog_size(spark, data_dir))
 
 
 def publish_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +87,8 @@ UNCOMMON_TOP_TEN_SQL = f"""{WITH_CATALOG},
 def resume_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole lists in two sittings: the first stops after one shard, the second finishes."""
     output = fresh_path(spark, "resumable")
-    ResumableRun(spark, output).run(MOVIES.path(data_dir), shards=3, stop_after=1)
-    resumed = ResumableRun(spark, output)
-    resumed.run(MOVIES.path(data_dir))
-    return resumed.read()
+    resumable.ResumableRun(spark, output).run(MOVIES.path(data_dir), shards=3, stop_after=1)
+    return resumable.store_lists(spark, MOVIES.path(data_dir), output)
 
 
 STORED_RECS_SQL = f"{_WITH_RECS} SELECT * FROM nested"

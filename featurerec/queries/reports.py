@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from featurerec.analysis import evaluation, feature_sets, features, lists, sketches
-from featurerec.queries.common import WITH_CATALOG, movie_catalog, movie_postings, pair_score_sql, position_sql
-from featurerec.sources.tables import FEATURE_NAMES, IMPRESSIONS, LIKES
+from featurerec.operators.changes import score_as_of
+from featurerec.queries.common import (
+    POINTS,
+    WITH_CATALOG,
+    movie_catalog,
+    movie_postings,
+    pair_score_sql,
+    position_sql,
+    postings_sql,
+)
+from featurerec.sources.tables import CHANGES, FEATURE_NAMES, IMPRESSIONS, LIKES
 
 
 def feature_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +181,30 @@ CLICK_RATES_SQL = f"""{WITH_CATALOG},
         FROM (SELECT DISTINCT * FROM impressions) i)
     SELECT score, slot, count(*) AS shown, count(*) FILTER (clicked) AS n_clicked, n_clicked / shown AS click_rate
     FROM scored WHERE COLUMNS(*) IS NOT NULL GROUP BY score, slot"""
+
+
+def score_impressions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of each past suggestion, by the features that both movies had when it was shown."""
+    impressions, changes = IMPRESSIONS.load(spark, data_dir), CHANGES.load(spark, data_dir)
+    return score_as_of(impressions, "impression_id", "shown_at", movie_catalog(spark, data_dir), changes)
+
+
+PAST_SCORES_SQL = f"""
+    WITH states AS (
+        SELECT DISTINCT item_id, -(2 ** 62)::BIGINT AS since, false AS deleted, features FROM movies
+        UNION ALL
+        SELECT item_id, epoch_us(changed_at), deleted, features FROM movie_changes
+        QUALIFY row_number() OVER (PARTITION BY item_id, changed_at ORDER BY change_id DESC) = 1),
+    sides AS (
+        SELECT impression_id, epoch_us(shown_at) AS shown, true AS is_source, item_id FROM impressions
+        UNION SELECT impression_id, epoch_us(shown_at), false, other_id FROM impressions),
+    present AS (
+        SELECT * FROM (SELECT * FROM sides ASOF JOIN states ON sides.item_id = states.item_id AND shown >= since)
+        WHERE NOT deleted),
+    postings AS ({postings_sql("present", "impression_id, is_source")}),
+    scores AS (
+        SELECT impression_id, sum({POINTS}) AS points FROM postings a JOIN postings b USING (impression_id, feature_id)
+        WHERE a.is_source AND NOT b.is_source GROUP BY ALL),
+    known AS (SELECT impression_id, 0 AS nothing_shared FROM present GROUP BY impression_id HAVING count(*) = 2)
+    SELECT DISTINCT impression_id, coalesce(points, nothing_shared)::BIGINT AS score
+    FROM impressions LEFT JOIN known USING (impression_id) LEFT JOIN scores USING (impression_id)"""

@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurerec.operators import candidates, catalog, ranking, scoring
+from featurerec.plans.scratch import fresh_path
 from featurerec.queries.common import (
     ENTRIES,
     WITH_CATALOG,
+    drawn_catalog_size,
     lines_sql,
     movie_catalog,
     movie_postings,
     pair_score_sql,
 )
-from featurerec.sources import lines
+from featurerec.sources import generate, lines
 from featurerec.sources.tables import CREDITS, EDITOR_PICKS, MOVIES, PAIR_REQUESTS, RANK_PROBES
 
 
+def generate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random catalog that is as large as the real one, for load tests."""
+    return generate.generate_catalog(spark, *drawn_catalog_size(spark, data_dir))
+
+
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits as one feature list per movie, in billing order."""
     return catalog.load_catalog(CREDITS.load(spark, data_dir), "item_id", "feature_id", order_by="billing")
@@ -70,6 +77,17 @@ INVERTED_INDEX_SQL = f"""{WITH_CATALOG}
     SELECT feature_id, list(item_id ORDER BY item_id) AS items FROM postings GROUP BY feature_id"""
 
 
+def paged_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that hold each feature, in pages of a hundred."""
+    return candidates.paged_index(movie_postings(spark, data_dir))
+
+
+PAGED_INDEX_SQL = f"""{WITH_CATALOG}
+    SELECT feature_id, (place + 99) // 100 AS page, list(item_id ORDER BY item_id) AS items
+    FROM (SELECT *, row_number() OVER (PARTITION BY feature_id ORDER BY item_id) AS place FROM postings)
+    GROUP BY ALL"""
+
+
 def feature_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature of each movie, its other holders."""
     return candidates.feature_peers(movie_postings(spark, data_dir))
@@ -91,6 +109,14 @@ RELATED_ITEMS_SQL = f"""{WITH_CATALOG}
     FROM (SELECT DISTINCT item_id FROM postings) LEFT JOIN lists USING (item_id) GROUP BY item_id"""
 
 
+def related_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact length of every movie's whole list."""
+    return candidates.count_related(movie_postings(spark, data_dir))
+
+
+RELATED_COUNTS_SQL = f"SELECT item_id, len(related) AS related_count FROM ({RELATED_ITEMS_SQL})"
+
+
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of movies that share a feature."""
     return candidates.candidate_pairs(movie_postings(spark, data_dir))
@@ -177,4 +203,11 @@ def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.format_recommendations(merge_recommendations(spark, data_dir))
 
 
+def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged editors' picks to a text folder, and read the lines back."""
+    output = fresh_path(spark, "picks")
+    lines.write_recommendations(merge_recommendations(spark, data_dir), output)
+    return lines.read_recommendation_lines(spark, output)
+
+
 PICK_LINES_SQL = lines_sql(f"({MERGED_PICKS_SQL})")

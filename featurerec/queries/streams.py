@@ -1,5 +1,7 @@
 """The streaming jobs, run until they have consumed the logs of a data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featurerec.plans.scratch import fresh_path
@@ -13,23 +15,24 @@ from featurerec.queries.common import (
     position_sql,
     postings_sql,
 )
-from featurerec.sources.tables import CHANGES, IMPRESSIONS, LIKES, MOVIES, Source
-from featurerec.streaming.attribution import Attribution, viewer_events
+from featurerec.sources.tables import MOVIES
+from featurerec.streaming.attribution import Attribution
 from featurerec.streaming.edits import CatalogUpserts, EditMatches, IndexUpdates, ListRefreshes
+from featurerec.streaming.job import StreamJob
 from featurerec.streaming.likes import LikeAnswers, TasteProfiles, TrendingFeatures
 from featurerec.streaming.visits import Visits
 
 _WITH_FINAL_POSTINGS = f"WITH final AS ({changed_catalog_sql()}), postings AS ({postings_sql('final')})"
 
 
-def _log(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    return source.stream(spark, source.path(data_dir))
+def _drained(new_job: Callable[[str, DataFrame], StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = new_job(fresh_path(spark, "stream"), MOVIES.load(spark, data_dir))
+    return job.drain(*(log.stream(spark, log.path(data_dir)) for log in job.logs))
 
 
 def stream_catalog_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after all deletes and well-formed edits."""
-    job = CatalogUpserts(fresh_path(spark, "catalog-upserts"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, CHANGES))
+    return _drained(CatalogUpserts, spark, data_dir)
 
 
 ACCEPTED_CATALOG_SQL = f"""
@@ -40,8 +43,7 @@ ACCEPTED_CATALOG_SQL = f"""
 
 def stream_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders of every feature after all edits."""
-    job = IndexUpdates(fresh_path(spark, "index-updates"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, CHANGES))
+    return _drained(IndexUpdates, spark, data_dir)
 
 
 FINAL_INDEX_SQL = f"""{_WITH_FINAL_POSTINGS}
@@ -51,8 +53,7 @@ FINAL_INDEX_SQL = f"""{_WITH_FINAL_POSTINGS}
 
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's top ten after all edits."""
-    job = ListRefreshes(fresh_path(spark, "list-refreshes"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, CHANGES))
+    return _drained(ListRefreshes, spark, data_dir)
 
 
 FINAL_TOP_TEN_SQL = f"{_WITH_FINAL_POSTINGS} {lists_sql('postings')} QUALIFY position <= 10"
@@ -60,8 +61,7 @@ FINAL_TOP_TEN_SQL = f"{_WITH_FINAL_POSTINGS} {lists_sql('postings')} QUALIFY pos
 
 def stream_match_changed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every edit in the published catalog."""
-    job = EditMatches(fresh_path(spark, "edit-matches"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, CHANGES))
+    return _drained(EditMatches, spark, data_dir)
 
 
 EDIT_MATCHES_SQL = f"""{WITH_CATALOG},
@@ -75,8 +75,7 @@ EDIT_MATCHES_SQL = f"""{WITH_CATALOG},
 
 def stream_like_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three recommendations in answer to every like."""
-    job = LikeAnswers(fresh_path(spark, "like-answers"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, LIKES))
+    return _drained(LikeAnswers, spark, data_dir)
 
 
 LIKE_ANSWERS_SQL = f"""{WITH_CATALOG}
@@ -86,8 +85,7 @@ LIKE_ANSWERS_SQL = f"""{WITH_CATALOG}
 
 def stream_trending_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most liked features, weighted by rank."""
-    job = TrendingFeatures(fresh_path(spark, "trending"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, LIKES))
+    return _drained(TrendingFeatures, spark, data_dir)
 
 
 TRENDING_SQL = f"""{WITH_CATALOG},
@@ -102,8 +100,7 @@ TRENDING_SQL = f"""{WITH_CATALOG},
 
 def stream_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's five favourite features."""
-    job = TasteProfiles(fresh_path(spark, "taste-profiles"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, LIKES))
+    return _drained(TasteProfiles, spark, data_dir)
 
 
 TASTE_PROFILES_SQL = f"""{WITH_LIKES}
@@ -113,8 +110,7 @@ TASTE_PROFILES_SQL = f"""{WITH_LIKES}
 
 def stream_session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewer's visits, each with one movie to suggest next."""
-    job = Visits(fresh_path(spark, "visits"), MOVIES.load(spark, data_dir))
-    return job.drain(_log(spark, data_dir, LIKES))
+    return _drained(Visits, spark, data_dir)
 
 
 VISITS_SQL = f"""{WITH_CATALOG},
@@ -139,8 +135,7 @@ VISITS_SQL = f"""{WITH_CATALOG},
 
 def stream_attribute_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each like that a suggestion led to, with that suggestion and its score."""
-    job = Attribution(fresh_path(spark, "attribution"), MOVIES.load(spark, data_dir))
-    return job.drain(viewer_events(_log(spark, data_dir, LIKES), _log(spark, data_dir, IMPRESSIONS)))
+    return _drained(Attribution, spark, data_dir)
 
 
 CREDITED_LIKES_SQL = f"""{WITH_CATALOG},

@@ -1,14 +1,17 @@
 """Lists that cover different features of an item, instead of repeating its lead actor."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurerec.functions.lists import list_order
 from featurerec.functions.scoring import Scorer, points_term
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.operators.catalog import feature_postings
 from featurerec.plans.scratch import materialize
-from featurerec.plans.skew import lookup
+from featurerec.plans.skew import lookup, top_per_group
 
 # One point of fresh score outweighs any difference in the whole score, which thus only breaks ties.
 _FRESH_POINT = 2**31
@@ -32,19 +35,21 @@ def diversify(catalog: DataFrame, length: int = 5) -> DataFrame:
     earlier pick has. Ties go to the entry earlier in the list. The rows are ``item_id, position,
     other_id, score, fresh_score``.
     """
-    catalog = materialize(catalog)
+    catalog = materialize(catalog.select("item_id", "features"))
     postings = feature_postings(catalog)
+
+    def picked(entries: DataFrame, turn: int) -> DataFrame:
+        with_features = lookup(entries, catalog.toDF("other_id", "other_features"), "other_id")
+        return materialize(with_features.withColumn("position", F.lit(turn)))
+
     join = FeatureJoin(postings.withColumn("is_fresh", F.lit(True)), postings, _FRESH_FIRST)
-    picks = _pick(join, catalog, 1)
+    picks = picked(top_matches(join, 1), 1)
+    is_fresh = ~F.array_contains("covered", F.col("feature_id")).eqNullSafe(True)
     for turn in range(2, length + 1):
         covered = picks.groupBy("item_id").agg(F.flatten(F.collect_list("other_features")).alias("covered"))
-        is_fresh = ~F.array_contains("covered", F.col("feature_id")).eqNullSafe(True)
         asking = postings.join(covered, "item_id").withColumn("is_fresh", is_fresh).drop("covered")
-        join = FeatureJoin(asking, postings, _FRESH_FIRST, excluded=picks.select("item_id", "other_id"))
-        picks = picks.unionByName(_pick(join, catalog, turn))
+        # Only the earlier picks can be ahead of this turn's.
+        leading = top_matches(replace(join, asking=asking, measured=join.fan_out), turn)
+        unpicked = leading.join(picks, ["item_id", "other_id"], "left_anti")
+        picks = picks.unionByName(picked(top_per_group(unpicked, ["item_id"], list_order(), 1), turn))
     return picks.select("item_id", "position", "other_id", F.col("whole_score").alias("score"), "fresh_score")
-
-
-def _pick(join: FeatureJoin, catalog: DataFrame, turn: int) -> DataFrame:
-    best = top_matches(join, 1).withColumn("position", F.lit(turn))
-    return materialize(lookup(best, catalog.select("item_id", "features").toDF("other_id", "other_features"), "other_id"))

@@ -7,51 +7,90 @@ from featurerec.functions.chance import random_below, random_fraction
 from featurerec.functions.features import shared_ranks
 from featurerec.functions.scoring import STANDARD, sum_of
 from featurerec.matching.cohorts import holder_limit
-from featurerec.matching.join import FeatureJoin, as_other
+from featurerec.matching.join import FeatureJoin
 from featurerec.operators.candidates import postings_of_features
 from featurerec.operators.catalog import feature_postings
-from featurerec.operators.scoring import with_both_lists
+from featurerec.operators.scoring import score_pairs, with_both_lists
 from featurerec.plans.scratch import materialize
 from featurerec.plans.sequences import Sequences
 from featurerec.plans.skew import lookup, top_per_group
+from featurerec.plans.tiles import tiled_join
 
-_PROPOSALS_PER_DRAW = 8
+_PROPOSALS_PER_DRAW = 4
+_PAIR = ["item_id", "other_id"]
 _DRAWS = ["item_id", "draw", "other_id", "score"]
 
 
 def sample_recommendations(catalog: DataFrame, draws: int = 3, seed: int = 42) -> DataFrame:
     """Draw from each list's positive entries in proportion to score, without replacement.
 
-    The rows are ``item_id, draw, other_id, score``. Items with a hot feature draw by proposing candidates,
-    which never spells out their lists. All other items, and the few whose proposals run out, finish by
-    a race over their whole list. Both ways follow the same distribution exactly.
+    The rows are ``item_id, draw, other_id, score``. Items with a hot feature draw by a lottery, which never
+    spells out their lists. All others hold a race over their whole list. Both ways follow the same
+    distribution exactly.
     """
     postings = feature_postings(catalog)
     join = FeatureJoin.within(postings)
     limit = holder_limit(join)
     if limit is None:
-        return _race(join.scores(), draws, seed).select(_DRAWS)
+        return _race(join.scores(), draws, seed)
 
     hot_features = join.fan_out.counts.where(F.col("right_rows") > limit)
-    proposers = join.restricted_to(postings_of_features(postings, hot_features)).asking
-    drawn = materialize(_draw_by_proposals(proposers, catalog, draws, seed))
-    made = drawn.groupBy("item_id").agg(F.max("draw").alias("made"))
-    unfinished = postings.join(made.where(F.col("made") == draws), "item_id", "left_anti")
-    remaining = FeatureJoin(unfinished, postings, excluded=drawn.select("item_id", "other_id"))
-    raced = _race(remaining.scores(), draws, seed).join(made, "item_id", "left")
-    continued = raced.withColumn("draw", F.col("draw") + F.zeroifnull("made")).where(F.col("draw") <= draws)
-    return drawn.union(continued.select(_DRAWS))
+    hot_items = materialize(postings_of_features(postings, hot_features).select("item_id").distinct())
+    ordinary = FeatureJoin(postings.join(hot_items, "item_id", "left_anti"), postings)
+    players = materialize(postings.join(hot_items, "item_id", "left_semi"))
+    return _race(ordinary.scores(), draws, seed).union(_lottery(players, catalog, draws, seed))
 
 
 def _race(scores: DataFrame, draws: int, seed: int) -> DataFrame:
     """Candidates arrive after exponential waits whose rates are their scores. The first to arrive win."""
-    wait = -F.log(random_fraction(seed, "item_id", "other_id")) / F.col("score")
-    return top_per_group(scores.where(F.col("score") > 0), ["item_id"], [wait, "other_id"], draws, "draw")
+    wait = -F.log(random_fraction(seed, *_PAIR)) / F.col("score")
+    winners = top_per_group(scores.where(F.col("score") > 0), ["item_id"], [wait, "other_id"], draws, "draw")
+    return winners.select(_DRAWS)
 
 
-def _draw_by_proposals(proposers: DataFrame, catalog: DataFrame, draws: int, seed: int) -> DataFrame:
+def _lottery(players: DataFrame, catalog: DataFrame, draws: int, seed: int) -> DataFrame:
+    """The draws of the items whose postings are ``players``, by rejection sampling.
+
+    A *cell* is the holders of one feature at one rank. They all earn a player the same points, and get that
+    many tickets each. The few players whose proposals run out finish by a race among their ticket holders.
+    """
+    cell_members = postings_of_features(feature_postings(catalog), players).select(
+        F.struct("feature_id", "feature_rank").alias("cell"), F.col("item_id").alias("other_id")
+    )
+    holders = materialize(Sequences.of(cell_members, ["cell"], ["other_id"]).sum_before("slot", F.lit(1)).rows)
+    cell_sizes = holders.groupBy("cell").count().withColumn("feature_id", F.col("cell.feature_id"))
+    cells = materialize(
+        lookup(players, cell_sizes, "feature_id")
+        .withColumn("points", STANDARD.points(F.col("feature_rank"), F.col("cell.feature_rank")))
+        .where(F.col("points") > 0)
+    )
+    proposals = lookup(_winning_slots(cells, draws * _PROPOSALS_PER_DRAW, seed), holders, ["cell", "slot"])
+    drawn = materialize(_accept(proposals, catalog, draws, seed))
+
+    unfinished = cells.join(drawn.where(F.col("draw") == draws), "item_id", "left_anti").select("item_id", "cell")
+    left_over = tiled_join(unfinished, holders, "cell").select(_PAIR).distinct().join(drawn, _PAIR, "left_anti")
+    raced = _race(score_pairs(left_over.where(F.col("item_id") != F.col("other_id")), catalog), draws, seed)
+    in_turn = drawn.withColumn("turn", F.col("draw")).union(raced.withColumn("turn", F.col("draw") + draws))
+    return top_per_group(in_turn, ["item_id"], ["turn"], draws, "draw").select(_DRAWS)
+
+
+def _winning_slots(cells: DataFrame, attempts: int, seed: int) -> DataFrame:
+    """``item_id, attempt, cell, slot``: whose ticket each attempt draws."""
+    own_cells = Window.partitionBy("item_id")
+    tickets = F.col("count") * F.col("points")
+    ticket = random_below(F.col("all_tickets"), seed, F.lit("ticket"), "item_id", "attempt")
+    offset = ticket - F.col("first_ticket")
+    return (
+        cells.withColumn("first_ticket", F.sum(tickets).over(own_cells.orderBy("cell")) - tickets)
+        .withColumn("all_tickets", F.sum(tickets).over(own_cells))
+        .withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
+        .where((offset >= 0) & (offset < tickets))
+        .select("item_id", "attempt", "cell", F.call_function("div", offset, F.col("points")).alias("slot"))
+    )
+
+
+def _accept(proposals: DataFrame, catalog: DataFrame, draws: int, seed: int) -> DataFrame:
     """Accept each proposal with the share of its positive points that its negative points leave over."""
-    proposals = _propose(proposers, feature_postings(catalog), draws * _PROPOSALS_PER_DRAW, seed)
     points = F.transform(
         shared_ranks(F.col("features"), F.col("other_features")),
         lambda shared: STANDARD.points(shared["item_rank"], shared["other_rank"]),
@@ -62,36 +101,11 @@ def _draw_by_proposals(proposers: DataFrame, catalog: DataFrame, draws: int, see
         .withColumn("points", points)
         .withColumn("score", sum_of(F.col("points"), lambda earned: earned))
         .where(chance * sum_of(F.col("points"), _positive_part) < F.col("score"))
-        .groupBy("item_id", "other_id", "score")
+        .groupBy(*_PAIR, "score")
         .agg(F.min("attempt").alias("attempt"))
     )
     return top_per_group(accepted, ["item_id"], ["attempt"], draws, "draw").select(_DRAWS)
 
 
-def _propose(proposers: DataFrame, postings: DataFrame, attempts: int, seed: int) -> DataFrame:
-    """``item_id, attempt, other_id``, with each holder as likely as the positive points it would earn.
-
-    The holders of a feature at one rank all earn the same, so they are one run of lottery tickets.
-    """
-    cell = ["feature_id", "other_rank"]
-    holders = materialize(Sequences.of(as_other(postings), cell, ["other_id"]).sum_before("slot", F.lit(1)).rows)
-    own_cells = Window.partitionBy("item_id")
-    tickets = F.col("count") * F.col("points")
-    runs = (
-        lookup(proposers, holders.groupBy(*cell).count(), "feature_id")
-        .withColumn("points", STANDARD.points(F.col("feature_rank"), F.col("other_rank")))
-        .where(F.col("points") > 0)
-        .withColumn("first_ticket", F.sum(tickets).over(own_cells.orderBy(*cell)) - tickets)
-        .withColumn("all_tickets", F.sum(tickets).over(own_cells))
-    )
-    offset = random_below(F.col("all_tickets"), seed, F.lit("ticket"), "item_id", "attempt") - F.col("first_ticket")
-    winning = (
-        runs.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
-        .where((offset >= 0) & (offset < tickets))
-        .select("item_id", "attempt", *cell, F.call_function("div", offset, F.col("points")).alias("slot"))
-    )
-    return lookup(winning, holders, [*cell, "slot"]).select("item_id", "attempt", "other_id")
-
-
 def _positive_part(points: Column) -> Column:
     return F.greatest(points, F.lit(0))

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from featurerec.plans.skew import top_per_group
 from featurerec.sources.files import Folder
 
+# A merged row in which this column is true removes its key from the table.
+REMOVED = "_removed"
+
 _PART, _WHOLE = "part", "whole"
-_RETIRED, _VERSION = "_retired", "_version"
+_VERSION = "_version"
 
 
 class _Commit(NamedTuple):
@@ -42,28 +45,25 @@ class Table:
         """The committed versions, ascending."""
         return sorted({commit.version for commit in self._commits()})
 
-    def next_version(self) -> int:
-        """The version after the latest, or 0 for a new table."""
-        return max(self.versions(), default=-1) + 1
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows at the given version, by default the latest. A new table is empty."""
         return self._scan(self._in_force(as_of), self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, by default as the version after the latest."""
         self._commit(rows, version, _WHOLE)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table, by default as the version after the latest."""
         self._commit(rows, version, _PART)
 
-    def rows_added(self, version: int) -> DataFrame:
-        """The rows that were appended as ``version``."""
-        return self._scan([_Commit(version, _PART)], self.schema)
+    def added_after(self, version: int) -> DataFrame:
+        """The rows that later versions have appended or merged."""
+        later = [commit for commit in self._commits() if commit.version > version and commit.kind == _PART]
+        return self._scan(later, self.schema)
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        commit = _Commit(self.next_version() if version is None else version, kind)
+        commit = _Commit(max(self.versions(), default=-1) + 1 if version is None else version, kind)
         if commit not in self._commits():
             rows.write.mode("overwrite").parquet(f"{self.path}/{commit.name}")
             self._markers.touch(commit.name)
@@ -101,7 +101,7 @@ class KeyedTable(Table):
         commits = self._in_force(as_of)
         base = self._scan([commit for commit in commits if commit.kind == _WHOLE], self.schema)
         merges = [
-            self._scan([commit], f"{self.schema}, {_RETIRED} boolean").withColumn(_VERSION, F.lit(commit.version))
+            self._scan([commit], f"{self.schema}, {REMOVED} boolean").withColumn(_VERSION, F.lit(commit.version))
             for commit in commits
             if commit.kind == _PART
         ]
@@ -109,20 +109,12 @@ class KeyedTable(Table):
             return base
         edits = reduce(DataFrame.union, merges)
         latest = edits if len(merges) == 1 else top_per_group(edits, self.key, [F.desc(_VERSION)], 1, "_age")
-        current = latest.where(F.col(_RETIRED).isNull()).select(*base.columns)
+        current = latest.where(~F.col(REMOVED).eqNullSafe(True)).select(*base.columns)
         return current.unionByName(base.join(edits, self.key, "left_anti"))
 
-    def merge(self, rows: DataFrame, retired: DataFrame | None = None, version: int | None = None) -> None:
-        """Insert or overwrite ``rows`` and remove the keys in ``retired``. No key may occur twice in all."""
-        if retired is not None:
-            tombstones = retired.select(*self.key, F.lit(True).alias(_RETIRED))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+    def merge(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert, overwrite or remove the keys of ``rows``, in which no key may occur twice."""
         self.append(rows, version)
         commits = self._in_force()
         if len(commits) > self.compact_after:
             self.replace(self.read(), commits[-1].version)
-
-    def keys_merged_after(self, version: int) -> DataFrame:
-        """The distinct keys that later merges have written or removed."""
-        later = [commit for commit in self._commits() if commit.version > version and commit.kind == _PART]
-        return self._scan(later, self.schema).select(*self.key).distinct()

@@ -11,7 +11,7 @@ from featurerec.operators.scoring import score_pairs
 from featurerec.plans.sequences import Sequences
 from featurerec.plans.skew import lookup
 from featurerec.sources.store import KeyedTable, Table
-from featurerec.sources.tables import CATALOG_SCHEMA
+from featurerec.sources.tables import CATALOG_SCHEMA, IMPRESSIONS, LIKES
 from featurerec.streaming.job import StreamJob
 
 _SUBJECT = ["viewer_id", "other_id"]
@@ -21,18 +21,6 @@ _EVENTS_SCHEMA = (
 _CREDITS_SCHEMA = "like_id bigint, impression_id bigint, item_id bigint, other_id bigint, score bigint"
 
 
-def viewer_events(likes: DataFrame, impressions: DataFrame) -> DataFrame:
-    """The input of :class:`Attribution`: both logs as one, where ``other_id`` is the movie shown or liked."""
-    shown = impressions.select(
-        *_SUBJECT,
-        F.col("shown_at").alias("at"),
-        F.lit(False).alias("is_like"),
-        F.col("impression_id").alias("event_id"),
-        "item_id",
-    )
-    return shown.union(likes.select("viewer_id", "item_id", "liked_at", F.lit(True), "like_id", F.lit(None)))
-
-
 class Attribution(StreamJob):
     """Credits a like to the last impression of that movie to that viewer, at most ``window`` earlier.
 
@@ -41,6 +29,8 @@ class Attribution(StreamJob):
     are put in order instead, and a like looks only at the impression before it.
     """
 
+    logs = (LIKES, IMPRESSIONS)
+
     def __init__(self, folder: str, movies: DataFrame, window: timedelta = timedelta(hours=1)) -> None:
         super().__init__(movies.sparkSession, folder)
         self.window = window
@@ -48,8 +38,12 @@ class Attribution(StreamJob):
         self.events = Table(self.spark, f"{folder}/events", _EVENTS_SCHEMA)
         self.credits = KeyedTable(self.spark, f"{folder}/credits", _CREDITS_SCHEMA, ["like_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=[*_SUBJECT, "at"]).withColumn("period", period_number(F.col("at"), self.window))
+    def prepare(self, likes: DataFrame, impressions: DataFrame) -> DataFrame:
+        """Both logs as one stream of events, in which ``other_id`` is the movie shown or liked."""
+        shown = impressions.select("viewer_id", "other_id", "shown_at", F.lit(False), "impression_id", "item_id")
+        liked = likes.select("viewer_id", "item_id", "liked_at", F.lit(True), "like_id", F.lit(None))
+        events = shown.union(liked).toDF(*_SUBJECT, "at", "is_like", "event_id", "item_id")
+        return events.dropna(subset=[*_SUBJECT, "at"]).withColumn("period", period_number(F.col("at"), self.window))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.events.append(batch.sortWithinPartitions("period"), version)
@@ -57,9 +51,12 @@ class Attribution(StreamJob):
         events = in_order.last_before("shown", F.when(~F.col("is_like"), F.struct("at", "event_id", "item_id"))).rows
         in_window = micros_between(F.col("shown.at"), F.col("at")) <= micros(self.window)
         credited = events.where(F.col("is_like") & in_window).select(
-            F.col("event_id").alias("like_id"), F.col("shown.event_id").alias("impression_id"), "shown.item_id", "other_id"
+            F.col("event_id").alias("like_id"),
+            F.col("shown.event_id").alias("impression_id"),
+            "shown.item_id",
+            "other_id",
         )
-        self.credits.merge(score_pairs(credited, self.catalog), version=version)
+        self.credits.merge(score_pairs(credited, self.catalog), version)
 
     def result(self) -> DataFrame:
         """``like_id, impression_id`` and the impression's ``item_id, other_id, score``."""
@@ -77,5 +74,6 @@ class Attribution(StreamJob):
             .groupBy(*_SUBJECT, (F.col("period") + F.col("step")).alias("period"))
             .agg(F.bool_or(F.col("step") >= 0).alias("is_affected"))
         )
-        stored = lookup(self.events.read().where(F.col("period").between(earliest, latest)), nearby, [*_SUBJECT, "period"])
+        recent = self.events.read().where(F.col("period").between(earliest, latest))
+        stored = lookup(recent, nearby, [*_SUBJECT, "period"])
         return stored.where(F.col("is_affected") | ~F.col("is_like")).drop("is_affected", "period").distinct()

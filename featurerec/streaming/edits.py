@@ -13,19 +13,21 @@ from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.plans.scratch import materialize
 from featurerec.sources.store import Table
 from featurerec.sources.tables import CHANGES, LISTS_SCHEMA, POSTINGS_SCHEMA
-from featurerec.streaming.job import StreamJob
+from featurerec.streaming.job import StreamJob, first_deliveries
 
 
 class CatalogUpserts(StreamJob):
     """Applies deletes and well-formed edits to a stored catalog. Other edits go to ``quarantine``, once."""
 
+    logs = (CHANGES,)
+
     def __init__(self, folder: str, movies: DataFrame) -> None:
         super().__init__(movies.sparkSession, folder)
         self.catalog = StoredCatalog(folder, movies)
         self.quarantine = Table(self.spark, f"{folder}/quarantine", CHANGES.schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["change_id"])
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        return first_deliveries(changes, "change_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         accepted = F.col("deleted") | is_well_formed(F.col("features"))
@@ -40,6 +42,8 @@ class CatalogUpserts(StreamJob):
 class _Following(StreamJob):
     """Applies every edit to a stored catalog, and lets a derived table catch up after each batch."""
 
+    logs = (CHANGES,)
+
     def __init__(self, folder: str, follower: Follower) -> None:
         super().__init__(follower.table.spark, folder)
         self.follower = follower
@@ -69,15 +73,17 @@ class ListRefreshes(_Following):
 class EditMatches(StreamJob):
     """Matches every edit that isn't a delete against the catalog as it was at the job's first start."""
 
+    logs = (CHANGES,)
+
     def __init__(self, folder: str, movies: DataFrame, length: int = LIST_LENGTH) -> None:
         super().__init__(movies.sparkSession, folder)
         self.length = length
         self.postings = self.fixed_table("postings", POSTINGS_SCHEMA, lambda: feature_postings(load_catalog(movies)))
         self.matches = Table(self.spark, f"{folder}/matches", f"change_id bigint, {LISTS_SCHEMA}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        edits = stream.where(~F.col("deleted")).select("change_id", "item_id", "features")
-        return edits.dropDuplicates(["change_id"])
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        edits = first_deliveries(changes.where(~F.col("deleted")), "change_id")
+        return edits.select("change_id", "item_id", "features")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asking = feature_postings(batch, ["change_id", "item_id"])

@@ -3,14 +3,17 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featurerec.plans.scratch import fresh_path
+from featurerec.plans.scratch import materialize, scratch_scope
 from featurerec.sources.store import Table
+from featurerec.sources.tables import Source
 
-# Rows count however late they come, so no watermark bounds the state. RocksDB keeps it off the heap.
+# Rows count however late they come, so a stream may have to remember every id. RocksDB keeps them off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,10 +25,13 @@ _STATE_DEFAULTS = {
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``, and carries on from there when restarted.
 
-    After a stop, Spark delivers the unfinished micro-batch again under the same version. Tables ignore a
-    version that they already have, so each batch takes effect exactly once.
+    It reads one stream for each of its ``logs``. After a stop, Spark delivers the unfinished micro-batch
+    again under the same version. Tables ignore a version that they already have, so each batch takes
+    effect exactly once.
     """
 
+    logs: ClassVar[tuple[Source, ...]]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -34,12 +40,13 @@ class StreamJob(ABC):
         """Static input that is built at the first start and then kept, so restarts see the same rows."""
         table = Table(self.spark, f"{self.folder}/{name}", schema)
         if not table.versions():
-            table.replace(build())
+            with scratch_scope():
+                table.replace(build())
         return table.read()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, such as dropping redelivered rows."""
-        return stream
+        return reduce(DataFrame.union, streams)
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -49,23 +56,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start with a Spark trigger, such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._take_batch).trigger(**trigger)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._take_batch).trigger(**trigger)
         with _session_defaults(self.spark, _STATE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+    def drain(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful part just once. It is read back in the job's own session,
         # because the stream's session has adaptive execution turned off.
-        path = fresh_path(self.spark, "batch")
-        batch.write.parquet(path)
-        self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id + 1)
+        with scratch_scope():
+            self.apply(materialize(batch, self.spark), batch_id + 1)
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop redelivered rows. If the stream has a watermark on ``received_at``, older ids are forgotten."""
+    return stream.dropDuplicates([id_column, "received_at"])
 
 
 @contextmanager

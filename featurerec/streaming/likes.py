@@ -14,20 +14,22 @@ from featurerec.plans.skew import lookup, top_per_group
 from featurerec.recommenders.viewers import feature_weights, liked_items, taste_postings, taste_weights
 from featurerec.sources.store import KeyedTable, Table
 from featurerec.sources.tables import LIKES, LISTS_SCHEMA, POSTINGS_SCHEMA
-from featurerec.streaming.job import StreamJob
+from featurerec.streaming.job import StreamJob, first_deliveries
 
 
 class LikeAnswers(StreamJob):
     """Answers each like with the first entries of the liked movie's list."""
 
+    logs = (LIKES,)
+
     def __init__(self, folder: str, movies: DataFrame, length: int = 3) -> None:
         super().__init__(movies.sparkSession, folder)
         self.lists = self.fixed_table("lists", LISTS_SCHEMA, lambda: top_recommendations(load_catalog(movies), length))
         schema = "like_id bigint, viewer_id bigint, other_id bigint, score bigint, position int"
         self.answers = Table(self.spark, f"{folder}/answers", schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("like_id", "viewer_id", "item_id").dropna(subset=["item_id"]).dropDuplicates(["like_id"])
+    def prepare(self, likes: DataFrame) -> DataFrame:
+        return first_deliveries(likes.dropna(subset=["item_id"]), "like_id").select("like_id", "viewer_id", "item_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.answers.append(lookup(batch, self.lists, "item_id").drop("item_id"), version)
@@ -43,6 +45,8 @@ class TrendingFeatures(StreamJob):
     Lateness is judged from each like's own two timestamps. A watermark would make it depend on batching.
     """
 
+    logs = (LIKES,)
+
     def __init__(
         self, folder: str, movies: DataFrame, length: int = LIST_LENGTH, grace: timedelta = timedelta(hours=24)
     ) -> None:
@@ -54,8 +58,8 @@ class TrendingFeatures(StreamJob):
         schema = "day date, feature_id bigint, weight bigint, likes bigint"
         self.totals = KeyedTable(self.spark, f"{folder}/totals", schema, ["day", "feature_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=["liked_at"]).dropDuplicates(["like_id"])
+    def prepare(self, likes: DataFrame) -> DataFrame:
+        return first_deliveries(likes.dropna(subset=["liked_at"]), "like_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         is_late = micros_between(F.col("liked_at"), F.col("received_at")) > micros(self.grace)
@@ -76,6 +80,8 @@ class TrendingFeatures(StreamJob):
 class TasteProfiles(StreamJob):
     """Keeps each viewer's feature ``weights``, and the five greatest as their row in ``profiles``."""
 
+    logs = (LIKES,)
+
     def __init__(self, folder: str, movies: DataFrame) -> None:
         super().__init__(movies.sparkSession, folder)
         self.postings = self.fixed_table("postings", POSTINGS_SCHEMA, lambda: feature_postings(load_catalog(movies)))
@@ -84,8 +90,8 @@ class TasteProfiles(StreamJob):
         profiles_schema = "viewer_id bigint, features array<bigint>, weights array<bigint>"
         self.profiles = KeyedTable(self.spark, f"{folder}/profiles", profiles_schema, ["viewer_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return liked_items(stream)
+    def prepare(self, likes: DataFrame) -> DataFrame:
+        return liked_items(likes)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         raised = _add_to(self.weights, taste_weights(batch, self.postings), version)
@@ -99,7 +105,7 @@ class TasteProfiles(StreamJob):
         in_order = F.sort_array(F.collect_list(F.struct("feature_rank", "feature_id", "weight")))
         by_viewer = taste_postings(contenders).groupBy("viewer_id")
         profiles = by_viewer.agg(in_order["feature_id"].alias("features"), in_order["weight"].alias("weights"))
-        self.profiles.merge(profiles, version=version)
+        self.profiles.merge(profiles, version)
 
     def result(self) -> DataFrame:
         """``viewer_id, features, weights``, greatest weight first."""
@@ -112,6 +118,6 @@ def _add_to(totals: KeyedTable, gains: DataFrame, version: int) -> DataFrame:
     before = totals.read(version - 1).join(gains, totals.key, "left_semi")
     amounts = [name for name in gains.columns if name not in totals.key]
     both = gains.join(before.select(*totals.key, F.struct(*amounts).alias("before")), totals.key, "left")
-    raised = both.select(*totals.key, *((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in amounts))
-    totals.merge(raised, version=version)
-    return totals.rows_added(version)
+    raised = both.withColumns({name: F.col(name) + F.zeroifnull(f"before.{name}") for name in amounts})
+    totals.merge(raised.drop("before"), version)
+    return totals.added_after(version - 1)

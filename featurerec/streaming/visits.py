@@ -12,8 +12,8 @@ from featurerec.operators.recommend import top_recommendations
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 from featurerec.recommenders.viewers import combine_offers
-from featurerec.sources.store import KeyedTable, Table
-from featurerec.sources.tables import RECS_SCHEMA
+from featurerec.sources.store import REMOVED, KeyedTable, Table
+from featurerec.sources.tables import LIKES, RECS_SCHEMA
 from featurerec.streaming.job import StreamJob
 
 _VISIT = ["viewer_id", "first_at"]
@@ -27,6 +27,8 @@ class Visits(StreamJob):
     one period always belong to one visit, so even the busiest viewer has one row per period to sort.
     """
 
+    logs = (LIKES,)
+
     def __init__(self, folder: str, movies: DataFrame, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(movies.sparkSession, folder)
         self.gap = gap
@@ -37,16 +39,18 @@ class Visits(StreamJob):
         schema = "viewer_id bigint, first_at timestamp, last_at timestamp, liked bigint, next_id bigint"
         self.visits = KeyedTable(self.spark, f"{folder}/visits", schema, _VISIT)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        complete = stream.select("viewer_id", "item_id", "liked_at").dropna()
+    def prepare(self, likes: DataFrame) -> DataFrame:
+        complete = likes.select("viewer_id", "item_id", "liked_at").dropna()
         return complete.withColumn("period", self._period("liked_at"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.likes.append(batch.drop("liked_at").sortWithinPartitions("period"), version)
         spans = materialize(self._spans_of_touched_visits(batch, self.visits.read(version - 1)))
-        touched = spans.groupBy("viewer_id", F.col("visit_start").alias("first_at")).agg(F.max("last_at").alias("last_at"))
+        by_visit = spans.groupBy("viewer_id", F.col("visit_start").alias("first_at"))
+        touched = self._described(materialize(by_visit.agg(F.max("last_at").alias("last_at"))))
         absorbed = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("visit_start")))
-        self.visits.merge(self._described(materialize(touched)), absorbed, version)
+        removals = absorbed.select(*_VISIT, F.lit(True).alias(REMOVED))
+        self.visits.merge(touched.unionByName(removals, allowMissingColumns=True), version)
 
     def result(self) -> DataFrame:
         """``viewer_id, first_at, last_at``, the number of ``liked`` movies, and ``next_id`` or null."""
