@@ -18,12 +18,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return top_per_group(changes, ["item_id"], newest_first, 1).select(*changes.columns)
 
 
-def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """The catalog after all the changes."""
-    kept = catalog.select("item_id", "features").join(changes.select("item_id").distinct(), "item_id", "left_anti")
-    return kept.union(latest_changes(changes).where(~F.col("deleted")).select("item_id", "features"))
-
-
 def as_changes(catalog: DataFrame) -> DataFrame:
     """A catalog as changes without id or time, which therefore precede all real ones."""
     return catalog.select(
