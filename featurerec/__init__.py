@@ -15,7 +15,7 @@ from featurerec.operators.ranking import (
     merge_recommendations,
     rank_recommendations,
 )
-from featurerec.operators.recommend import recommend, recommend_all, top_recommendations
+from featurerec.operators.recommend import recommend, recommend_all, recommendation_lines, top_recommendations
 from featurerec.operators.scoring import score_candidates, score_pairs, score_peers, shared_features
 from featurerec.sources.generate import generate_catalog
 from featurerec.sources.lines import format_recommendations, write_recommendations
@@ -37,6 +37,7 @@ __all__ = [
     "rank_recommendations",
     "recommend",
     "recommend_all",
+    "recommendation_lines",
     "related_items",
     "score_candidates",
     "score_pairs",

@@ -1,14 +1,13 @@
 """The recommendation lists as a whole: their scores, whom they show, and how stable they are."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurerec.functions.lists import LIST_LENGTH
-from featurerec.functions.scoring import STANDARD, Weights, plain_scorer
-from featurerec.matching.cohorts import split_hot
+from featurerec.functions.lists import LIST_LENGTH, list_order
+from featurerec.functions.scoring import STANDARD, Scorer, Weights, plain_scorer, points_term
+from featurerec.matching.cohorts import divide_askers, split_hot
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.positions import best_positions
 from featurerec.matching.search import top_matches
@@ -16,7 +15,7 @@ from featurerec.matching.tally import tally_candidates
 from featurerec.operators.candidates import count_related
 from featurerec.operators.catalog import feature_postings
 from featurerec.operators.ranking import rank_recommendations
-from featurerec.plans.scratch import materialize
+from featurerec.plans.skew import top_per_group
 
 WEIGHT_VARIANTS = {
     "no_gap": Weights(gap=0),
@@ -49,20 +48,20 @@ def recommendation_exposure(catalog: DataFrame) -> DataFrame:
     """For every item, the lists that hold it: ``in_lists, in_top_ten, in_first`` and its ``best_position``."""
     postings = feature_postings(catalog)
     join = FeatureJoin.within(postings)
-    shown_item = F.col("other_id").alias("item_id")
-    near_the_top = [
-        F.count_if(F.col("position") <= LIST_LENGTH).alias("in_top_ten"),
-        F.count_if(F.col("position") == 1).alias("in_first"),
-    ]
     split = split_hot(join)
     if split is None:
-        entries = rank_recommendations(join.scores()).groupBy(shown_item)
-        exposure = entries.agg(F.count("*").alias("in_lists"), *near_the_top, F.min("position").alias("best_position"))
+        exposure = _exposure_in(rank_recommendations(join.scores()))
     else:
-        # An item is in as many lists as its own list has entries.
-        lengths = count_related(postings).withColumnRenamed("related_count", "in_lists")
-        leading = top_matches(join).groupBy(shown_item).agg(*near_the_top)
-        exposure = lengths.join(leading, "item_id", "left").join(best_positions(split), "item_id")
+        # The lists of hot askers are only spelled out as far as the top ten. The two measures that look
+        # further are made up for: an item is in as many lists as its own list has entries.
+        entries = rank_recommendations(split.plain_askers.scores()).unionByName(top_matches(split.hot_askers))
+        exposure = (
+            count_related(postings)
+            .withColumnRenamed("related_count", "in_lists")
+            .join(_exposure_in(entries).drop("in_lists"), "item_id", "left")
+            .join(best_positions(split).withColumnRenamed("best_position", "in_hot_list"), "item_id", "left")
+            .withColumn("best_position", F.least("best_position", "in_hot_list"))
+        )
     counts = ["in_lists", "in_top_ten", "in_first"]
     everything = catalog.select("item_id").join(exposure, "item_id", "left")
     return everything.fillna(0, counts).select("item_id", *counts, "best_position")
@@ -76,18 +75,11 @@ def compare_weights(
     Of all ``lists``, ``same_first`` start with the same item. Of all their ``entries``, ``same_entries``
     are in the standard list too.
     """
-    join = FeatureJoin.within(materialize(postings))
-    standard = top_matches(join, length).select("item_id", "other_id", F.col("position").alias("standard_position"))
-    varied = reduce(
-        DataFrame.unionByName,
-        (
-            top_matches(join.scored_by(plain_scorer(weights)), length).withColumn("variant", F.lit(name))
-            for name, weights in variants.items()
-        ),
-    )
+    if_standard = F.when(F.isnull("variant"), F.col("position"))
     is_first = F.col("position") == 1
     agreement = (
-        varied.join(standard, ["item_id", "other_id"], "left")
+        _top_lists_by_variant(postings, {None: STANDARD, **variants}, length)
+        .withColumn("standard_position", F.max(if_standard).over(Window.partitionBy("item_id", "other_id")))
         .groupBy("variant")
         .agg(
             F.count_if(is_first).alias("lists"),
@@ -98,3 +90,31 @@ def compare_weights(
     )
     names = postings.sparkSession.range(1).select(F.explode(F.lit(list(variants))).alias("variant"))
     return names.join(agreement, "variant", "left").fillna(0)
+
+
+def _exposure_in(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(F.col("other_id").alias("item_id")).agg(
+        F.count("*").alias("in_lists"),
+        F.count_if(F.col("position") <= LIST_LENGTH).alias("in_top_ten"),
+        F.count_if(F.col("position") == 1).alias("in_first"),
+        F.min("position").alias("best_position"),
+    )
+
+
+def _top_lists_by_variant(postings: DataFrame, variants: Mapping[str | None, Weights], length: int) -> DataFrame:
+    """The top lists under each ``variant``. Pairs that can be listed are scored under all of them at once."""
+    terms = {f"score_{number}": points_term(weights) for number, weights in enumerate(variants.values())}
+    listable, hot = divide_askers(FeatureJoin.within(postings, Scorer(terms)))
+    scores = listable.scores().select("item_id", "other_id", F.posexplode(F.array(*terms)).alias("number", "score"))
+    lists = top_per_group(scores, ["item_id", "number"], list_order(), length)
+
+    def chosen_term(posting: Column, other_rank: Column) -> Column:
+        return F.array(*(term(posting, other_rank) for term in terms.values()))[posting["choice"]]
+
+    if hot is not None:
+        # An item with a hot feature asks once for each variant.
+        asking = hot.asking.withColumn("number", F.explode(F.lit(list(range(len(variants))))))
+        scorer = Scorer({"score": chosen_term}, inputs=("choice",))
+        per_variant = FeatureJoin(asking.withColumn("choice", F.col("number")), postings, scorer)
+        lists = lists.unionByName(top_matches(per_variant, length))
+    return lists.withColumn("variant", F.lit(list(variants))[F.col("number")])

@@ -14,14 +14,13 @@ def feature_set(features: Column) -> Column:
 
 def rank_of(features: Column, feature: Column) -> Column:
     """The last 1-based position of ``feature`` in the list, or 0 if it is absent or anything is null."""
-    from_end = F.array_position(F.reverse(features), feature)
-    return F.when(from_end > 0, F.array_size(features) + 1 - from_end).otherwise(0).cast("int")
+    return F.when(F.array_contains(features, feature), _last_position(features, feature)).otherwise(0)
 
 
 def rank_map(features: Column) -> Column:
     """A map from each distinct non-null feature to its rank, in feature order."""
     return F.map_from_entries(
-        F.transform(feature_set(features), lambda feature: F.struct(feature, rank_of(features, feature)))
+        F.transform(feature_set(features), lambda feature: F.struct(feature, _last_position(features, feature)))
     )
 
 
@@ -31,8 +30,8 @@ def shared_ranks(features: Column, other_features: Column) -> Column:
         F.array_compact(F.array_intersect(features, other_features)),
         lambda feature: F.struct(
             feature.alias("feature_id"),
-            rank_of(features, feature).alias("item_rank"),
-            rank_of(other_features, feature).alias("other_rank"),
+            _last_position(features, feature).alias("item_rank"),
+            _last_position(other_features, feature).alias("other_rank"),
         ),
     )
     return F.coalesce(shared, F.array())
@@ -60,3 +59,7 @@ def is_well_formed(features: Column, arity: int = KEY_FEATURES) -> Column:
     """Whether the list has exactly ``arity`` elements, all distinct and non-null. Never null."""
     right_size = (F.array_size(features) == arity) & (F.array_size(feature_set(features)) == arity)
     return F.coalesce(right_size, F.lit(False))
+
+
+def _last_position(features: Column, held_feature: Column) -> Column:
+    return (F.size(features) + 1 - F.array_position(F.reverse(features), held_feature)).cast("int")

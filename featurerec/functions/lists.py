@@ -12,12 +12,18 @@ def list_order(score: str = "score", tie_break: str = "other_id") -> list[Column
     return [F.desc(score), F.asc(tie_break)]
 
 
-def order_key(other_id: Column, score: Column) -> Column:
+def order_key(other_id: Column, score: Column, *payload: Column) -> Column:
     """A struct that sorts ascending in list order. Unlike negation, the complement cannot overflow."""
-    return F.struct(F.bitwise_not(score).alias("complement"), other_id.alias("other_id"), score.alias("score"))
+    return F.struct(F.bitwise_not(score).alias("complement"), other_id.alias("other_id"), *payload)
 
 
-def entries_in_order(order_keys: Column) -> Column:
-    """Sort an array of :func:`order_key` structs into a list of ``(other_id, score)`` entries."""
-    keys = F.sort_array(order_keys)
-    return F.arrays_zip(keys["other_id"].alias("other_id"), keys["score"].alias("score"))
+def collect_in_order(value: Column, wanted: Column) -> Column:
+    """Aggregates the ``wanted`` rows of ``other_id, score`` into ``(other_id, value)`` structs in list order."""
+    keys = order_key(F.col("other_id"), F.col("score"), value.alias("value"))
+    return F.sort_array(F.collect_list(F.when(wanted, keys)))
+
+
+def collect_recs(wanted: Column) -> Column:
+    """Aggregates the ``wanted`` rows of ``other_id, score`` into the list ``recs``, which may be empty."""
+    entries = collect_in_order(F.col("score"), wanted)
+    return F.arrays_zip(entries["other_id"].alias("other_id"), entries["value"].alias("score")).alias("recs")

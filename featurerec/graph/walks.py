@@ -68,25 +68,29 @@ def discoveries(lists: DataFrame, hops: int = 3, length: int = 5) -> DataFrame:
     The rows are ``item_id, other_id, reach, position``, where ``reach`` is the exact expected number of
     arrivals. ``lists`` must be short, because an item's walks number ``list length ** hops``.
     """
+    if hops < 2:
+        raise ValueError("It takes at least two hops to leave an item's own list.")
     graph = materialize(transitions(lists))
     items, longest = graph.agg(F.count("*"), F.max(F.size("steps"))).first()
-    own_steps = graph.select("item_id", F.lit(1.0).alias("reach"), F.lit(True).alias("is_own"), "steps")
-    onward = graph.withColumnRenamed("item_id", "other_id")
+    first_steps = graph.select("item_id", F.inline("steps"))
+    step_itself = F.struct("other_id", F.lit(1.0).alias("chance"))
+    arrivals = F.posexplode(F.concat(F.array(step_itself), F.coalesce("onward", F.array()))).alias("index", "arrival")
 
-    def arrivals(departures: DataFrame) -> DataFrame:
-        return (
-            departures.select("item_id", "reach", "is_own", F.inline("steps"))
-            .groupBy("item_id", "other_id")
-            .agg(F.sum(F.col("reach") * F.col("chance")).alias("reach"), F.bool_or("is_own").alias("is_listed"))
-        )
-
-    # The arrivals within n + 1 steps are one step from the start or from an arrival within n steps.
-    reached = arrivals(own_steps)
+    # The arrivals within n + 1 steps are a first step, and the arrivals within n steps from there.
+    onward = graph
     for hop in range(2, hops + 1):
-        continued = lookup(reached.where(F.col("reach") > 0), onward, "other_id")
-        departures = own_steps.union(continued.select("item_id", "reach", F.lit(False), "steps"))
-        partitions = partitions_for(graph.sparkSession, items * (longest or 0) ** hop)
-        reached = arrivals(departures.repartition(partitions, "item_id"))
+        reached = (
+            lookup(first_steps, onward.toDF("other_id", "onward"), "other_id", "left")
+            .repartition(partitions_for(graph.sparkSession, items * (longest or 0) ** hop), "item_id")
+            .sortWithinPartitions("item_id")
+            .select("item_id", "chance", arrivals)
+            .groupBy("item_id", F.col("arrival.other_id").alias("other_id"))
+            .agg(
+                F.sum(F.col("chance") * F.col("arrival.chance")).alias("reach"),
+                F.bool_or(F.col("index") == 0).alias("is_listed"),
+            )
+        )
+        onward = reached.groupBy("item_id").agg(F.collect_list(F.struct("other_id", F.col("reach").alias("chance"))))
 
     is_new = (F.col("reach") > 0) & ~F.col("is_listed") & (F.col("item_id") != F.col("other_id"))
     rounded = F.floor(F.col("reach") * _REACH_RESOLUTION + 0.5)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featurerec.matching.join import FeatureJoin
 from featurerec.operators.catalog import feature_postings, load_catalog
-from featurerec.operators.scoring import list_of_others
+from featurerec.operators.recommend import whole_lists
 from featurerec.sources.files import Folder
 from featurerec.sources.store import Table
 from featurerec.sources.tables import MOVIES, POSTINGS_SCHEMA, RECS_SCHEMA
@@ -41,7 +41,7 @@ class ResumableRun:
         worked_on = unfinished[:stop_after]
         for number in worked_on:
             join = FeatureJoin(postings.where(F.col("shard") == number).drop("shard"), postings)
-            self._recs.append(join.scores().groupBy("item_id").agg(list_of_others().alias("recs")), number)
+            self._recs.append(whole_lists(join), number)
         if worked_on == unfinished:
             self._folder.touch(_COMPLETE)
         return worked_on

@@ -11,7 +11,7 @@ from featurerec.plans.skew import with_group_size
 _FEATURE_DAMPING = 0.35
 
 
-def learn_embeddings(postings: DataFrame, dimensions: int = 64, passes: int = 3, seed: int = 42) -> DataFrame:
+def learn_embeddings(postings: DataFrame, dimensions: int = 32, passes: int = 3, seed: int = 42) -> DataFrame:
     """``item_id, embedding`` for every item with a feature. Embeddings have length 1; compare by dot product.
 
     This is latent semantic analysis of the item-feature matrix, with leading features weighing most.

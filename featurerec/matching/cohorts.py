@@ -2,18 +2,18 @@
 
 A feature with ``n`` holders causes ``n * n`` pairs. It is *hot* if listing those would dominate the job.
 An item's *profile* is its hot features with their ranks, and the items with one profile form a *cohort*.
-That divides all pairs in two:
+Items without a hot feature are joined plainly. The pairs of the others are of two kinds:
 
 * *Near* pairs share an ordinary feature. There are few per item, so they are listed.
 * *Far* pairs share only hot features. Their score depends only on the two cohorts.
 
 Cohorts are usually few enough to be joined directly. If they are not, they meet through the *parts*
 (non-empty subsets) of their profiles: among the cohorts that share exactly one given part with an asker,
-only their ranks on that part matter.
+only their ranks on that part matter. ``docs/scaling.md`` has a worked example.
 """
 
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,62 +23,50 @@ from featurerec.matching.join import FeatureJoin, as_other
 from featurerec.plans import settings
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
-from featurerec.plans.tiles import join_blocks, unpack
+from featurerec.plans.tiles import BLOCK, FanOut, unpack
 
 # A profile with more features than this is wide: it has too many parts, and is always joined directly.
 MOST_FEATURES_TO_SPLIT = 8
 
-# Setting up cohorts costs about as much as listing the pairs of this many features at the hot threshold.
-_SET_UP_COST = 32
+# Setting up cohorts costs about as much as listing the pairs of this many features at the hot threshold,
+# plus this share of the pairs that are listed anyway.
+_SET_UP_FEATURES = 128
+_SET_UP_SHARE = 0.25
 
 
-def holder_limit(join: FeatureJoin, spare_pairs_per_posting: int = 0) -> int | None:
-    """The number of holders above which features are hot, or None if every pair is affordable.
-
-    Cohorts about double the cost of the pairs that are listed anyway. So features are admitted as
-    ordinary, the rarest first, until their pairs cost as much.
-    """
-    threshold = settings.hot_holders(join.asking.sparkSession)
-    bands = join.fan_out.bands
-    budget = _SET_UP_COST * threshold**2
-    budget += 2 * sum(band.pairs for band in bands if band.most_right_rows <= threshold)
-    budget += sum(band.right_rows + spare_pairs_per_posting * band.left_rows for band in bands)
-    limit = 0
-    for band in bands:
-        budget -= band.pairs
-        if budget < 0:
-            return limit
-        limit = band.most_right_rows
-    return None
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Side:
-    """One side of a join, divided by the hot features.
+    """One side of a join. ``key`` identifies the owner of a posting, and profiles keep the given ``fields``."""
 
-    ``ordinary`` has the other postings, each with its owner's ``profile`` or null. ``members`` has the
-    key, ``profile`` and ``cohort`` of every owner of a hot feature. ``cohorts`` has ``cohort``,
-    ``profile``, ``size`` and ``first_id``, the lowest id among its members.
-    """
+    postings: DataFrame
+    key: list[str]
+    fields: list[str]
+    hot_features: DataFrame
 
-    ordinary: DataFrame
-    members: DataFrame
-    cohorts: DataFrame
-
-    @classmethod
-    def divide(cls, postings: DataFrame, key: list[str], fields: list[str], hot: DataFrame) -> "Side":
-        """Divide ``postings``, whose owners ``key`` identifies. Profiles keep the given ``fields``."""
-        members = materialize(
-            lookup(postings, hot, "feature_id", "left_semi")
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("profile"))
+    @cached_property
+    def ordinary(self) -> DataFrame:
+        """The postings of the features that aren't hot."""
+        return lookup(self.postings, self.hot_features, "feature_id", "left_anti")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The key, ``profile`` and ``cohort`` of every owner of a hot feature."""
+        return materialize(
+            lookup(self.postings, self.hot_features, "feature_id", "left_semi")
+            .groupBy(*self.key)
+            .agg(F.sort_array(F.collect_list(F.struct(*self.fields))).alias("profile"))
             .withColumn("cohort", F.unhex(F.sha2(F.to_json("profile"), 256)))
         )
-        cohorts = members.groupBy("cohort", "profile").agg(
-            F.count("*").alias("size"), F.min(key[0]).alias("first_id")
-        )
-        ordinary = lookup(postings, hot, "feature_id", "left_anti")
-        return cls(lookup(ordinary, members.drop("cohort"), key, "left"), members, materialize(cohorts))
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        """``cohort, profile, size`` and ``first_id``, the lowest id among the members."""
+        by_cohort = self.members.groupBy("cohort", "profile")
+        return materialize(by_cohort.agg(F.count("*").alias("size"), F.min(self.key[0]).alias("first_id")))
+
+    def ordinary_with_profiles(self, how: str) -> DataFrame:
+        """The ordinary postings, joined to their owners' ``profile``."""
+        return lookup(self.ordinary, self.members.drop("cohort"), self.key, how)
 
 
 class HotSplit:
@@ -86,43 +74,68 @@ class HotSplit:
 
     def __init__(self, join: FeatureJoin, limit: int) -> None:
         self.join = join
-        self.near_fan_out = join.fan_out.up_to(limit)
-        hot = materialize(join.fan_out.counts.where(F.col("right_rows") > limit).select("feature_id"))
-        self.asking = Side.divide(join.asking, join.key, join.posting_columns, hot)
-        if join.offered is join.asking:
-            self.offered = self.asking
-        else:
-            self.offered = Side.divide(join.offered, ["item_id"], ["feature_id", "feature_rank"], hot)
-
-    def near_blocks(self, *extra: Column) -> DataFrame:
-        """The blocks of the ordinary features, with ``profile``, ``other_profile`` and ``extra`` entries."""
-        offered = as_other(self.offered.ordinary, F.col("profile").alias("other_profile"), *extra)
-        return join_blocks(self.asking.ordinary, offered, "feature_id", self.near_fan_out)
+        self._ordinary_fan_out = join.fan_out.up_to(limit)
+        hot_features = materialize(join.fan_out.counts.where(F.col("right_rows") > limit).select("feature_id"))
+        self.asking = self.offered = Side(join.asking, join.key, join.posting_columns, hot_features)
+        if join.offered is not join.asking:
+            self.offered = Side(join.offered, ["item_id"], ["feature_id", "feature_rank"], hot_features)
+
+    @property
+    def plain_askers(self) -> FeatureJoin:
+        """The join for the askers without a hot feature, whose pairs can all be listed."""
+        asking = lookup(self.asking.ordinary, self.asking.members, self.join.key, "left_anti")
+        return replace(self.join, asking=asking, offered=self.offered.ordinary, measured=self._ordinary_fan_out)
+
+    @property
+    def has_plain_askers(self) -> bool:
+        """Whether any asker lacks a hot feature."""
+        return self.near_fan_out.left_rows < self._ordinary_fan_out.left_rows
+
+    @property
+    def hot_askers(self) -> FeatureJoin:
+        """The join for the askers with a hot feature."""
+        return self.join.restricted_to(self.asking.members)
+
+    @cached_property
+    def near_fan_out(self) -> FanOut:
+        """The size of the join behind the near pairs."""
+        return FanOut.measure(self.asking.ordinary_with_profiles("inner"), self.offered.ordinary, "feature_id")
+
+    def near_blocks(self) -> DataFrame:
+        """The blocks of the hot askers' ordinary features. Each entry has the pair's ``hot_<term>`` sums."""
+        asking = self.asking.ordinary_with_profiles("inner")
+        offered = as_other(self.offered.ordinary_with_profiles("left"), F.col("profile").alias("other_profile"))
+        block = F.col(BLOCK)
+
+        def hot_sums(term: Term) -> Column:
+            return F.transform(block["other_profile"], lambda other: _profile_sum(term, F.col("profile"), other))
+
+        entries = F.struct(
+            *(block[name].alias(name) for name in ("other_id", "other_rank")),
+            *(hot_sums(term).alias(f"hot_{name}") for name, term in self.join.scorer.terms.items()),
+        )
+        blocks = self.join.blocks(asking, offered, "feature_id", self.near_fan_out)
+        return blocks.withColumn(BLOCK, entries).drop("profile")
 
     def sum_blocks(self, blocks: DataFrame, *extra_keys: str) -> DataFrame:
         """Sum gathered blocks per pair, over both ordinary and hot features.
 
-        ``hot`` is a struct of the sums over the hot features alone, or null if the pair shares none.
+        ``hot`` is a struct of the sums over the hot features alone, or null if the pair shares none. An
+        entry without ``other_rank`` stands for a far pair.
         """
-        matches = unpack(blocks)
         is_near = F.col("other_rank").isNotNull()
-        names = list(self.join.scorer.terms)
-        hot_terms = profile_sums(self.join.scorer, F.col("profile"), F.col("other_profile"))
-        pair = [*self.join.key, "other_id", *extra_keys]
-        terms = matches.select(
-            *pair,
-            *(F.when(is_near, term).otherwise(0).alias(name) for name, term in self.join.terms().items()),
-            *(term.alias(f"hot_{name}") for name, term in hot_terms.items()),
-        )
-        hot = {name: F.max(f"hot_{name}") for name in names}
-        sums = terms.groupBy(*pair).agg(
-            *((F.sum(name) + F.zeroifnull(hot[name])).alias(name) for name in names),
-            F.when(hot[names[0]].isNotNull(), F.struct(*(hot[name].alias(name) for name in names))).alias("hot"),
+        ordinary = {name: F.sum(F.when(is_near, term).otherwise(0)) for name, term in self.join.terms().items()}
+        hot = {name: F.max(f"hot_{name}") for name in ordinary}
+        shares_hot = F.coalesce(*hot.values()).isNotNull()
+        by_pair = unpack(blocks).groupBy(*self.join.key, "other_id", *extra_keys)
+        sums = by_pair.agg(
+            *((ordinary[name] + F.zeroifnull(hot[name])).alias(name) for name in ordinary),
+            F.when(shares_hot, F.struct(*(hot[name].alias(name) for name in hot))).alias("hot"),
         )
         return self.join.with_score(sums)
 
     def near_pairs(self) -> DataFrame:
-        """The near pairs without self-matches, with the columns of :meth:`sum_blocks`."""
+        """The hot askers' near pairs without self-matches, with the columns of :meth:`sum_blocks`."""
         return self.sum_blocks(self.join.gathered(self.near_blocks(), self.near_fan_out)).where(self.join.is_other())
 
     @cached_property
@@ -133,18 +146,16 @@ class HotSplit:
     @cached_property
     def needs_parts(self) -> bool:
         """Whether there are too many cohorts to join them all directly."""
-        return holder_limit(self.cohort_join) is not None
+        return _holder_limit(self.cohort_join) is not None
 
     def direct_cohort_pairs(self) -> DataFrame:
         """The scores of the cohort pairs that don't meet through parts."""
         if not self.needs_parts:
             return self.cohort_join.scores()
         wide = F.size("profile") > MOST_FEATURES_TO_SPLIT
-        joins = [
-            self._join_cohorts(self.asking.cohorts.where(wide), self.offered.cohorts),
-            self._join_cohorts(self.asking.cohorts.where(~wide), self.offered.cohorts.where(wide)),
-        ]
-        return reduce(DataFrame.unionByName, (join.scores() for join in joins))
+        of_wide_askers = self._join_cohorts(self.asking.cohorts.where(wide), self.offered.cohorts)
+        of_the_others = self._join_cohorts(self.asking.cohorts.where(~wide), self.offered.cohorts.where(wide))
+        return of_wide_askers.scores().unionByName(of_the_others.scores())
 
     def _join_cohorts(self, asking: DataFrame, offered: DataFrame) -> FeatureJoin:
         return FeatureJoin(
@@ -156,10 +167,16 @@ class HotSplit:
 
 def split_hot(join: FeatureJoin, spare_pairs_per_posting: int = 0) -> HotSplit | None:
     """Divide a join by its hot features, or return None if it has none."""
-    limit = holder_limit(join, spare_pairs_per_posting)
+    limit = _holder_limit(join, spare_pairs_per_posting)
     return None if limit is None else HotSplit(join, limit)
 
 
+def divide_askers(join: FeatureJoin) -> tuple[FeatureJoin, FeatureJoin | None]:
+    """The join for the askers whose pairs can all be listed, and the one for the others if there are any."""
+    split = split_hot(join)
+    return (join, None) if split is None else (split.plain_askers, split.hot_askers)
+
+
 def with_subsets(rows: DataFrame, source: str, name: str) -> DataFrame:
     """One row for each non-empty subset of the array ``source``, which is put in the column ``name``."""
     masks = F.sequence(F.lit(1), F.pow(2, F.size(source)).cast("int") - 1)
@@ -175,13 +192,32 @@ def profile_parts(cohorts: DataFrame) -> DataFrame:
 
 def profile_sums(scorer: Scorer, profile: Column, other_profile: Column) -> dict[str, Column]:
     """The scorer's sums over the features that two profiles share; null if they share none."""
+    return {name: _profile_sum(term, profile, other_profile) for name, term in scorer.terms.items()}
+
+
+def _profile_sum(term: Term, profile: Column, other_profile: Column) -> Column:
+    def add(total: Column, posting: Column) -> Column:
+        place = F.array_position(other_profile["feature_id"], posting["feature_id"]).cast("int")
+        other_rank = F.get(other_profile, place - 1)["feature_rank"]
+        return F.when(place > 0, F.coalesce(total, F.lit(0)) + term(posting, other_rank)).otherwise(total)
 
-    def summed(term: Term) -> Column:
-        def add(total: Column, posting: Column) -> Column:
-            place = F.array_position(other_profile["feature_id"], posting["feature_id"]).cast("int")
-            other_rank = F.get(other_profile, place - 1)["feature_rank"]
-            return F.when(place > 0, F.coalesce(total, F.lit(0)) + term(posting, other_rank)).otherwise(total)
+    return F.when(other_profile.isNotNull(), F.aggregate(profile, F.lit(None).cast("long"), add))
 
-        return F.when(other_profile.isNotNull(), F.aggregate(profile, F.lit(None).cast("long"), add))
 
-    return {name: summed(term) for name, term in scorer.terms.items()}
+def _holder_limit(join: FeatureJoin, spare_pairs_per_posting: int = 0) -> int | None:
+    """The number of holders above which features are hot, or None if every pair is affordable.
+
+    Features are admitted as ordinary, the rarest first, until their pairs cost more than cohorts would.
+    """
+    threshold = settings.hot_holders(join.asking.sparkSession)
+    bands = join.fan_out.bands
+    budget = _SET_UP_FEATURES * threshold**2
+    budget += (1 + _SET_UP_SHARE) * sum(band.pairs for band in bands if band.most_right_rows <= threshold)
+    budget += sum(band.right_rows + spare_pairs_per_posting * band.left_rows for band in bands)
+    limit = 0
+    for band in bands:
+        budget -= band.pairs
+        if budget < 0:
+            return limit
+        limit = band.most_right_rows
+    return None

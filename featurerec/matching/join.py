@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.scoring import Scorer, plain_scorer
+from featurerec.plans.skew import lookup
 from featurerec.plans.tiles import FanOut, join_blocks, unpack
 
 # The askers of a feature with more holders than this have too many matches to gather in one task.
@@ -53,44 +54,45 @@ class FeatureJoin:
 
     def restricted_to(self, askers: DataFrame) -> "FeatureJoin":
         """The same join for only the askers whose keys are given."""
-        return replace(self, asking=self.asking.join(askers, self.key, "left_semi"), measured=None)
+        return replace(self, asking=lookup(self.asking, askers, self.key, "left_semi"), measured=None)
 
-    def scored_by(self, scorer: Scorer) -> "FeatureJoin":
-        """The same join under another scorer with the same inputs. It is not measured again."""
-        return replace(self, scorer=scorer, measured=self.fan_out)
+    def blocks(self, asking: DataFrame, offered: DataFrame, on: str, fan_out: FanOut) -> DataFrame:
+        """Each asking row with blocks of the offered rows that it matches, ready for :meth:`gathered`."""
+        partitions = fan_out.block_partitions if self._can_gather(fan_out) else fan_out.pair_partitions
+        return join_blocks(asking, offered, on, fan_out, partitions)
 
     def gathered(self, blocks: DataFrame, fan_out: FanOut) -> DataFrame:
         """Bring each asker's blocks together, so that its pairs are summed and ranked without a shuffle.
 
         That is skipped if it could overload a task. The pairs are then shuffled individually.
         """
-        if self.uneven_askers or fan_out.most_right_rows > _MOST_HOLDERS_TO_GATHER:
+        if not self._can_gather(fan_out):
             return blocks
         # Sorting the few blocks leaves the many pairs nearly in order, which makes ranking them cheap.
         return blocks.repartition(fan_out.pair_partitions, *self.key).sortWithinPartitions(*self.key)
 
-    def gathered_blocks(self) -> DataFrame:
-        """Each asking posting with blocks of the ``other_id, other_rank`` of its feature's holders."""
-        blocks = join_blocks(self.asking, as_other(self.offered), "feature_id", self.fan_out)
+    def gathered_blocks(self, *extra: Column) -> DataFrame:
+        """Each asking posting with blocks of its feature's holders: ``other_id, other_rank`` and ``extra``."""
+        blocks = self.blocks(self.asking, as_other(self.offered, *extra), "feature_id", self.fan_out)
         return self.gathered(blocks, self.fan_out)
 
-    def matches(self) -> DataFrame:
+    def matches(self, *extra: Column) -> DataFrame:
         """One row per asking posting and holder of its feature, the asker itself included."""
-        return unpack(self.gathered_blocks())
+        return unpack(self.gathered_blocks(*extra))
 
     def terms(self) -> dict[str, Column]:
         """The scorer's terms for a row of :meth:`matches`."""
         posting = F.struct(*self.posting_columns)
         return {name: term(posting, F.col("other_rank")) for name, term in self.scorer.terms.items()}
 
-    def sums(self) -> DataFrame:
-        """The key, ``other_id``, the scorer's sums and ``score`` for every pair, self-matches included."""
+    def sums(self, matches: DataFrame) -> DataFrame:
+        """The key, ``other_id``, the scorer's sums and ``score`` for every pair among ``matches``."""
         summed = [F.sum(term).alias(name) for name, term in self.terms().items()]
-        return self.with_score(self.matches().groupBy(*self.key, "other_id").agg(*summed))
+        return self.with_score(matches.groupBy(*self.key, "other_id").agg(*summed))
 
     def scores(self) -> DataFrame:
-        """The key, ``other_id``, the scorer's sums and ``score`` for every candidate of every asker."""
-        return self.sums().where(self.is_other())
+        """The :meth:`sums` for every candidate of every asker."""
+        return self.sums(self.matches().where(self.is_other()))
 
     def with_score(self, sums: DataFrame) -> DataFrame:
         """Derive ``score`` from the sums, unless it is one of them."""
@@ -100,6 +102,9 @@ class FeatureJoin:
         """Whether a pair's ``other_id`` is something else than the asker itself."""
         return F.col("item_id") != F.col("other_id") if "item_id" in self.key else F.lit(True)
 
+    def _can_gather(self, fan_out: FanOut) -> bool:
+        return not self.uneven_askers and fan_out.most_right_rows <= _MOST_HOLDERS_TO_GATHER
+
 
 def as_other(postings: DataFrame, *extra: Column) -> DataFrame:
     """Postings under the column names that they have on the offered side of a match."""

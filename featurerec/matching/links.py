@@ -49,9 +49,8 @@ def _links_through_cohorts(split: HotSplit, threshold: int) -> Links:
     pair = ["item_id", "other_id"]
     linked = (F.col("score") >= threshold).cast("int")
     linked_if_far = F.zeroifnull((F.least("hot.forward", "hot.backward") >= threshold).cast("int"))
-    corrections = materialize(
-        split.near_pairs().select(*pair, (linked - linked_if_far).alias("links")).where(F.col("links") != 0)
-    )
+    near = split.near_pairs().select(*pair, (linked - linked_if_far).alias("links"))
+    corrections = materialize(near.union(split.plain_askers.scores().select(*pair, linked)).where(F.col("links") != 0))
     added, broken = corrections.where(F.col("links") > 0), corrections.where(F.col("links") < 0)
 
     members, cohorts = split.asking.members.select("item_id", "cohort"), split.asking.cohorts

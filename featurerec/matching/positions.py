@@ -1,4 +1,4 @@
-"""The best position that each item reaches in any whole list, when some features are hot.
+"""The best position that each item reaches in the whole lists of the items with a hot feature.
 
 Every cohort has one *far list*: all holders of its hot features, ranked by those features alone. A member's
 own list differs from it by a few *moves*: the member itself leaves, and each near candidate leaves its far
@@ -24,7 +24,7 @@ _PIECE = 4096
 
 
 def best_positions(split: HotSplit) -> DataFrame:
-    """``item_id, best_position`` for every item that is in some list. ``split`` must be of a self-join."""
+    """``item_id, best_position`` for every item in a hot asker's list. ``split`` must be of a self-join."""
     events = Sequences.of(_far_lists(split).unionByName(_moves(split)), ["cohort"], _ORDER)
     is_entry = F.col("event") == _FAR_ENTRY
     slotted = materialize(events.sum_before("slot", is_entry.cast("int")).rows)
@@ -33,7 +33,7 @@ def best_positions(split: HotSplit) -> DataFrame:
 
     in_own_list = Window.partitionBy("item_id").orderBy(*_ORDER)
     enters = F.col("event") == _ENTERS
-    moves = lookup(slotted.where(~is_entry), lengths, "cohort", "left").withColumns(
+    moves = lookup(slotted.where(~is_entry), lengths, "cohort").withColumns(
         {
             "shift": F.sum(F.when(enters, 1).otherwise(-1)).over(in_own_list),
             "is_first": F.row_number().over(in_own_list) == 1,
@@ -55,9 +55,9 @@ def best_positions(split: HotSplit) -> DataFrame:
 
 
 def _event(item_id: Column, other_id: str, score: Column, event: int | Column) -> list[Column]:
-    """A row of a cohort's sequence. Items without hot features share one cohort, whose far list is empty."""
+    """A row of a cohort's sequence."""
     return [
-        F.coalesce("cohort", F.lit(b"")).alias("cohort"),
+        F.col("cohort"),
         item_id.alias("item_id"),
         F.col(other_id).alias("other_id"),
         F.bitwise_not(score).alias("complement"),
@@ -77,8 +77,8 @@ def _moves(split: HotSplit) -> DataFrame:
     own_score = profile_sums(split.join.scorer, F.col("profile"), F.col("profile"))["score"]
     places = F.create_map(F.lit(_ENTERS), "score", F.lit(_LEAVES), "hot.score")
     near = (
-        split.near_pairs()
-        .join(members.select("item_id", "cohort"), "item_id", "left")
+        materialize(split.near_pairs())
+        .join(members.select("item_id", "cohort"), "item_id")
         .select("cohort", "item_id", "other_id", F.explode(places).alias("event", "place"))
         .where(F.col("place").isNotNull())
     )

@@ -16,7 +16,7 @@ from featurerec.matching.join import FeatureJoin
 from featurerec.matching.shortlist import CUT, shortlist
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import top_per_group, top_per_group_except
-from featurerec.plans.tiles import FanOut, join_blocks
+from featurerec.plans.tiles import BLOCK, FanOut
 
 # How far the first shortlist reaches beyond the wanted length, and how fast later ones grow.
 _SLACK = 6
@@ -47,8 +47,11 @@ def likely_top_matches(join: FeatureJoin, length: int = LIST_LENGTH) -> DataFram
     that pushes shortlisted candidates behind unseen ones.
     """
     split = split_hot(join)
-    pairs = join.scores() if split is None else _candidates(split, length + 1).where(~F.col(CUT)).drop(CUT)
-    return top_per_group(pairs, join.key, list_order(), length)
+    if split is None:
+        candidates = [join.scores()]
+    else:
+        candidates = [split.plain_askers.scores(), _candidates(split, length + 1).where(~F.col(CUT)).drop(CUT)]
+    return reduce(DataFrame.unionByName, (top_per_group(pairs, join.key, list_order(), length) for pairs in candidates))
 
 
 def matches_reaching(join: FeatureJoin, threshold: int) -> DataFrame:
@@ -62,8 +65,14 @@ def search(join: FeatureJoin, keep: Callable[[DataFrame], DataFrame], depth: int
     ``keep`` must choose a leading stretch of each asker's list, such as the first ten entries or all
     above a threshold, and must pass on every column.
     """
+
+    def from_all_pairs(listable: FeatureJoin) -> DataFrame:
+        return keep(listable.scores().withColumn(CUT, F.lit(False)))
+
     settled, tried = [], 0
     while (split := split_hot(join, spare_pairs_per_posting=tried)) is not None:
+        if split.has_plain_askers:
+            settled.append(from_all_pairs(split.plain_askers))
         kept = materialize(keep(_candidates(split, depth)))
         unsettled = kept.where(CUT).select(*join.key)
         if unsettled.isEmpty():
@@ -71,18 +80,22 @@ def search(join: FeatureJoin, keep: Callable[[DataFrame], DataFrame], depth: int
         settled.append(kept.join(unsettled, join.key, "left_anti"))
         join, tried, depth = join.restricted_to(unsettled), depth, depth * _GROWTH
     else:
-        kept = keep(join.scores().withColumn(CUT, F.lit(False)))
+        kept = from_all_pairs(join)
     return reduce(DataFrame.unionByName, settled, kept).drop(CUT)
 
 
 def _candidates(split: HotSplit, depth: int) -> DataFrame:
-    """The near pairs, shortlisted far pairs and cut marker of every asker, each pair once."""
+    """The near pairs, shortlisted far pairs and cut marker of every hot asker, each pair once."""
     join = split.join
-    listed = materialize(shortlist(split, depth)).select(
-        "cohort", "other_id", F.lit(None).cast("int").alias("other_rank"), "other_profile", CUT
-    )
-    far_fan_out = FanOut.measure(split.asking.members, listed, "cohort")
-    far = join_blocks(split.asking.members, listed, "cohort", far_fan_out).drop("cohort")
-    blocks = split.near_blocks(F.lit(False).alias(CUT)).unionByName(far, allowMissingColumns=True)
-    fan_out = FanOut(split.near_fan_out.counts, [*split.near_fan_out.bands, *far_fan_out.bands])
-    return split.sum_blocks(join.gathered(blocks, fan_out), CUT).drop("hot").where(F.col(CUT) | join.is_other())
+    hot_sums = (F.col(name).alias(f"hot_{name}") for name in join.scorer.terms)
+    no_rank = F.lit(None).cast("int").alias("other_rank")
+    listed = materialize(shortlist(split, depth)).select("cohort", "other_id", no_rank, *hot_sums, CUT)
+    members = split.asking.members.drop("profile")
+    far_fan_out = FanOut.measure(members, listed, "cohort")
+    far = join.blocks(members, listed, "cohort", far_fan_out).drop("cohort")
+
+    no_cuts = F.array_repeat(F.lit(False), F.size(f"{BLOCK}.other_id"))
+    near = split.near_blocks().withColumn(BLOCK, F.col(BLOCK).withField(CUT, no_cuts))
+    both_fan_outs = FanOut(split.near_fan_out.counts, [*split.near_fan_out.bands, *far_fan_out.bands])
+    blocks = join.gathered(near.unionByName(far, allowMissingColumns=True), both_fan_outs)
+    return split.sum_blocks(blocks, CUT).drop("hot").where(F.col(CUT) | join.is_other())

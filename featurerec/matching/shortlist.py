@@ -21,15 +21,10 @@ CUT = "_cut"
 def shortlist(split: HotSplit, depth: int) -> DataFrame:
     """Up to ``depth`` entries and one cut marker per asking cohort, by the hot features alone.
 
-    The columns are ``cohort, other_id, other_profile`` and the marker flag. Scoring the cohort's profile
-    against ``other_profile`` gives an entry's score, or a marker's bound.
+    The columns are ``cohort, other_id``, the scorer's sums and the marker flag.
     """
-    cohorts = split.offered.cohorts.select(
-        F.col("first_id").alias("other_id"),
-        F.col("cohort").alias("other_cohort"),
-        F.col("profile").alias("other_profile"),
-    )
-    direct = split.direct_cohort_pairs().select("cohort", "other_id", "score", F.lit(False).alias(CUT))
+    cohorts = split.offered.cohorts.select(F.col("first_id").alias("other_id"), F.col("cohort").alias("other_cohort"))
+    direct = split.direct_cohort_pairs().withColumn(CUT, F.lit(False))
     best = lookup(_head(direct, ["cohort"], depth), cohorts, "other_id")
     if split.needs_parts:
         through_parts = _cohorts_through_parts(split, depth).select(*best.columns)
@@ -43,7 +38,8 @@ def shortlist(split: HotSplit, depth: int) -> DataFrame:
 
     so_far = Window.partitionBy("cohort").orderBy(*list_order()).rowsBetween(Window.unboundedPreceding, 0)
     counted = entries.withColumn("cuts", F.count_if(CUT).over(so_far))
-    return counted.where(~F.col(CUT) | (F.col("cuts") == 1)).select("cohort", "other_id", "other_profile", CUT)
+    with_first_cut = counted.where(~F.col(CUT) | (F.col("cuts") == 1))
+    return with_first_cut.select("cohort", "other_id", *split.join.scorer.terms, CUT)
 
 
 def _cohorts_through_parts(split: HotSplit, depth: int) -> DataFrame:

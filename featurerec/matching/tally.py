@@ -14,14 +14,18 @@ from featurerec.plans.tiles import tiled_join
 def tally_candidates(postings: DataFrame, scorer: Scorer) -> DataFrame:
     """How many ``candidates`` each ``item_id`` has with each combination of the scorer's sums.
 
-    With hot features, an item starts from the tally of its cohort, takes itself out, and moves each of
+    An item with a hot feature starts from the tally of its cohort, takes itself out, and moves each of
     its near pairs from the sums over the hot features to the true sums.
     """
     join = FeatureJoin.within(postings, scorer)
     sums = list(scorer.terms)
+
+    def from_all_pairs(listable: FeatureJoin) -> DataFrame:
+        return listable.scores().groupBy("item_id", *sums).agg(F.count("*").alias("candidates"))
+
     split = split_hot(join)
     if split is None:
-        return join.scores().groupBy("item_id", *sums).agg(F.count("*").alias("candidates"))
+        return from_all_pairs(join)
 
     members = split.asking.members
     far = lookup(members, _tally_cohorts(split), "cohort").select("item_id", *sums, "candidates")
@@ -31,7 +35,7 @@ def tally_candidates(postings: DataFrame, scorer: Scorer) -> DataFrame:
     departure = F.struct(*(f"hot.{name}" for name in sums), F.lit(-1).alias("candidates"))
     moves = F.when(F.col("hot").isNull(), F.array(arrival)).otherwise(F.array(arrival, departure))
     near = split.near_pairs().select("item_id", F.inline(moves))
-    return _net(far.union(itself).union(near), ["item_id", *sums])
+    return _net(far.union(itself).union(near), ["item_id", *sums]).union(from_all_pairs(split.plain_askers))
 
 
 def _tally_cohorts(split: HotSplit) -> DataFrame:

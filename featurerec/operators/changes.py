@@ -57,12 +57,14 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 def score_as_of(pairs: DataFrame, key: str, at: str, catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """``key, score`` for ``item_id, other_id`` rows, using the features that both had at the time ``at``.
 
-    The score is null if either item was absent then. ``key`` must identify a row.
+    The score is null if either item was absent then. Rows with the same ``key`` must be copies.
     """
     sides = F.create_map(F.lit(True), "item_id", F.lit(False), "other_id")
     # A question sorts after the changes of its own instant.
-    questions = pairs.select(
-        key, F.col(at).alias("changed_at"), F.lit(True).alias("asks"), F.explode(sides).alias("is_source", "item_id")
+    questions = (
+        pairs.select(key, F.col(at).alias("changed_at"), "item_id", "other_id")
+        .distinct()
+        .select(key, "changed_at", F.lit(True).alias("asks"), F.explode(sides).alias("is_source", "item_id"))
     )
     edits = _timeline(catalog, changes).select(
         "item_id", "changed_at", F.lit(False).alias("asks"), F.col("change_id").alias(key), _state().alias("state")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurerec.functions.lists import entries_in_order, list_order, order_key
+from featurerec.functions.lists import collect_recs, list_order
 
 
 def rank_recommendations(scores: DataFrame) -> DataFrame:
@@ -15,9 +15,7 @@ def rank_recommendations(scores: DataFrame) -> DataFrame:
 def collect_recommendations(scores: DataFrame) -> DataFrame:
     """Gather each item's scores into ``recs``. Equal entries collapse, and incomplete ones are ignored."""
     complete = F.col("other_id").isNotNull() & F.col("score").isNotNull()
-    keys = F.collect_list(F.when(complete, order_key(F.col("other_id"), F.col("score"))))
-    entries = scores.select("item_id", "other_id", "score").distinct()
-    return entries.groupBy("item_id").agg(entries_in_order(keys).alias("recs"))
+    return scores.select("item_id", "other_id", "score").distinct().groupBy("item_id").agg(collect_recs(complete))
 
 
 def merge_recommendations(partial_recs: DataFrame, column: str = "recs") -> DataFrame:

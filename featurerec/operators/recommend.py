@@ -1,23 +1,39 @@
 """From a catalog to its recommendations in one call."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from featurerec.functions.lists import LIST_LENGTH
+from featurerec.functions.lists import LIST_LENGTH, collect_in_order, collect_recs
 from featurerec.functions.scoring import STANDARD, Weights, plain_scorer
+from featurerec.functions.text import format_entry, format_line
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import likely_top_matches, top_matches
 from featurerec.operators.catalog import feature_postings
-from featurerec.operators.scoring import list_of_others
 
 
 def recommend(catalog: DataFrame, weights: Weights = STANDARD) -> DataFrame:
     """The whole ``recs`` of every item that shares a feature with another."""
-    return _self_join(catalog, weights).scores().groupBy("item_id").agg(list_of_others().alias("recs"))
+    return whole_lists(_self_join(catalog, weights))
 
 
 def recommend_all(catalog: DataFrame, weights: Weights = STANDARD) -> DataFrame:
     """The whole ``recs`` of every item that has a feature. Isolated items get an empty list."""
-    return _self_join(catalog, weights).sums().groupBy("item_id").agg(list_of_others().alias("recs"))
+    return whole_lists(_self_join(catalog, weights), keep_isolated=True)
+
+
+def whole_lists(join: FeatureJoin, keep_isolated: bool = False) -> DataFrame:
+    """The key and the whole ``recs`` of each asker."""
+    return _pairs(join, keep_isolated).groupBy(*join.key).agg(collect_recs(join.is_other()))
+
+
+def recommendation_lines(catalog: DataFrame, keep_isolated: bool = False, weights: Weights = STANDARD) -> DataFrame:
+    """``item_id, value``: every whole list as a line of text.
+
+    Entries are formatted while they are still flat rows, which takes half as long as formatting ``recs``.
+    """
+    join = _self_join(catalog, weights)
+    entries = collect_in_order(format_entry(F.col("other_id"), F.col("score")), join.is_other())["value"]
+    return _pairs(join, keep_isolated).groupBy("item_id").agg(format_line(F.col("item_id"), entries).alias("value"))
 
 
 def top_recommendations(catalog: DataFrame, length: int = LIST_LENGTH, weights: Weights = STANDARD) -> DataFrame:
@@ -37,3 +53,8 @@ def approx_top_recommendations(
 
 def _self_join(catalog: DataFrame, weights: Weights) -> FeatureJoin:
     return FeatureJoin.within(feature_postings(catalog), plain_scorer(weights))
+
+
+def _pairs(join: FeatureJoin, keep_isolated: bool) -> DataFrame:
+    # An item's match with itself is never listed, but keeps the group of an isolated item alive.
+    return join.sums(join.matches()) if keep_isolated else join.scores()

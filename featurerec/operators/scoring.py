@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurerec.functions.lists import entries_in_order, order_key
+from featurerec.functions.lists import collect_recs
 from featurerec.functions.scoring import STANDARD, Scorer, Weights, count_term, pair_score, plain_scorer, points_term
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import matches_reaching
@@ -44,16 +44,10 @@ def score_peers(postings: DataFrame, weights: Weights = STANDARD) -> DataFrame:
 
     Entries carry the whole score of the pair, not this feature's share of it.
     """
-    matches = FeatureJoin.within(postings).matches()
+    join = FeatureJoin.within(postings)
     points = weights.points(F.col("feature_rank"), F.col("other_rank"))
-    scored = matches.withColumn("score", F.sum(points).over(Window.partitionBy("item_id", "other_id")))
-    return scored.groupBy("item_id", "feature_id").agg(list_of_others().alias("recs"))
-
-
-def list_of_others() -> Column:
-    """Aggregates scores into a list. A self-match adds no entry, but keeps an isolated item's group alive."""
-    is_other = F.col("item_id") != F.col("other_id")
-    return entries_in_order(F.collect_list(F.when(is_other, order_key(F.col("other_id"), F.col("score")))))
+    scored = join.matches().withColumn("score", F.sum(points).over(Window.partitionBy("item_id", "other_id")))
+    return scored.groupBy("item_id", "feature_id").agg(collect_recs(join.is_other()))
 
 
 def with_both_lists(pairs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ class FanOut:
             [band for band in self.bands if band.most_right_rows <= right_rows],
         )
 
+    @property
+    def left_rows(self) -> int:
+        """The number of all left rows."""
+        return sum(band.left_rows for band in self.bands)
+
     @property
     def most_right_rows(self) -> int:
         """The greatest number of right rows under one key."""
@@ -92,13 +97,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return min(waves * cores, MAX_PARTITIONS)
 
 
-def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut, partitions: int = 0) -> DataFrame:
+def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut, partitions: int) -> DataFrame:
     """Each left row with the right rows of its key, as one or more rows that hold a bounded ``block``.
 
-    A block is a struct with one array for each other column of ``right``. The default number of
-    ``partitions`` suits blocks that are shuffled once more before they are unpacked.
+    A block is a struct with one array for each other column of ``right``.
     """
-    partitions = partitions or fan_out.block_partitions
     packed = [name for name in right.columns if name != on]
     tile_rows = settings.tile_rows(left.sparkSession)
     tile = []

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+import featurerec
 from featurerec.jobs import curate, export, incremental, ingest, publish, resumable
 from featurerec.plans.scratch import fresh_path
 from featurerec.queries.common import (
@@ -44,8 +45,9 @@ LINES_WITH_ISOLATED_SQL = f"""{_WITH_RECS},
 
 
 def recommend_generated_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the lists of a drawn catalog that is as large as the real one."""
-    return export.export_generated(spark, fresh_path(spark, "generated"), *drawn_catalog_size(spark, data_dir))
+    """Export the lists of a drawn catalog that is as large as the real one, and return it with its lists."""
+    catalog = export.export_generated(spark, fresh_path(spark, "generated"), *drawn_catalog_size(spark, data_dir))
+    return catalog.join(featurerec.recommend_all(catalog), "item_id")
 
 
 def publish_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

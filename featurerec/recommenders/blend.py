@@ -8,6 +8,7 @@ from featurerec.functions.scoring import Scorer, points_term
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.operators.catalog import feature_postings
+from featurerec.plans import settings
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 from featurerec.recommenders.viewers import liked_items, with_audience
@@ -29,12 +30,18 @@ def blend_with_co_likes(
     def trait(identifier: str, is_viewer: bool) -> Column:
         return F.struct(F.col(identifier).alias("id"), F.lit(is_viewer).alias("is_viewer")).alias("feature_id")
 
-    audiences = with_audience(catalog.select("item_id"), likes)
-    viewers = lookup(liked_items(likes), audiences, "item_id").select("item_id", trait("viewer_id", True), "audience")
+    liked, scorer = materialize(liked_items(likes)), _blended_scorer(full_bonus)
+    audiences = materialize(with_audience(catalog.select("item_id"), liked))
+    viewers = lookup(liked, audiences, "item_id").select("item_id", trait("viewer_id", True), "audience")
     features = feature_postings(catalog).select("item_id", trait("feature_id", False), "feature_rank")
     traits = materialize(features.union(viewers))
 
-    best = top_matches(FeatureJoin(traits, traits, _blended_scorer(full_bonus), uneven_askers=True), length)
+    # A blockbuster has too many viewers for all its matches to be summed in one task.
+    blockbusters = audiences.where(F.col("audience") > settings.tile_rows(catalog.sparkSession))
+    best = top_matches(FeatureJoin(lookup(traits, blockbusters, "item_id", "left_anti"), traits, scorer), length)
+    if not blockbusters.isEmpty():
+        spread_out = FeatureJoin(traits, traits, scorer, uneven_askers=True).restricted_to(blockbusters)
+        best = best.unionByName(top_matches(spread_out, length))
     bonus = F.col("score") - F.col("points")
     return best.select("item_id", "other_id", F.col("points").alias("score"), bonus.alias("bonus"), "position")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featurerec.functions.chance import random_below, random_fraction
 from featurerec.functions.features import shared_ranks
 from featurerec.functions.scoring import STANDARD, sum_of
-from featurerec.matching.cohorts import holder_limit
+from featurerec.matching.cohorts import divide_askers
 from featurerec.matching.join import FeatureJoin
 from featurerec.operators.candidates import postings_of_features
 from featurerec.operators.catalog import feature_postings
@@ -28,17 +28,9 @@ def sample_recommendations(catalog: DataFrame, draws: int = 3, seed: int = 42) -
     spells out their lists. All others hold a race over their whole list. Both ways follow the same
     distribution exactly.
     """
-    postings = feature_postings(catalog)
-    join = FeatureJoin.within(postings)
-    limit = holder_limit(join)
-    if limit is None:
-        return _race(join.scores(), draws, seed)
-
-    hot_features = join.fan_out.counts.where(F.col("right_rows") > limit)
-    hot_items = materialize(postings_of_features(postings, hot_features).select("item_id").distinct())
-    ordinary = FeatureJoin(postings.join(hot_items, "item_id", "left_anti"), postings)
-    players = materialize(postings.join(hot_items, "item_id", "left_semi"))
-    return _race(ordinary.scores(), draws, seed).union(_lottery(players, catalog, draws, seed))
+    listable, hot = divide_askers(FeatureJoin.within(feature_postings(catalog)))
+    raced = _race(listable.scores(), draws, seed)
+    return raced if hot is None else raced.union(_lottery(materialize(hot.asking), catalog, draws, seed))
 
 
 def _race(scores: DataFrame, draws: int, seed: int) -> DataFrame:

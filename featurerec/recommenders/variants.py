@@ -1,10 +1,13 @@
 """Top lists under other rules about which features count, how much, and who is eligible."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH, list_order
 from featurerec.functions.scoring import WEIGHTED_SCORER
+from featurerec.matching.cohorts import divide_askers
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.operators.candidates import count_holders
@@ -50,22 +53,28 @@ def top_by_kind(postings: DataFrame, feature_names: DataFrame, length: int = 3)
 
 
 def top_in_same_era(movies: DataFrame, max_years_apart: int = 5, length: int = LIST_LENGTH) -> DataFrame:
-    """Top lists among the items whose positive ``release_year`` is near the source item's.
-
-    The year becomes part of each feature, and an item asks once for every year in its reach. Ineligible
-    pairs therefore never meet, and cannot crowd the eligible ones out of a shortlist.
+    """Top lists among the items whose positive ``release_year`` is near the source item's."""
+    year = F.col("year")
+    dated = movies.select("item_id", "features", F.col("release_year").cast("long").alias("year")).where(year > 0)
+    listable, hot = divide_askers(FeatureJoin.within(feature_postings(dated.distinct(), ["item_id", "year"])))
+    is_eligible = listable.is_other() & (F.abs(year - F.col("other_year")) <= max_years_apart)
+    scores = [listable.sums(listable.matches(year.alias("other_year")).where(is_eligible))]
+    if hot is not None:
+        scores.append(_top_per_year(hot, max_years_apart, length).drop("position"))
+    lists = (top_per_group(pairs.drop("year"), ["item_id"], list_order(), length) for pairs in scores)
+    return reduce(DataFrame.unionByName, lists)
+
+
+def _top_per_year(join: FeatureJoin, max_years_apart: int, length: int) -> DataFrame:
+    """A top list for each asker and each ``year`` in its reach.
+
+    The year becomes part of each feature. Ineligible pairs therefore never meet, and cannot crowd the
+    eligible ones out of a shortlist.
     """
-    dated = movies.where(F.col("release_year") > 0).select("item_id", "features", "release_year").distinct()
-    postings = materialize(feature_postings(dated, ["item_id", "release_year"]))
-    year = F.col("release_year").cast("long")
-
-    def in_year(years: Column) -> DataFrame:
-        spread = postings.withColumn("year", years)
-        return spread.select("item_id", "year", F.struct("feature_id", "year").alias("feature_id"), "feature_rank")
-
-    asking = in_year(F.explode(F.sequence(year - max_years_apart, year + max_years_apart)))
-    by_year = top_matches(FeatureJoin(asking, in_year(year).drop("year")), length)
-    return top_per_group(by_year.select("item_id", "other_id", "score"), ["item_id"], list_order(), length)
+    years_in_reach = F.explode(F.sequence(F.col("year") - max_years_apart, F.col("year") + max_years_apart))
+    in_year = F.struct("feature_id", "year")
+    asking = materialize(join.asking).withColumn("year", years_in_reach).withColumn("feature_id", in_year)
+    return top_matches(FeatureJoin(asking, join.offered.withColumn("feature_id", in_year).drop("year")), length)
 
 
 def _tidy(kind: Column) -> Column:

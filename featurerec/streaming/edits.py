@@ -27,7 +27,7 @@ class CatalogUpserts(StreamJob):
         self.quarantine = Table(self.spark, f"{folder}/quarantine", CHANGES.schema)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return first_deliveries(changes, "change_id")
+        return first_deliveries(changes)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         accepted = F.col("deleted") | is_well_formed(F.col("features"))
@@ -82,8 +82,7 @@ class EditMatches(StreamJob):
         self.matches = Table(self.spark, f"{folder}/matches", f"change_id bigint, {LISTS_SCHEMA}")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        edits = first_deliveries(changes.where(~F.col("deleted")), "change_id")
-        return edits.select("change_id", "item_id", "features")
+        return first_deliveries(changes.where(~F.col("deleted"))).select("change_id", "item_id", "features")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asking = feature_postings(batch, ["change_id", "item_id"])

@@ -7,13 +7,14 @@ from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurerec.plans.scratch import materialize, scratch_scope
 from featurerec.sources.store import Table
 from featurerec.sources.tables import Source
 
-# Rows count however late they come, so a stream may have to remember every id. RocksDB keeps them off the heap.
+# Rows count however late they come, so a stream may have to remember every row. RocksDB keeps them off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,9 +59,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start with a Spark trigger, such as ``processingTime="1 minute"``."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._take_batch).trigger(**trigger)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._take_batch)
         with _session_defaults(self.spark, _STATE_DEFAULTS):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
@@ -74,9 +75,15 @@ class StreamJob(ABC):
             self.apply(materialize(batch, self.spark), batch_id + 1)
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop redelivered rows. If the stream has a watermark on ``received_at``, older ids are forgotten."""
-    return stream.dropDuplicates([id_column, "received_at"])
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. A watermark lets older rows be forgotten.
+
+    Unlike ``dropDuplicates``, an aggregation collapses copies before they are shuffled, so a row that is
+    repeated without end doesn't flood one task.
+    """
+    copies = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    seen = copies.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 @contextmanager

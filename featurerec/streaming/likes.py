@@ -11,7 +11,7 @@ from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.operators.recommend import top_recommendations
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup, top_per_group
-from featurerec.recommenders.viewers import feature_weights, liked_items, taste_postings, taste_weights
+from featurerec.recommenders.viewers import feature_weights, taste_postings, taste_weights
 from featurerec.sources.store import KeyedTable, Table
 from featurerec.sources.tables import LIKES, LISTS_SCHEMA, POSTINGS_SCHEMA
 from featurerec.streaming.job import StreamJob, first_deliveries
@@ -29,7 +29,7 @@ class LikeAnswers(StreamJob):
         self.answers = Table(self.spark, f"{folder}/answers", schema)
 
     def prepare(self, likes: DataFrame) -> DataFrame:
-        return first_deliveries(likes.dropna(subset=["item_id"]), "like_id").select("like_id", "viewer_id", "item_id")
+        return first_deliveries(likes.dropna(subset=["item_id"])).select("like_id", "viewer_id", "item_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.answers.append(lookup(batch, self.lists, "item_id").drop("item_id"), version)
@@ -59,7 +59,7 @@ class TrendingFeatures(StreamJob):
         self.totals = KeyedTable(self.spark, f"{folder}/totals", schema, ["day", "feature_id"])
 
     def prepare(self, likes: DataFrame) -> DataFrame:
-        return first_deliveries(likes.dropna(subset=["liked_at"]), "like_id")
+        return first_deliveries(likes.dropna(subset=["liked_at"]))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         is_late = micros_between(F.col("liked_at"), F.col("received_at")) > micros(self.grace)
@@ -91,7 +91,7 @@ class TasteProfiles(StreamJob):
         self.profiles = KeyedTable(self.spark, f"{folder}/profiles", profiles_schema, ["viewer_id"])
 
     def prepare(self, likes: DataFrame) -> DataFrame:
-        return liked_items(likes)
+        return first_deliveries(likes.select("viewer_id", "item_id").dropna())
 
     def apply(self, batch: DataFrame, version: int) -> None:
         raised = _add_to(self.weights, taste_weights(batch, self.postings), version)

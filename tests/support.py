@@ -26,8 +26,8 @@ SMALL_SESSION = {
 # Settings under which small inputs take the plans that are meant for large and skewed ones.
 REGIMES = {
     "listed": {"spark.sql.session.timeZone": "Pacific/Auckland"},
-    "cohorts": {HOT_HOLDERS: "12", TILE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    "parts": {HOT_HOLDERS: "2"},
+    "cohorts": {HOT_HOLDERS: "6", TILE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "parts": {HOT_HOLDERS: "1"},
 }
 
 
