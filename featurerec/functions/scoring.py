@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from featurerec.functions.features import shared_ranks
+from featurerec.functions.numbers import sum_of
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,6 @@ WEIGHTED_SCORER = Scorer(
 )
 
 
-def sum_of(entries: Column, value: Callable[[Column], Column]) -> Column:
-    """The sum of a whole-number ``value`` over the elements of an array."""
-    return F.aggregate(entries, F.lit(0).cast("long"), lambda total, entry: total + value(entry))
-
-
 def pair_score(features: Column, other_features: Column, weights: Weights = STANDARD) -> Column:
     """The score of the second list as a recommendation for the first; 0 if they share nothing."""
     return sum_of(

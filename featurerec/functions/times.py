@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featurerec.functions.numbers import quotient
+
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
@@ -19,7 +21,7 @@ def micros_between(earlier: Column, later: Column) -> Column:
 def period_number(instant: Column, length: timedelta) -> Column:
     """The number of whole periods from the epoch to an instant, negative before the epoch."""
     elapsed, period = F.unix_micros(instant), F.lit(micros(length))
-    return F.call_function("div", elapsed - F.pmod(elapsed, period), period)
+    return quotient(elapsed - F.pmod(elapsed, period), period)
 
 
 def utc_date(instant: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from featurerec.analysis.evaluation import click_counts
 from featurerec.functions.features import shared_ranks
-from featurerec.functions.scoring import STANDARD, sum_of
+from featurerec.functions.numbers import sum_of
+from featurerec.functions.scoring import STANDARD
 from featurerec.operators.scoring import with_both_lists
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup

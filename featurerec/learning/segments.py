@@ -4,6 +4,7 @@ An item's vector has equal weight on each of its features and length 1. Centers
 as there are features, so they are a table, and items meet them by a join.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from featurerec.functions.lists import list_order
 from featurerec.plans.scratch import LoopState, materialize
 from featurerec.plans.skew import lookup, top_per_group
 
+_log = logging.getLogger(__name__)
+
 # This many of the largest starting groups per segment are dealt out evenly; the rest fall at random.
 _DEALT_PER_SEGMENT = 10
 # Cosines closer than this are equal but for rounding.
@@ -50,6 +53,8 @@ def learn_segments(
         if moving <= tolerance:
             break
         assigned = fitted.withColumn("segment", next_segment).drop("cosines")
+    else:
+        _log.warning("After %d passes, %.1f%% of the items are nearer to another center", max_passes, 100 * moving)
     members = lookup(item_sets(catalog), fitted.withColumn("similarity", similarity), "feature_set")
     return Segmentation(members.select("item_id", "segment", "similarity"), centers)
 

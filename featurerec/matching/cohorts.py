@@ -12,18 +12,22 @@ Cohorts are usually few enough to be joined directly. If they are not, they meet
 only their ranks on that part matter. ``docs/scaling.md`` has a worked example.
 """
 
+import logging
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurerec.functions.numbers import quotient
 from featurerec.functions.scoring import Scorer, Term
 from featurerec.matching.join import FeatureJoin, as_other
 from featurerec.plans import settings
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
-from featurerec.plans.tiles import BLOCK, FanOut, unpack
+from featurerec.plans.tiles import FanOut, unpack
+
+_log = logging.getLogger(__name__)
 
 # A profile with more features than this is wide: it has too many parts, and is always joined directly.
 MOST_FEATURES_TO_SPLIT = 8
@@ -73,6 +77,7 @@ class HotSplit:
     """A feature join whose features with more than ``limit`` holders are handled through cohorts."""
 
     def __init__(self, join: FeatureJoin, limit: int) -> None:
+        _log.info("Features with more than %d holders are hot; the largest has %d", limit, join.fan_out.most_right_rows)
         self.join = join
         self._ordinary_fan_out = join.fan_out.up_to(limit)
         hot_features = materialize(join.fan_out.counts.where(F.col("right_rows") > limit).select("feature_id"))
@@ -101,21 +106,11 @@ class HotSplit:
         """The size of the join behind the near pairs."""
         return FanOut.measure(self.asking.ordinary_with_profiles("inner"), self.offered.ordinary, "feature_id")
 
-    def near_blocks(self) -> DataFrame:
-        """The blocks of the hot askers' ordinary features. Each entry has the pair's ``hot_<term>`` sums."""
+    def near_blocks(self, *extra: Column) -> DataFrame:
+        """The blocks of the hot askers' ordinary features, with ``profile``, ``other_profile`` and ``extra``."""
         asking = self.asking.ordinary_with_profiles("inner")
-        offered = as_other(self.offered.ordinary_with_profiles("left"), F.col("profile").alias("other_profile"))
-        block = F.col(BLOCK)
-
-        def hot_sums(term: Term) -> Column:
-            return F.transform(block["other_profile"], lambda other: _profile_sum(term, F.col("profile"), other))
-
-        entries = F.struct(
-            *(block[name].alias(name) for name in ("other_id", "other_rank")),
-            *(hot_sums(term).alias(f"hot_{name}") for name, term in self.join.scorer.terms.items()),
-        )
-        blocks = self.join.blocks(asking, offered, "feature_id", self.near_fan_out)
-        return blocks.withColumn(BLOCK, entries).drop("profile")
+        offered = as_other(self.offered.ordinary_with_profiles("left"), F.col("profile").alias("other_profile"), *extra)
+        return self.join.blocks(asking, offered, "feature_id", self.near_fan_out)
 
     def sum_blocks(self, blocks: DataFrame, *extra_keys: str) -> DataFrame:
         """Sum gathered blocks per pair, over both ordinary and hot features.
@@ -123,14 +118,24 @@ class HotSplit:
         ``hot`` is a struct of the sums over the hot features alone, or null if the pair shares none. An
         entry without ``other_rank`` stands for a far pair.
         """
-        is_near = F.col("other_rank").isNotNull()
+        # Each entry becomes one row per hot feature of the asker, which compiles where a loop over the
+        # profile would not. A pair with several entries thus meets its hot features as many times.
+        is_entry, hot_posting, hot_rank = F.col("index") == 0, F.col("hot_posting"), F.col("hot_rank")
+        meetings = (
+            unpack(blocks)
+            .select("*", F.posexplode("profile").alias("index", "hot_posting"))
+            .withColumn("hot_rank", _rank_in(F.col("other_profile"), hot_posting))
+            .where(is_entry | hot_rank.isNotNull())
+        )
+        is_near = is_entry & F.col("other_rank").isNotNull()
         ordinary = {name: F.sum(F.when(is_near, term).otherwise(0)) for name, term in self.join.terms().items()}
-        hot = {name: F.max(f"hot_{name}") for name in ordinary}
-        shares_hot = F.coalesce(*hot.values()).isNotNull()
-        by_pair = unpack(blocks).groupBy(*self.join.key, "other_id", *extra_keys)
-        sums = by_pair.agg(
-            *((ordinary[name] + F.zeroifnull(hot[name])).alias(name) for name in ordinary),
-            F.when(shares_hot, F.struct(*(hot[name].alias(name) for name in hot))).alias("hot"),
+        hot = {
+            name: quotient(F.sum(F.when(hot_rank.isNotNull(), term(hot_posting, hot_rank))), F.count_if(is_entry))
+            for name, term in self.join.scorer.terms.items()
+        }
+        sums = meetings.groupBy(*self.join.key, "other_id", *extra_keys).agg(
+            *((ordinary[name] + F.zeroifnull(hot[name])).alias(name) for name in hot),
+            F.when(F.count(hot_rank) > 0, F.struct(*(hot[name].alias(name) for name in hot))).alias("hot"),
         )
         return self.join.with_score(sums)
 
@@ -192,16 +197,21 @@ def profile_parts(cohorts: DataFrame) -> DataFrame:
 
 def profile_sums(scorer: Scorer, profile: Column, other_profile: Column) -> dict[str, Column]:
     """The scorer's sums over the features that two profiles share; null if they share none."""
-    return {name: _profile_sum(term, profile, other_profile) for name, term in scorer.terms.items()}
 
+    def summed(term: Term) -> Column:
+        def add(total: Column, posting: Column) -> Column:
+            other_rank = _rank_in(other_profile, posting)
+            return F.when(other_rank.isNull(), total).otherwise(F.coalesce(total, F.lit(0)) + term(posting, other_rank))
+
+        return F.aggregate(profile, F.lit(None).cast("long"), add)
+
+    return {name: summed(term) for name, term in scorer.terms.items()}
 
-def _profile_sum(term: Term, profile: Column, other_profile: Column) -> Column:
-    def add(total: Column, posting: Column) -> Column:
-        place = F.array_position(other_profile["feature_id"], posting["feature_id"]).cast("int")
-        other_rank = F.get(other_profile, place - 1)["feature_rank"]
-        return F.when(place > 0, F.coalesce(total, F.lit(0)) + term(posting, other_rank)).otherwise(total)
 
-    return F.when(other_profile.isNotNull(), F.aggregate(profile, F.lit(None).cast("long"), add))
+def _rank_in(profile: Column, posting: Column) -> Column:
+    """The rank of a posting's feature in another profile, or null if that lacks it."""
+    place = F.array_position(profile["feature_id"], posting["feature_id"]).cast("int")
+    return F.get(profile, place - 1)["feature_rank"]
 
 
 def _holder_limit(join: FeatureJoin, spare_pairs_per_posting: int = 0) -> int | None:

@@ -9,6 +9,7 @@ are shifted by a constant. So only one list per cohort is ever spelled out.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurerec.functions.numbers import bit_length
 from featurerec.matching.cohorts import HotSplit, profile_sums
 from featurerec.plans.scratch import materialize
 from featurerec.plans.sequences import Sequences
@@ -98,7 +99,7 @@ def _least_shifts(stretches: DataFrame) -> DataFrame:
         return rows.groupBy("cohort", *span).agg(F.min("shift").alias("shift"))
 
     start, end, width = F.col("start"), F.col("end"), F.col("width")
-    levels = F.sequence(F.lit(0), F.length(F.bin(end - start)) - 1)
+    levels = F.sequence(F.lit(0), bit_length(end - start) - 1)
     first, last = start + F.pmod(-start, width), end - F.pmod(end, width) - width
     # A span at either end is needed if its other half would stick out of the stretch.
     ends = F.array(F.when(first % (2 * width) != 0, first), F.when(last % (2 * width) == 0, last))

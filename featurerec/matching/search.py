@@ -16,7 +16,7 @@ from featurerec.matching.join import FeatureJoin
 from featurerec.matching.shortlist import CUT, shortlist
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import top_per_group, top_per_group_except
-from featurerec.plans.tiles import BLOCK, FanOut
+from featurerec.plans.tiles import FanOut
 
 # How far the first shortlist reaches beyond the wanted length, and how fast later ones grow.
 _SLACK = 6
@@ -87,15 +87,11 @@ def search(join: FeatureJoin, keep: Callable[[DataFrame], DataFrame], depth: int
 def _candidates(split: HotSplit, depth: int) -> DataFrame:
     """The near pairs, shortlisted far pairs and cut marker of every hot asker, each pair once."""
     join = split.join
-    hot_sums = (F.col(name).alias(f"hot_{name}") for name in join.scorer.terms)
     no_rank = F.lit(None).cast("int").alias("other_rank")
-    listed = materialize(shortlist(split, depth)).select("cohort", "other_id", no_rank, *hot_sums, CUT)
-    members = split.asking.members.drop("profile")
-    far_fan_out = FanOut.measure(members, listed, "cohort")
-    far = join.blocks(members, listed, "cohort", far_fan_out).drop("cohort")
-
-    no_cuts = F.array_repeat(F.lit(False), F.size(f"{BLOCK}.other_id"))
-    near = split.near_blocks().withColumn(BLOCK, F.col(BLOCK).withField(CUT, no_cuts))
+    listed = materialize(shortlist(split, depth)).select("cohort", "other_id", no_rank, "other_profile", CUT)
+    far_fan_out = FanOut.measure(split.asking.members, listed, "cohort")
+    far = join.blocks(split.asking.members, listed, "cohort", far_fan_out).drop("cohort")
+    near = split.near_blocks(F.lit(False).alias(CUT))
     both_fan_outs = FanOut(split.near_fan_out.counts, [*split.near_fan_out.bands, *far_fan_out.bands])
     blocks = join.gathered(near.unionByName(far, allowMissingColumns=True), both_fan_outs)
     return split.sum_blocks(blocks, CUT).drop("hot").where(F.col(CUT) | join.is_other())

@@ -21,11 +21,11 @@ CUT = "_cut"
 def shortlist(split: HotSplit, depth: int) -> DataFrame:
     """Up to ``depth`` entries and one cut marker per asking cohort, by the hot features alone.
 
-    The columns are ``cohort, other_id``, the scorer's sums and the marker flag.
+    The columns are ``cohort, other_id, other_profile`` and the marker flag. Scoring the cohort's profile
+    against ``other_profile`` gives an entry's score, or a marker's bound.
     """
-    cohorts = split.offered.cohorts.select(F.col("first_id").alias("other_id"), F.col("cohort").alias("other_cohort"))
-    direct = split.direct_cohort_pairs().withColumn(CUT, F.lit(False))
-    best = lookup(_head(direct, ["cohort"], depth), cohorts, "other_id")
+    direct = split.direct_cohort_pairs().select("cohort", "other_id", "score", F.lit(False).alias(CUT))
+    best = lookup(_head(direct, ["cohort"], depth), _as_offered(split.offered.cohorts), "other_id")
     if split.needs_parts:
         through_parts = _cohorts_through_parts(split, depth).select(*best.columns)
         best = _head(best.union(through_parts), ["cohort"], depth)
@@ -39,7 +39,7 @@ def shortlist(split: HotSplit, depth: int) -> DataFrame:
     so_far = Window.partitionBy("cohort").orderBy(*list_order()).rowsBetween(Window.unboundedPreceding, 0)
     counted = entries.withColumn("cuts", F.count_if(CUT).over(so_far))
     with_first_cut = counted.where(~F.col(CUT) | (F.col("cuts") == 1))
-    return with_first_cut.select("cohort", "other_id", *split.join.scorer.terms, CUT)
+    return with_first_cut.select("cohort", "other_id", "other_profile", CUT)
 
 
 def _cohorts_through_parts(split: HotSplit, depth: int) -> DataFrame:
@@ -48,13 +48,7 @@ def _cohorts_through_parts(split: HotSplit, depth: int) -> DataFrame:
     A cohort left out under the very part that it shares with an asker is no better than that part's
     marker. So markers keep their score on the part, while real entries get their whole score.
     """
-    leaders = top_per_group(profile_parts(split.offered.cohorts), ["part"], ["first_id"], depth + 1).select(
-        "part_features",
-        F.col("part").alias("other_part"),
-        F.col("first_id").alias("other_id"),
-        F.col("cohort").alias("other_cohort"),
-        F.col("profile").alias("other_profile"),
-    )
+    leaders = _as_offered(top_per_group(profile_parts(split.offered.cohorts), ["part"], ["first_id"], depth + 1))
     asked = profile_parts(split.asking.cohorts)
     questions = materialize(asked.select("part_features", "part").distinct())
     offers = _scored(split, tiled_join(questions, materialize(leaders), "part_features"), "part", "other_part")
@@ -71,6 +65,11 @@ def _cohorts_through_parts(split: HotSplit, depth: int) -> DataFrame:
     return _scored(split, found.where(shared == F.size("part")), "profile", "other_profile")
 
 
+def _as_offered(cohorts: DataFrame) -> DataFrame:
+    names = {"first_id": "other_id", "cohort": "other_cohort", "profile": "other_profile", "part": "other_part"}
+    return cohorts.drop("size", "position").withColumnsRenamed(names)
+
+
 def _scored(split: HotSplit, pairs: DataFrame, profile: str, other_profile: str) -> DataFrame:
     sums = profile_sums(split.join.scorer, F.col(profile), F.col(other_profile))
     return split.join.with_score(pairs.withColumns(sums))

@@ -7,6 +7,7 @@ holders, prefer the forms whose rows are bounded: :func:`paged_index` and :func:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurerec.functions.numbers import quotient
 from featurerec.functions.scoring import Scorer, count_term
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.tally import tally_candidates
@@ -35,7 +36,7 @@ def paged_index(postings: DataFrame, page_size: int = 100) -> DataFrame:
     if page_size < 1:
         raise ValueError("A page must have room for at least one item.")
     holders = Sequences.of(postings.select("feature_id", "item_id"), ["feature_id"], ["item_id"])
-    page = F.call_function("div", F.col("earlier"), F.lit(page_size)) + 1
+    page = quotient(F.col("earlier"), page_size) + 1
     pages = holders.sum_before("earlier", F.lit(1)).rows.groupBy("feature_id", page.alias("page"))
     return pages.agg(F.sort_array(F.collect_list("item_id")).alias("items"))
 

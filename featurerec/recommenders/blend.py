@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH
+from featurerec.functions.numbers import quotient
 from featurerec.functions.scoring import Scorer, points_term
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
@@ -53,8 +54,8 @@ def _blended_scorer(full_bonus: int) -> Scorer:
     def total() -> Column:
         # Every common viewer contributed the sum of both audience sizes.
         both = F.col("common_viewers")
-        either = F.call_function("div", F.col("audience_sizes"), both) - both
-        return F.col("points") + F.when(both > 0, F.call_function("div", full_bonus * both, either)).otherwise(0)
+        either = quotient(F.col("audience_sizes"), both) - both
+        return F.col("points") + F.when(both > 0, quotient(full_bonus * both, either)).otherwise(0)
 
     terms = {
         "points": lambda posting, rank: F.when(is_viewer(posting), 0).otherwise(points_term()(posting, rank)),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from featurerec.functions.chance import random_below, random_fraction
 from featurerec.functions.features import shared_ranks
-from featurerec.functions.scoring import STANDARD, sum_of
+from featurerec.functions.numbers import quotient, sum_of
+from featurerec.functions.scoring import STANDARD
 from featurerec.matching.cohorts import divide_askers
 from featurerec.matching.join import FeatureJoin
 from featurerec.operators.candidates import postings_of_features
@@ -77,7 +78,7 @@ def _winning_slots(cells: DataFrame, attempts: int, seed: int) -> DataFrame:
         .withColumn("all_tickets", F.sum(tickets).over(own_cells))
         .withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
         .where((offset >= 0) & (offset < tickets))
-        .select("item_id", "attempt", "cell", F.call_function("div", offset, F.col("points")).alias("slot"))
+        .select("item_id", "attempt", "cell", quotient(offset, F.col("points")).alias("slot"))
     )
 
 

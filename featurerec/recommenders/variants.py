@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH, list_order
+from featurerec.functions.numbers import bit_length, quotient
 from featurerec.functions.scoring import WEIGHTED_SCORER
 from featurerec.matching.cohorts import divide_askers
 from featurerec.matching.join import FeatureJoin
@@ -33,9 +34,7 @@ def top_by_rarity(postings: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Top lists in which a feature's points count ``1 + floor(log2(items / holders))`` times."""
     counted = materialize(with_group_size(postings, "feature_id", "holders"))
     items = counted.select("item_id").distinct().count()
-    # That weight is the number of binary digits of the whole quotient, so no logarithm is rounded.
-    weight = F.length(F.bin(F.call_function("div", F.lit(items), F.col("holders"))))
-    weighted = counted.withColumn("weight", weight).drop("holders")
+    weighted = counted.withColumn("weight", bit_length(quotient(items, F.col("holders")))).drop("holders")
     return top_matches(FeatureJoin.within(weighted, WEIGHTED_SCORER), length)
 
 

@@ -1,6 +1,9 @@
 """The few folder operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the names of the files that Spark and its committers put in an output folder begin.
+_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
 
 
 class Folder:
@@ -24,3 +27,11 @@ class Folder:
     def delete(self) -> None:
         """Remove the folder with its content. Only for folders that the caller has just made."""
         self._file_system.delete(self._location, True)
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. A path that holds anything else is refused."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not the output of an earlier run.")
+    return rows.write.mode("overwrite")

@@ -6,6 +6,7 @@ version that already counts does nothing, which makes a replayed micro-batch har
 writer at a time. Superseded versions are left in place for readers that still use them.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurerec.plans.skew import top_per_group
-from featurerec.sources.files import Folder
+from featurerec.sources.files import Folder, replacing_writer
+
+_log = logging.getLogger(__name__)
 
 # A merged row in which this column is true removes its key from the table.
 REMOVED = "_removed"
@@ -65,8 +68,10 @@ class Table:
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
         commit = _Commit(max(self.versions(), default=-1) + 1 if version is None else version, kind)
         if commit not in self._commits():
-            rows.write.mode("overwrite").parquet(f"{self.path}/{commit.name}")
+            path = f"{self.path}/{commit.name}"
+            replacing_writer(rows, path).parquet(path)
             self._markers.touch(commit.name)
+            _log.info("Committed %s", path)
 
     def _commits(self) -> list[_Commit]:
         names = (name.split(".") for name in self._markers.names())

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurerec.sources.files import replacing_writer
+
 # The most input that one micro-batch of a stream takes on.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -15,7 +17,7 @@ RECS_SCHEMA = "item_id bigint, recs array<struct<other_id:bigint,score:bigint>>"
 
 def overwrite(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet folder in place of earlier output, and return them as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -30,6 +30,15 @@ def test_an_export_replaces_earlier_lines_and_reads_json_too(spark, movies_path,
     assert lines == ["0000000a => [0000000c=13]", "0000000b => []", "0000000c => [0000000a=13]"]
 
 
+def test_a_folder_that_holds_something_else_is_never_replaced(spark, awkward_dir, movies_path, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export.export_recommendations(spark, movies_path, str(tmp_path))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        curate.write_history(spark, movies_path, CHANGES.path(awkward_dir), str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_publishing_quarantines_ill_formed_movies_with_a_reason(spark, movies_path, output):
     published = rows(publish.publish_top_recommendations(spark, movies_path, output, length=2))
     reasons = dict(rows(spark.read.parquet(f"{output}/quarantine").select("item_id", "reason")))
