@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurerec.functions.scoring import sum_of
+from featurerec.functions.numbers import sum_of
 from featurerec.plans.scratch import LoopState, materialize
 from featurerec.plans.skew import lookup, top_per_group
 from featurerec.plans.tiles import partitions_for
@@ -44,12 +44,12 @@ def pagerank(items: DataFrame, lists: DataFrame, damping: float = 0.85, toleranc
         .withColumn("steps", F.concat(F.coalesce("steps", F.array()), F.array(stay)))
     )
 
+    visits_after = (1 - damping + damping * F.sum(F.col("visits") * F.col("chance"))).alias("visits")
+    visits_before = F.max(F.when(F.col("item_id") == F.col("other_id"), F.col("visits"))).alias("before")
+
     def step(visits: DataFrame) -> DataFrame:
         flows = graph.join(visits, "item_id").select("item_id", "visits", F.inline("steps"))
-        return flows.groupBy(F.col("other_id").alias("item_id")).agg(
-            (1 - damping + damping * F.sum(F.col("visits") * F.col("chance"))).alias("visits"),
-            F.max(F.when(F.col("item_id") == F.col("other_id"), F.col("visits"))).alias("before"),
-        )
+        return flows.groupBy(F.col("other_id").alias("item_id")).agg(visits_after, visits_before)
 
     state, visits = LoopState(), graph.select("item_id", F.lit(1.0).alias("visits"))
     move = (F.col("visits") - F.col("before")) / (1 - damping)

@@ -32,7 +32,7 @@ class StoredCatalog:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. If there are none, nothing is written."""
-        stored = self.table.read()
+        stored = self.table.read(among=changes.select("item_id"))
         stamp = F.struct("changed_at", "change_id")
         stamps = stored.where(F.col("change_id").isNotNull()).select("item_id", stamp.alias("stored"))
         incoming = latest_changes(changes.select(*stored.columns)).join(stamps, "item_id", "left")
@@ -40,9 +40,9 @@ class StoredCatalog:
         if not newer.isEmpty():
             self.table.merge(newer)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """``item_id, features`` and the deciding ``change_id``, which is null for an unchanged movie."""
-        return self.table.read(as_of).where(~F.col("deleted")).select("item_id", "features", "change_id")
+        return self.table.read(as_of, among).where(~F.col("deleted")).select("item_id", "features", "change_id")
 
 
 class Follower(ABC):
@@ -118,10 +118,8 @@ class StoredIndex(Follower):
         return feature_postings(self.catalog.read()).select(*self.table.key)
 
     def _edits(self, changed: DataFrame, reflected: int) -> DataFrame:
-        old, new = (
-            feature_postings(catalog.join(changed, "item_id", "left_semi")).withColumn("sign", F.lit(sign))
-            for catalog, sign in ((self.catalog.read(reflected), -1), (self.catalog.read(), 1))
-        )
+        old = feature_postings(self.catalog.read(reflected, among=changed)).withColumn("sign", F.lit(-1))
+        new = feature_postings(self.catalog.read(among=changed)).withColumn("sign", F.lit(1))
         net = old.union(new).groupBy(*self.table.key).agg(F.sum("sign").alias("sign"))
         return net.where(F.col("sign") != 0).select(*self.table.key, (F.col("sign") < 0).alias(REMOVED))
 

@@ -41,14 +41,14 @@ def learn_segments(
     """Improve the segments until at most ``tolerance`` of the items are nearer to another center."""
     if segments < 1 or max_passes < 1:
         raise ValueError("The numbers of segments and passes must be positive.")
-    center_state, fit_state = LoopState(), LoopState()
+    sum_state, fit_state = LoopState(), LoopState()
     assigned = materialize(_first_segments(materialize(distinct_sets(catalog)), segments, seed))
     similarity = F.col("cosines")[F.col("segment")]
     would_move = F.array_max("cosines") > similarity + _TIE
     next_segment = F.when(would_move, _nearest()).otherwise(F.col("segment"))
     for _ in range(max_passes):
-        centers = center_state.advance(_centers(assigned))
-        fitted = fit_state.advance(assigned.join(_cosines(assigned, centers, segments), "set_id"))
+        sums = sum_state.advance(_vector_sums(assigned))
+        fitted = fit_state.advance(assigned.join(_cosines(assigned, sums, segments), "set_id"))
         moving = fitted.agg(F.sum(F.when(would_move, F.col("copies"))) / F.sum("copies")).first()[0] or 0
         if moving <= tolerance:
             break
@@ -56,7 +56,8 @@ def learn_segments(
     else:
         _log.warning("After %d passes, %.1f%% of the items are nearer to another center", max_passes, 100 * moving)
     members = lookup(item_sets(catalog), fitted.withColumn("similarity", similarity), "feature_set")
-    return Segmentation(members.select("item_id", "segment", "similarity"), centers)
+    sizes = fitted.groupBy("segment").agg(F.sum("copies").alias("divisor"))
+    return Segmentation(members.select("item_id", "segment", "similarity"), _divided(sums, sizes))
 
 
 def assign_segments(catalog: DataFrame, centers: DataFrame) -> DataFrame:
@@ -91,26 +92,25 @@ def _coordinates(sets: DataFrame) -> DataFrame:
     return sets.select("*", coordinate, F.explode("feature_set").alias("feature_id"))
 
 
-def _centers(assigned: DataFrame) -> DataFrame:
-    sizes = assigned.groupBy("segment").agg(F.sum("copies").alias("items"))
-    # The sizes are one row per segment.
-    coordinates = _coordinates(assigned.join(F.broadcast(sizes), "segment"))
-    weight = F.sum(F.col("coordinate") * F.col("copies") / F.col("items"))
-    return coordinates.groupBy("segment", "feature_id").agg(weight.alias("weight"))
+def _vector_sums(assigned: DataFrame) -> DataFrame:
+    """``segment, feature_id, weight``: the sum of each segment's vectors, which points where its center does."""
+    weight = F.sum(F.col("coordinate") * F.col("copies"))
+    return _coordinates(assigned).groupBy("segment", "feature_id").agg(weight.alias("weight"))
+
+
+def _divided(vectors: DataFrame, divisors: DataFrame) -> DataFrame:
+    """Divide each segment's vector by its ``divisor``, of which there is one per segment."""
+    with_divisor = vectors.join(F.broadcast(divisors), "segment")
+    return with_divisor.select("segment", "feature_id", (F.col("weight") / F.col("divisor")).alias("weight"))
 
 
 def _cosines(sets: DataFrame, centers: DataFrame, segments: int) -> DataFrame:
     """``set_id, cosines``: an array with the cosine to each segment's center."""
-    lengths = centers.groupBy("segment").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    directions = centers.join(F.broadcast(lengths), "segment").select(
-        "feature_id", "segment", (F.col("weight") / F.col("length")).alias("weight")
-    )
-    products = lookup(_coordinates(sets.select("set_id", "feature_set")), directions, "feature_id", "left")
-    cosines = (
-        F.zeroifnull(F.sum(F.when(F.col("segment") == segment, F.col("coordinate") * F.col("weight"))))
-        for segment in range(segments)
-    )
-    return products.groupBy("set_id").agg(F.array(*cosines).alias("cosines"))
+    lengths = centers.groupBy("segment").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("divisor"))
+    coordinates = _coordinates(sets.select("set_id", "feature_set"))
+    products = lookup(coordinates, _divided(centers, lengths), "feature_id", "left")
+    cosines = ", ".join(f"sum(if(segment = {segment}, coordinate * weight, 0))" for segment in range(segments))
+    return products.groupBy("set_id").agg(F.expr(f"array({cosines})").alias("cosines"))
 
 
 def _nearest() -> Column:

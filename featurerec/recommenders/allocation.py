@@ -10,6 +10,8 @@ from featurerec.operators.ranking import rank_recommendations
 from featurerec.plans.scratch import LoopState, materialize
 from featurerec.plans.skew import lookup, top_per_group
 
+_SCORES = ["item_id", "other_id", "score"]
+
 
 def cap_exposure(lists: DataFrame, per_page: int = 3, per_item: int = 5) -> DataFrame:
     """Choose up to ``per_page`` entries of each list so that no item is chosen more than ``per_item`` times.
@@ -19,35 +21,26 @@ def cap_exposure(lists: DataFrame, per_page: int = 3, per_item: int = 5) -> Data
     would be accepted whatever becomes of the others. So every pass accepts all such entries at once, and
     drops the entries of pages and items that are then full.
     """
-    state = LoopState()
-    rooms = {"page_room": F.lit(per_page), "item_room": F.lit(per_item)}
-    entries = lists.select("item_id", "other_id", "score").withColumns(rooms)
-    undecided = state.advance(_with_page_places(entries))
-    accepted = [undecided.select("item_id", "other_id", "score").limit(0)]
-    while not undecided.isEmpty():
-        contenders = top_per_group(undecided, ["other_id"], list_order(tie_break="item_id"), per_item, "item_place")
-        fits = (F.col("item_place") <= F.col("item_room")) & (F.col("page_place") <= F.col("page_room"))
-        accepted.append(materialize(contenders.where(fits).select("item_id", "other_id", "score")))
-        undecided = state.advance(_with_page_places(_use_room(undecided, accepted[-1])))
+    page_place = F.row_number().over(Window.partitionBy("item_id").orderBy(*list_order()))
+    best_pages_first = list_order(tie_break="item_id")
+    fits = (F.col("item_place") <= F.col("item_room")) & (F.col("page_place") <= F.col("page_room"))
+    has_room = F.least("page_room", "item_room") > 0
+
+    state, accepted = LoopState(), [lists.select(_SCORES).limit(0)]
+    entries = lists.select(*_SCORES, F.lit(per_page).alias("page_room"), F.lit(per_item).alias("item_room"))
+    while not (undecided := state.advance(entries.where(has_room).withColumn("page_place", page_place))).isEmpty():
+        contenders = top_per_group(undecided, ["other_id"], best_pages_first, per_item, "item_place")
+        accepted.append(materialize(contenders.where(fits).select(_SCORES)))
+        entries = _use_room(undecided, accepted[-1])
     return rank_recommendations(reduce(DataFrame.union, accepted))
 
 
 def _use_room(undecided: DataFrame, accepted: DataFrame) -> DataFrame:
     """Remove the accepted entries, and take the room that they use from the others."""
-    by_page = accepted.groupBy("item_id").agg(F.collect_list("other_id").alias("taken"))
-    by_item = accepted.groupBy("other_id").agg(F.count("*").cast("int").alias("shown"))
-    taken = F.coalesce("taken", F.array())
-    return (
-        lookup(undecided, by_item, "other_id", "left")
-        .join(by_page, "item_id", "left")
-        .where(~F.array_contains(taken, F.col("other_id")))
-        .withColumn("page_room", F.col("page_room") - F.size(taken))
-        .withColumn("item_room", F.col("item_room") - F.zeroifnull("shown"))
-        .drop("taken", "shown")
-    )
-
-
-def _with_page_places(entries: DataFrame) -> DataFrame:
-    """Number the entries that still have room on both sides within their pages."""
-    on_page = Window.partitionBy("item_id").orderBy(*list_order())
-    return entries.where(F.least("page_room", "item_room") > 0).withColumn("page_place", F.row_number().over(on_page))
+    by_item = accepted.groupBy("other_id").agg(F.collect_list("item_id").alias("pages"))
+    is_accepted = F.array_contains("pages", F.col("item_id")).eqNullSafe(True)
+    room_left = {
+        "page_room": F.col("page_room") - F.count_if(is_accepted).over(Window.partitionBy("item_id")),
+        "item_room": F.col("item_room") - F.zeroifnull(F.array_size("pages")),
+    }
+    return lookup(undecided, by_item, "other_id", "left").withColumns(room_left).where(~is_accepted).drop("pages")

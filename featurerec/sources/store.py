@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurerec.plans.skew import top_per_group
+from featurerec.plans.skew import lookup, top_per_group
 from featurerec.sources.files import Folder, replacing_writer
 
 _log = logging.getLogger(__name__)
@@ -102,9 +102,17 @@ class KeyedTable(Table):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows at the given version, or only those that match the key columns in ``among``.
+
+        Those are picked out before the merges are applied, so a small batch never shuffles the whole table.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
+
         commits = self._in_force(as_of)
-        base = self._scan([commit for commit in commits if commit.kind == _WHOLE], self.schema)
+        base = wanted(self._scan([commit for commit in commits if commit.kind == _WHOLE], self.schema))
         merges = [
             self._scan([commit], f"{self.schema}, {REMOVED} boolean").withColumn(_VERSION, F.lit(commit.version))
             for commit in commits
@@ -112,7 +120,7 @@ class KeyedTable(Table):
         ]
         if not merges:
             return base
-        edits = reduce(DataFrame.union, merges)
+        edits = wanted(reduce(DataFrame.union, merges))
         latest = edits if len(merges) == 1 else top_per_group(edits, self.key, [F.desc(_VERSION)], 1, "_age")
         current = latest.where(~F.col(REMOVED).eqNullSafe(True)).select(*base.columns)
         return current.unionByName(base.join(edits, self.key, "left_anti"))

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurerec.sources.files import replacing_writer
 
-# The most input that one micro-batch of a stream takes on.
-BYTES_PER_BATCH = 64 * 2**30
-
 CATALOG_SCHEMA = "item_id bigint, features array<bigint>"
 POSTINGS_SCHEMA = "item_id bigint, feature_id bigint, feature_rank int"
 LISTS_SCHEMA = "item_id bigint, other_id bigint, score bigint, position int"
@@ -40,11 +37,16 @@ class Source:
         """Read a file or a folder of files with this table's schema."""
         return spark.read.format(file_format).schema(self.schema).load(path)
 
-    def stream(self, spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """Read a Parquet file, or a folder in which Parquet files keep arriving, as a stream."""
+    def stream(self, spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
+        """Read a Parquet file, or a folder in which Parquet files keep arriving, as a stream.
+
+        Every micro-batch reads the tables that it merges into, so a backlog is cheapest as a single batch.
+        """
+        reader = spark.readStream.schema(self.schema)
+        if bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # The file source refuses a path that names a single file, but accepts a pattern that matches it.
         parent, slash, name = path.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -96,11 +96,8 @@ class TasteProfiles(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         raised = _add_to(self.weights, taste_weights(batch, self.postings), version)
         # Weights only grow, so a new profile consists of old favourites and features that just gained.
-        favourites = (
-            self.profiles.read(version - 1)
-            .join(batch.select("viewer_id").distinct(), "viewer_id", "left_semi")
-            .select("viewer_id", F.inline(F.arrays_zip("features", "weights")))
-        )
+        old_profiles = self.profiles.read(version - 1, among=batch.select("viewer_id"))
+        favourites = old_profiles.select("viewer_id", F.inline(F.arrays_zip("features", "weights")))
         contenders = raised.union(favourites).groupBy("viewer_id", "feature_id").agg(F.max("weight").alias("weight"))
         in_order = F.sort_array(F.collect_list(F.struct("feature_rank", "feature_id", "weight")))
         by_viewer = taste_postings(contenders).groupBy("viewer_id")
@@ -115,7 +112,7 @@ class TasteProfiles(StreamJob):
 def _add_to(totals: KeyedTable, gains: DataFrame, version: int) -> DataFrame:
     """Add one batch's ``gains`` to a table of running totals, and return the totals that changed."""
     gains = materialize(gains)
-    before = totals.read(version - 1).join(gains, totals.key, "left_semi")
+    before = totals.read(version - 1, among=gains.select(*totals.key))
     amounts = [name for name in gains.columns if name not in totals.key]
     both = gains.join(before.select(*totals.key, F.struct(*amounts).alias("before")), totals.key, "left")
     raised = both.withColumns({name: F.col(name) + F.zeroifnull(f"before.{name}") for name in amounts})

@@ -22,7 +22,13 @@ STREAM_JOBS = {
 
 
 def run_stream(
-    spark: SparkSession, name: str, movies_path: str, output: str, *log_paths: str, every: str | None = None
+    spark: SparkSession,
+    name: str,
+    movies_path: str,
+    output: str,
+    *log_paths: str,
+    every: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Run a streaming job until it has consumed its logs, or for good if ``every`` is an interval."""
     if name not in STREAM_JOBS:
@@ -31,6 +37,6 @@ def run_stream(
     if len(log_paths) != len(logs):
         raise ValueError(f"The job {name!r} needs the paths of: {', '.join(log.name for log in logs)}.")
     job = STREAM_JOBS[name](output, MOVIES.read(spark, movies_path))
-    streams = [log.stream(spark, path) for log, path in zip(logs, log_paths, strict=True)]
+    streams = [log.stream(spark, path, bytes_per_batch) for log, path in zip(logs, log_paths, strict=True)]
     trigger = {"processingTime": every} if every else {"availableNow": True}
     job.start(*streams, **trigger).awaitTermination()

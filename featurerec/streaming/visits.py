@@ -45,7 +45,8 @@ class Visits(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.likes.append(batch.drop("liked_at").sortWithinPartitions("period"), version)
-        spans = materialize(self._spans_of_touched_visits(batch, self.visits.read(version - 1)))
+        stored = self.visits.read(version - 1, among=batch.select("viewer_id"))
+        spans = materialize(self._spans_of_touched_visits(batch, stored))
         by_visit = spans.groupBy("viewer_id", F.col("visit_start").alias("first_at"))
         touched = self._described(materialize(by_visit.agg(F.max("last_at").alias("last_at"))))
         absorbed = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("visit_start")))
@@ -64,8 +65,7 @@ class Visits(StreamJob):
         new = batch.groupBy("viewer_id", "period").agg(
             F.min("liked_at").alias("first_at"), F.max("liked_at").alias("last_at"), F.lit(True).alias("is_new")
         )
-        old = stored.join(batch.select("viewer_id").distinct(), "viewer_id", "left_semi")
-        spans = new.drop("period").union(old.select(*_VISIT, "last_at", F.lit(False)))
+        spans = new.drop("period").union(stored.select(*_VISIT, "last_at", F.lit(False)))
 
         in_time = Window.partitionBy("viewer_id").orderBy("first_at", "is_new")
         busy_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

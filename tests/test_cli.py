@@ -1,10 +1,13 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from featurerec.cli import COMMANDS, main
 from featurerec.jobs.publish import published_lists
 from featurerec.queries import steps, streams
+from featurerec.queries.run import QUERIES
 from featurerec.sources.tables import CHANGES, MOVIES
 from featurerec.streaming.edits import CatalogUpserts
 from tests.support import assert_same_rows, rows, sql_rows
@@ -46,6 +49,11 @@ def test_a_query_is_run_by_its_name(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), sql_rows(awkward_dir, steps.VIOLATIONS_SQL))
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in documentation] == []
+
+
 def test_a_streaming_job_is_run_by_its_name(spark, awkward_dir, tmp_path):
     main(["stream", "catalog", MOVIES.path(awkward_dir), str(tmp_path), CHANGES.path(awkward_dir)])
     job = CatalogUpserts(str(tmp_path), MOVIES.load(spark, awkward_dir))

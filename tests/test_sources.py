@@ -147,3 +147,5 @@ def test_every_version_of_a_keyed_table_survives_compaction(spark, tmp_path):
     assert list(tmp_path.glob("*.whole"))
     states = [dict(rows(prices.read(version))) for version in prices.versions()]
     assert states == [{1: 10, 2: 20}, {1: 11, 2: 20, 3: 30}, {1: 11, 3: 30}, {1: 11, 2: 22}]
+    asked = table(spark, [(2,), (2,), (3,)], "id long")
+    assert [sorted(rows(prices.read(version, asked))) for version in (1, 3)] == [[(2, 20), (3, 30)], [(2, 22)]]

@@ -117,7 +117,16 @@ def test_a_running_job_takes_new_files_and_leaves_no_scratch_tables(spark, awkwa
     assert scratch_tables() == earlier_tables
 
 
-def test_a_watermark_on_arrival_time_bounds_the_remembered_ids(spark, awkward_dir, tmp_path):
+def test_a_backlog_can_be_cut_into_batches(spark, awkward_dir, tmp_path):
+    for number in range(DELIVERIES):
+        inbox = deliver(LIKES, tmp_path, number)
+    run_stream(spark, "answers", MOVIES.path(awkward_dir), str(tmp_path / "job"), inbox, bytes_per_batch=1)
+    job = LikeAnswers(str(tmp_path / "job"), MOVIES.load(spark, awkward_dir))
+    assert job.answers.versions() == [1, 2, 3]
+    assert_same_rows(job.result(), sql_rows(awkward_dir, streams.LIKE_ANSWERS_SQL))
+
+
+def test_a_watermark_on_arrival_time_bounds_the_remembered_rows(spark, awkward_dir, tmp_path):
     job = LikeAnswers(str(tmp_path), MOVIES.load(spark, awkward_dir))
     likes = LIKES.stream(spark, LIKES.path(awkward_dir)).withWatermark("received_at", "1 hour")
     query = job.start(likes, availableNow=True)
