@@ -52,8 +52,8 @@ def recommendation_exposure(catalog: DataFrame) -> DataFrame:
     if split is None:
         exposure = _exposure_in(rank_recommendations(join.scores()))
     else:
-        # The lists of hot askers are only spelled out as far as the top ten. The two measures that look
-        # further are made up for: an item is in as many lists as its own list has entries.
+        # The lists of hot askers stop after ten entries here, so the two measures that look further need
+        # other sources. An item is in as many lists as its own list has entries.
         entries = rank_recommendations(split.plain_askers.scores()).unionByName(top_matches(split.hot_askers))
         exposure = (
             count_related(postings)

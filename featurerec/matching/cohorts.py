@@ -68,9 +68,9 @@ class Side:
         by_cohort = self.members.groupBy("cohort", "profile")
         return materialize(by_cohort.agg(F.count("*").alias("size"), F.min(self.key[0]).alias("first_id")))
 
-    def ordinary_with_profiles(self, how: str) -> DataFrame:
-        """The ordinary postings, joined to their owners' ``profile``."""
-        return lookup(self.ordinary, self.members.drop("cohort"), self.key, how)
+    def with_profiles(self, postings: DataFrame, how: str) -> DataFrame:
+        """Join some of this side's postings to their owners' ``profile``."""
+        return lookup(postings, self.members.drop("cohort"), self.key, how)
 
 
 class HotSplit:
@@ -101,15 +101,21 @@ class HotSplit:
         """The join for the askers with a hot feature."""
         return self.join.restricted_to(self.asking.members)
 
+    @cached_property
+    def _near_postings(self) -> tuple[DataFrame, DataFrame]:
+        """The hot askers' ordinary postings with their ``profile``, and the offered postings that they meet."""
+        asking = materialize(self.asking.with_profiles(self.asking.ordinary, "inner"))
+        return asking, lookup(self.join.offered, asking.select("feature_id").distinct(), "feature_id", "left_semi")
+
     @cached_property
     def near_fan_out(self) -> FanOut:
         """The size of the join behind the near pairs."""
-        return FanOut.measure(self.asking.ordinary_with_profiles("inner"), self.offered.ordinary, "feature_id")
+        return FanOut.measure(*self._near_postings, "feature_id")
 
     def near_blocks(self, *extra: Column) -> DataFrame:
         """The blocks of the hot askers' ordinary features, with ``profile``, ``other_profile`` and ``extra``."""
-        asking = self.asking.ordinary_with_profiles("inner")
-        offered = as_other(self.offered.ordinary_with_profiles("left"), F.col("profile").alias("other_profile"), *extra)
+        asking, met = self._near_postings
+        offered = as_other(self.offered.with_profiles(met, "left"), F.col("profile").alias("other_profile"), *extra)
         return self.join.blocks(asking, offered, "feature_id", self.near_fan_out)
 
     def sum_blocks(self, blocks: DataFrame, *extra_keys: str) -> DataFrame:

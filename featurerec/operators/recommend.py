@@ -29,7 +29,7 @@ def whole_lists(join: FeatureJoin, keep_isolated: bool = False) -> DataFrame:
 def recommendation_lines(catalog: DataFrame, keep_isolated: bool = False, weights: Weights = STANDARD) -> DataFrame:
     """``item_id, value``: every whole list as a line of text.
 
-    Entries are formatted while they are still flat rows, which takes half as long as formatting ``recs``.
+    Entries are formatted while they are still flat rows, which is faster than formatting ``recs``.
     """
     join = _self_join(catalog, weights)
     entries = collect_in_order(format_entry(F.col("other_id"), F.col("score")), join.is_other())["value"]

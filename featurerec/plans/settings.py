@@ -8,7 +8,7 @@ HOT_HOLDERS = "spark.featurerec.hotHolders"
 
 def tile_rows(spark: SparkSession) -> int:
     """How many rows of one key, from either side, meet in one tile of a many-to-many join."""
-    return int(spark.conf.get(TILE_ROWS, "4096"))
+    return int(spark.conf.get(TILE_ROWS, "2048"))
 
 
 def hot_holders(spark: SparkSession) -> int:

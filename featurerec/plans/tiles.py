@@ -16,7 +16,7 @@ from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 
 BLOCK = "block"
-ROWS_PER_TASK = 750_000
+ROWS_PER_TASK = 400_000
 MAX_PARTITIONS = 50_000
 # This many entries of a block are about as much work as one row of their own.
 _ENTRIES_PER_ROW = 16

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featurerec import feature_postings, load_catalog
+from featurerec import candidate_pairs, feature_postings, load_catalog
 from featurerec.jobs import train
 from featurerec.learning.audience import AudienceModel
 from featurerec.learning.clicks import WEIGHT_TERMS, ClickRanker, describe_impressions
@@ -167,3 +167,14 @@ def test_embeddings_bring_together_similar_movies_that_share_no_feature(spark):
     for item, similarities in enumerate(vectors @ vectors.T):
         strangers = [other for other in catalog if set(catalog[item]).isdisjoint(catalog[other])]
         assert max(strangers, key=similarities.__getitem__) % 4 == item % 4
+
+
+def test_embeddings_recover_pairs_whose_shared_features_were_hidden(spark, small_dir):
+    postings = feature_postings(load_catalog(MOVIES.load(spark, small_dir)))
+    visible = postings.where(F.pmod(F.hash("item_id", "feature_id"), F.lit(5)) != 0)
+    embeddings = dict(rows(learn_embeddings(visible)))
+    hidden_pairs = sorted(rows(candidate_pairs(postings).exceptAll(candidate_pairs(visible))))
+    known_pairs = [pair for pair in hidden_pairs if embeddings.keys() >= set(pair)]
+    own, partners = (np.array([embeddings[item] for item in side]) for side in zip(*known_pairs, strict=True))
+    strangers = np.random.default_rng(0).permutation(partners)
+    assert np.mean((own * partners).sum(axis=1) > (own * strangers).sum(axis=1)) > 0.6
