@@ -14,8 +14,8 @@ from featurerec.plans.skew import lookup
 FRANCHISE_SCORE = 33
 
 
-def connected_components(items: DataFrame, edges: DataFrame) -> DataFrame:
-    """``item_id, component_id, component_size`` for ``items``. A component is named by its lowest id.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node that has an edge. Nodes share a root if and only if they are connected.
 
     ``edges`` are undirected ``item_id, other_id`` rows. In each pass every node merges into a nearby node
     of low random priority. That removes a constant share of the nodes whatever the ids are, so even a
@@ -24,18 +24,21 @@ def connected_components(items: DataFrame, edges: DataFrame) -> DataFrame:
     state, merges = LoopState(), []
     edges = state.advance(_simplified(edges))
     for seed in count():
-        if edges.isEmpty():
-            break
         merges.append(materialize(_choose_roots(edges, seed)))
         edges = state.advance(_simplified(_follow(_follow(edges, "item_id", merges[-1]), "other_id", merges[-1])))
+        if edges.isEmpty():
+            break
+    # Later merges cover fewer nodes, so composing them backwards keeps the joins small.
+    roots = merges.pop()
+    for earlier in reversed(merges):
+        roots = _follow(earlier, "root", roots)
+    return roots
+
 
-    labels = items.select("item_id", F.col("item_id").alias("root"))
-    if merges:
-        # Later merges cover fewer nodes, so composing them backwards keeps the joins small.
-        final_roots = merges.pop()
-        for earlier in reversed(merges):
-            final_roots = _follow(earlier, "root", final_roots)
-        labels = materialize(_follow(labels, "root", final_roots))
+def connected_components(items: DataFrame, edges: DataFrame) -> DataFrame:
+    """``item_id, component_id, component_size`` for ``items``. A component is named by its lowest id."""
+    alone = items.select("item_id", F.col("item_id").alias("root"))
+    labels = materialize(_follow(alone, "root", component_roots(edges)))
     components = labels.groupBy("root").agg(
         F.min("item_id").alias("component_id"), F.count("*").alias("component_size")
     )

@@ -14,6 +14,11 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with the scheme of its file system, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._file_system.exists(self._location):
