@@ -46,8 +46,7 @@ def score_distribution(postings: DataFrame, weights: Weights = STANDARD) -> Data
 
 def recommendation_exposure(catalog: DataFrame) -> DataFrame:
     """For every item, the lists that hold it: ``in_lists, in_top_ten, in_first`` and its ``best_position``."""
-    postings = feature_postings(catalog)
-    join = FeatureJoin.within(postings)
+    join = FeatureJoin.within(feature_postings(catalog))
     split = split_hot(join)
     if split is None:
         exposure = _exposure_in(rank_recommendations(join.scores()))
@@ -56,7 +55,7 @@ def recommendation_exposure(catalog: DataFrame) -> DataFrame:
         # other sources. An item is in as many lists as its own list has entries.
         entries = rank_recommendations(split.plain_askers.scores()).unionByName(top_matches(split.hot_askers))
         exposure = (
-            count_related(postings)
+            count_related(join.offered)
             .withColumnRenamed("related_count", "in_lists")
             .join(_exposure_in(entries).drop("in_lists"), "item_id", "left")
             .join(best_positions(split).withColumnRenamed("best_position", "in_hot_list"), "item_id", "left")

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.scoring import Scorer, plain_scorer
+from featurerec.plans import settings
+from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 from featurerec.plans.tiles import FanOut, join_blocks, unpack
 
-# The askers of a feature with more holders than this have too many matches to gather in one task.
-_MOST_HOLDERS_TO_GATHER = 200_000
-
 
 @dataclass(frozen=True, eq=False)
 class FeatureJoin:
@@ -34,8 +33,9 @@ class FeatureJoin:
 
     @classmethod
     def within(cls, postings: DataFrame, scorer: Scorer | None = None) -> "FeatureJoin":
-        """Match a catalog with itself."""
-        return cls(postings, postings, scorer or plain_scorer())
+        """Match a catalog with itself. Its postings are stored, because measuring and joining both read them."""
+        stored = materialize(postings)
+        return cls(stored, stored, scorer or plain_scorer())
 
     @property
     def posting_columns(self) -> list[str]:
@@ -103,7 +103,7 @@ class FeatureJoin:
         return F.col("item_id") != F.col("other_id") if "item_id" in self.key else F.lit(True)
 
     def _can_gather(self, fan_out: FanOut) -> bool:
-        return not self.uneven_askers and fan_out.most_right_rows <= _MOST_HOLDERS_TO_GATHER
+        return not (self.uneven_askers or fan_out.exceeds(settings.gather_rows(self.asking.sparkSession), *self.key))
 
 
 def as_other(postings: DataFrame, *extra: Column) -> DataFrame:

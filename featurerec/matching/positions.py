@@ -3,7 +3,10 @@
 Every cohort has one *far list*: all holders of its hot features, ranked by those features alone. A member's
 own list differs from it by a few *moves*: the member itself leaves, and each near candidate leaves its far
 place, if it has one, and enters at its true place. Between two moves, far entries keep their order and
-are shifted by a constant. So only one list per cohort is ever spelled out.
+are shifted by a constant.
+
+The sizes of the cohorts bound every position from both sides. A far list is spelled out only down to its
+*floor*: the lowest score at which, by those bounds, some item may still reach its best position.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +29,9 @@ _PIECE = 4096
 
 def best_positions(split: HotSplit) -> DataFrame:
     """``item_id, best_position`` for every item in a hot asker's list. ``split`` must be of a self-join."""
-    events = Sequences.of(_far_lists(split).unionByName(_moves(split)), ["cohort"], _ORDER)
+    near = near_entries(split)
+    heads, floors = far_list_heads(split, near)
+    events = Sequences.of(heads.unionByName(_moves(split, near, floors)), ["cohort"], _ORDER)
     is_entry = F.col("event") == _FAR_ENTRY
     slotted = materialize(events.sum_before("slot", is_entry.cast("int")).rows)
     entries = slotted.where(is_entry)
@@ -34,11 +39,11 @@ def best_positions(split: HotSplit) -> DataFrame:
 
     in_own_list = Window.partitionBy("item_id").orderBy(*_ORDER)
     enters = F.col("event") == _ENTERS
-    moves = lookup(slotted.where(~is_entry), lengths, "cohort").withColumns(
+    moves = lookup(slotted.where(~is_entry), lengths, "cohort", "left").withColumns(
         {
             "shift": F.sum(F.when(enters, 1).otherwise(-1)).over(in_own_list),
             "is_first": F.row_number().over(in_own_list) == 1,
-            "next_slot": F.coalesce(F.lead("slot").over(in_own_list), "length"),
+            "next_slot": F.coalesce(F.lead("slot").over(in_own_list), "length", F.lit(0)),
         }
     )
     moves = materialize(moves)
@@ -55,6 +60,64 @@ def best_positions(split: HotSplit) -> DataFrame:
     return best.agg(F.min("position").cast("int").alias("best_position"))
 
 
+def far_list_heads(split: HotSplit, near: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of every far list down to its floor, and ``cohort, floor``."""
+    sizes = split.offered.cohorts.select("first_id", "cohort", "size").toDF("other_id", "other_cohort", "size")
+    far = materialize(lookup(split.cohort_join.scores(), sizes, "other_id").drop("other_id"))
+    holders = split.offered.members.select("item_id", "cohort").toDF("other_id", "other_cohort")
+    bounds, level = _position_bounds(split, far, near), ["cohort", "score"]
+    bounded_far, bounded_near = lookup(far, bounds, level), lookup(near, bounds, level)
+
+    # A cohort's last member is sure of a position if the list of some other, steady item has it there or better.
+    is_sure = F.col("steady") > (F.col("cohort") == F.col("other_cohort")).cast("int")
+    by_cohort = bounded_far.where(is_sure).groupBy("other_cohort").agg(F.min("latest").alias("assured"))
+    by_item = (
+        bounded_near.select("other_id", F.col("latest").alias("assured"))
+        .unionByName(lookup(holders, by_cohort, "other_cohort").drop("other_cohort"))
+        .groupBy("other_id")
+        .agg(F.min("assured").alias("assured"))
+    )
+    promising_far = lookup(bounded_far, by_cohort, "other_cohort", "left").where(
+        F.isnull("assured") | (F.col("earliest") + F.col("size") - 1 <= F.col("assured"))
+    )
+    promising_near = lookup(bounded_near, by_item, "other_id").where(F.col("earliest") <= F.col("assured"))
+    promising = promising_far.select(level).union(promising_near.select(level))
+    floors = materialize(promising.groupBy("cohort").agg(F.min("score").alias("floor")))
+
+    leading = materialize(lookup(far, floors, "cohort").where(F.col("score") >= F.col("floor")))
+    heads = tiled_join(leading, holders, "other_cohort")
+    return heads.select(_event(F.lit(None), "other_id", F.col("score"), _FAR_ENTRY)), floors
+
+
+def near_entries(split: HotSplit) -> DataFrame:
+    """``cohort, item_id, other_id, score`` for the near pairs, with their ``far_score`` if they have one."""
+    pairs = split.near_pairs().select("item_id", "other_id", "score", F.col("hot.score").alias("far_score"))
+    return materialize(pairs.join(split.asking.members.select("item_id", "cohort"), "item_id"))
+
+
+def _position_bounds(split: HotSplit, far: DataFrame, near: DataFrame) -> DataFrame:
+    """The ``earliest`` and ``latest`` position of an entry with a ``score`` in the lists of a ``cohort``.
+
+    ``steady`` counts the members for which negative points move no far entry down.
+    """
+    moves = near.groupBy("item_id").agg(
+        F.count("*").alias("entering"), F.count_if(F.col("score") < F.col("far_score")).alias("sinking")
+    )
+    slack = (
+        split.asking.members.join(moves, "item_id", "left")
+        .fillna(0, ["entering", "sinking"])
+        .groupBy("cohort")
+        .agg(F.max("entering"), F.max("sinking"), F.count_if(F.col("sinking") == 0))
+        .toDF("cohort", "entering", "sinking", "steady")
+    )
+    scores = far.select("cohort", "score", "size").union(near.select("cohort", "score", F.lit(0)))
+    levels = scores.groupBy("cohort", "score").agg(F.sum("size").alias("tied"))
+    at_least = F.sum("tied").over(Window.partitionBy("cohort").orderBy(F.desc("score")))
+    earliest, latest = at_least - F.col("tied") - F.col("sinking"), at_least + F.col("entering")
+    bounds = levels.join(slack, "cohort").withColumns({"earliest": earliest, "latest": latest})
+    return materialize(bounds.select("cohort", "score", "earliest", "latest", "steady"))
+
+
 def _event(item_id: Column, other_id: str, score: Column, event: int | Column) -> list[Column]:
     """A row of a cohort's sequence."""
     return [
@@ -66,24 +129,16 @@ def _event(item_id: Column, other_id: str, score: Column, event: int | Column) -
     ]
 
 
-def _far_lists(split: HotSplit) -> DataFrame:
-    members = lookup(split.offered.members, split.offered.cohorts.select("cohort", "first_id"), "cohort")
-    holders = members.select(F.col("first_id").alias("other_id"), F.col("item_id").alias("member"))
-    listed = tiled_join(materialize(split.cohort_join.scores()), holders, "other_id")
-    return listed.select(_event(F.lit(None), "member", F.col("score"), _FAR_ENTRY))
-
-
-def _moves(split: HotSplit) -> DataFrame:
+def _moves(split: HotSplit, near: DataFrame, floors: DataFrame) -> DataFrame:
     members, item_id = split.asking.members, F.col("item_id")
     own_score = profile_sums(split.join.scorer, F.col("profile"), F.col("profile"))["score"]
-    places = F.create_map(F.lit(_ENTERS), "score", F.lit(_LEAVES), "hot.score")
-    near = (
-        materialize(split.near_pairs())
-        .join(members.select("item_id", "cohort"), "item_id")
-        .select("cohort", "item_id", "other_id", F.explode(places).alias("event", "place"))
-        .where(F.col("place").isNotNull())
+    places = F.create_map(F.lit(_ENTERS), "score", F.lit(_LEAVES), "far_score")
+    moves = (
+        lookup(near, floors, "cohort")
+        .select("cohort", "item_id", "other_id", "floor", F.explode(places).alias("event", "place"))
+        .where(F.col("place") >= F.col("floor"))
     )
-    return near.select(_event(item_id, "other_id", F.col("place"), F.col("event"))).union(
+    return moves.select(_event(item_id, "other_id", F.col("place"), F.col("event"))).union(
         members.select(_event(item_id, "item_id", own_score, _LEAVES))
     )
 

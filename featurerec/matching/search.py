@@ -5,6 +5,7 @@ winners, something better may have been missed, and that asker alone is searched
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,20 +41,6 @@ def top_matches(join: FeatureJoin, length: int = LIST_LENGTH, excluded: DataFram
     return search(join, best, length + _SLACK)
 
 
-def likely_top_matches(join: FeatureJoin, length: int = LIST_LENGTH) -> DataFrame:
-    """Like :func:`top_matches`, but in one pass over the shortest useful shortlist.
-
-    Scores are exact. An entry can only be missed where a shared feature earns negative points, because
-    that pushes shortlisted candidates behind unseen ones.
-    """
-    split = split_hot(join)
-    if split is None:
-        candidates = [join.scores()]
-    else:
-        candidates = [split.plain_askers.scores(), _candidates(split, length + 1).where(~F.col(CUT)).drop(CUT)]
-    return reduce(DataFrame.unionByName, (top_per_group(pairs, join.key, list_order(), length) for pairs in candidates))
-
-
 def matches_reaching(join: FeatureJoin, threshold: int) -> DataFrame:
     """The rows of ``join.scores`` whose score is at least ``threshold``."""
     return search(join, lambda pairs: pairs.where(F.col("score") >= threshold))
@@ -92,6 +79,6 @@ def _candidates(split: HotSplit, depth: int) -> DataFrame:
     far_fan_out = FanOut.measure(split.asking.members, listed, "cohort")
     far = join.blocks(split.asking.members, listed, "cohort", far_fan_out).drop("cohort")
     near = split.near_blocks(F.lit(False).alias(CUT))
-    both_fan_outs = FanOut(split.near_fan_out.counts, [*split.near_fan_out.bands, *far_fan_out.bands])
+    both_fan_outs = replace(split.near_fan_out, bands=[*split.near_fan_out.bands, *far_fan_out.bands])
     blocks = join.gathered(near.unionByName(far, allowMissingColumns=True), both_fan_outs)
     return split.sum_blocks(blocks, CUT).drop("hot").where(F.col(CUT) | join.is_other())

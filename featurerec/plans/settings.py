@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 TILE_ROWS = "spark.featurerec.tileRows"
 HOT_HOLDERS = "spark.featurerec.hotHolders"
+GATHER_ROWS = "spark.featurerec.gatherRows"
+MAX_PARTITIONS = "spark.featurerec.maxPartitions"
+TABLE_BUCKETS = "spark.featurerec.tableBuckets"
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -14,3 +17,18 @@ def tile_rows(spark: SparkSession) -> int:
 def hot_holders(spark: SparkSession) -> int:
     """The number of holders up to which a feature's pairs are always cheap enough to list."""
     return int(spark.conf.get(HOT_HOLDERS, "512"))
+
+
+def gather_rows(spark: SparkSession) -> int:
+    """How many matches, over all its features, one asker may bring together in a task."""
+    return int(spark.conf.get(GATHER_ROWS, "1000000"))
+
+
+def max_partitions(spark: SparkSession) -> int:
+    """The most tasks that a stage which multiplies rows may have."""
+    return int(spark.conf.get(MAX_PARTITIONS, "50000"))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """How many buckets a new keyed table gets. A lookup reads only the buckets of its keys."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ right side travels as bounded blocks that are only unpacked after the last shuff
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from featurerec.plans.skew import lookup
 
 BLOCK = "block"
 ROWS_PER_TASK = 400_000
-MAX_PARTITIONS = 50_000
 # This many entries of a block are about as much work as one row of their own.
 _ENTRIES_PER_ROW = 16
 
@@ -37,8 +36,10 @@ class Band:
 class FanOut:
     """The measured size of a join: ``left_rows`` and ``right_rows`` per key, and at most 64 bands."""
 
+    left: DataFrame
     counts: DataFrame
     bands: Sequence[Band]
+    _most_matches: dict[tuple[str, ...], int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, on: str) -> "FanOut":
@@ -58,15 +59,28 @@ class FanOut:
             F.sum(F.col("left_rows").cast("double") * F.col("right_rows")),
         )
         measured = [Band(*map(int, row)) for row in bands.drop("band").collect()]
-        return cls(counts, sorted(measured, key=lambda band: band.most_right_rows))
+        return cls(left, counts, sorted(measured, key=lambda band: band.most_right_rows))
 
     def up_to(self, right_rows: int) -> "FanOut":
         """The same join without the bands whose keys have more than ``right_rows`` right rows."""
         return FanOut(
+            self.left,
             self.counts.where(F.col("right_rows") <= right_rows),
             [band for band in self.bands if band.most_right_rows <= right_rows],
         )
 
+    def exceeds(self, limit: int, *owner: str) -> bool:
+        """Whether the left rows of some ``owner``, which differ in their keys, have over ``limit`` matches in all.
+
+        That takes a Spark job, unless the whole right side is within the limit.
+        """
+        if sum(band.right_rows for band in self.bands) <= limit:
+            return False
+        if owner not in self._most_matches:
+            totals = lookup(self.left, self.counts, self.counts.columns[0]).groupBy(*owner).sum("right_rows")
+            self._most_matches[owner] = totals.agg(F.max("sum(right_rows)")).first()[0] or 0
+        return self._most_matches[owner] > limit
+
     @property
     def left_rows(self) -> int:
         """The number of all left rows."""
@@ -94,7 +108,7 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share ``rows`` rows: whole waves of the cluster's cores."""
     cores = spark.sparkContext.defaultParallelism
     waves = 1 + rows // (ROWS_PER_TASK * cores)
-    return min(waves * cores, MAX_PARTITIONS)
+    return min(waves * cores, settings.max_partitions(spark))
 
 
 def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut, partitions: int) -> DataFrame:
@@ -102,7 +116,6 @@ def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut, par
 
     A block is a struct with one array for each other column of ``right``.
     """
-    packed = [name for name in right.columns if name != on]
     tile_rows = settings.tile_rows(left.sparkSession)
     tile = []
     if any(max(band.most_left_rows, band.most_right_rows) > tile_rows for band in fan_out.bands):
@@ -117,15 +130,17 @@ def join_blocks(left: DataFrame, right: DataFrame, on: str, fan_out: FanOut, par
         right = _copy_to_tiles(right, grids, on, "_right_strip", "_left_strip", partitions)
         tile = ["_left_strip", "_right_strip"]
 
-    blocks = (
-        right.repartition(partitions, on, *tile)
-        .groupBy(on, *tile)
-        .agg(F.collect_list(F.struct(*packed)).alias(BLOCK))
-        .withColumn(BLOCK, F.struct(*(F.col(BLOCK)[name].alias(name) for name in packed)))
-    )
+    blocks = pack(right.repartition(partitions, on, *tile), [on, *tile])
     return left.repartition(partitions, on, *tile).join(blocks.hint("merge"), [on, *tile]).drop(*tile)
 
 
+def pack(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, whose ``block`` holds the other columns. No key may have very many rows."""
+    packed = [name for name in rows.columns if name not in key]
+    entries = rows.groupBy(*key).agg(F.collect_list(F.struct(*packed)).alias(BLOCK))
+    return entries.withColumn(BLOCK, F.struct(*(F.col(BLOCK)[name].alias(name) for name in packed)))
+
+
 def unpack(blocks: DataFrame) -> DataFrame:
     """One row for each entry of each block."""
     packed = blocks.schema[BLOCK].dataType.fieldNames()

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from featurerec.functions.lists import LIST_LENGTH
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
-from featurerec.operators import recommend, scoring
+from featurerec.operators import scoring
 from featurerec.operators.catalog import postings_from_transactions
 from featurerec.operators.ranking import collect_recommendations
-from featurerec.plans.scratch import materialize
 from featurerec.queries.common import (
     POINTS,
     WITH_CATALOG,
@@ -34,8 +33,8 @@ TOP_TEN_SQL = f"{WITH_CATALOG} SELECT * FROM top_ten"
 
 
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A nearly exact top ten, in one pass however common some features are."""
-    return recommend.approx_top_recommendations(movie_catalog(spark, data_dir))
+    """A top ten for catalogs with very common features. The search skips their pairs, and yet misses nothing."""
+    return top_ten(spark, data_dir)
 
 
 def strong_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ STRONG_MATCHES_SQL = f"""{WITH_CATALOG}
 def similar_parts_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each part, the ten parts whose five largest suppliers are most like its own."""
     postings = postings_from_transactions(LINE_ITEMS.load(spark, data_dir), "l_partkey", "l_suppkey", "l_quantity")
-    return top_matches(FeatureJoin.within(materialize(postings)))
+    return top_matches(FeatureJoin.within(postings))
 
 
 SIMILAR_PARTS_SQL = f"""

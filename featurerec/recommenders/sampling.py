@@ -7,9 +7,6 @@ from featurerec.functions.chance import random_below, random_fraction
 from featurerec.functions.features import shared_ranks
 from featurerec.functions.numbers import quotient, sum_of
 from featurerec.functions.scoring import STANDARD
-from featurerec.matching.cohorts import divide_askers
-from featurerec.matching.join import FeatureJoin
-from featurerec.operators.candidates import postings_of_features
 from featurerec.operators.catalog import feature_postings
 from featurerec.operators.scoring import score_pairs, with_both_lists
 from featurerec.plans.scratch import materialize
@@ -25,48 +22,41 @@ _DRAWS = ["item_id", "draw", "other_id", "score"]
 def sample_recommendations(catalog: DataFrame, draws: int = 3, seed: int = 42) -> DataFrame:
     """Draw from each list's positive entries in proportion to score, without replacement.
 
-    The rows are ``item_id, draw, other_id, score``. Items with a hot feature draw by a lottery, which never
-    spells out their lists. All others hold a race over their whole list. Both ways follow the same
-    distribution exactly.
+    The rows are ``item_id, draw, other_id, score``. They are drawn by a lottery that never spells out a list. A
+    *cell* is the holders of one feature at one rank. They all earn an item the same points, and get that many
+    tickets each. The few items whose proposals run out finish by a race among their ticket holders. An item's
+    draws depend only on the seed and on its own list.
     """
-    listable, hot = divide_askers(FeatureJoin.within(feature_postings(catalog)))
-    raced = _race(listable.scores(), draws, seed)
-    return raced if hot is None else raced.union(_lottery(materialize(hot.asking), catalog, draws, seed))
-
-
-def _race(scores: DataFrame, draws: int, seed: int) -> DataFrame:
-    """Candidates arrive after exponential waits whose rates are their scores. The first to arrive win."""
-    wait = -F.log(random_fraction(seed, *_PAIR)) / F.col("score")
-    winners = top_per_group(scores.where(F.col("score") > 0), ["item_id"], [wait, "other_id"], draws, "draw")
-    return winners.select(_DRAWS)
-
-
-def _lottery(players: DataFrame, catalog: DataFrame, draws: int, seed: int) -> DataFrame:
-    """The draws of the items whose postings are ``players``, by rejection sampling.
-
-    A *cell* is the holders of one feature at one rank. They all earn a player the same points, and get that
-    many tickets each. The few players whose proposals run out finish by a race among their ticket holders.
-    """
-    cell_members = postings_of_features(feature_postings(catalog), players).select(
+    catalog = materialize(catalog.select("item_id", "features"))
+    postings = feature_postings(catalog)
+    cell_members = postings.select(
         F.struct("feature_id", "feature_rank").alias("cell"), F.col("item_id").alias("other_id")
     )
     holders = materialize(Sequences.of(cell_members, ["cell"], ["other_id"]).sum_before("slot", F.lit(1)).rows)
     cell_sizes = holders.groupBy("cell").count().withColumn("feature_id", F.col("cell.feature_id"))
     cells = materialize(
-        lookup(players, cell_sizes, "feature_id")
+        lookup(postings, cell_sizes, "feature_id")
         .withColumn("points", STANDARD.points(F.col("feature_rank"), F.col("cell.feature_rank")))
         .where(F.col("points") > 0)
     )
     proposals = lookup(_winning_slots(cells, draws * _PROPOSALS_PER_DRAW, seed), holders, ["cell", "slot"])
     drawn = materialize(_accept(proposals, catalog, draws, seed))
 
-    unfinished = cells.join(drawn.where(F.col("draw") == draws), "item_id", "left_anti").select("item_id", "cell")
+    finished = drawn.where(F.col("draw") == draws)
+    unfinished = materialize(cells.join(finished, "item_id", "left_anti").select("item_id", "cell"))
     left_over = tiled_join(unfinished, holders, "cell").select(_PAIR).distinct().join(drawn, _PAIR, "left_anti")
     raced = _race(score_pairs(left_over.where(F.col("item_id") != F.col("other_id")), catalog), draws, seed)
     in_turn = drawn.withColumn("turn", F.col("draw")).union(raced.withColumn("turn", F.col("draw") + draws))
     return top_per_group(in_turn, ["item_id"], ["turn"], draws, "draw").select(_DRAWS)
 
 
+def _race(scores: DataFrame, draws: int, seed: int) -> DataFrame:
+    """Candidates arrive after exponential waits whose rates are their scores. The first to arrive win."""
+    wait = -F.log(random_fraction(seed, *_PAIR)) / F.col("score")
+    winners = top_per_group(scores.where(F.col("score") > 0), ["item_id"], [wait, "other_id"], draws, "draw")
+    return winners.select(_DRAWS)
+
+
 def _winning_slots(cells: DataFrame, attempts: int, seed: int) -> DataFrame:
     """``item_id, attempt, cell, slot``: whose ticket each attempt draws."""
     own_cells = Window.partitionBy("item_id")

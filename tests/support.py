@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from featurerec.plans.settings import HOT_HOLDERS, TILE_ROWS
+from featurerec.plans.settings import GATHER_ROWS, HOT_HOLDERS, TILE_ROWS
 from featurerec.sources.tables import CATALOG_SCHEMA
 
 SMALL_SESSION = {
@@ -28,6 +28,7 @@ REGIMES = {
     "listed": {"spark.sql.session.timeZone": "Pacific/Auckland"},
     "cohorts": {HOT_HOLDERS: "6", TILE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"},
     "parts": {HOT_HOLDERS: "1"},
+    "scattered": {GATHER_ROWS: "20"},
 }
 
 

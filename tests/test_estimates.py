@@ -3,13 +3,15 @@
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 
 from featurerec.queries import recommendations, reports, steps
 from featurerec.queries.common import WITH_CATALOG
 from featurerec.recommenders.sampling import sample_recommendations
+from featurerec.sources.tables import CATALOG_SCHEMA, MOVIES
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, catalog_of, rows, session_with, sql_rows
+from tests.support import arrow_table, assert_same_rows, catalog_of, rows, session_with, sql_rows
 
 AUDIENCES_SQL = f"""{WITH_CATALOG},
     dated AS (
@@ -45,9 +47,19 @@ def test_the_approximate_top_ten_has_exact_scores_and_misses_little(hot_spark, a
     assert sum(score >= lists[item][:10][-1][1] for item, _, score, _ in result) >= 0.98 * len(result)
 
 
-@pytest.mark.parametrize("regime", ["listed", "parts"])
-def test_draws_are_distinct_positive_entries_and_repeatable(spark, regime):
-    session = session_with(spark, regime)
+def test_the_approximate_top_ten_looks_past_leading_movies_that_lose_points(spark, tmp_path):
+    def own(item):
+        return [1000 * (item + 1) + number for number in range(7)]
+
+    catalog = {item: [1, *own(item), 2 + item % 20] for item in range(11, 7000)}
+    catalog |= {item: [1, *own(item), *range(2, 22)] for item in range(11)}
+    pq.write_table(arrow_table(catalog.items(), CATALOG_SCHEMA), MOVIES.path(str(tmp_path)))
+    result = recommendations.approx_top_recommendations(spark, str(tmp_path))
+    assert rows(result.where("item_id >= 11").groupBy("score").count()) == [(13, 69_890)]
+
+
+def test_draws_are_distinct_positive_entries_and_the_same_under_every_plan(spark):
+    session = session_with(spark, "listed")
     catalog, drawn = catalog_of(session, awkward.catalog()), defaultdict(dict)
     result = rows(sample_recommendations(catalog))
     for item, draw, other, score in result:
@@ -59,10 +71,13 @@ def test_draws_are_distinct_positive_entries_and_repeatable(spark, regime):
 
     session.conf.set("spark.sql.shuffle.partitions", "5")
     assert_same_rows(sample_recommendations(catalog.repartition(4)), result)
+    with_strangers = awkward.catalog() | {item: [-77] for item in range(50_000, 50_200)}
+    for regime in ("cohorts", "parts"):
+        redrawn = sample_recommendations(catalog_of(session_with(spark, regime), with_strangers))
+        assert_same_rows(redrawn.where("item_id NOT BETWEEN 50000 AND 50200"), result)
 
 
-@pytest.mark.parametrize("regime", ["listed", "parts"])
-def test_draws_favour_entries_in_proportion_to_their_score(spark, regime):
+def test_draws_favour_entries_in_proportion_to_their_score(spark):
     # Many separate copies of one small catalog. Movie 3 loses most of its points to a late feature.
     pattern = [[1, 2, 3, 4, 5, *range(10, 15), 6], [1, 2, 3], [20, 21, 22, 23, 5], [1, *range(30, 38), 6], [40, 41, 1]]
     pattern += [[*range(50 + 14 * filler, 64 + 14 * filler), 1] for filler in range(6)]
@@ -80,7 +95,7 @@ def test_draws_favour_entries_in_proportion_to_their_score(spark, regime):
             chance *= scores[other] / sum(score for left, score in scores.items() if left not in order[:turn])
         chances.update(dict.fromkeys(enumerate(order, 1), chance))
 
-    result = sample_recommendations(catalog_of(session_with(spark, regime), catalog)).where("item_id % 100 = 0")
+    result = sample_recommendations(catalog_of(spark, catalog)).where("item_id % 100 = 0")
     counts = Counter((draw, other % 100) for _, draw, other, _ in rows(result))
     assert counts.keys() == chances.keys()
     for outcome, chance in chances.items():

@@ -1,5 +1,7 @@
 """The exact search where it is hardest: hot features, negative points and long runs of exclusions."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from featurerec import feature_postings, generate_catalog, top_recommendations
 from featurerec.graph.components import franchise_clusters
 from featurerec.matching.cohorts import MOST_FEATURES_TO_SPLIT, split_hot
 from featurerec.matching.join import FeatureJoin
+from featurerec.matching.positions import best_positions, far_list_heads, near_entries
 from featurerec.matching.search import top_matches
 from featurerec.plans.scratch import materialize
 from tests import awkward, brute_force
-from tests.support import REGIMES, assert_same_rows, catalog_of, rows, session_with, table
+from tests.support import assert_same_rows, catalog_of, rows, session_with, table
 
 
 def split_of(spark, catalog):
@@ -22,7 +25,8 @@ def own_features(item, count):
 
 
 def test_the_regimes_of_the_tests_reach_every_plan(spark):
-    listed, cohorts, parts = (split_of(session_with(spark, regime), awkward.catalog()) for regime in REGIMES)
+    sessions = (session_with(spark, regime) for regime in ("listed", "cohorts", "parts"))
+    listed, cohorts, parts = (split_of(session, awkward.catalog()) for session in sessions)
     assert listed is None
     assert not cohorts.needs_parts
     assert parts.needs_parts
@@ -68,6 +72,24 @@ def test_a_genre_and_a_group_of_copies_with_billions_of_pairs_stay_cheap(spark):
     assert_same_rows(found, brute_force.list_rows({item: brute_force.whole_list(whole, item)[:10] for item in checked}))
 
 
+def test_best_positions_spell_out_only_the_heads_of_far_lists(spark):
+    def with_two_genres(size):
+        chance = random.Random(4)
+        return {item: chance.sample([*chance.sample(range(5), 2), 100 + item // 2], 3) for item in range(size)}
+
+    session = session_with(spark, "cohorts")
+    for size in (1200, 600):
+        split = split_of(session, catalog := with_two_genres(size))
+        heads, _ = far_list_heads(split, near_entries(split))
+        # The sixty whole far lists would hold every item 42 times.
+        assert heads.count() <= 5 * size
+
+    wanted = {}
+    for _, other, _, position in brute_force.list_rows(brute_force.lists(catalog)):
+        wanted[other] = min(position, wanted.get(other, position))
+    assert_same_rows(best_positions(split), wanted.items())
+
+
 def test_a_list_needs_room_for_an_entry(spark):
     with pytest.raises(ValueError, match="at least one entry"):
         top_recommendations(catalog_of(spark, {1: [1]}), length=0)

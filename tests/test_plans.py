@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import featurerec as fr
+from featurerec.matching.join import FeatureJoin
 from featurerec.plans import settings
 from featurerec.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, scratch_scope
 from featurerec.plans.sequences import Sequences
 from featurerec.plans.skew import top_per_group, top_per_group_except, with_group_size
 from featurerec.plans.tiles import BLOCK, FanOut, join_blocks, tiled_join
 from featurerec.sources.tables import MOVIES
-from tests.support import assert_same_rows, final_plan, rows, session_with, table
+from tests.support import assert_same_rows, catalog_of, final_plan, rows, session_with, table
 
 
 def skewed_rows(spark, count, name):
@@ -111,5 +112,15 @@ def test_a_loop_keeps_only_its_latest_state(spark):
 def test_pairs_are_summed_and_ranked_in_the_stage_that_unpacks_them(spark, awkward_dir, operator):
     plan = final_plan(operator(fr.load_catalog(MOVIES.load(spark, awkward_dir))))
     assert plan.index("Generate inline") < plan.index("Exchange")
-    assert "ReadSchema: struct<item_id:bigint,features:array<bigint>>" in plan
+    assert "ReadSchema: struct<item_id:bigint,feature_id:bigint,feature_rank:int>" in plan
+    assert "features:array" not in plan
     assert not any(unwanted in plan for unwanted in ("Cartesian", "Broadcast", "Python", "SinglePartition"))
+
+
+@pytest.mark.parametrize(("limit", "is_gathered"), [(60, True), (59, False)])
+def test_an_asker_is_gathered_only_if_the_matches_of_all_its_features_fit(spark, limit, is_gathered):
+    session = spark.newSession()
+    session.conf.set(settings.GATHER_ROWS, limit)
+    catalog = {0: list(range(1, 31))} | {item: [item] for item in range(1, 31)} | {99: [99]}
+    plan = final_plan(FeatureJoin.within(fr.feature_postings(catalog_of(session, catalog))).scores())
+    assert (plan.index("Generate inline") < plan.index("Exchange")) == is_gathered
