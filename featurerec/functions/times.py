@@ -24,6 +24,11 @@ def period_number(instant: Column, length: timedelta) -> Column:
     return quotient(elapsed - F.pmod(elapsed, period), period)
 
 
+def day_of_period(period: Column, length: timedelta) -> Column:
+    """A number that consecutive periods share for about a day."""
+    return quotient(period, max(timedelta(days=1) // length, 1))
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(period_number(instant, timedelta(days=1)).cast("int"))

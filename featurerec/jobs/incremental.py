@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH
+from featurerec.matching.join import FeatureJoin
+from featurerec.matching.search import top_matches
 from featurerec.operators.candidates import inverted_index
 from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.operators.changes import as_changes, latest_changes
-from featurerec.operators.recommend import top_recommendations
-from featurerec.operators.refresh import refresh_differences
-from featurerec.plans.scratch import materialize
+from featurerec.operators.refresh import Lookups, refresh_differences
+from featurerec.plans.scratch import materialize, scratch_scope
 from featurerec.sources.store import REMOVED, KeyedTable
-from featurerec.sources.tables import CATALOG_SCHEMA, CHANGES, LISTS_SCHEMA, MOVIES
+from featurerec.sources.tables import CATALOG_SCHEMA, CHANGES, LISTS_SCHEMA, MOVIES, POSTINGS_SCHEMA
 
 
 class StoredCatalog:
@@ -78,11 +79,13 @@ class Follower(ABC):
 class StoredLists(Follower):
     """Every movie's top list, in ``recommendations`` under ``folder``.
 
-    An edit also records the ``old_score`` and ``old_position`` that it replaces, for serving stores.
+    An edit also records the ``old_score`` and ``old_position`` that it replaces, for serving stores. A
+    :class:`StoredIndex` beside the lists leads from a changed movie to the lists that it can affect.
     """
 
     def __init__(self, folder: str, catalog: StoredCatalog, length: int = LIST_LENGTH) -> None:
         self.length = length
+        self.index = StoredIndex(folder, catalog)
         schema = f"{LISTS_SCHEMA}, old_score bigint, old_position int"
         table = KeyedTable(catalog.table.spark, f"{folder}/recommendations", schema, ["item_id", "other_id"])
         super().__init__(catalog, table)
@@ -92,10 +95,19 @@ class StoredLists(Follower):
         return self.table.read().drop("old_score", "old_position")
 
     def _build(self) -> DataFrame:
-        return top_recommendations(self.catalog.read(), self.length)
+        self.index.catch_up()
+        postings = self.index.table.read()
+        return top_matches(FeatureJoin(postings, postings), self.length)
 
     def _edits(self, changed: DataFrame, reflected: int) -> DataFrame:
-        differences = refresh_differences(self.read(), self.catalog.read(), changed, self.length)
+        self.index.catch_up()
+        stored = Lookups(
+            lists=lambda items: self.table.read(among=items),
+            catalog=lambda items: self.catalog.read(among=items),
+            postings=lambda features: self.index.table.read(among=features),
+        )
+        former_features = materialize(feature_postings(self.catalog.read(reflected, changed)).select("feature_id"))
+        differences = refresh_differences(stored, changed, former_features, self.length)
         entries = differences.withColumnsRenamed({"new_score": "score", "new_position": "position"})
         return entries.withColumn(REMOVED, F.isnull("score"))
 
@@ -103,25 +115,25 @@ class StoredLists(Follower):
 class StoredIndex(Follower):
     """The holders of every feature, in ``index`` under ``folder``.
 
-    It is stored with one row per holder, so that an edit doesn't rewrite the whole list of a genre.
+    It is stored as postings, so that an edit doesn't rewrite the whole list of a genre.
     """
 
     def __init__(self, folder: str, catalog: StoredCatalog) -> None:
-        key, schema = ["feature_id", "item_id"], "feature_id bigint, item_id bigint"
-        super().__init__(catalog, KeyedTable(catalog.table.spark, f"{folder}/index", schema, key))
+        key = ["feature_id", "item_id"]
+        super().__init__(catalog, KeyedTable(catalog.table.spark, f"{folder}/index", POSTINGS_SCHEMA, key))
 
     def read(self) -> DataFrame:
         """``feature_id, items, holders``."""
         return inverted_index(self.table.read()).withColumn("holders", F.size("items").cast("long"))
 
     def _build(self) -> DataFrame:
-        return feature_postings(self.catalog.read()).select(*self.table.key)
+        return feature_postings(self.catalog.read())
 
     def _edits(self, changed: DataFrame, reflected: int) -> DataFrame:
-        old = feature_postings(self.catalog.read(reflected, among=changed)).withColumn("sign", F.lit(-1))
-        new = feature_postings(self.catalog.read(among=changed)).withColumn("sign", F.lit(1))
-        net = old.union(new).groupBy(*self.table.key).agg(F.sum("sign").alias("sign"))
-        return net.where(F.col("sign") != 0).select(*self.table.key, (F.col("sign") < 0).alias(REMOVED))
+        old = feature_postings(self.catalog.read(reflected, changed)).withColumnRenamed("feature_rank", "old_rank")
+        both = feature_postings(self.catalog.read(among=changed)).join(old, self.table.key, "full")
+        edits = both.where(~F.equal_null("feature_rank", "old_rank")).drop("old_rank")
+        return edits.withColumn(REMOVED, F.isnull("feature_rank"))
 
 
 def arrival_batches(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -135,6 +147,7 @@ def arrival_batches(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     yield changes
 
 
+@scratch_scope()
 def upsert_changes(
     spark: SparkSession, movies_path: str, changes_path: str, output: str, batches: int = 3
 ) -> DataFrame:
@@ -145,6 +158,7 @@ def upsert_changes(
     return catalog.read()
 
 
+@scratch_scope()
 def refresh_lists(
     spark: SparkSession, movies_path: str, changes_path: str, output: str, length: int = LIST_LENGTH
 ) -> DataFrame:

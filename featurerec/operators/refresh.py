@@ -1,12 +1,14 @@
 """Bringing top lists up to date by searching only where changed items can matter."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH, list_order
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
-from featurerec.operators.candidates import postings_of_features
 from featurerec.operators.catalog import feature_postings
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup, top_per_group
@@ -14,27 +16,41 @@ from featurerec.plans.skew import lookup, top_per_group
 _SCORES = ["item_id", "other_id", "score"]
 
 
+@dataclass(frozen=True)
+class Lookups:
+    """Functions from a table of ids to the stored rows for them, so that a refresh reads nothing else.
+
+    ``lists`` and the new ``catalog`` are looked up by ``item_id``, and the new ``postings`` by ``feature_id``.
+    """
+
+    lists: Callable[[DataFrame], DataFrame]
+    catalog: Callable[[DataFrame], DataFrame]
+    postings: Callable[[DataFrame], DataFrame]
+
+
 def refresh_differences(
-    lists: DataFrame, catalog: DataFrame, changed: DataFrame, length: int = LIST_LENGTH
+    stored: Lookups, changed: DataFrame, former_features: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """The :func:`list_differences` between ``lists`` and the top lists of the new ``catalog``.
+    """The :func:`list_differences` between the stored lists and the top lists of the new catalog.
 
-    ``changed`` has the ``item_id`` of everything added, edited or deleted since ``lists`` were computed.
-    The lists of those items, and the lists that hold one, are searched afresh. Every other list keeps its
-    entries unless a changed item beats them, so it is only matched against the changed items.
+    ``changed`` has the ``item_id`` of everything added, edited or deleted since the lists were computed, and
+    ``former_features`` each ``feature_id`` that those items had then. Their lists, and the lists that hold one
+    of them, are searched afresh. Every other list keeps its entries unless a changed item beats them, so it is
+    only matched against the changed items.
     """
-    holding_changed = lookup(lists, changed.select(F.col("item_id").alias("other_id")), "other_id", "left_semi")
-    stale = materialize(changed.select("item_id").union(holding_changed.select("item_id")).distinct())
+    former_neighbours = materialize(stored.postings(former_features).select("item_id").distinct())
+    holding_changed = lookup(stored.lists(former_neighbours), changed.toDF("other_id"), "other_id", "left_semi")
+    stale = materialize(changed.union(holding_changed.select("item_id")).distinct())
 
-    asking = materialize(feature_postings(catalog.join(stale, "item_id", "left_semi")))
-    reachable = materialize(postings_of_features(feature_postings(catalog), asking))
+    asking = materialize(feature_postings(stored.catalog(stale)))
+    reachable = materialize(stored.postings(asking.select("feature_id")))
     rebuilt = top_matches(FeatureJoin(asking, reachable), length)
 
     newcomers = asking.join(changed, "item_id", "left_semi")
     challengers = top_matches(FeatureJoin(reachable.join(stale, "item_id", "left_anti"), newcomers), length)
 
     found = materialize(rebuilt.select(_SCORES).union(challengers.select(_SCORES)))
-    old = lists.join(stale.union(found.select("item_id")).distinct(), "item_id", "left_semi")
+    old = stored.lists(stale.union(found.select("item_id")))
     still_valid = old.join(stale, "item_id", "left_anti").select(_SCORES)
     return list_differences(old, top_per_group(found.union(still_valid), ["item_id"], list_order(), length))
 

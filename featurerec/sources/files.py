@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._location = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -23,7 +24,14 @@ class Folder:
         """The names of the folder's entries, sorted."""
         if not self._file_system.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        # One call into the JVM fetches all the paths, however many there are.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._location))
+        listing = self._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files in the folder, which must exist."""
+        return self._file_system.getContentSummary(self._location).getLength()
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder. Having no content, it can never be seen half-written."""

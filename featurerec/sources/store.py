@@ -1,19 +1,27 @@
-"""Output tables that change all at once or not at all.
+"""Output that changes all at once or not at all.
 
 A table is a folder of numbered Parquet folders. Spark writes one, and an empty marker file then makes it
 count. A write that stops halfway is therefore never read, and is replaced by the next attempt. Writing a
 version that already counts does nothing, which makes a replayed micro-batch harmless. Each table has one
 writer at a time. Superseded versions are left in place for readers that still use them.
+
+Two things keep a small batch cheap. Rows are partitioned by day or by key bucket, and a lookup opens only the
+partitions that it touches. And successive versions are combined in tiers, like the digits of a counter, so
+both the folders to read and the times that a row is rewritten grow with the logarithm of the batches.
 """
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from featurerec.plans import settings
 from featurerec.plans.skew import lookup, top_per_group
 from featurerec.sources.files import Folder, replacing_writer
 
@@ -23,12 +31,40 @@ _log = logging.getLogger(__name__)
 REMOVED = "_removed"
 
 _PART, _WHOLE = "part", "whole"
+_KINDS = [_PART, *(f"tier{tier}" for tier in range(1, 64)), _WHOLE]
+_MARKERS = "_committed"
+_PARTITION = "_partition"
 _VERSION = "_version"
 
 
+class Editions:
+    """A folder for things that are only replaced together, such as the files of a model or several tables."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._markers = Folder(spark, f"{path}/{_MARKERS}")
+
+    def latest(self) -> str:
+        """The path of the edition that was finished last."""
+        if not (names := self._markers.names()):
+            raise FileNotFoundError(f"{self.path} holds nothing that was finished.")
+        return f"{self.path}/{names[-1]}"
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new path to write to. It becomes the latest edition if the block ends without an error."""
+        name = f"{len(self._markers.names()):010d}.{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{name}"
+        self._markers.touch(name)
+
+
 class _Commit(NamedTuple):
     version: int
-    kind: str
+    tier: int
+
+    @property
+    def kind(self) -> str:
+        return _KINDS[self.tier]
 
     @property
     def name(self) -> str:
@@ -36,21 +72,37 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that can be replaced or appended to."""
+    """A table that can be replaced or appended to.
+
+    ``partition`` gives each row a whole number, such as its day, of which there must be a modest count. Every
+    ``compact_after`` folders of one tier are combined into one of the next, unless that is None.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        compact_after: int | None = 8,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._markers = Folder(spark, f"{path}/_committed")
+        self.partition = partition
+        self.compact_after = compact_after
+        self._markers = Folder(spark, f"{path}/{_MARKERS}")
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
         return sorted({commit.version for commit in self._commits()})
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows at the given version, by default the latest. A new table is empty."""
-        return self._scan(self._in_force(as_of), self.schema)
+    def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows at the given version, by default the latest. A new table is empty.
+
+        With ``among``, only the partitions that those rows would fall in are read.
+        """
+        return self._scan(self._in_force(as_of), self.schema, self._touched_by(among))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, by default as the version after the latest."""
@@ -59,75 +111,139 @@ class Table:
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table, by default as the version after the latest."""
         self._commit(rows, version, _PART)
+        while self.compact_after is not None:
+            commits = self._in_force()
+            lowest = [commit for commit in commits if commit.tier == commits[-1].tier]
+            if len(lowest) < max(self.compact_after, 2):
+                break
+            self._combine(lowest)
 
     def added_after(self, version: int) -> DataFrame:
         """The rows that later versions have appended or merged."""
         later = [commit for commit in self._commits() if commit.version > version and commit.kind == _PART]
         return self._scan(later, self.schema)
 
+    def _combine(self, commits: Sequence[_Commit]) -> None:
+        self._commit(self._scan(commits, self.schema), commits[-1].version, _KINDS[commits[-1].tier + 1])
+
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        commit = _Commit(max(self.versions(), default=-1) + 1 if version is None else version, kind)
-        if commit not in self._commits():
-            path = f"{self.path}/{commit.name}"
+        commit = _Commit(max(self.versions(), default=-1) + 1 if version is None else version, _KINDS.index(kind))
+        if commit in self._commits():
+            return
+        path = self._path_of(commit)
+        if self.partition is None:
             replacing_writer(rows, path).parquet(path)
-            self._markers.touch(commit.name)
-            _log.info("Committed %s", path)
+        else:
+            dealt = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+            replacing_writer(dealt, path).partitionBy(_PARTITION).parquet(path)
+        self._markers.touch(commit.name)
+        _log.info("Committed %s", path)
 
     def _commits(self) -> list[_Commit]:
         names = (name.split(".") for name in self._markers.names())
-        return [_Commit(int(version), kind) for version, kind in names]
+        return sorted(_Commit(int(version), _KINDS.index(kind)) for version, kind in names)
 
     def _in_force(self, as_of: int | None = None) -> list[_Commit]:
-        """The last whole copy and the parts after it."""
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
-        return commits[max(wholes, default=0) :]
-
-    def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
-        if not commits:
+        """The commits to read, oldest first. Each one stands for those of lower tiers before it."""
+        standing: list[_Commit] = []
+        for commit in self._commits():
+            if as_of is None or commit.version <= as_of:
+                kept = [] if commit.kind == _WHOLE else [older for older in standing if older.tier >= commit.tier]
+                standing = [*kept, commit]
+        return standing
+
+    def _path_of(self, commit: _Commit) -> str:
+        return f"{self.path}/{commit.name}"
+
+    def _touched_by(self, rows: DataFrame | None) -> set[str] | None:
+        if rows is None or self.partition is None:
+            return None
+        return {f"{_PARTITION}={number}" for (number,) in rows.select(self.partition).distinct().collect()}
+
+    def _scan(self, commits: Sequence[_Commit], schema: str, partitions: set[str] | None = None) -> DataFrame:
+        paths = list(map(self._path_of, commits))
+        if partitions is not None:
+            present = ((path, name) for path in paths for name in Folder(self.spark, path).names())
+            paths = [f"{path}/{name}" for path, name in present if name in partitions]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(Table):
     """A table with one row per ``key``, whose merges write only the rows that change.
 
-    Reading applies the merges to the last whole copy, which is renewed every ``compact_after`` merges.
+    Reading applies the merges to the last whole copy, which is renewed once they have grown to half its size.
+    The default ``partition`` is a bucket of the key's first column. A table keeps the number of buckets that
+    it started with.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+        compact_after: int = 8,
     ) -> None:
-        super().__init__(spark, path, schema)
         self.key = list(key)
-        self.compact_after = compact_after
+        if partition is None:
+            partition = F.pmod(F.xxhash64(self.key[0]), F.lit(_bucket_count(spark, path)))
+        super().__init__(spark, path, schema, partition, compact_after)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows at the given version, or only those that match the key columns in ``among``.
+        """The rows at the given version, or only those that match the leading key columns in ``among``.
 
         Those are picked out before the merges are applied, so a small batch never shuffles the whole table.
         """
+        if among is not None:
+            # Buckets and lookups go by hashes, which differ between types.
+            declared = StructType.fromDDL(self.schema)
+            among = among.select(*(F.col(name).cast(declared[name].dataType) for name in among.columns))
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
 
-        commits = self._in_force(as_of)
-        base = wanted(self._scan([commit for commit in commits if commit.kind == _WHOLE], self.schema))
-        merges = [
-            self._scan([commit], f"{self.schema}, {REMOVED} boolean").withColumn(_VERSION, F.lit(commit.version))
-            for commit in commits
-            if commit.kind == _PART
-        ]
+        partitions, (copies, merges) = self._touched_by(among), self._copy_and_merges(as_of)
+        base = self._scan(copies, self.schema, partitions)
         if not merges:
-            return base
-        edits = wanted(reduce(DataFrame.union, merges))
-        latest = edits if len(merges) == 1 else top_per_group(edits, self.key, [F.desc(_VERSION)], 1, "_age")
+            return wanted(base).select(*base.columns)
+        edits = wanted(self._edits(merges, partitions))
+        latest = edits if len(merges) == 1 else self._latest(edits)
         current = latest.where(~F.col(REMOVED).eqNullSafe(True)).select(*base.columns)
-        return current.unionByName(base.join(edits, self.key, "left_anti"))
+        return current.unionByName(wanted(base).join(edits, self.key, "left_anti"))
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert, overwrite or remove the keys of ``rows``, in which no key may occur twice."""
         self.append(rows, version)
-        commits = self._in_force()
-        if len(commits) > self.compact_after:
-            self.replace(self.read(), commits[-1].version)
+
+    def _combine(self, commits: Sequence[_Commit]) -> None:
+        copied, merged = (
+            sum(Folder(self.spark, self._path_of(commit)).size() for commit in side) for side in self._copy_and_merges()
+        )
+        version, tier = commits[-1]
+        if 2 * merged >= copied:
+            self.replace(self.read(), version)
+        else:
+            self._commit(self._latest(self._edits(commits)), version, _KINDS[tier + 1])
+
+    def _copy_and_merges(self, as_of: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
+        commits = self._in_force(as_of)
+        copies = [commit for commit in commits if commit.kind == _WHOLE]
+        return copies, commits[len(copies) :]
+
+    def _edits(self, merges: Sequence[_Commit], partitions: set[str] | None = None) -> DataFrame:
+        schema = f"{self.schema}, {REMOVED} boolean"
+        scans = (self._scan([merge], schema, partitions).withColumn(_VERSION, F.lit(merge.version)) for merge in merges)
+        return reduce(DataFrame.union, scans)
+
+    def _latest(self, edits: DataFrame) -> DataFrame:
+        return top_per_group(edits, self.key, [F.desc(_VERSION)], 1, "_age").drop(_VERSION, "_age")
+
+
+def _bucket_count(spark: SparkSession, path: str) -> int:
+    record = Folder(spark, f"{path}/_buckets")
+    if not record.names():
+        record.touch(str(settings.table_buckets(spark)))
+    return int(record.names()[0])

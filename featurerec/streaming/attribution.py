@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurerec.functions.times import micros, micros_between, period_number
+from featurerec.functions.times import day_of_period, micros, micros_between, period_number
 from featurerec.operators.catalog import load_catalog
 from featurerec.operators.scoring import score_pairs
+from featurerec.plans.scratch import materialize
 from featurerec.plans.sequences import Sequences
 from featurerec.plans.skew import lookup
 from featurerec.sources.store import KeyedTable, Table
@@ -34,8 +35,8 @@ class Attribution(StreamJob):
     def __init__(self, folder: str, movies: DataFrame, window: timedelta = timedelta(hours=1)) -> None:
         super().__init__(movies.sparkSession, folder)
         self.window = window
-        self.catalog = self.fixed_table("catalog", CATALOG_SCHEMA, lambda: load_catalog(movies))
-        self.events = Table(self.spark, f"{folder}/events", _EVENTS_SCHEMA)
+        self.catalog = self.fixed_table("catalog", CATALOG_SCHEMA, ["item_id"], lambda: load_catalog(movies))
+        self.events = Table(self.spark, f"{folder}/events", _EVENTS_SCHEMA, day_of_period(F.col("period"), window))
         self.credits = KeyedTable(self.spark, f"{folder}/credits", _CREDITS_SCHEMA, ["like_id"])
 
     def prepare(self, likes: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ class Attribution(StreamJob):
         return events.dropna(subset=[*_SUBJECT, "at"]).withColumn("period", period_number(F.col("at"), self.window))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.events.append(batch.sortWithinPartitions("period"), version)
+        self.events.append(batch, version)
         in_order = Sequences.of(self._events_around(batch), _SUBJECT, ["at", "is_like", "event_id"])
         events = in_order.last_before("shown", F.when(~F.col("is_like"), F.struct("at", "event_id", "item_id"))).rows
         in_window = micros_between(F.col("shown.at"), F.col("at")) <= micros(self.window)
@@ -56,24 +57,26 @@ class Attribution(StreamJob):
             "shown.item_id",
             "other_id",
         )
-        self.credits.merge(score_pairs(credited, self.catalog), version)
+        self.credits.merge(self._scored(materialize(credited)), version)
 
     def result(self) -> DataFrame:
         """``like_id, impression_id`` and the impression's ``item_id, other_id, score``."""
         return self.credits.read()
 
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        movies = pairs.select(F.explode(F.array("item_id", "other_id")).alias("item_id"))
+        return score_pairs(pairs, self.catalog.read(among=movies))
+
     def _events_around(self, batch: DataFrame) -> DataFrame:
         """The likes whose credit the batch can change, and every impression that could earn them.
 
         Periods are one window long. A new event can affect likes in its own period and the next, and
         those look back as far as the period before it.
         """
-        earliest, latest = batch.agg(F.min("period") - 1, F.max("period") + 1).first()
-        nearby = (
+        nearby = materialize(
             batch.withColumn("step", F.explode(F.lit([-1, 0, 1])))
             .groupBy(*_SUBJECT, (F.col("period") + F.col("step")).alias("period"))
             .agg(F.bool_or(F.col("step") >= 0).alias("is_affected"))
         )
-        recent = self.events.read().where(F.col("period").between(earliest, latest))
-        stored = lookup(recent, nearby, [*_SUBJECT, "period"])
+        stored = lookup(self.events.read(among=nearby), nearby, [*_SUBJECT, "period"])
         return stored.where(F.col("is_affected") | ~F.col("is_like")).drop("is_affected", "period").distinct()

@@ -8,7 +8,6 @@ from featurerec.functions.lists import LIST_LENGTH
 from featurerec.jobs.incremental import Follower, StoredCatalog, StoredIndex, StoredLists
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
-from featurerec.operators.candidates import postings_of_features
 from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.plans.scratch import materialize
 from featurerec.sources.store import Table
@@ -27,7 +26,7 @@ class CatalogUpserts(StreamJob):
         self.quarantine = Table(self.spark, f"{folder}/quarantine", CHANGES.schema)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return first_deliveries(changes)
+        return first_deliveries(changes, "change_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         accepted = F.col("deleted") | is_well_formed(F.col("features"))
@@ -78,15 +77,18 @@ class EditMatches(StreamJob):
     def __init__(self, folder: str, movies: DataFrame, length: int = LIST_LENGTH) -> None:
         super().__init__(movies.sparkSession, folder)
         self.length = length
-        self.postings = self.fixed_table("postings", POSTINGS_SCHEMA, lambda: feature_postings(load_catalog(movies)))
+        self.postings = self.fixed_table(
+            "postings", POSTINGS_SCHEMA, ["feature_id", "item_id"], lambda: feature_postings(load_catalog(movies))
+        )
         self.matches = Table(self.spark, f"{folder}/matches", f"change_id bigint, {LISTS_SCHEMA}")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return first_deliveries(changes.where(~F.col("deleted"))).select("change_id", "item_id", "features")
+        edits = first_deliveries(changes.where(~F.col("deleted")), "change_id")
+        return edits.select("change_id", "item_id", "features")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asking = feature_postings(batch, ["change_id", "item_id"])
-        offered = materialize(postings_of_features(self.postings, asking))
+        offered = materialize(self.postings.read(among=asking.select("feature_id")))
         self.matches.append(top_matches(FeatureJoin(asking, offered), self.length), version)
 
     def result(self) -> DataFrame:

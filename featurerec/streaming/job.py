@@ -1,20 +1,20 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once effects on their tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurerec.plans.scratch import materialize, scratch_scope
-from featurerec.sources.store import Table
+from featurerec.sources.store import KeyedTable
 from featurerec.sources.tables import Source
 
-# Rows count however late they come, so a stream may have to remember every row. RocksDB keeps them off the heap.
+_WATERMARK = "spark.watermarkDelayMs"
+# Rows count however late they come, so a stream may have to remember every id. RocksDB keeps them off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,13 +37,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def fixed_table(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def fixed_table(self, name: str, schema: str, key: Sequence[str], build: Callable[[], DataFrame]) -> KeyedTable:
         """Static input that is built at the first start and then kept, so restarts see the same rows."""
-        table = Table(self.spark, f"{self.folder}/{name}", schema)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
         if not table.versions():
             with scratch_scope():
                 table.replace(build())
-        return table.read()
+        return table
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, such as dropping redelivered rows."""
@@ -75,15 +75,14 @@ class StreamJob(ABC):
             self.apply(materialize(batch, self.spark), batch_id + 1)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. A watermark lets older rows be forgotten.
+def first_deliveries(stream: DataFrame, *identity: str) -> DataFrame:
+    """One row for each ``identity``, in the batch that first brings it. Nothing else of a row is remembered.
 
-    Unlike ``dropDuplicates``, an aggregation collapses copies before they are shuffled, so a row that is
-    repeated without end doesn't flood one task.
+    If the caller has given the stream a watermark, identities are forgotten once it has passed them.
     """
-    copies = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    seen = copies.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    if any(_WATERMARK in column.metadata for column in stream.schema):
+        return stream.dropDuplicatesWithinWatermark(list(identity))
+    return stream.dropDuplicates(list(identity))
 
 
 @contextmanager

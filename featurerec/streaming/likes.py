@@ -24,15 +24,18 @@ class LikeAnswers(StreamJob):
 
     def __init__(self, folder: str, movies: DataFrame, length: int = 3) -> None:
         super().__init__(movies.sparkSession, folder)
-        self.lists = self.fixed_table("lists", LISTS_SCHEMA, lambda: top_recommendations(load_catalog(movies), length))
+        self.lists = self.fixed_table(
+            "lists", LISTS_SCHEMA, ["item_id", "other_id"], lambda: top_recommendations(load_catalog(movies), length)
+        )
         schema = "like_id bigint, viewer_id bigint, other_id bigint, score bigint, position int"
         self.answers = Table(self.spark, f"{folder}/answers", schema)
 
     def prepare(self, likes: DataFrame) -> DataFrame:
-        return first_deliveries(likes.dropna(subset=["item_id"])).select("like_id", "viewer_id", "item_id")
+        return first_deliveries(likes.dropna(subset=["item_id"]), "like_id").select("like_id", "viewer_id", "item_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.answers.append(lookup(batch, self.lists, "item_id").drop("item_id"), version)
+        lists = self.lists.read(among=batch.select("item_id"))
+        self.answers.append(lookup(batch, lists, "item_id").drop("item_id"), version)
 
     def result(self) -> DataFrame:
         """``like_id, viewer_id, other_id, score, position``."""
@@ -53,20 +56,20 @@ class TrendingFeatures(StreamJob):
         super().__init__(movies.sparkSession, folder)
         self.length = length
         self.grace = grace
-        self.postings = self.fixed_table("postings", POSTINGS_SCHEMA, lambda: feature_postings(load_catalog(movies)))
+        self.postings = _postings_by_item(self, movies)
         self.late = Table(self.spark, f"{folder}/late", LIKES.schema)
         schema = "day date, feature_id bigint, weight bigint, likes bigint"
-        self.totals = KeyedTable(self.spark, f"{folder}/totals", schema, ["day", "feature_id"])
+        self.totals = KeyedTable(self.spark, f"{folder}/totals", schema, ["day", "feature_id"], F.unix_date("day"))
 
     def prepare(self, likes: DataFrame) -> DataFrame:
-        return first_deliveries(likes.dropna(subset=["liked_at"]))
+        return first_deliveries(likes.dropna(subset=["liked_at"]), "like_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         is_late = micros_between(F.col("liked_at"), F.col("received_at")) > micros(self.grace)
         self.late.append(batch.where(is_late), version)
         by_item = batch.where(~is_late).groupBy(utc_date(F.col("liked_at")).alias("day"), "item_id").count()
         gains = (
-            by_item.join(feature_weights(self.postings), "item_id")
+            by_item.join(feature_weights(self.postings.read(among=batch.select("item_id"))), "item_id")
             .groupBy("day", "feature_id")
             .agg(F.sum(F.col("weight") * F.col("count")).alias("weight"), F.sum("count").alias("likes"))
         )
@@ -78,23 +81,27 @@ class TrendingFeatures(StreamJob):
 
 
 class TasteProfiles(StreamJob):
-    """Keeps each viewer's feature ``weights``, and the five greatest as their row in ``profiles``."""
+    """Keeps each viewer's feature ``weights``, and the five greatest as their row in ``profiles``.
+
+    A viewer's second like of a movie never counts, however much later it comes, so no watermark applies here.
+    """
 
     logs = (LIKES,)
 
     def __init__(self, folder: str, movies: DataFrame) -> None:
         super().__init__(movies.sparkSession, folder)
-        self.postings = self.fixed_table("postings", POSTINGS_SCHEMA, lambda: feature_postings(load_catalog(movies)))
+        self.postings = _postings_by_item(self, movies)
         weights_schema = "viewer_id bigint, feature_id bigint, weight bigint"
         self.weights = KeyedTable(self.spark, f"{folder}/weights", weights_schema, ["viewer_id", "feature_id"])
         profiles_schema = "viewer_id bigint, features array<bigint>, weights array<bigint>"
         self.profiles = KeyedTable(self.spark, f"{folder}/profiles", profiles_schema, ["viewer_id"])
 
     def prepare(self, likes: DataFrame) -> DataFrame:
-        return first_deliveries(likes.select("viewer_id", "item_id").dropna())
+        return first_deliveries(likes.select("viewer_id", "item_id").dropna(), "viewer_id", "item_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        raised = _add_to(self.weights, taste_weights(batch, self.postings), version)
+        postings = self.postings.read(among=batch.select("item_id"))
+        raised = _add_to(self.weights, taste_weights(batch, postings), version)
         # Weights only grow, so a new profile consists of old favourites and features that just gained.
         old_profiles = self.profiles.read(version - 1, among=batch.select("viewer_id"))
         favourites = old_profiles.select("viewer_id", F.inline(F.arrays_zip("features", "weights")))
@@ -109,6 +116,11 @@ class TasteProfiles(StreamJob):
         return self.profiles.read()
 
 
+def _postings_by_item(job: StreamJob, movies: DataFrame) -> KeyedTable:
+    key = ["item_id", "feature_id"]
+    return job.fixed_table("postings", POSTINGS_SCHEMA, key, lambda: feature_postings(load_catalog(movies)))
+
+
 def _add_to(totals: KeyedTable, gains: DataFrame, version: int) -> DataFrame:
     """Add one batch's ``gains`` to a table of running totals, and return the totals that changed."""
     gains = materialize(gains)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurerec.functions.times import micros, micros_between, period_number
+from featurerec.functions.times import day_of_period, micros, micros_between, period_number
 from featurerec.operators.catalog import load_catalog
 from featurerec.operators.ranking import collect_recommendations
 from featurerec.operators.recommend import top_recommendations
@@ -33,9 +33,10 @@ class Visits(StreamJob):
         super().__init__(movies.sparkSession, folder)
         self.gap = gap
         self.recs = self.fixed_table(
-            "recs", RECS_SCHEMA, lambda: collect_recommendations(top_recommendations(load_catalog(movies)))
+            "recs", RECS_SCHEMA, ["item_id"], lambda: collect_recommendations(top_recommendations(load_catalog(movies)))
         )
-        self.likes = Table(self.spark, f"{folder}/likes", "viewer_id bigint, period bigint, item_id bigint")
+        day = day_of_period(F.col("period"), gap)
+        self.likes = Table(self.spark, f"{folder}/likes", "viewer_id bigint, period bigint, item_id bigint", day)
         schema = "viewer_id bigint, first_at timestamp, last_at timestamp, liked bigint, next_id bigint"
         self.visits = KeyedTable(self.spark, f"{folder}/visits", schema, _VISIT)
 
@@ -44,7 +45,7 @@ class Visits(StreamJob):
         return complete.withColumn("period", self._period("liked_at"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.likes.append(batch.drop("liked_at").sortWithinPartitions("period"), version)
+        self.likes.append(batch.drop("liked_at"), version)
         stored = self.visits.read(version - 1, among=batch.select("viewer_id"))
         spans = materialize(self._spans_of_touched_visits(batch, stored))
         by_visit = spans.groupBy("viewer_id", F.col("visit_start").alias("first_at"))
@@ -81,9 +82,9 @@ class Visits(StreamJob):
     def _described(self, visits: DataFrame) -> DataFrame:
         """Add ``liked`` and ``next_id`` from all stored likes of the given visits."""
         first, last = self._period("first_at"), self._period("last_at")
-        earliest, latest = visits.agg(F.min(first), F.max(last)).first()
-        recent = self.likes.read().where(F.col("period").between(earliest, latest))
         periods = visits.withColumn("period", F.explode(F.sequence(first, last)))
-        liked = materialize(lookup(recent, periods, ["viewer_id", "period"]).drop("period").distinct())
-        suggestions = combine_offers(liked, self.recs, _VISIT, 1).select(*_VISIT, F.col("other_id").alias("next_id"))
+        of_those_days = self.likes.read(among=periods)
+        liked = materialize(lookup(of_those_days, periods, ["viewer_id", "period"]).drop("period").distinct())
+        recs = self.recs.read(among=liked.select("item_id"))
+        suggestions = combine_offers(liked, recs, _VISIT, 1).select(*_VISIT, F.col("other_id").alias("next_id"))
         return liked.groupBy(*_VISIT, "last_at").agg(F.count("*").alias("liked")).join(suggestions, _VISIT, "left")

@@ -1,12 +1,14 @@
 """Generating catalogs, the two text formats, and tables that change all at once."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import featurerec as fr
+from featurerec.plans.settings import TABLE_BUCKETS
 from featurerec.sources.feed import parse_feed, resolve_feed
 from featurerec.sources.lines import parse_recommendation_lines
 from featurerec.sources.store import REMOVED, KeyedTable, Table
@@ -149,3 +151,28 @@ def test_every_version_of_a_keyed_table_survives_compaction(spark, tmp_path):
     assert states == [{1: 10, 2: 20}, {1: 11, 2: 20, 3: 30}, {1: 11, 3: 30}, {1: 11, 2: 22}]
     asked = table(spark, [(2,), (2,), (3,)], "id long")
     assert [sorted(rows(prices.read(version, asked))) for version in (1, 3)] == [[(2, 20), (3, 30)], [(2, 22)]]
+
+
+def test_many_appends_leave_few_folders_to_read(spark, tmp_path):
+    prices = Table(spark, str(tmp_path), PRICES, F.col("id") % 2, compact_after=3)
+    for version in range(10):
+        prices.append(table(spark, [(version, 10 * version)], PRICES))
+    folders = {Path(name).parents[1].name for name in prices.read().inputFiles()}
+    assert folders == {"0000000008.tier2", "0000000009.part"}
+    assert_same_rows(prices.read(), [(version, 10 * version) for version in range(10)])
+    assert_same_rows(prices.read(as_of=4, among=spark.range(1)), [(0, 0), (2, 20), (4, 40)])
+
+
+def test_small_merges_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TABLE_BUCKETS, "8")
+    stock = session.range(20_000).withColumn("price", F.xxhash64("id"))
+    KeyedTable(session, str(tmp_path), PRICES, ["id"]).replace(stock)
+
+    prices = KeyedTable(spark, str(tmp_path), PRICES, ["id"], compact_after=2)
+    for edits in ([(5, 50), (6, 60)], [(5, 51), (6, None)]):
+        prices.merge(table(spark, edits, PRICES).withColumn(REMOVED, F.isnull("price")))
+    found = prices.read(among=table(spark, [(5,)], "id int"))
+    assert sorted(Path(name).parents[1].name for name in found.inputFiles()) == ["0000000000.whole", "0000000002.tier1"]
+    assert rows(found) == [(5, 51)]
+    assert prices.read().count() == 19_999

@@ -1,6 +1,7 @@
 """The streaming jobs under shuffled arrival, redelivery, and a crash around every commit."""
 
 import random
+from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 
@@ -9,13 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from featurerec.plans.scratch import shared_folder
+from featurerec.plans.settings import TABLE_BUCKETS
 from featurerec.queries import streams
 from featurerec.sources.files import Folder
-from featurerec.sources.tables import LIKES, MOVIES
+from featurerec.sources.tables import CHANGES, LIKES, MOVIES
+from featurerec.streaming.edits import ListRefreshes
 from featurerec.streaming.likes import LikeAnswers
 from featurerec.streaming.run import STREAM_JOBS, run_stream
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, session_with, sql_rows, start_all
+from tests.support import arrow_table, assert_same_rows, catalog_of, session_with, sql_rows, start_all, table
 
 DELIVERIES = 3
 FINAL_RESULTS = {
@@ -134,3 +137,22 @@ def test_a_watermark_on_arrival_time_bounds_the_remembered_rows(spark, awkward_d
     remembered = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
     assert remembered[-1] < remembered[0] / 10
     assert_same_rows(job.result(), sql_rows(awkward_dir, streams.LIKE_ANSWERS_SQL))
+
+
+def test_a_batch_of_one_edit_opens_only_the_partitions_around_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TABLE_BUCKETS, "16")
+    catalog, now = {item: [item // 2] for item in range(200)}, datetime(2025, 3, 3, tzinfo=UTC)
+    job = ListRefreshes(str(tmp_path), catalog_of(session, catalog))
+
+    # Movies 0 and 1 share feature 0. Every file of another bucket is made unreadable on purpose.
+    nearby = job.follower.catalog.read(among=table(session, [(0,), (1,)], "item_id long"))
+    needed = {Path(name).parent.name for name in nearby.inputFiles()}
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name not in needed]
+    assert len(others) >= 3 * 14
+    for path in others:
+        path.write_bytes(b"unreadable")
+
+    job.apply(table(session, [(1, 0, False, [None, 0], now, now)], CHANGES.schema), 1)
+    edits = job.follower.table.added_after(0).select("item_id", "other_id", "old_score", "score")
+    assert_same_rows(edits, [(0, 1, 13, 10), (1, 0, 13, 12)])
