@@ -1,4 +1,4 @@
-"""Top lists as tables that readers only ever see complete."""
+"""Top lists and their side tables, which readers only ever see complete and from the same run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,50 +7,54 @@ from featurerec.functions.features import is_well_formed, list_faults, names_tha
 from featurerec.functions.lists import LIST_LENGTH
 from featurerec.operators.catalog import catalog_from_credits, feature_postings, load_catalog
 from featurerec.operators.recommend import top_recommendations
-from featurerec.plans.scratch import materialize
+from featurerec.plans.scratch import materialize, scratch_scope
 from featurerec.recommenders.variants import common_features, top_without_features
-from featurerec.sources.store import Table
-from featurerec.sources.tables import CREDITS, LISTS_SCHEMA, MOVIES, overwrite
+from featurerec.sources.store import Editions
+from featurerec.sources.tables import CREDITS, MOVIES
 
 
-def published_lists(spark: SparkSession, output: str) -> Table:
-    """The table of top lists in a job's output folder."""
-    return Table(spark, f"{output}/recommendations", LISTS_SCHEMA)
+def read_published(spark: SparkSession, output: str, table: str = "recommendations") -> DataFrame:
+    """A table of the latest publication in a job's output folder."""
+    return spark.read.parquet(f"{Editions(spark, output).latest()}/{table}")
 
 
+@scratch_scope()
 def publish_top_recommendations(
     spark: SparkSession, movies_path: str, output: str, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Publish and return the top lists among well-formed movies.
 
-    The other movies go to ``quarantine`` in the output folder, with the ``reason``.
+    The other movies go to the table ``quarantine``, with the ``reason``.
     """
     catalog = materialize(load_catalog(MOVIES.read(spark, movies_path)))
     valid = is_well_formed(F.col("features"))
     reason = F.array_join(names_that_apply(list_faults(F.col("features"))), ",")
-    overwrite(catalog.where(~valid).withColumn("reason", reason), f"{output}/quarantine")
-    return _publish(top_recommendations(catalog.where(valid), length), output)
+    quarantine = catalog.where(~valid).withColumn("reason", reason)
+    return _publish(output, top_recommendations(catalog.where(valid), length), quarantine=quarantine)
 
 
+@scratch_scope()
 def publish_from_credits(spark: SparkSession, credits_path: str, output: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Write the ``catalog`` of each movie's five best-billed features, then publish and return its lists."""
-    catalog = overwrite(catalog_from_credits(CREDITS.read(spark, credits_path)), f"{output}/catalog")
-    return _publish(top_recommendations(catalog, length), output)
+    """Publish the ``catalog`` of each movie's five best-billed features with its lists, and return those."""
+    catalog = materialize(catalog_from_credits(CREDITS.read(spark, credits_path)))
+    return _publish(output, top_recommendations(catalog, length), catalog=catalog)
 
 
+@scratch_scope()
 def publish_without_common_features(
     spark: SparkSession, movies_path: str, output: str, max_holders: int = 50, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Publish and return top lists that ignore the features with more than ``max_holders`` holders.
 
-    Those features and their holder counts go to ``ignored_features`` in the output folder.
+    Those features and their holder counts go to the table ``ignored_features``.
     """
-    postings = feature_postings(load_catalog(MOVIES.read(spark, movies_path)))
-    ignored = overwrite(common_features(postings, max_holders), f"{output}/ignored_features")
-    return _publish(top_without_features(postings, ignored, length), output)
+    postings = materialize(feature_postings(load_catalog(MOVIES.read(spark, movies_path))))
+    ignored = materialize(common_features(postings, max_holders))
+    return _publish(output, top_without_features(postings, ignored, length), ignored_features=ignored)
 
 
-def _publish(lists: DataFrame, output: str) -> DataFrame:
-    table = published_lists(lists.sparkSession, output)
-    table.replace(lists)
-    return table.read()
+def _publish(output: str, lists: DataFrame, **side_tables: DataFrame) -> DataFrame:
+    with Editions(lists.sparkSession, output).draft() as folder:
+        for name, rows in {**side_tables, "recommendations": lists}.items():
+            rows.write.parquet(f"{folder}/{name}")
+    return read_published(lists.sparkSession, output)

@@ -12,6 +12,7 @@ from featurerec.operators.catalog import feature_postings
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 from featurerec.recommenders.viewers import with_audience
+from featurerec.sources.store import Editions
 
 # A feature's appeal is shrunk as if it had this many more holders, all of them average.
 _PRIOR_HOLDERS = 5
@@ -56,13 +57,15 @@ class AudienceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AudienceModel":
-        """Read a saved model."""
-        return cls(spark.read.parquet(f"{path}/records"), PipelineModel.load(f"{path}/regression"))
+        """Read the model that was saved last."""
+        folder = Editions(spark, path).latest()
+        return cls(spark.read.parquet(f"{folder}/records"), PipelineModel.load(f"{folder}/regression"))
 
     def save(self, path: str) -> None:
-        """Write the model to a path that doesn't exist yet."""
-        self.records.write.parquet(f"{path}/records")
-        self.pipeline.save(f"{path}/regression")
+        """Save the model. An earlier one stays in force until this one is whole."""
+        with Editions(self.records.sparkSession, path).draft() as folder:
+            self.records.write.parquet(f"{folder}/records")
+            self.pipeline.save(f"{folder}/regression")
 
     def predict(self, catalog: DataFrame) -> DataFrame:
         """Add ``predicted``, a non-negative estimate of the target. Unseen features count as average."""

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurerec.analysis.evaluation import click_counts
@@ -18,6 +18,7 @@ from featurerec.operators.scoring import with_both_lists
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 from featurerec.recommenders.variants import OTHER_KIND, with_kind
+from featurerec.sources.store import Editions
 
 KINDS = ("actor", "director", "genre", "theme", OTHER_KIND)
 WEIGHT_TERMS = ("shared", "rank_sum", "gap_sum", "slot")
@@ -116,12 +117,13 @@ class ClickRanker:
 
     @classmethod
     def load(cls, path: str) -> "ClickRanker":
-        """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        """Read the model that was saved last."""
+        return cls(PipelineModel.load(Editions(SparkSession.active(), path).latest()))
 
     def save(self, path: str) -> None:
-        """Write the model to a path that doesn't exist yet."""
-        self.pipeline.save(path)
+        """Save the model. An earlier one stays in force until this one is whole."""
+        with Editions(SparkSession.active(), path).draft() as folder:
+            self.pipeline.save(folder)
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Add ``click_probability``, which is strictly between 0 and 1."""

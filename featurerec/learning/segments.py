@@ -4,22 +4,21 @@ An item's vector has equal weight on each of its features and length 1. Centers
 as there are features, so they are a table, and items meet them by a join.
 """
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featurerec.analysis.feature_sets import distinct_sets, item_sets, set_entries
-from featurerec.functions.chance import random_below
+from featurerec.functions.chance import random_below, random_fraction
 from featurerec.functions.lists import list_order
 from featurerec.plans.scratch import LoopState, materialize
 from featurerec.plans.skew import lookup, top_per_group
 
-_log = logging.getLogger(__name__)
-
 # This many of the largest starting groups per segment are dealt out evenly; the rest fall at random.
 _DEALT_PER_SEGMENT = 10
+# A set dominates a segment if it has over this share of its items.
+_DOMINANT_SHARE = 0.25
 # Cosines closer than this are equal but for rounding.
 _TIE = 1e-12
 
@@ -38,7 +37,11 @@ class Segmentation:
 def learn_segments(
     catalog: DataFrame, segments: int = 20, tolerance: float = 0.02, max_passes: int = 50, seed: int = 42
 ) -> Segmentation:
-    """Improve the segments until at most ``tolerance`` of the items are nearer to another center."""
+    """Improve the segments until at most ``tolerance`` of the items are nearer to another center.
+
+    No segment stays empty while another has two different sets. Of three or more segments, none holds over
+    half of the items, unless one set does. If ``max_passes`` don't reach that, a ``RuntimeError`` is raised.
+    """
     if segments < 1 or max_passes < 1:
         raise ValueError("The numbers of segments and passes must be positive.")
     sum_state, fit_state = LoopState(), LoopState()
@@ -46,7 +49,8 @@ def learn_segments(
     similarity = F.col("cosines")[F.col("segment")]
     would_move = F.array_max("cosines") > similarity + _TIE
     next_segment = F.when(would_move, _nearest()).otherwise(F.col("segment"))
-    for _ in range(max_passes):
+    for number in range(max_passes):
+        assigned = _balanced(assigned, segments, seed + number)
         sums = sum_state.advance(_vector_sums(assigned))
         fitted = fit_state.advance(assigned.join(_cosines(assigned, sums, segments), "set_id"))
         moving = fitted.agg(F.sum(F.when(would_move, F.col("copies"))) / F.sum("copies")).first()[0] or 0
@@ -54,7 +58,7 @@ def learn_segments(
             break
         assigned = fitted.withColumn("segment", next_segment).drop("cosines")
     else:
-        _log.warning("After %d passes, %.1f%% of the items are nearer to another center", max_passes, 100 * moving)
+        raise RuntimeError(f"After {max_passes} passes, {moving:.1%} of the items are nearer to another center.")
     members = lookup(item_sets(catalog), fitted.withColumn("similarity", similarity), "feature_set")
     sizes = fitted.groupBy("segment").agg(F.sum("copies").alias("divisor"))
     return Segmentation(members.select("item_id", "segment", "similarity"), _divided(sums, sizes))
@@ -87,6 +91,47 @@ def _first_segments(sets: DataFrame, segments: int, seed: int) -> DataFrame:
     return anchored.select(*sets.columns, segment.alias("segment"))
 
 
+def _balanced(assigned: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Split the largest segments until none is empty or overfull.
+
+    A set that dominates a segment moves out by itself, since a lot would leave its side far too heavy.
+    Otherwise the sets are dealt out by lot.
+    """
+    lot = random_fraction(seed, "set_id")
+    measures = {"items": F.sum("copies"), "sets": F.count("*"), "heaviest": F.max("copies")}
+    measures |= {"low": F.min(lot), "high": F.max(lot), "heaviest_id": F.max(F.struct("copies", "set_id"))["set_id"]}
+    while True:
+        measured = assigned.groupBy("segment").agg(*(value.alias(name) for name, value in measures.items()))
+        sizes = {row["segment"]: row for row in measured.collect()}
+        if not (heirs := _heirs(sizes, segments)):
+            return assigned
+        new_segment = F.col("segment")
+        for segment, takers in heirs.items():
+            size = sizes[segment]
+            if size["heaviest"] > _DOMINANT_SHARE * size["items"]:
+                share = F.when(F.col("set_id") == size["heaviest_id"], 2).otherwise(1)
+            else:
+                share = F.width_bucket(lot, F.lit(size["low"]), F.lit(size["high"]), F.lit(len(takers)))
+            taker = F.element_at(F.lit(takers), F.least(share, F.lit(len(takers))).cast("int"))
+            new_segment = F.when(F.col("segment") == segment, taker).otherwise(new_segment)
+        assigned = assigned.withColumn("segment", new_segment)
+
+
+def _heirs(sizes: dict[int, Row], segments: int) -> dict[int, list[int]]:
+    """For each segment that has to give sets away, the segments that share them."""
+    ascending = sorted(sizes, key=lambda segment: (sizes[segment]["items"], segment))
+    half = sum(size["items"] for size in sizes.values()) / 2
+    if len(sizes) == segments > 2 and sizes[ascending[-1]]["heaviest"] <= half < sizes[ascending[-1]]["items"]:
+        smallest, next_smallest, *_, largest = ascending
+        return {smallest: [next_smallest], largest: [largest, smallest]}
+
+    heirs = {segment: [segment] for segment in ascending}
+    for empty in sorted(set(range(segments)) - set(sizes)):
+        if divisible := [segment for segment in ascending if sizes[segment]["sets"] > len(heirs[segment])]:
+            heirs[max(divisible, key=lambda segment: sizes[segment]["items"] / len(heirs[segment]))].append(empty)
+    return {segment: takers for segment, takers in heirs.items() if len(takers) > 1}
+
+
 def _coordinates(sets: DataFrame) -> DataFrame:
     coordinate = (1 / F.sqrt(F.size("feature_set"))).alias("coordinate")
     return sets.select("*", coordinate, F.explode("feature_set").alias("feature_id"))

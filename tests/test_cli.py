@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from featurerec.cli import COMMANDS, main
-from featurerec.jobs.publish import published_lists
+from featurerec.jobs.publish import read_published
 from featurerec.queries import steps, streams
 from featurerec.queries.run import QUERIES
 from featurerec.sources.tables import CHANGES, MOVIES
@@ -41,7 +41,7 @@ def test_generate_refuses_other_arguments(tmp_path, counts):
 
 def test_publish_takes_the_list_length(spark, awkward_dir, tmp_path):
     main(["publish", MOVIES.path(awkward_dir), str(tmp_path), "--length", "2"])
-    assert_same_rows(published_lists(spark, str(tmp_path)).read().select("position").distinct(), [(1,), (2,)])
+    assert_same_rows(read_published(spark, str(tmp_path)).select("position").distinct(), [(1,), (2,)])
 
 
 def test_a_query_is_run_by_its_name(spark, awkward_dir, tmp_path):

@@ -1,10 +1,12 @@
 """What the batch jobs leave behind, also when they are repeated or stopped halfway."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from featurerec.jobs import curate, export, incremental, ingest, publish, resumable
+from featurerec.plans.scratch import shared_folder
 from featurerec.queries import jobs, streams
 from featurerec.sources.tables import AFFILIATE_LINES, CHANGES, CREDITS, FEATURE_NAMES, FEED, MOVIES
 from tests import awkward, brute_force
@@ -41,7 +43,7 @@ def test_a_folder_that_holds_something_else_is_never_replaced(spark, awkward_dir
 
 def test_publishing_quarantines_ill_formed_movies_with_a_reason(spark, movies_path, output):
     published = rows(publish.publish_top_recommendations(spark, movies_path, output, length=2))
-    reasons = dict(rows(spark.read.parquet(f"{output}/quarantine").select("item_id", "reason")))
+    reasons = dict(rows(publish.read_published(spark, output, "quarantine").select("item_id", "reason")))
     valid = {item: held for item, held in awkward.catalog().items() if len(brute_force.ranks(held)) == 5 == len(held)}
     assert set(reasons) == set(awkward.catalog()) - set(valid)
     assert (reasons[3001], reasons[3003]) == ("null_element,wrong_arity", "null_list")
@@ -49,19 +51,28 @@ def test_publishing_quarantines_ill_formed_movies_with_a_reason(spark, movies_pa
     assert_same_rows(published, brute_force.list_rows(brute_force.lists(valid, 2)))
 
 
-def test_a_failed_publication_leaves_the_earlier_one(spark, movies_path, output, stop_before_commit):
+def test_a_failed_publication_leaves_all_earlier_tables(spark, movies_path, sample_data, output, stop_before_commit):
     earlier = rows(publish.publish_top_recommendations(spark, movies_path, output, length=2))
-    stop_before_commit("recommendations")
+    quarantined = rows(publish.read_published(spark, output, "quarantine"))
+    stop_before_commit("output")
     with pytest.raises(InterruptedError):
-        publish.publish_top_recommendations(spark, movies_path, output, length=3)
-    assert_same_rows(publish.published_lists(spark, output).read(), earlier)
+        publish.publish_top_recommendations(spark, MOVIES.path(str(sample_data / "sf0.001")), output, length=3)
+    assert_same_rows(publish.read_published(spark, output), earlier)
+    assert_same_rows(publish.read_published(spark, output, "quarantine"), quarantined)
     replaced = publish.publish_top_recommendations(spark, movies_path, output, length=1)
     assert_same_rows(replaced, [row for row in earlier if row[-1] == 1])
 
 
+def test_a_job_leaves_no_scratch_tables(spark, movies_path, output):
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.glob("featurerec/scratch-*"))
+    assert not publish.publish_top_recommendations(spark, movies_path, output).isEmpty()
+    assert set(scratch.glob("featurerec/scratch-*")) == earlier
+
+
 def test_lists_from_credits_follow_from_the_written_catalog(spark, awkward_dir, output):
     published = publish.publish_from_credits(spark, CREDITS.path(awkward_dir), output)
-    catalog = dict(rows(spark.read.parquet(f"{output}/catalog")))
+    catalog = dict(rows(publish.read_published(spark, output, "catalog")))
     assert max(map(len, catalog.values())) == 5
     assert_same_rows(published, brute_force.list_rows(brute_force.lists(catalog, 10)))
 
@@ -70,7 +81,7 @@ def test_ignored_features_are_reported_with_their_holders(spark, movies_path, ou
     publish.publish_without_common_features(spark, movies_path, output, max_holders=45)
     catalog = awkward.catalog()
     holders = {genre: sum(genre in (held or []) for held in catalog.values()) for genre in awkward.GENRES[:2]}
-    assert dict(rows(spark.read.parquet(f"{output}/ignored_features"))) == holders
+    assert dict(rows(publish.read_published(spark, output, "ignored_features"))) == holders
 
 
 def test_a_stopped_run_resumes_without_redoing_or_doubling_work(spark, awkward_dir, output, stop_before_commit):

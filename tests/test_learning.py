@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -12,13 +13,13 @@ from featurerec.jobs import train
 from featurerec.learning.audience import AudienceModel
 from featurerec.learning.clicks import WEIGHT_TERMS, ClickRanker, describe_impressions
 from featurerec.learning.embeddings import learn_embeddings
-from featurerec.learning.segments import assign_segments
-from featurerec.learning.viewer_factors import Shape, learn_factors, recommend_by_factors
+from featurerec.learning.segments import assign_segments, learn_segments
+from featurerec.learning.viewer_factors import learn_factors, recommend_by_factors
 from featurerec.queries import models
 from featurerec.recommenders.viewers import liked_items
-from featurerec.sources.tables import FEATURE_NAMES, IMPRESSIONS, LIKES, MOVIES
+from featurerec.sources.tables import CHANGES, FEATURE_NAMES, IMPRESSIONS, LIKES, MOVIES
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, catalog_of, read_catalog, rows, sql_rows
+from tests.support import assert_same_rows, catalog_of, read_catalog, rows, session_with, sql_rows
 
 
 @pytest.fixture
@@ -62,7 +63,7 @@ def test_the_click_ranker_beats_its_rivals_without_seeing_later_clicks(spark, la
 
     impressions, is_later = IMPRESSIONS.load(spark, large_dir), F.col("shown_at") >= F.lit(train.HELD_OUT_FROM)
     impressions.withColumn("clicked", F.col("clicked") != is_later).write.parquet(str(tmp_path / "flipped"))
-    retrained = train.train_click_ranker(spark, *fixed_inputs, str(tmp_path / "flipped"), str(tmp_path / "false"))
+    retrained = train.train_click_ranker(spark, *fixed_inputs, str(tmp_path / "flipped"), output)
     assert_same_rows(retrained, predicted)
 
     catalog, names = load_catalog(MOVIES.load(spark, large_dir)), FEATURE_NAMES.load(spark, large_dir)
@@ -87,7 +88,7 @@ def test_the_audience_model_beats_the_mean_without_seeing_new_movies_likes(spark
 
     new_movies = load_catalog(MOVIES.load(spark, large_dir).where(F.col("release_year") >= train.NEW_FROM_YEAR))
     LIKES.load(spark, large_dir).join(new_movies, "item_id", "left_anti").write.parquet(str(tmp_path / "likes"))
-    retrained = train.train_audience_model(spark, movies_path, str(tmp_path / "likes"), str(tmp_path / "old"))
+    retrained = train.train_audience_model(spark, movies_path, str(tmp_path / "likes"), output)
     assert_same_rows(retrained, predicted)
     assert_same_rows(AudienceModel.load(spark, f"{output}/model").predict(new_movies).drop("features"), predicted)
 
@@ -119,6 +120,37 @@ def test_segments_are_balanced_and_nearly_every_movie_is_in_its_nearest(request,
     assert_same_rows(assigned.select("item_id", "similarity"), nearest.items())
 
 
+def test_twelve_genres_fill_all_twenty_segments(spark):
+    chance = random.Random(6)
+    catalog = {item: [item % 12, *chance.sample(range(100, 4000), 4)] for item in range(1200)}
+    members = learn_segments(catalog_of(spark, catalog)).members
+    assert sorted(rows(members.select("segment").distinct())) == [(segment,) for segment in range(20)]
+
+
+def test_a_segment_with_over_half_of_the_movies_is_split(spark):
+    franchise = {item: [1, 2, 3, 4] for item in range(45)} | {item: [1, 2, 3, 4, item] for item in range(45, 80)}
+    catalog = franchise | {item: [item] for item in range(80, 100)}
+    members = learn_segments(catalog_of(spark, catalog), segments=3, max_passes=5).members
+    sizes = dict(rows(members.groupBy("segment").count()))
+    assert len(sizes) == 3 and max(sizes.values()) <= 50
+
+
+def test_segments_that_have_not_settled_are_never_returned(spark):
+    with pytest.raises(RuntimeError, match="nearer to another center"):
+        learn_segments(catalog_of(spark, awkward.catalog()), tolerance=0, max_passes=1)
+
+
+def test_a_new_movie_joins_the_segment_with_the_nearest_center(spark, tmp_path):
+    now = datetime(2025, 3, 3, tzinfo=UTC)
+    edits = {1: [5, 6, 7, 8], 10: [1, 2, 3, 5], 11: [5, 6, 20, 21], 12: [30], 13: []}
+    movies = [(1, [1, 2, 3, 4], None, None), (2, [5, 6, 7, 8], None, None)]
+    changes = [(item, item, False, features, now, now) for item, features in edits.items()]
+    awkward.write_tables(str(tmp_path), {MOVIES: movies, CHANGES: changes})
+    segment = dict(rows(models.cluster_movies(spark, str(tmp_path)).drop("similarity")))
+    assigned = models.assign_new_movie_segments(spark, str(tmp_path))
+    assert_same_rows(assigned, [(10, segment[1], 0.75), (11, segment[2], 0.5), (12, 0, 0.0)])
+
+
 def test_viewer_factors_find_more_held_out_likes_than_popularity(spark, small_dir, tmp_path):
     likes, is_held_out = LIKES.load(spark, small_dir), F.pmod(F.hash("viewer_id", "item_id"), F.lit(5)) == 0
     likes.where(~is_held_out).write.parquet(str(tmp_path / "likes"))
@@ -136,24 +168,20 @@ def test_viewer_factors_find_more_held_out_likes_than_popularity(spark, small_di
     assert len(recommended & held_out) > 1.5 * len(popular & held_out)
 
 
-def test_recommendations_by_factors_equal_scoring_every_item(spark, awkward_dir):
-    likes = LIKES.load(spark, awkward_dir)
-    factors = learn_factors(catalog_of(spark, awkward.catalog()), likes, Shape(items_in_factor=6, factors_per_owner=2))
-    viewer_weights, item_weights = defaultdict(Counter), defaultdict(Counter)
-    for weights, learned in ((viewer_weights, factors.viewers), (item_weights, factors.items)):
-        for owner, factor, weight in rows(learned):
-            weights[owner][factor] = weight
-    liked, biases = set(rows(liked_items(likes))), dict(rows(factors.biases.drop("place")))
+def test_everyone_has_factors_and_recommendations_equal_scoring_every_item(spark, awkward_dir):
+    session = session_with(spark, "cohorts")
+    likes = LIKES.load(session, awkward_dir)
+    factors = learn_factors(catalog_of(session, awkward.catalog()), likes, dimensions=6, passes=1)
+    viewers, items, liked = dict(rows(factors.viewers)), dict(rows(factors.items)), set(rows(liked_items(likes)))
+    assert items.keys() == awkward.catalog().keys()
+    assert all(any(viewers[viewer]) and (item not in items or any(items[item])) for viewer, item in liked)
 
     def best_unliked(viewer):
-        affinities = {
-            item: bias + sum(weight * item_weights[item][factor] for factor, weight in viewer_weights[viewer].items())
-            for item, bias in biases.items()
-            if (viewer, item) not in liked
-        }
-        return sorted(affinities.items(), key=lambda entry: (-entry[1], entry[0]))[:10]
-
-    wanted = brute_force.list_rows({viewer: best_unliked(viewer) for viewer in {viewer for viewer, _ in liked}})
+        unliked = [item for item in items if (viewer, item) not in liked]
+        affinities = [(item, float(np.dot(viewers[viewer], items[item]))) for item in unliked]
+        return sorted(affinities, key=lambda entry: (-entry[1], entry[0]))[:10]
+
+    wanted = brute_force.list_rows({viewer: best_unliked(viewer) for viewer in viewers})
     assert_same_rows(recommend_by_factors(factors, likes), wanted)
 
 
