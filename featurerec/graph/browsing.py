@@ -1,38 +1,46 @@
 """Paths that viewers take through the top lists: clicking from the front page, or leaving autoplay on."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.plans.scratch import LoopState, materialize
 from featurerec.plans.skew import lookup
 
-# The visited items are a union of one table per hop, which is rewritten as one after this many.
-_HOPS_PER_COMPACTION = 16
+_HOPS_PER_PASS = 4
+# The visited items are a union of one table per pass, which is rewritten as one after this many hops.
+_HOPS_PER_COMPACTION = 16 * _HOPS_PER_PASS
 
 
 def browse_distance(items: DataFrame, lists: DataFrame, front_page: list) -> DataFrame:
     """``item_id, hops, start_id``: the fewest clicks from a ``front_page`` id, and the lowest such id.
 
-    Both are null for items that browsing never reaches. Each hop expands only the newly reached items.
+    Both are null for items that browsing never reaches. Each pass takes several hops from the newly reached
+    items. Edges into reached items are then dropped, so passes shrink and never read the visited items.
     """
-    edges = materialize(lists.select("item_id", "other_id"))
     starts = items.where(F.col("item_id").isin(front_page))
-    frontier = materialize(starts.select("item_id", F.lit(0).alias("hops"), F.col("item_id").alias("start_id")))
-    visited, hops = frontier, 0
-    while not frontier.isEmpty():
-        hops += 1
-        neighbours = (
-            edges.join(frontier, "item_id")
-            .groupBy(F.col("other_id").alias("item_id"))
-            .agg(F.lit(hops).alias("hops"), F.min("start_id").alias("start_id"))
-        )
-        frontier = materialize(neighbours.join(visited, "item_id", "left_anti"))
-        visited = visited.union(frontier)
+    visited = materialize(starts.select("item_id", F.lit(0).alias("hops"), F.col("item_id").alias("start_id")))
+    state, edges, reached, hops = LoopState(), lists.select("item_id", "other_id"), visited, 0
+    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
+        edges = state.advance(lookup(edges, reached.select("item_id").toDF("other_id"), "other_id", "left_anti"))
+        reached = materialize(_reached_in_one_pass(frontier, edges))
+        visited, hops = visited.union(reached), hops + _HOPS_PER_PASS
         if hops % _HOPS_PER_COMPACTION == 0:
             visited = materialize(visited)
     return items.select("item_id").join(visited, "item_id", "left")
 
 
+def _reached_in_one_pass(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    arrivals = []
+    for _ in range(_HOPS_PER_PASS):
+        by_target = edges.join(frontier, "item_id").groupBy(F.col("other_id").alias("item_id"))
+        frontier = by_target.agg((F.min("hops") + 1).alias("hops"), F.min("start_id").alias("start_id"))
+        arrivals.append(frontier)
+    earliest = F.min(F.struct("hops", "start_id")).alias("earliest")
+    return reduce(DataFrame.union, arrivals).groupBy("item_id").agg(earliest).select("item_id", "earliest.*")
+
+
 def autoplay_loops(successors: DataFrame) -> DataFrame:
     """The loop that each item leads into when every ``item_id`` is always followed by its ``other_id``.
 

@@ -3,45 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurerec.matching.join import FeatureJoin
+from featurerec.functions.lists import collect_recs
+from featurerec.functions.scoring import STANDARD
+from featurerec.matching.join import as_other
 from featurerec.operators.catalog import feature_postings, load_catalog
-from featurerec.operators.recommend import whole_lists
+from featurerec.plans import settings
+from featurerec.plans.scratch import materialize, scratch_scope
+from featurerec.plans.skew import lookup, with_group_size
+from featurerec.plans.tiles import BLOCK, pack, partitions_for, unpack
 from featurerec.sources.files import Folder
 from featurerec.sources.store import Table
 from featurerec.sources.tables import MOVIES, POSTINGS_SCHEMA, RECS_SCHEMA
 
 _COMPLETE = "_COMPLETE"
+_SHARDED_SCHEMA = f"{POSTINGS_SCHEMA}, holders bigint, strips bigint, shard int"
+_BLOCKS_SCHEMA = f"feature_id bigint, strip bigint, {BLOCK} struct<other_id:array<bigint>,other_rank:array<int>>"
+_STRIP = ["feature_id", "strip"]
 
 
 class ResumableRun:
     """The movies are divided into shards, and each shard's lists are committed on their own.
 
-    The first start stores the catalog with its division. Later starts work from that copy, so the table
-    is consistent even if the input or the arguments have changed in between.
+    The first start stores the catalog with its division, and each feature's holders packed in bounded blocks.
+    Later starts work from that copy, so the table is consistent even if the input or the arguments have
+    changed in between.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, output)
-        self._postings = Table(spark, f"{output}/postings", f"{POSTINGS_SCHEMA}, shard int")
-        self._recs = Table(spark, f"{output}/recs", RECS_SCHEMA)
+        self._postings = Table(spark, f"{output}/postings", _SHARDED_SCHEMA, F.col("shard"))
+        self._blocks = Table(spark, f"{output}/blocks", _BLOCKS_SCHEMA)
+        self._recs = Table(spark, f"{output}/recs", RECS_SCHEMA, compact_after=None)
 
+    @scratch_scope()
     def run(self, movies_path: str, shards: int, stop_after: int | None = None) -> list[int]:
         """Work on the unfinished shards, or on ``stop_after`` of them, and return the ones worked on."""
         if shards < 1:
             raise ValueError("A run needs at least one shard.")
-        if not self._postings.versions():
-            shard = F.pmod(F.xxhash64("item_id"), F.lit(shards)).cast("int")
-            catalog = load_catalog(MOVIES.read(self.spark, movies_path))
-            self._postings.replace(feature_postings(catalog).withColumn("shard", shard))
-
+        self._prepare(movies_path, shards)
         postings = self._postings.read()
-        planned = {row["shard"] for row in postings.select("shard").distinct().collect()}
-        unfinished = sorted(planned.difference(self._recs.versions()))
+        matches = dict(postings.groupBy("shard").sum("holders").collect())
+        unfinished = sorted(matches.keys() - self._recs.versions())
         worked_on = unfinished[:stop_after]
         for number in worked_on:
-            join = FeatureJoin(postings.where(F.col("shard") == number).drop("shard"), postings)
-            self._recs.append(whole_lists(join), number)
+            self._recs.append(self._lists(postings.where(F.col("shard") == number), matches[number]), number)
         if worked_on == unfinished:
             self._folder.touch(_COMPLETE)
         return worked_on
@@ -56,6 +62,25 @@ class ResumableRun:
             raise RuntimeError(f"The run in {self._folder.path} has not finished.")
         return self._recs.read()
 
+    def _prepare(self, movies_path: str, shards: int) -> None:
+        if not self._postings.versions():
+            postings = materialize(feature_postings(load_catalog(MOVIES.read(self.spark, movies_path))))
+            division = {
+                "strips": F.ceil(F.col("holders") / settings.tile_rows(self.spark)),
+                "shard": F.pmod(F.xxhash64("item_id"), F.lit(shards)).cast("int"),
+            }
+            self._postings.replace(with_group_size(postings, "feature_id", "holders").withColumns(division))
+        if not self._blocks.versions():
+            strip = F.pmod(F.xxhash64("item_id"), F.col("strips")).alias("strip")
+            self._blocks.replace(pack(as_other(self._postings.read(), strip), _STRIP))
+
+    def _lists(self, postings: DataFrame, matches: int) -> DataFrame:
+        asking = postings.withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        blocks = lookup(asking, self._blocks.read(), _STRIP).repartition(partitions_for(self.spark, matches), "item_id")
+        score = F.sum(STANDARD.points(F.col("feature_rank"), F.col("other_rank"))).alias("score")
+        pairs = unpack(blocks).where(F.col("item_id") != F.col("other_id")).groupBy("item_id", "other_id").agg(score)
+        return pairs.groupBy("item_id").agg(collect_recs(F.lit(True)))
+
 
 def store_lists(spark: SparkSession, movies_path: str, output: str, shards: int = 16) -> DataFrame:
     """Store and return the whole lists as a nested table, continuing the run in ``output`` if there is one."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-import featurerec
 from featurerec.jobs import curate, export, incremental, ingest, publish, resumable
 from featurerec.plans.scratch import fresh_path
 from featurerec.queries.common import (
@@ -14,7 +13,7 @@ from featurerec.queries.common import (
     lists_sql,
     postings_sql,
 )
-from featurerec.sources.lines import read_recommendation_lines
+from featurerec.sources.lines import read_recommendation_lines, read_recommendations
 from featurerec.sources.tables import AFFILIATE_LINES, CHANGES, CREDITS, FEATURE_NAMES, FEED, MOVIES
 
 _WITH_RECS = f"{WITH_CATALOG}, nested AS (SELECT item_id, {ENTRIES} AS recs FROM lists GROUP BY item_id)"
@@ -46,8 +45,9 @@ LINES_WITH_ISOLATED_SQL = f"""{_WITH_RECS},
 
 def recommend_generated_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lists of a drawn catalog that is as large as the real one, and return it with its lists."""
-    catalog = export.export_generated(spark, fresh_path(spark, "generated"), *drawn_catalog_size(spark, data_dir))
-    return catalog.join(featurerec.recommend_all(catalog), "item_id")
+    output = fresh_path(spark, "generated")
+    catalog = export.export_generated(spark, output, *drawn_catalog_size(spark, data_dir))
+    return catalog.join(read_recommendations(spark, output), "item_id")
 
 
 def publish_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import list_order
+from featurerec.functions.numbers import sum_of
 from featurerec.functions.scoring import Scorer, points_term
+from featurerec.matching.cohorts import divide_askers
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.operators.catalog import feature_postings
@@ -37,12 +39,66 @@ def diversify(catalog: DataFrame, length: int = 5) -> DataFrame:
     """
     catalog = materialize(catalog.select("item_id", "features"))
     postings = feature_postings(catalog)
+    listable, hot = divide_askers(FeatureJoin(postings, postings))
+    picks = _pick_from_matches(listable, length)
+    return picks if hot is None else picks.unionByName(_pick_by_searching(hot, catalog, length))
+
+
+def _pick_from_matches(join: FeatureJoin, length: int) -> DataFrame:
+    """Take all turns in the stage that unpacks the matches.
+
+    Entries that share the same single feature, or the same features at the same points, keep their order
+    whatever is covered. So only the first ``length`` of each such kind contend.
+    """
+    points = join.terms()["score"].alias("points")
+    shared = F.sort_array(F.collect_list(F.struct("feature_rank", points))).alias("shared")
+    kind = F.struct("shared.feature_rank", F.when(F.size("shared") > 1, F.col("shared.points")))
+    entries = (
+        join.matches()
+        .where(join.is_other())
+        .groupBy("item_id", "other_id")
+        .agg(shared, F.sum(points).alias("score"))
+        .withColumn("kind", kind)
+    )
+    contenders = top_per_group(entries, ["item_id", "kind"], list_order(), length)
+    lists = contenders.groupBy("item_id").agg(F.collect_list(F.struct("other_id", "score", "shared")).alias("entries"))
+
+    def best(candidates: Column, covered: Column) -> Column:
+        def as_pick(entry: Column) -> Column:
+            fresh = F.filter(entry["shared"], lambda part: ~F.array_contains(covered, part["feature_rank"]))
+            return F.struct(
+                (-sum_of(fresh, lambda part: part["points"])).alias("minus_fresh"),
+                (-entry["score"]).alias("minus_score"),
+                entry["other_id"].alias("other_id"),
+                entry["shared"]["feature_rank"].alias("ranks"),
+            )
+
+        return F.slice(F.sort_array(F.transform(candidates, as_pick)), 1, 1)
+
+    def take_turn(picks: Column, _turn: Column) -> Column:
+        unpicked = F.filter("entries", lambda entry: ~F.array_contains(picks["other_id"], entry["other_id"]))
+        return F.concat(picks, best(unpicked, F.flatten(picks["ranks"])))
+
+    first = best(F.col("entries"), F.array().cast("array<int>"))
+    picks = F.aggregate(F.array_repeat(F.lit(0), length - 1), first, take_turn)
+    return lists.select("item_id", F.posexplode(picks).alias("turn", "pick")).select(
+        "item_id",
+        (F.col("turn") + 1).alias("position"),
+        "pick.other_id",
+        (-F.col("pick.minus_score")).alias("score"),
+        (-F.col("pick.minus_fresh")).alias("fresh_score"),
+    )
+
+
+def _pick_by_searching(hot: FeatureJoin, catalog: DataFrame, length: int) -> DataFrame:
+    """Search once per turn, for the items whose matches are too many to list."""
+    postings = materialize(hot.asking)
 
     def picked(entries: DataFrame, turn: int) -> DataFrame:
         with_features = lookup(entries, catalog.toDF("other_id", "other_features"), "other_id")
         return materialize(with_features.withColumn("position", F.lit(turn)))
 
-    join = FeatureJoin(postings.withColumn("is_fresh", F.lit(True)), postings, _FRESH_FIRST)
+    join = FeatureJoin(postings.withColumn("is_fresh", F.lit(True)), hot.offered, _FRESH_FIRST)
     picks = picked(top_matches(join, 1), 1)
     is_fresh = ~F.array_contains("covered", F.col("feature_id")).eqNullSafe(True)
     for turn in range(2, length + 1):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from featurerec import generate_catalog
 from featurerec.queries import graphs, jobs, recommendations, reports, steps, streams
 from tests import brute_force
 from tests.support import assert_same_rows, read_catalog, rows, session_with, sql_result, sql_rows, start_all
@@ -38,6 +39,7 @@ WHOLE_LISTS = {
     steps.collect_recommendations: steps.NESTED_LISTS_SQL,
     jobs.recommend: jobs.LINES_SQL,
     jobs.recommend_all: jobs.LINES_WITH_ISOLATED_SQL,
+    jobs.resume_recommendation_run: jobs.STORED_RECS_SQL,
 }
 
 OTHERS = {
@@ -55,7 +57,6 @@ OTHERS = {
     jobs.publish_top_recommendations: jobs.VALID_TOP_TEN_SQL,
     jobs.recommend_from_credits: jobs.CREDITED_TOP_TEN_SQL,
     jobs.recommend_without_common_features: jobs.UNCOMMON_TOP_TEN_SQL,
-    jobs.resume_recommendation_run: jobs.STORED_RECS_SQL,
     jobs.ingest_catalog_files: jobs.FEED_STATUS_SQL,
     jobs.import_recommendation_lines: jobs.IMPORTED_ENTRIES_SQL,
     jobs.merge_feature_aliases: jobs.DEALIASED_CATALOG_SQL,
@@ -94,6 +95,7 @@ EXPECTED = SENSITIVE_TO_SKEW | WHOLE_LISTS | OTHERS
 CASES = [
     *((query, "awkward", "parts") for query in SENSITIVE_TO_SKEW),
     *((query, "awkward", "cohorts") for query in SENSITIVE_TO_SKEW | WHOLE_LISTS),
+    *((query, "awkward", "scattered") for query in WHOLE_LISTS),
     *((query, data, "listed") for query in EXPECTED for data in ("awkward", "sample")),
 ]
 
@@ -146,4 +148,4 @@ def test_generated_lists_follow_from_the_generated_features(spark, folders):
     assert sorted(catalog) == list(range(1, movies + 1))
     assert {feature for features in catalog.values() for feature in features} == set(range(1, movies // 20 + 1))
     assert {item_id: recs for item_id, _, recs in generated} == brute_force.lists(catalog)
-    assert dict(rows(steps.generate_catalog(spark, folders["sample"]))) == catalog
+    assert dict(rows(generate_catalog(spark, movies // 20, movies))) == catalog
