@@ -12,6 +12,11 @@ def feature_set(features: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(features)))
 
 
+def key_features(features: Column, arity: int = KEY_FEATURES) -> Column:
+    """The ``arity`` best-ranked distinct non-null features, best first."""
+    return F.slice(F.reverse(F.array_distinct(F.reverse(F.array_compact(features)))), 1, arity)
+
+
 def rank_of(features: Column, feature: Column) -> Column:
     """The last 1-based position of ``feature`` in the list, or 0 if it is absent or anything is null."""
     return F.when(F.array_contains(features, feature), _last_position(features, feature)).otherwise(0)

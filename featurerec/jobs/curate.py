@@ -1,11 +1,15 @@
 """Tables derived from the catalog itself."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurerec.operators.aliases import find_aliases, replace_aliases
-from featurerec.operators.catalog import load_catalog
+from featurerec.operators.catalog import catalog_from_credits, load_catalog
 from featurerec.operators.changes import catalog_history
-from featurerec.sources.tables import CHANGES, FEATURE_NAMES, MOVIES, overwrite
+from featurerec.operators.revision import DISAGREEMENTS, rank_by_followers, reconcile_catalogs, reorder_catalog
+from featurerec.plans.scratch import materialize, scratch_scope
+from featurerec.recommenders.viewers import liked_items
+from featurerec.sources.tables import CHANGES, CREDITS, FEATURE_NAMES, LIKES, MOVIES, overwrite
 
 
 def merge_aliases(spark: SparkSession, movies_path: str, feature_names_path: str, output: str) -> DataFrame:
@@ -19,3 +23,28 @@ def write_history(spark: SparkSession, movies_path: str, changes_path: str, outp
     """Write and return the versioned history of every movie's feature list."""
     catalog = load_catalog(MOVIES.read(spark, movies_path))
     return overwrite(catalog_history(catalog, CHANGES.read(spark, changes_path)), output)
+
+
+@scratch_scope()
+def reconcile_sources(spark: SparkSession, movies_path: str, credits_path: str, output: str) -> DataFrame:
+    """Write and return the ``catalog`` that combines each movie's listed and best-billed features.
+
+    The movies for which the two sources differ go to the table ``disagreements``, with both lists.
+    """
+    listed, credits = load_catalog(MOVIES.read(spark, movies_path)), CREDITS.read(spark, credits_path)
+    compared = materialize(reconcile_catalogs(listed, catalog_from_credits(credits)))
+    disputed = compared.where(F.col("status").isin(*DISAGREEMENTS))
+    overwrite(disputed.drop("shared", "features"), f"{output}/disagreements")
+    return overwrite(compared.select("item_id", "status", "shared", "features"), f"{output}/catalog")
+
+
+@scratch_scope()
+def reorder_by_likes(spark: SparkSession, movies_path: str, likes_path: str, output: str) -> DataFrame:
+    """Write the ``catalog`` in which the features that a movie's fans also follow elsewhere come first.
+
+    The old and new ``ranks`` are written beside it, and returned.
+    """
+    catalog = materialize(load_catalog(MOVIES.read(spark, movies_path)))
+    ranks = overwrite(rank_by_followers(catalog, liked_items(LIKES.read(spark, likes_path))), f"{output}/ranks")
+    overwrite(reorder_catalog(catalog, ranks), f"{output}/catalog")
+    return ranks

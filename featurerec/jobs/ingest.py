@@ -1,12 +1,14 @@
-"""Loading other people's text: no line fails a job, and every rejected line is kept with its raw text."""
+"""Loading and checking other people's text: no line fails a job, and every line is accounted for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurerec.plans.scratch import materialize
+from featurerec.analysis.audit import audit_lines
+from featurerec.operators.catalog import load_catalog
+from featurerec.plans.scratch import materialize, scratch_scope
 from featurerec.sources.feed import parse_feed, resolve_feed
 from featurerec.sources.lines import parse_recommendation_lines
-from featurerec.sources.tables import AFFILIATE_LINES, FEED, overwrite
+from featurerec.sources.tables import AFFILIATE_LINES, FEED, MOVIES, overwrite
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
@@ -32,3 +34,10 @@ def import_lines(spark: SparkSession, lines_path: str, output: str) -> DataFrame
     malformed = lines.join(parsed.where(F.col("status") == "malformed"), "line_id", "left_semi")
     overwrite(malformed, f"{output}/quarantine")
     return parsed
+
+
+@scratch_scope()
+def audit_export(spark: SparkSession, lines_path: str, movies_path: str, output: str) -> DataFrame:
+    """Write and return, for each list in the text format, how it departs from what the catalog gives."""
+    catalog = load_catalog(MOVIES.read(spark, movies_path))
+    return overwrite(audit_lines(AFFILIATE_LINES.read(spark, lines_path), catalog), output)

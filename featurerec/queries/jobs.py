@@ -7,14 +7,16 @@ from featurerec.plans.scratch import fresh_path
 from featurerec.queries.common import (
     ENTRIES,
     WITH_CATALOG,
+    WITH_LIKES,
     changed_catalog_sql,
     drawn_catalog_size,
     lines_sql,
     lists_sql,
+    position_sql,
     postings_sql,
 )
 from featurerec.sources.lines import read_recommendation_lines, read_recommendations
-from featurerec.sources.tables import AFFILIATE_LINES, CHANGES, CREDITS, FEATURE_NAMES, FEED, MOVIES
+from featurerec.sources.tables import AFFILIATE_LINES, CHANGES, CREDITS, FEATURE_NAMES, FEED, LIKES, MOVIES
 
 _WITH_RECS = f"{WITH_CATALOG}, nested AS (SELECT item_id, {ENTRIES} AS recs FROM lists GROUP BY item_id)"
 
@@ -147,6 +149,68 @@ IMPORTED_ENTRIES_SQL = r"""
     FROM affiliate_lines ANTI JOIN valid USING (line_id)"""
 
 
+def audit_recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each text line against the catalog for wrong scores and for missing, surplus or misordered entries."""
+    output = fresh_path(spark, "audit")
+    return ingest.audit_export(spark, AFFILIATE_LINES.path(data_dir), MOVIES.path(data_dir), output)
+
+
+AUDITED_LINES_SQL = f"""{WITH_CATALOG},
+    entries AS (
+        SELECT *, position = min(position) OVER (PARTITION BY line_id, other_id) AS is_first,
+               lag(score) OVER written < score
+                   OR lag(score) OVER written = score AND lag(other_id) OVER written > other_id AS misplaced
+        FROM ({IMPORTED_ENTRIES_SQL}) WINDOW written AS (PARTITION BY line_id ORDER BY position)),
+    judged AS (
+        SELECT line_id, e.item_id, count(e.other_id) AS written, count(*) FILTER (misplaced) = 0 AS in_order,
+               count(*) FILTER (is_first AND e.score = l.score) AS correct,
+               count(*) FILTER (is_first AND e.score <> l.score) AS wrong_score
+        FROM entries e LEFT JOIN lists l USING (item_id, other_id) WHERE status <> 'malformed' GROUP BY ALL),
+    lengths AS (SELECT item_id, count(*) AS candidates FROM lists GROUP BY ALL)
+    SELECT line_id, item_id, correct, wrong_score, coalesce(candidates, 0) - correct - wrong_score AS missing,
+           written - correct - wrong_score AS surplus, in_order
+    FROM affiliate_lines LEFT JOIN judged USING (line_id) LEFT JOIN lengths USING (item_id)"""
+
+
+def reconcile_catalog_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one list per movie that combines the catalog with the credits, and report where they disagree."""
+    output = fresh_path(spark, "reconciled")
+    return curate.reconcile_sources(spark, MOVIES.path(data_dir), CREDITS.path(data_dir), output)
+
+
+RECONCILED_CATALOG_SQL = f"""{WITH_CATALOG},
+    listed AS (SELECT item_id, feature_id, {position_sql(order="feature_rank")} FROM postings QUALIFY position <= 5),
+    credited AS (
+        SELECT item_id, feature_id, {position_sql(order="min(billing) NULLS LAST, feature_id")}
+        FROM movie_credits WHERE item_id IS NOT NULL AND feature_id IS NOT NULL
+        GROUP BY item_id, feature_id QUALIFY position <= 5),
+    votes AS (
+        SELECT item_id, feature_id, l.position AS ours, c.position AS theirs,
+               coalesce(6 - ours, 0) + coalesce(6 - theirs, 0) AS weight
+        FROM listed l FULL JOIN credited c USING (item_id, feature_id))
+    SELECT item_id,
+           CASE WHEN count(theirs) = 0 THEN 'catalog_only' WHEN count(ours) = 0 THEN 'credits_only'
+                WHEN bool_and(ours IS NOT DISTINCT FROM theirs) THEN 'same'
+                WHEN count(ours + theirs) = count(*) THEN 'reordered' ELSE 'different' END AS status,
+           count(ours + theirs)::INT AS shared, list(feature_id ORDER BY weight DESC, ours NULLS LAST)[:5] AS features
+    FROM votes GROUP BY item_id"""
+
+
+def reorder_features_by_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each movie's features by how many of its fans also follow them in other movies, and store the result."""
+    output = fresh_path(spark, "reordered")
+    return curate.reorder_by_likes(spark, MOVIES.path(data_dir), LIKES.path(data_dir), output)
+
+
+FOLLOWED_RANKS_SQL = f"""{WITH_LIKES},
+    followed AS (
+        SELECT item_id, feature_id, viewer_id FROM liked JOIN postings USING (item_id)
+        QUALIFY count(*) OVER (PARTITION BY viewer_id, feature_id) > 1)
+    SELECT item_id, feature_id, feature_rank AS old_rank, count(viewer_id) AS followers,
+           row_number() OVER (PARTITION BY item_id ORDER BY count(viewer_id) DESC, feature_rank)::INT AS new_rank
+    FROM postings LEFT JOIN followed USING (item_id, feature_id) GROUP BY item_id, feature_id, feature_rank"""
+
+
 def merge_feature_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the catalog so that features with the same kind and name share one id."""
     output = fresh_path(spark, "aliases")

@@ -20,7 +20,7 @@ from featurerec.queries.common import (
     postings_sql,
     top_ten,
 )
-from featurerec.recommenders import allocation, blend, diversity, pages, sampling, variants, viewers
+from featurerec.recommenders import allocation, blend, diversity, pages, sampling, starters, variants, viewers
 from featurerec.sources.tables import CHANGES, FEATURE_NAMES, LIKES, LINE_ITEMS, MOVIES
 
 
@@ -214,6 +214,11 @@ LATEST_LIKE_SHELVES_SQL = f"""{WITH_LIKES},
     SELECT *, {position_sql("viewer_id")} FROM unseen QUALIFY position <= 10"""
 
 
+def select_starter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty movies to ask new viewers about, whose lists together cover much of the catalog."""
+    return starters.select_starters(movie_postings(spark, data_dir))
+
+
 def recommend_for_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unliked movies per viewer that best match the viewer's five favourite features."""
     return viewers.match_taste_profiles(LIKES.load(spark, data_dir), movie_postings(spark, data_dir))

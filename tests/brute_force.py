@@ -144,3 +144,15 @@ def frequent_sets(catalog):
         for members, count in support.items()
         if count >= 5
     ]
+
+
+def starters(catalog):
+    held = {item_id: set(features or []) - {None} for item_id, features in catalog.items()}
+    covers = {item_id: {other_id for other_id in held if own & held[other_id]} for item_id, own in held.items()}
+    picks, covered = [], set()
+    for position in range(1, 21):
+        best = max(sorted(covers), key=lambda item_id: len(covers[item_id] - covered))
+        if gained := covers[best] - covered:
+            covered |= gained
+            picks.append((position, best, len(gained), len(covered)))
+    return picks

@@ -59,6 +59,9 @@ OTHERS = {
     jobs.recommend_without_common_features: jobs.UNCOMMON_TOP_TEN_SQL,
     jobs.ingest_catalog_files: jobs.FEED_STATUS_SQL,
     jobs.import_recommendation_lines: jobs.IMPORTED_ENTRIES_SQL,
+    jobs.audit_recommendation_export: jobs.AUDITED_LINES_SQL,
+    jobs.reconcile_catalog_sources: jobs.RECONCILED_CATALOG_SQL,
+    jobs.reorder_features_by_likes: jobs.FOLLOWED_RANKS_SQL,
     jobs.merge_feature_aliases: jobs.DEALIASED_CATALOG_SQL,
     jobs.catalog_history: jobs.HISTORY_SQL,
     jobs.upsert_catalog_changes: jobs.CHANGED_CATALOG_SQL,
@@ -68,6 +71,7 @@ OTHERS = {
     recommendations.backfill_short_lists: recommendations.BACKFILLED_LISTS_SQL,
     recommendations.cap_recommendation_exposure: brute_force.capped_exposure,
     recommendations.recommend_for_viewers: recommendations.VIEWER_TOP_TEN_SQL,
+    recommendations.select_starter_movies: brute_force.starters,
     reports.feature_fanout: reports.FANOUT_SQL,
     reports.suggest_missing_features: reports.SUGGESTED_FEATURES_SQL,
     reports.duplicate_feature_sets: reports.DUPLICATE_SETS_SQL,
