@@ -68,13 +68,18 @@ class ContextMixer:
         stream = text_stream(texts)
         segments, by_text = _segments(stream)
         bits = np.zeros(len(segments) - 1)
-        for lanes in _lane_groups(self.contexts, self.votes, stream, segments):
-            spent = np.zeros((len(lanes.sizes), 4))
-            for levels in lanes.mix(lanes.copies_of(self.weights), _LEARNING_RATE):
-                spent[: len(levels)] += self.costs.take(levels)
-            bits[lanes.segments] = spent.sum(axis=1)
+        # Mapping lets go of one group's votes before those of the next are gathered.
+        for numbers, spent in map(self._segment_bits, _lane_groups(self.contexts, self.votes, stream, segments)):
+            bits[numbers] = spent
         return part_sums(bits, by_text), np.diff(segments[by_text])
 
+    def _segment_bits(self, lanes: "_Lanes") -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the lanes' segments, and the bits that each costs."""
+        spent = np.zeros((len(lanes.sizes), 4))
+        for levels in lanes.mix(lanes.copies_of(self.weights), _LEARNING_RATE):
+            spent[: len(levels)] += self.costs.take(levels)
+        return lanes.segments, spent.sum(axis=1)
+
 
 @dataclass(frozen=True)
 class _Lanes:
