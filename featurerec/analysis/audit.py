@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featurerec.functions.lists import order_key
 from featurerec.functions.scoring import STANDARD, Weights, pair_score
-from featurerec.operators.candidates import count_related, postings_of_features
+from featurerec.operators.candidates import count_related
 from featurerec.operators.catalog import feature_postings
 from featurerec.operators.scoring import with_both_lists
 from featurerec.plans.scratch import materialize
@@ -24,8 +24,9 @@ def audit_lines(lines: DataFrame, catalog: DataFrame, weights: Weights = STANDAR
     """
     catalog = materialize(catalog)
     findings = materialize(_judge_entries(parse_recommendation_lines(lines), catalog, weights))
-    missing = F.zeroifnull("related_count") - F.col("correct") - F.col("wrong_score")
-    audit = lookup(findings, _list_lengths(catalog, findings), "item_id", "left").withColumn("missing", missing)
+    lengths = count_related(feature_postings(catalog), findings.select("item_id").distinct())
+    missing = F.col("related_count") - F.col("correct") - F.col("wrong_score")
+    audit = lookup(findings, lengths, "item_id", "left").withColumn("missing", missing)
     readable, results = F.col("item_id").isNotNull(), ("correct", "wrong_score", "missing", "surplus", "in_order")
     return audit.select("line_id", "item_id", *(F.when(readable, F.col(name)).alias(name) for name in results))
 
@@ -52,9 +53,3 @@ def _judge_entries(entries: DataFrame, catalog: DataFrame, weights: Weights) ->
         (F.sum("entries") - F.count_if(is_candidate)).alias("surplus"),
         F.bool_and("in_order").alias("in_order"),
     )
-
-
-def _list_lengths(catalog: DataFrame, audited: DataFrame) -> DataFrame:
-    """``item_id, related_count`` over the features of the ``audited`` items, and so exact for those."""
-    held = feature_postings(catalog.join(audited.select("item_id").distinct(), "item_id", "left_semi"))
-    return count_related(postings_of_features(feature_postings(catalog), held))

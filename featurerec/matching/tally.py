@@ -11,13 +11,16 @@ from featurerec.plans.skew import lookup
 from featurerec.plans.tiles import tiled_join
 
 
-def tally_candidates(postings: DataFrame, scorer: Scorer) -> DataFrame:
+def tally_candidates(postings: DataFrame, scorer: Scorer, askers: DataFrame | None = None) -> DataFrame:
     """How many ``candidates`` each ``item_id`` has with each combination of the scorer's sums.
 
     An item with a hot feature starts from the tally of its cohort, takes itself out, and moves each of
-    its near pairs from the sums over the hot features to the true sums.
+    its near pairs from the sums over the hot features to the true sums. If ``askers`` has some distinct
+    ``item_id`` values, only those are tallied.
     """
     join = FeatureJoin.within(postings, scorer)
+    if askers is not None:
+        join = join.restricted_to(askers)
     sums = list(scorer.terms)
 
     def from_all_pairs(listable: FeatureJoin) -> DataFrame:
@@ -55,8 +58,8 @@ def _tally_through_parts(split: HotSplit) -> DataFrame:
     all parts that an item shares with a cohort, everything cancels but the whole shared set.
     """
     scorer = split.join.scorer
-    parts = profile_parts(split.asking.cohorts)
-    held = materialize(parts.groupBy("part_features", "part").agg(F.sum("size").alias("holders")))
+    parts, offered_parts = profile_parts(split.asking.cohorts), profile_parts(split.offered.cohorts)
+    held = materialize(offered_parts.groupBy("part_features", "part").agg(F.sum("size").alias("holders")))
     meetings = tiled_join(held.drop("holders"), held.withColumnRenamed("part", "other_part"), "part_features")
     sign = 1 - 2 * F.pmod(F.size("part") - F.size("subset"), F.lit(2))
     signed = with_subsets(meetings, "part", "subset").withColumns(

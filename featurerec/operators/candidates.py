@@ -51,11 +51,15 @@ def related_items(postings: DataFrame) -> DataFrame:
     return _other_holders(postings, ["item_id"], "related")
 
 
-def count_related(postings: DataFrame) -> DataFrame:
-    """``item_id, related_count``: the exact size of each item's related set, without listing hot pairs."""
+def count_related(postings: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """``item_id, related_count``: the exact size of each item's related set, without listing hot pairs.
+
+    ``items`` has the distinct ``item_id`` values to count for. By default, those are all that have a feature.
+    """
     # Without ranks, the holders of hot features fall into far fewer cohorts.
-    tallies = tally_candidates(postings.withColumn("feature_rank", F.lit(1)), Scorer({"score": count_term}))
-    with_isolated = tallies.select("item_id", "candidates").union(postings.select("item_id", F.lit(0)))
+    tallies = tally_candidates(postings.withColumn("feature_rank", F.lit(1)), Scorer({"score": count_term}), items)
+    counted = postings if items is None else items
+    with_isolated = tallies.select("item_id", "candidates").union(counted.select("item_id", F.lit(0)))
     return with_isolated.groupBy("item_id").agg(F.sum("candidates").alias("related_count"))
 
 

@@ -37,10 +37,11 @@ def test_an_audit_accounts_for_every_entry_and_every_candidate(spark, tmp_path):
     assert_same_rows(spark.read.parquet(output), [(number, *audit) for number, audit in enumerate(audits.values())])
 
 
-def test_an_audit_counts_what_short_lists_lack_under_hot_features(hot_spark):
+@pytest.mark.parametrize("step", [1, 3])
+def test_an_audit_counts_what_short_lists_lack_under_hot_features(hot_spark, step):
     catalog = awkward.catalog()
     lines, wanted = [], []
-    for number, (item_id, recs) in enumerate(brute_force.lists(catalog).items()):
+    for number, (item_id, recs) in enumerate(list(brute_force.lists(catalog).items())[::step]):
         entries = ",".join(f"{other_id % 2**64:08x}={score}" for other_id, score in recs[:3])
         lines.append((number, f"{item_id % 2**64:08x} => [{entries}]"))
         wanted.append((number, item_id, len(recs[:3]), 0, len(recs[3:]), 0, True))
