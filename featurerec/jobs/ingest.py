@@ -11,25 +11,27 @@ from featurerec.sources.lines import parse_recommendation_lines
 from featurerec.sources.tables import AFFILIATE_LINES, FEED, MOVIES, overwrite
 
 
+@scratch_scope()
 def ingest_feed(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
     """Split a supplier's JSON lines into ``catalog`` and ``quarantine`` in the output folder.
 
-    Returns ``line_id, status, item_id, features`` for every line.
+    A third table, ``report``, is returned. It has ``line_id, status, item_id, features`` for every line.
     """
     lines = materialize(resolve_feed(materialize(parse_feed(FEED.read(spark, feed_path)))))
     loaded = F.col("status") == "loaded"
     overwrite(lines.where(loaded).select("item_id", "features"), f"{output}/catalog")
     overwrite(lines.where(~loaded).select("line_id", "line", "status"), f"{output}/quarantine")
-    return lines.select("line_id", "status", "item_id", "features")
+    return overwrite(lines.select("line_id", "status", "item_id", "features"), f"{output}/report")
 
 
 def import_lines(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     """Split lists in the text format into ``entries`` and ``quarantine`` in the output folder.
 
-    Returns ``line_id, position, status, item_id, other_id, score``, with at least one row for every line.
+    A third table, ``report``, is returned. It has ``line_id, position, status, item_id, other_id, score``, with
+    at least one row for every line.
     """
     lines = AFFILIATE_LINES.read(spark, lines_path)
-    parsed = materialize(parse_recommendation_lines(lines))
+    parsed = overwrite(parse_recommendation_lines(lines), f"{output}/report")
     overwrite(parsed.where(F.col("status") == "entry").drop("status"), f"{output}/entries")
     malformed = lines.join(parsed.where(F.col("status") == "malformed"), "line_id", "left_semi")
     overwrite(malformed, f"{output}/quarantine")

@@ -63,10 +63,14 @@ def test_a_failed_publication_leaves_all_earlier_tables(spark, movies_path, samp
     assert_same_rows(replaced, [row for row in earlier if row[-1] == 1])
 
 
-def test_a_job_leaves_no_scratch_tables(spark, movies_path, output):
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [(publish.publish_top_recommendations, MOVIES), (ingest.ingest_feed, FEED), (ingest.import_lines, AFFILIATE_LINES)],
+)
+def test_a_job_leaves_no_scratch_tables(spark, awkward_dir, output, job, source):
     scratch = Path(shared_folder(spark))
     earlier = set(scratch.glob("featurerec/scratch-*"))
-    assert not publish.publish_top_recommendations(spark, movies_path, output).isEmpty()
+    assert not job(spark, source.path(awkward_dir), output).isEmpty()
     assert set(scratch.glob("featurerec/scratch-*")) == earlier
 
 
