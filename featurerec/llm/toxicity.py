@@ -75,8 +75,12 @@ class _Spelled:
 
     def take(self, texts: np.ndarray) -> "_Spelled":
         """Some of the texts, with only their own words."""
-        sizes = self.bounds[texts + 1] - self.bounds[texts]
-        encoded = pa.array(self.ids[ranges(self.bounds[texts], sizes)]).dictionary_encode()
+        return self.excerpts(self.bounds[texts], self.bounds[texts + 1])
+
+    def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> "_Spelled":
+        """Stretches of words as texts of their own."""
+        sizes = stops - starts
+        encoded = pa.array(self.ids[ranges(starts, sizes)]).dictionary_encode()
         words = encoded.dictionary.to_numpy()
         counts = self.gram_bounds[words + 1] - self.gram_bounds[words]
         grams = self.gram_rows[ranges(self.gram_bounds[words], counts)]
@@ -118,7 +122,8 @@ class ToxicityModel:
         """Train on texts with Boolean labels, half of each batch from either class.
 
         A batch comes from one fold and sees only the evidence of the other folds, so that the network learns
-        what the evidence is worth on new text. Without both classes, every score is close to 0.
+        what the evidence is worth on new text. A text that is drawn several times is read once and weighs more,
+        so no batch outgrows the sample. Without both classes, every score is close to 0.
         """
         random, spelled = np.random.default_rng(_SEED), _Spelled.of(texts)
         network = RecurrentNetwork.random(2 * (_VECTOR_SIZE + 1), _HIDDEN_SIZE, random)
@@ -134,17 +139,19 @@ class ToxicityModel:
 
         total = sum(map(usage, range(folds)))
         blinded = [replace(model, evidence=_evidence(*(total - usage(fold)))) for fold in range(folds)]
-        optimizer, targets = Adam(network.parameters), np.repeat(np.float32([0, 1]), _TEXTS_PER_CLASS)
+        optimizer, targets = Adam(network.parameters), toxic.astype(np.float32)
         for step in range(_STEPS):
             fold, pace = step % folds, min(1, 2 * (1 - step / _STEPS))
-            chosen = np.concatenate([random.choice(members[fold::folds], _TEXTS_PER_CLASS) for members in classes])
-            blinded[fold]._learn(spelled.take(chosen), targets, optimizer, pace)
+            drawn = np.concatenate([random.choice(members[fold::folds], _TEXTS_PER_CLASS) for members in classes])
+            chosen, repeats = np.unique(drawn, return_counts=True)
+            shares = repeats.astype(np.float32) / len(drawn)
+            blinded[fold]._learn(spelled.take(chosen), targets[chosen], shares, optimizer, pace)
         return replace(model, evidence=_evidence(*total))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """``score, windows, worst_word`` for each text."""
         spelled = _Spelled.of(texts)
-        starts, logits, counts = self._worst_windows(spelled, self.network.project(self._inputs(spelled)))
+        starts, logits, counts = self._worst_windows(spelled)
         scores, first_words = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         scores[counts > 0], first_words[counts > 0] = sigmoid(logits.astype(float)), starts
         worst_words = pa.array(first_words - spelled.bounds[:-1], mask=counts == 0)
@@ -159,24 +166,24 @@ class ToxicityModel:
         word_vectors = self.vectors[0].take(words, axis=0)
         return np.column_stack([word_vectors, gram_vectors, self.evidence[0][words], gram_evidence])
 
-    def _worst_windows(self, spelled: _Spelled, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _worst_windows(self, spelled: _Spelled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and logit of the worst window of each text that has words, and every text's number of windows."""
         starts, bounds = spelled.window_starts()
-        logits = np.empty(len(starts), np.float32)
+        projected, logits = self.network.project(self._inputs(spelled)), np.empty(len(starts), np.float32)
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             logits[part] = self.network.forward(projected, spelled.windows(starts[part])).logits
         worst = np.lexsort((-logits, owners(bounds)))[bounds[:-1][np.diff(bounds) > 0]]
         return starts[worst], logits[worst], np.diff(bounds)
 
-    def _learn(self, batch: _Spelled, targets: np.ndarray, optimizer: Adam, pace: float) -> None:
-        """One step against the log loss of each text's worst window."""
-        inputs = self._inputs(batch)
-        projected = self.network.project(inputs)
-        windows = batch.windows(self._worst_windows(batch, projected)[0])
-        recorded = self.network.forward(projected, windows, record=True)
+    def _learn(self, texts: _Spelled, targets: np.ndarray, shares: np.ndarray, optimizer: Adam, pace: float) -> None:
+        """One step against the log loss of each text's worst window, weighted by ``shares``."""
+        starts = self._worst_windows(texts)[0]
+        batch = texts.excerpts(starts, np.minimum(starts + WINDOW_WORDS, texts.bounds[1:]))
+        inputs, windows = self._inputs(batch), batch.windows(batch.bounds[:-1])
+        recorded = self.network.forward(self.network.project(inputs), windows, record=True)
         chance = sigmoid(recorded.logits)
-        errors = (chance - targets * chance / (chance + _UNEXPLAINED * (1 - chance))) / len(targets)
+        errors = (chance - targets * chance / (chance + _UNEXPLAINED * (1 - chance))) * shares
         gradients, by_input = self.network.gradients(inputs, windows, recorded, errors)
         optimizer.step(gradients, pace * _RATE)
         by_word, by_grams = np.split(pace * _VECTOR_RATE * by_input[:, : 2 * _VECTOR_SIZE], 2, axis=1)

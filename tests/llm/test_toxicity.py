@@ -6,7 +6,7 @@ import pytest
 
 from featurerec.llm.queries import toxicity_scores
 from featurerec.llm.recurrent import RecurrentNetwork
-from featurerec.llm.toxicity import fit_toxicity_model, score_toxicity
+from featurerec.llm.toxicity import WINDOW_WORDS, ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import Author, documents, odd_documents
 from tests.support import assert_same_rows, rows, sql_rows
 
@@ -81,3 +81,23 @@ def test_accuracy_on_held_out_sample_labels(spark, sample_data):
     labels = [row for row in sql_rows(folder, "SELECT doc_id, toxic FROM labels") if row[0] in predicted]
     assert np.mean([predicted[doc_id] for doc_id, toxic in labels if toxic]) >= 0.85
     assert np.mean([predicted[doc_id] for doc_id, toxic in labels if not toxic]) <= 0.02
+
+
+def test_a_training_step_reads_a_long_text_once_and_learns_from_one_window_of_it(monkeypatch):
+    texts = pa.array([Author(21).prose(50), Author(22).prose(3000)])
+    forward, gradients, windows_read, words_learned = RecurrentNetwork.forward, RecurrentNetwork.gradients, [], []
+
+    def counted_forward(network, projected, windows, **options):
+        windows_read.append(windows.shape[1])
+        return forward(network, projected, windows, **options)
+
+    def counted_gradients(network, inputs, *others):
+        words_learned.append(len(inputs))
+        return gradients(network, inputs, *others)
+
+    monkeypatch.setattr(RecurrentNetwork, "forward", counted_forward)
+    monkeypatch.setattr(RecurrentNetwork, "gradients", counted_gradients)
+    short, long = ToxicityModel.fit(texts, np.array([False, True])).score(texts).to_pylist()
+    assert short["score"] < 0.5 < long["score"]
+    assert max(windows_read) == short["windows"] + long["windows"]
+    assert max(words_learned) <= 2 * WINDOW_WORDS
