@@ -52,7 +52,8 @@ FORMAT_RULES = (
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
-    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # A word boundary would allow a new attempt after every hyphen, which is quadratic in a long run of them.
+    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +[A-Za-z0-9+/_.=-]{16,}"),
     SecretRule("url_password", r"://[^\s/:@]{1,128}:[^\s/@]{1,128}@"),
 )

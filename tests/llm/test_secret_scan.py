@@ -105,6 +105,12 @@ def test_rules_without_trigrams_scan_everything(spark):
     assert_same_rows(found, [(1, [("pin", 4, 8)]), (2, [])])
 
 
+def test_a_long_run_of_false_starts_does_not_stall_the_search(spark):
+    run, token = "eyJ-" * 100_000, ".".join(["eyJ" + "x" * 9] * 3)
+    found = find_secrets(documents(spark, [(1, f"{run} {token}")]))
+    assert rows(found) == [(1, [("jwt", len(run) + 1, len(run) + 1 + len(token))])]
+
+
 def test_queries_of_simple_patterns():
     assert trigram_query("Abcd") == AllOf(frozenset({"abc", "bcd"}))
     assert trigram_query("ab[cd].*xyz") == AllOf(frozenset({AnyOf(frozenset({"abc", "abd"})), "xyz"}))
