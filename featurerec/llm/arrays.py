@@ -72,6 +72,39 @@ def byte_windows(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, offset=1, strides=(1,)).astype(np.uint64)
 
 
+@dataclass(frozen=True)
+class KeyIndex:
+    """A hash table that finds the places of different 64-bit ``keys``."""
+
+    keys: np.ndarray
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "KeyIndex":
+        """A key whose bucket is taken moves on to the next free one."""
+        bits = len(keys).bit_length() + 1
+        table, waiting, at = np.full(1 << bits, -1, np.int32), np.arange(len(keys), dtype=np.int32), buckets(keys, bits)
+        while len(waiting):
+            free = table[at] < 0
+            table[at[free]] = waiting[free]
+            left = table[at] != waiting
+            waiting, at = waiting[left], (at[left] + 1) % len(table)
+        return cls(keys, table)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted key, or -1."""
+        if not len(self.keys):
+            return np.full(len(wanted), -1)
+        at = buckets(wanted, len(self.table).bit_length() - 1)
+        places = self.table.take(at).astype(np.intp)
+        waiting = np.flatnonzero((self.keys.take(places) != wanted) & (places >= 0))
+        while len(waiting):
+            at[waiting] += 1
+            places[waiting] = found = self.table.take(at[waiting], mode="wrap")
+            waiting = waiting[(self.keys.take(found) != wanted[waiting]) & (found >= 0)]
+        return places
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Work on a word's spelling is done once, on the ``vocabulary``."""

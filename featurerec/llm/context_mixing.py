@@ -145,7 +145,7 @@ def _lane_groups(contexts: Contexts, votes: np.ndarray, stream: np.ndarray, segm
         for cells, depth in contexts.cells(stream, start, stop):
             part, done = rows[done : done + len(depth)], done + len(depth)
             for context in range(CONTEXTS):
-                part[:, context] = votes[context].take(cells[context])
+                part[:, context] = votes.take(cells[context])
             part[:, -1] = ((depth + 1) >> 1).clip(0, _DEPTHS - 1)
         order = np.argsort(-sizes, kind="stable")
         yield _Lanes(rows, first + order, bounds[order], sizes[order])

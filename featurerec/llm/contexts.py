@@ -2,15 +2,16 @@
 
 Bytes are spelled in *nibbles* of four bits, by a prefix code that gives common bytes a single one. A context
 owns a *slot* of 16 *cells* that count the values of the next nibble, so one memory access serves four bits.
+A context's *key* is a hash of 60 bits, and a cell's key is that followed by its nibble. No two keys share a slot.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from featurerec.llm.arrays import string_bytes
+from featurerec.llm.arrays import KeyIndex, distinct, string_bytes
 
 # The contexts are the last few bytes, for each of these numbers, and the current word so far.
 ORDERS = (3, 5)
@@ -21,9 +22,10 @@ STEPS = 127
 SPACE, END = b" \n"
 
 _FOLD = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _HISTORY = 32
-_SECTION = 1 << 15
+_SECTION = 1 << 13
 _COUNT_PRIOR = np.float32(0.3)
 
 
@@ -39,17 +41,17 @@ def text_stream(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Contexts:
-    """How text maps to cells. Each context has a table of ``2 ** slot_bits`` slots.
+    """How text maps to cells. The contexts in ``slots`` have one each, and all others read a last, empty one.
 
     A byte has ``lengths[byte]`` nibbles, and ``spelling[byte, n]`` is its first ``n + 1`` of them as a number.
     """
 
-    slot_bits: int
+    slots: KeyIndex
     lengths: np.ndarray
     spelling: np.ndarray
 
     @classmethod
-    def suited_to(cls, stream: np.ndarray, slot_bits: int) -> "Contexts":
+    def suited_to(cls, stream: np.ndarray) -> "Contexts":
         """Give the shortest codes to the bytes that are most common in ``stream``. Every byte gets a code."""
         codes = [*range(0xE), *range(0xE0, 0xF2), *range(0xF20, 0x1000)]
         lengths, spelling = np.zeros(256, np.uint8), np.zeros((256, 4), np.uint32)
@@ -57,32 +59,47 @@ class Contexts:
             digits = f"{code:x}"
             lengths[byte] = len(digits)
             spelling[byte, : len(digits)] = [int(digits[: end + 1], 16) for end in range(len(digits))]
-        return cls(slot_bits, lengths, spelling)
+        return cls(KeyIndex.of(np.empty(0, np.uint64)), lengths, spelling)
+
+    def with_slots(self, keys: np.ndarray) -> "Contexts":
+        """The same code, with slots for the contexts that have these different keys."""
+        return replace(self, slots=KeyIndex.of(keys))
+
+    def covering(self, stream: np.ndarray) -> "Contexts":
+        """The same code, with slots for the contexts of ``stream``."""
+        found = [distinct(np.concatenate(keys) >> 4) for keys, _ in self.keys(stream, 0, len(stream))]
+        return self.with_slots(distinct(np.concatenate([np.empty(0, np.uint64), *found])))
 
     def new_counts(self, dtype: type) -> np.ndarray:
-        """Empty ``counts[context, cell]``."""
-        return np.zeros((CONTEXTS, 16 << self.slot_bits), dtype)
+        """Empty ``counts[cell]``."""
+        return np.zeros(16 * (len(self.slots.keys) + 1), dtype)
 
     def count(self, stream: np.ndarray, counts: np.ndarray, step: int = 1) -> None:
-        """Add ``step`` to the cell of every nibble in every context."""
+        """Add ``step`` to the cell of every nibble in every context that has a slot."""
         for cells, _ in self.cells(stream, 0, len(stream)):
-            for table, touched in zip(counts, cells, strict=True):
-                np.add.at(table, touched, counts.dtype.type(step))
+            for touched in cells:
+                np.add.at(counts, touched, counts.dtype.type(step))
+        counts[-16:] = 0
 
     def cells(self, stream: np.ndarray, start: int, stop: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        """The cell of each nibble in each context, and its depth in its word, in parts that fit a processor's cache."""
+        """Like :meth:`keys`, with the places of the cells in a table."""
+        for keys, depth in self.keys(stream, start, stop):
+            yield [self.slots.find(key >> 4) << 4 | (key & 15).view(np.int64) for key in keys], depth
+
+    def keys(self, stream: np.ndarray, start: int, stop: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """The key of each nibble in each context, and its depth in its word, in parts that fit a processor's cache."""
+        powers = np.cumprod(np.full((_HISTORY + _SECTION, 2), [_MULTIPLIER, _INVERSE]), axis=0).T.copy()
         for first in range(start, stop, _SECTION):
             last = min(first + _SECTION, stop)
-            section = np.full(_HISTORY + last - first, END, np.uint32)
+            section = np.full(_HISTORY + last - first, END, np.uint64)
             section[max(_HISTORY - first, 0) :] = stream[max(first - _HISTORY, 0) : last]
-            hashes, depth = _context_hashes(section)
+            hashes, depth = _context_hashes(section, powers)
             current = stream[first:last].astype(np.intp)
             used = np.flatnonzero((np.arange(4) < self.lengths[:, None]).view(np.uint32).take(current).view(bool))
             owner = used >> 2
-            spelled = self.spelling.take(current.take(owner) << 2 | used & 3)
-            earlier, nibble = (spelled >> 4) * np.uint32(0x85EBCA6B), spelled & 15
-            slots = ((hashed.take(owner) + earlier) >> (32 - self.slot_bits) for hashed in hashes)
-            yield [(slot << 4 | nibble).astype(np.intp) for slot in slots], depth.take(owner)
+            spelled = self.spelling.take(current.take(owner) << 2 | used & 3).astype(np.uint64)
+            within = (spelled >> 4) * np.uint64(0xC2B2AE3D27D4EB4F) << 4 | spelled & 15
+            yield [(hashed & ~np.uint64(15)).take(owner) + within for hashed in hashes], depth.take(owner)
 
 
 def bit_votes(counts: np.ndarray) -> np.ndarray:
@@ -102,23 +119,21 @@ def bit_votes(counts: np.ndarray) -> np.ndarray:
     return votes.view(np.uint32).reshape(counts.shape)
 
 
-def _context_hashes(section: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def _context_hashes(section: np.ndarray, powers: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The hash of each context before every byte that follows the history, and how many bytes its word has so far."""
     before = section[:-1]
-    ends = np.flatnonzero(before == END)
-    hashes, hashed = [], np.zeros(len(before), np.uint32)
+    ends, values = np.flatnonzero(before == END), before + 1
+    hashes, hashed = [], np.zeros(len(before), np.uint64)
     for order in range(1, max(ORDERS) + 1):
-        hashed = (np.roll(hashed, 1) + before) * _MULTIPLIER
+        hashed = (np.roll(hashed, 1) + values) * _MULTIPLIER
         hashed[ends] = 0
         if order in ORDERS:
             hashes.append(hashed)
 
-    # A word's hash is a sum over its pairs of neighbouring bytes, and so a difference of two running sums.
-    spaced = before.copy()
-    spaced[ends] = SPACE
-    pairs = (np.roll(spaced, 1) << 8 | spaced) * _MULTIPLIER
-    sums = np.cumsum((pairs ^ pairs >> 15) * _MULTIPLIER, dtype=np.uint32)
-    places = np.arange(len(before), dtype=np.int32)
-    depth = np.minimum(places - np.maximum.accumulate(places * (spaced == SPACE)), _HISTORY - 2)
-    hashes.append(sums - sums.take(places - depth))
-    return [hashed[_HISTORY - 1 :] for hashed in hashes], depth[_HISTORY - 1 :]
+    # A word's hash is a polynomial of its bytes: a difference of two running sums, scaled back to the word's start.
+    rising, falling = powers[:, : len(before)]
+    sums, places = np.cumsum(values * rising), np.arange(len(before))
+    depth = np.minimum(places - np.maximum.accumulate(places * ((before == SPACE) | (before == END))), _HISTORY - 2)
+    hashes.append((sums - sums.take(places - depth)) * falling.take(places - depth))
+    # All kinds of context share one table, so their hashes are set apart.
+    return [hashed[_HISTORY - 1 :] + np.uint64(kind << 4) for kind, hashed in enumerate(hashes)], depth[_HISTORY - 1 :]

@@ -3,15 +3,17 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from featurerec.llm import context_mixing
 from featurerec.llm.columns import id_fold
 from featurerec.llm.contexts import STEP, STEPS, Contexts, bit_votes, text_stream
-from featurerec.llm.lm_scoring import context_counts, language_model_scores
+from featurerec.llm.lm_scoring import context_counts, fit_mixer, language_model_scores
 from featurerec.llm.queries import document_likelihoods
 from tests.llm.corpus import Author, documents, odd_documents
 from tests.support import assert_same_rows, rows, sql_rows
@@ -34,7 +36,7 @@ def expected_baseline(records):
 def mixer():
     author = Author(17)
     texts = pa.array([author.prose(200) for _ in range(200)])
-    contexts = Contexts.suited_to(text_stream(texts[:20]), 16)
+    contexts = Contexts.suited_to(text_stream(texts[:20])).covering(text_stream(texts))
     counts = contexts.new_counts(np.float32)
     contexts.count(text_stream(texts), counts)
     return context_mixing.ContextMixer.fit(contexts, counts, text_stream(texts[:20]))
@@ -44,7 +46,7 @@ def mixer():
 def test_the_baseline_is_exact_however_few_tokens_are_broadcast(spark, common_tokens):
     author = Author(18)
     records = [(n, author.prose(n)) for n in range(120)] + odd_documents()
-    scores = language_model_scores(documents(spark, records), id_fold(10) == 0, 14, common_tokens=common_tokens)
+    scores = language_model_scores(documents(spark, records), id_fold(10) == 0, common_tokens=common_tokens)
     found = rows(scores)
     assert_same_rows([row[:6] for row in found], list(expected_baseline(records)))
     assert all(-math.inf < row[6] < 0 for row in found)
@@ -66,6 +68,30 @@ def test_the_mixer_beats_a_compressor_on_held_out_sample_documents(spark, sample
     assert sum(bits.values()) < 0.9 * 8 * len(zlib.compress(stream, 9))
 
 
+def test_a_large_corpus_says_nothing_about_contexts_that_it_lacks(spark):
+    # Random letters and digits, made up for the test: over a million contexts, none of which has a digit.
+    chance = Author(25).random
+    records = [(n, "".join(chance.choices("abcdefghijklmnopqrstuvwxyz  ", k=1000))) for n in range(500)]
+    records += [(-n, "0" + "".join(chance.choices("123456789", k=200))) for n in range(1, 6)]
+    scores = language_model_scores(documents(spark, records), F.col("doc_id") < 0, warm_up_bytes=0)
+    assert len(set(rows(scores.where("held_out").select("score")))) == 1
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 14, 1 << 24])
+def test_sharded_counts_score_like_one_table_of_all_contexts(spark, block_bytes):
+    author = Author(26)
+    records = [(n, author.prose(n)) for n in range(160)]
+    training = text_stream(pa.array([text for _, text in records[:140]]))
+    start = fit_mixer(documents(spark, records[:140]), len(training), 1 << 20)
+    contexts = start.contexts.covering(training)
+    counts = contexts.new_counts(np.float32)
+    contexts.count(training, counts)
+    whole = replace(start, contexts=contexts, votes=bit_votes(counts))
+    bits, sizes = whole.code_lengths(pa.array([text for _, text in records]))
+    scores = language_model_scores(documents(spark, records), F.col("doc_id") >= 140, block_bytes=block_bytes)
+    assert_same_rows(scores.select("doc_id", "bits_per_byte"), list(enumerate((bits / sizes).tolist())))
+
+
 def test_the_stream_has_words_and_ends():
     assert text_stream(pa.array(["", " A\t\nÉb ", " ", "c"])).tobytes() == "\na Éb \n\nc \n".encode()
 
@@ -73,10 +99,11 @@ def test_the_stream_has_words_and_ends():
 def test_counts_do_not_depend_on_how_the_work_is_split(spark):
     records = odd_documents()
     stream = text_stream(pa.array([text or "" for _, text in records]))
-    contexts = Contexts.suited_to(stream, 13)
+    contexts = Contexts.suited_to(stream).covering(stream)
     expected = contexts.new_counts(np.float32)
     contexts.count(stream, expected)
-    assert (expected.sum(axis=1) == contexts.lengths[stream].sum()).all()
+    for touched in zip(*(cells for cells, _ in contexts.cells(stream, 0, len(stream))), strict=True):
+        assert expected[np.unique(np.concatenate(touched))].sum() == contexts.lengths[stream].sum()
     assert np.array_equal(context_counts(documents(spark, records), contexts, mergers=2), expected)
 
 
@@ -93,7 +120,7 @@ def test_lanes_equal_a_coder_that_takes_one_bit_at_a_time(mixer):
         stream, weights, expected = text_stream(pa.array([text])), mixer.weights.astype(float), 0.0
         [(cells, depths)] = mixer.contexts.cells(stream, 0, len(stream))
         for *touched, depth in zip(*cells, depths, strict=True):
-            votes = mixer.votes[range(len(touched)), touched].view(np.int8).reshape(-1, 4)
+            votes = mixer.votes[touched].view(np.int8).reshape(-1, 4)
             for bit in range(4):
                 gated = weights[:, min((depth + 1) // 2, 4), bit]
                 level = np.clip(round(gated @ votes[:, bit]), -STEPS, STEPS)
