@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurerec.llm.arrays import byte_windows, part_sums, ranges, string_bytes
+from featurerec.llm.arrays import bounds_of, byte_windows, part_sums, ranges, string_bytes
 from featurerec.llm.columns import lower_ascii, whole_text
 from featurerec.llm.fitting import most_frequent, sigmoid
 from featurerec.llm.tasks import map_texts, share, slices
 from featurerec.plans.scratch import materialize
+from featurerec.plans.skew import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -67,8 +69,8 @@ def judge_urls(
     the fifth of the ruled URLs that a first pair of models has not seen. A URL that no rule fits is blocked
     if its probability exceeds ``threshold``.
 
-    Contexts have up to ``order`` bytes, at most 6. Each model keeps the most frequent ones that fit in
-    ``model_size`` counts, and backs off to shorter contexts elsewhere. Repeated rows are counted and
+    Contexts have up to ``order`` bytes, at most 6. Each model's most frequent ones, up to ``model_size`` counts,
+    are broadcast and all others are joined, so that setting changes no result. Repeated rows are counted and
     returned as often as they occur. If no rule fits any URL, all have a probability of one half.
     """
     if not 0 <= order <= 6:
@@ -80,28 +82,32 @@ def judge_urls(
         (F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("calibrates"),
     )
     contexts = materialize(_context_counts(examples, order))
-    tables = [
+    common = [
         most_frequent(contexts.where(F.col("blocked") == blocked), "total", model_size, F.size("followers"))
-        .select(F.inline("followers"))
-        .toArrow()
-        .sort_by("gram")
         for blocked in (False, True)
     ]
+    tables = [rows.select(F.inline("followers")).toArrow().sort_by("gram") for rows in common]
+    rare = None
+    if sum(map(len, tables)) < contexts.select(F.explode("followers")).count():
+        rare = contexts.join(DataFrame.union(*common), ["blocked", "context"], "left_anti")
 
-    def log_ratio(counts: str) -> Column:
+    def with_log_ratio(urls: DataFrame, counts: str) -> DataFrame:
         models = [MarkovModel.of(order, rows["gram"].to_numpy(), rows[counts].to_numpy()) for rows in tables]
         pair = share(pages.sparkSession, models)
+        if rare is not None:
+            return _with_joined_log_ratio(urls, pair, rare, counts)
 
         def difference(addresses: pa.Array) -> pa.Array:
             allowed, blocked = (model.mean_log_likelihood(addresses) for model in pair.value)
             return pa.array(blocked - allowed)
 
-        return map_texts(difference, "double", "address", _SLICE_BYTES)
+        return urls.withColumn("log_ratio", map_texts(difference, "double", "address", _SLICE_BYTES))
 
-    slope, intercept = _calibrate(examples.where("calibrates").select(log_ratio("fitting").alias("ratio"), "blocked"))
+    unseen = with_log_ratio(examples.where("calibrates"), "fitting")
+    slope, intercept = _calibrate(unseen.select(F.col("log_ratio").alias("ratio"), "blocked"))
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        ruled.withColumn("log_ratio", log_ratio("count"))
+        with_log_ratio(ruled, "count")
         .withColumn("block_probability", 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept))))
         .withColumn("verdict", F.coalesce("verdict", learned))
         .drop("address")
@@ -129,13 +135,28 @@ class MarkovModel:
         mass = np.bincount(owner, counts) + followers
         return cls(order, grams, counts / mass[owner], contexts, followers / mass)
 
-    def mean_log_likelihood(self, texts: pa.Array) -> np.ndarray:
-        """The natural log of each text's probability, divided by the number of its bytes and its end."""
+    @classmethod
+    def of_entries(cls, order: int, entries: pa.StructArray) -> "MarkovModel":
+        """A part of a model, from entries ``gram, share, escape`` in any order, which may repeat."""
+        grams, shares, escapes = (entries.field(name).to_numpy() for name in ("gram", "share", "escape"))
+        (known, by_gram), (contexts, by_context) = (np.unique(keys, return_index=True) for keys in (grams, grams >> 8))
+        return cls(order, known, shares[by_gram], contexts, escapes[by_context])
+
+    def lacks(self, grams: np.ndarray) -> np.ndarray:
+        """Whether each gram's context is unknown."""
+        return _look_up(self.contexts, self.escapes, grams >> 8, 0.0) == 0
+
+    def mean_log_likelihood(self, texts: pa.Array, *others: "MarkovModel") -> np.ndarray:
+        """The natural log of each text's probability, divided by the number of its bytes and its end.
+
+        ``others`` are further parts of the same model, each with contexts of its own.
+        """
         by_order, bounds = text_grams(texts, self.order)
         chance = np.full(bounds[-1], 1 / 256)
         for grams in by_order:
-            escape = _look_up(self.contexts, self.escapes, grams >> 8, 1.0)
-            chance = _look_up(self.grams, self.shares, grams, 0.0) + escape * chance
+            for part in (self, *others):
+                escape = _look_up(part.contexts, part.escapes, grams >> 8, 1.0)
+                chance = _look_up(part.grams, part.shares, grams, 0.0) + escape * chance
         return part_sums(np.log(chance), bounds) / np.diff(bounds)
 
 
@@ -154,6 +175,46 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(keys[places] == wanted, values[places], default)
 
 
+def _with_joined_log_ratio(urls: DataFrame, pair: Broadcast, rare: DataFrame, counts: str) -> DataFrame:
+    """Add the ``log_ratio`` under a ``pair`` of models, completed for each URL by the ``rare`` contexts that it has."""
+
+    def missing(addresses: pa.Array) -> pa.Array:
+        allowed, blocked = pair.value
+        by_order, bounds = text_grams(addresses, allowed.order)
+        lacking = np.column_stack([allowed.lacks(grams) | blocked.lacks(grams) for grams in by_order])
+        offsets = bounds_of(lacking.sum(axis=1))[bounds].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(by_order)[lacking])
+
+    def difference(addresses: pa.Array, entries: pa.Array) -> pa.Array:
+        ratios, done = [], 0
+        for part in slices(addresses, _SLICE_BYTES):
+            found, done = entries[done : done + len(part)].flatten(), done + len(part)
+            classes = found.field("blocked").to_numpy(zero_copy_only=False)
+            allowed, blocked = (
+                model.mean_log_likelihood(part, MarkovModel.of_entries(model.order, found.filter(classes == number)))
+                for number, model in enumerate(pair.value)
+            )
+            ratios.append(blocked - allowed)
+        return pa.array(np.concatenate(ratios))
+
+    def total(followers: Column) -> Column:
+        return F.aggregate(followers[counts], F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+    seen = F.filter("followers", lambda follower: follower[counts] > 0).alias("followers")
+    known = rare.select("blocked", "context", seen).where(F.size("followers") > 0)
+    known = known.withColumn("mass", total(F.col("followers")) + F.size("followers"))
+    count = total(F.filter("followers", lambda follower: follower["gram"] == F.col("gram")))
+    weights = (count / F.col("mass")).alias("share"), (F.size("followers") / F.col("mass")).alias("escape")
+
+    numbered = materialize(urls.withColumn("row", F.monotonically_increasing_id()))
+    wanted = F.explode(F.array_distinct(map_texts(missing, "array<bigint>", "address", _SLICE_BYTES)))
+    asked = numbered.select("row", wanted.alias("gram")).withColumn("context", F.shiftright("gram", 8))
+    entries = F.collect_list(F.struct("blocked", "gram", *weights)).alias("entries")
+    joined = numbered.join(lookup(asked, known, "context").groupBy("row").agg(entries), "row", "left")
+    ratio = F.arrow_udf(difference, "double")("address", "entries")
+    return joined.withColumn("log_ratio", ratio).drop("row", "entries")
+
+
 def _context_counts(examples: DataFrame, order: int) -> DataFrame:
     """``blocked, total, followers`` per context. It has at most 256 followers, with counts for both pairs of models."""
 

@@ -75,6 +75,15 @@ def test_unruled_urls_get_the_verdict_of_those_that_they_resemble(spark, model_s
     assert sum(verdict == [ALLOW, BLOCK][page_id % 2] for page_id, verdict in unruled) >= 195
 
 
+def test_results_do_not_depend_on_how_much_of_the_models_is_broadcast(spark):
+    author, endings = Author(2), ["org/", "com/de/", "com/fr/", "net/"]
+    urls = [f"http://{'-'.join(author.words(2))}.{endings[n % 4]}{n}" for n in range(200)] + ODD_URLS
+    pages = documents(spark, [*enumerate(urls), (0, urls[0]), (None, urls[3])], PAGES)
+    expected = rows(judge_urls(pages, URL_RULES))
+    for model_size in (0, 300):
+        assert_same_rows(judge_urls(pages, URL_RULES, model_size=model_size), expected)
+
+
 def test_without_examples_everything_is_allowed(spark):
     judged = judge_urls(documents(spark, [(1, "http://a.net/")], PAGES), [])
     assert rows(judged.select("verdict", "block_probability")) == [(ALLOW, 0.5)]
