@@ -2,7 +2,7 @@
 
 Each hashed context predicts the next bit from the counts of the training corpus. A mixer adds up their
 log-odds with weights that a gate selects, and takes a gradient step after every bit that it has predicted.
-An adaptive probability map then refines the mixed prediction.
+An adaptive probability map then refines the mixed prediction. Both go on learning to the end of each text.
 """
 
 from collections.abc import Iterator
@@ -12,11 +12,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from featurerec.llm.arrays import bounds_of, owners, part_sums, ranges
+from featurerec.llm.arrays import bounds_of, owners, ranges
 from featurerec.llm.contexts import CONTEXTS, END, STEP, STEPS, Contexts, bit_votes, text_stream
 from featurerec.llm.fitting import sigmoid
 
-# The mixer follows a text for a segment of at most this many bytes, then starts again from the corpus's weights.
+# The starting weights are the mean of what the mixer learns on segments of at most this many bytes.
 _SEGMENT = 1500
 _LANES = 2048
 # The gate is the place of a bit in its nibble, and the depth in the word in steps of two bytes.
@@ -26,6 +26,7 @@ _WARM_UP_RATES = (0.04, 0.03, 0.02, _LEARNING_RATE)
 _LEVELS = 2 * STEPS + 1
 _MAP_PRIOR = 50
 _MAP_DECAY = 0.25
+_MAP_RATE = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class ContextMixer:
     """A trained model.
 
     ``votes`` are the :func:`bit_votes` of the corpus, and ``weights[context, depth, bit]`` are where the mixer
-    starts. ``costs[level]`` is the code length that the map gives to a bit whose mixed log-odds had that level.
+    starts. ``costs[level]`` is the code length that the map at first gives to a bit whose log-odds had that level.
     """
 
     contexts: Contexts
@@ -50,7 +51,7 @@ class ContextMixer:
         """
         votes = bit_votes(counts)
         contexts.count(warm_up, counts, -1)
-        groups = list(_lane_groups(contexts, bit_votes(counts), warm_up, _segments(warm_up)[0]))
+        groups = list(_lane_groups(contexts, bit_votes(counts), warm_up, _segments(warm_up)))
         weights, seen = np.full((CONTEXTS, _DEPTHS, 4), 1 / CONTEXTS, np.float32), np.zeros(_LEVELS)
         for rate in _WARM_UP_RATES:
             seen *= _MAP_DECAY
@@ -66,18 +67,28 @@ class ContextMixer:
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and the length of its stream. No text influences another."""
         stream = text_stream(texts)
-        segments, by_text = _segments(stream)
-        bits = np.zeros(len(segments) - 1)
+        bounds, bits = _text_bounds(stream), np.zeros(len(texts))
         # Mapping lets go of one group's votes before those of the next are gathered.
-        for numbers, spent in map(self._segment_bits, _lane_groups(self.contexts, self.votes, stream, segments)):
+        for numbers, spent in map(self._text_bits, _lane_groups(self.contexts, self.votes, stream, bounds)):
             bits[numbers] = spent
-        return part_sums(bits, by_text), np.diff(segments[by_text])
+        return bits, np.diff(bounds)
 
-    def _segment_bits(self, lanes: "_Lanes") -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the lanes' segments, and the bits that each costs."""
+    def _text_bits(self, lanes: "_Lanes") -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the lanes' texts, and the bits that each costs.
+
+        A lane's map holds the chance that the mixer is wrong, by the bit's place in its nibble and the log-odds' size.
+        """
+        odds, least = np.arange(-STEPS, STEPS + 1), sigmoid(-STEPS * STEP)
+        strengths, right = np.abs(odds), (odds > 0).astype(np.float32)
+        targets, rates = (1 - right).clip(*np.float32([least, 1 - least])), np.float32(_MAP_RATE) * (odds != 0)
         spent = np.zeros((len(lanes.sizes), 4))
+        maps = np.tile(np.exp2(-self.costs[STEPS::-1]).astype(np.float32), spent.size)
+        firsts = np.arange(spent.size).reshape(spent.shape) * (STEPS + 1)
         for levels in lanes.mix(lanes.copies_of(self.weights), _LEARNING_RATE):
-            spent[: len(levels)] += self.costs.take(levels)
+            places = firsts[: len(levels)] + strengths.take(levels)
+            wrong = maps.take(places)
+            spent[: len(levels)] -= np.log2(np.abs(right.take(levels) - wrong))
+            maps[places] = wrong + rates.take(levels) * (targets.take(levels) - wrong)
         return lanes.segments, spent.sum(axis=1)
 
 
@@ -123,15 +134,18 @@ class _Lanes:
                 sets[chosen] = learned
 
 
-def _segments(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds of the segments in the stream, and the bounds of the texts among the segments."""
-    texts = np.concatenate([[0], np.flatnonzero(stream == END) + 1])
+def _text_bounds(stream: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(stream == END) + 1])
+
+
+def _segments(stream: np.ndarray) -> np.ndarray:
+    """The bounds of the segments in the stream."""
+    texts = _text_bounds(stream)
     sizes = np.diff(texts)
     counts = -(-sizes // _SEGMENT)
-    by_text = bounds_of(counts)
-    owner = owners(by_text)
+    owner = owners(bounds_of(counts))
     starts = texts[owner] + ranges(np.zeros_like(counts), counts) * sizes[owner] // counts[owner]
-    return np.append(starts, len(stream)), by_text
+    return np.append(starts, len(stream))
 
 
 def _lane_groups(contexts: Contexts, votes: np.ndarray, stream: np.ndarray, segments: np.ndarray) -> Iterator[_Lanes]:
@@ -139,7 +153,7 @@ def _lane_groups(contexts: Contexts, votes: np.ndarray, stream: np.ndarray, segm
     for first, last in pairwise(np.linspace(0, count, -(-count // _LANES) + 1).astype(int)):
         start, stop = segments[first], segments[last]
         lengths = np.frombuffer(stream[start:stop].tobytes().translate(contexts.lengths), np.uint8)
-        sizes = np.add.reduceat(lengths, segments[first:last] - start, dtype=np.int16)
+        sizes = np.add.reduceat(lengths, segments[first:last] - start, dtype=np.int64)
         bounds, done = bounds_of(sizes), 0
         rows = np.empty((bounds[-1], CONTEXTS + 1), np.uint32)
         for cells, depth in contexts.cells(stream, start, stop):

@@ -115,16 +115,21 @@ def test_the_probabilities_of_all_bytes_add_up_to_one(mixer):
 
 
 def test_lanes_equal_a_coder_that_takes_one_bit_at_a_time(mixer):
-    texts = [Author(19).prose(120), "", "Ünknown 漢字"]
+    # The long, reversed text is made up for the test: the weights and the map have much to learn from it.
+    texts = [Author(19).prose(120), "", "Ünknown 漢字", Author(27).prose(1000)[::-1]]
     for text, bits in zip(texts, mixer.code_lengths(pa.array(texts))[0], strict=True):
         stream, weights, expected = text_stream(pa.array([text])), mixer.weights.astype(float), 0.0
+        maps, least = np.tile(2**-mixer.costs, (4, 1)), 1 / (1 + math.exp(STEPS * STEP))
         [(cells, depths)] = mixer.contexts.cells(stream, 0, len(stream))
         for *touched, depth in zip(*cells, depths, strict=True):
             votes = mixer.votes[touched].view(np.int8).reshape(-1, 4)
             for bit in range(4):
                 gated = weights[:, min((depth + 1) // 2, 4), bit]
                 level = np.clip(round(gated @ votes[:, bit]), -STEPS, STEPS)
-                expected += mixer.costs[STEPS + level]
+                expected -= math.log2(maps[bit, STEPS + level])
+                if level:
+                    maps[bit, STEPS + level] += (1 - least - maps[bit, STEPS + level]) / 256
+                    maps[bit, STEPS - level] = 1 - maps[bit, STEPS + level]
                 gated += 0.01 * STEP * votes[:, bit] / (1 + math.exp(level * STEP))
         assert bits == pytest.approx(expected, rel=1e-3)
 
