@@ -26,12 +26,14 @@ class SecretRule:
     """A Java pattern that never matches the empty string.
 
     Its leftmost non-overlapping matches are taken, and those whose ``group`` is under ``min_chars`` are dropped.
+    The secret is the ``span_group``, which must end where the match does.
     """
 
     kind: str
     pattern: str
     min_chars: int = 1
     group: int = 0
+    span_group: int = 0
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal keys.
@@ -52,10 +54,15 @@ FORMAT_RULES = (
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
-    # A word boundary would allow a new attempt after every hyphen, which is quadratic in a long run of them.
-    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # Each run of the alphabet is tried once, at its first word that starts like a token: if that fails, so do the rest.
+    SecretRule(
+        "jwt",
+        r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?<![A-Za-z0-9_])(?=eyJ))"
+        r"(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,})",
+        span_group=1,
+    ),
     SecretRule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +[A-Za-z0-9+/_.=-]{16,}"),
-    SecretRule("url_password", r"://[^\s/:@]{1,128}:[^\s/@]{1,128}@"),
+    SecretRule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -164,6 +171,7 @@ def _rule_spans(text: Column, rule: SecretRule, number: int) -> Column:
         lengths(F.split(text, rule.pattern), "gap"),
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0), "size"),
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), "measured"),
+        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.span_group), "span"),
     )
 
     def place(steps: Column) -> Column:
@@ -172,7 +180,7 @@ def _rule_spans(text: Column, rule: SecretRule, number: int) -> Column:
         return F.zip_with(
             steps,
             ends,
-            lambda step, end: F.when(step.measured >= rule.min_chars, F.struct(end - step.size, F.lit(number), end)),
+            lambda step, end: F.when(step.measured >= rule.min_chars, F.struct(end - step.span, F.lit(number), end)),
         )
 
     return F.filter(let(steps, place), lambda span: span.isNotNull()).cast(_SPANS)

@@ -39,7 +39,7 @@ FORMATS = [
 
 def spans_of(text, rules=RULES):
     found = [
-        (match.start(), number, rule.kind, match.end())
+        (match.start(rule.span_group), number, rule.kind, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -111,6 +111,20 @@ def test_a_long_run_of_false_starts_does_not_stall_the_search(spark):
     assert rows(found) == [(1, [("jwt", len(run) + 1, len(run) + 1 + len(token))])]
 
 
+def test_tokens_after_hyphens_and_long_url_credentials_are_redacted(spark):
+    # The token and the logins are made up for the test.
+    token, unfinished = ".".join(["eyJ" + "x" * 9] * 3), "://u:" * 50_000 + "p:" * 100_000
+    cases = [
+        (f"é session-{token} a-b--{token}", "é session-[REDACTED] a-b--[REDACTED]"),
+        (f"x{token} keyJ-{token}", f"x{token} keyJ-[REDACTED]"),
+        (f"https://{'u' * 129}:madeup@host.test", "https[REDACTED]host.test"),
+        (f"https://someone:{'p' * 5000}@host.test", "https[REDACTED]host.test"),
+        (unfinished, unfinished),
+    ]
+    result = redact_secrets(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_same_rows(result.select("doc_id", "text"), [(n, text) for n, (_, text) in enumerate(cases)])
+
+
 def test_queries_of_simple_patterns():
     assert trigram_query("Abcd") == AllOf(frozenset({"abc", "bcd"}))
     assert trigram_query("ab[cd].*xyz") == AllOf(frozenset({AnyOf(frozenset({"abc", "abd"})), "xyz"}))
