@@ -36,7 +36,7 @@ WINDOW_WORDS = 64
 STRIDE_WORDS = 48
 
 _MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_GRAM_BYTES = 7
+_GRAM_BYTES = (3, 4, 5, 7)
 _TABLE_BITS = 20
 _VECTOR_SIZE = 2
 _HIDDEN_SIZE = 8
@@ -67,11 +67,17 @@ class _Spelled:
         lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
         data, bounds = string_bytes(lowered)
         words = Words.of(byte_strings(data.tobytes().translate(_MARKS_TO_SPACES), bounds).view(pa.large_string()))
-        data, bounds = string_bytes(words.vocabulary, b"<" * (_GRAM_BYTES - 2), b">")
-        counts = np.maximum(np.diff(bounds) - 2 * _GRAM_BYTES + 4, 1)
-        grams = byte_windows(data)[ranges(bounds[1:] - counts, counts)] & np.uint64(256**_GRAM_BYTES - 1)
+        data, bounds = string_bytes(words.vocabulary, b"<", b">")
+        windows, sizes = byte_windows(data), np.diff(bounds)
+        gram_bounds = bounds_of(sum(np.maximum(sizes - size + 1, 0) for size in _GRAM_BYTES))
+        gram_rows, free = np.empty(gram_bounds[-1], np.int32), gram_bounds[:-1].copy()
+        for size in _GRAM_BYTES:
+            counts = np.maximum(sizes - size + 1, 0)
+            grams = windows[ranges(bounds[1:] - counts, counts)] & np.uint64(256**size - 1)
+            gram_rows[ranges(free, counts)] = buckets(grams, _TABLE_BITS)
+            free += counts
         word_rows = buckets(string_hashes(words.vocabulary), _TABLE_BITS)
-        return cls(words.ids, words.bounds, word_rows, buckets(grams, _TABLE_BITS), bounds_of(counts))
+        return cls(words.ids, words.bounds, word_rows, gram_rows, gram_bounds)
 
     def take(self, texts: np.ndarray) -> "_Spelled":
         """Some of the texts, with only their own words."""
@@ -158,11 +164,15 @@ class ToxicityModel:
         return struct_array(score=scores, windows=counts, worst_word=worst_words)
 
     def _inputs(self, spelled: _Spelled) -> np.ndarray:
-        """A row per different word: its vector, the mean vector of its n-grams, its evidence and their greatest."""
+        """A row per different word: its vector, the mean vector of its n-grams, its evidence and their mean one.
+
+        Many harmless words share one short n-gram with an insult, so no single n-gram may speak for a word.
+        """
         words, grams, firsts = spelled.word_rows, spelled.gram_rows, spelled.gram_bounds[:-1]
         gram_vectors = np.add.reduceat(self.vectors[1].take(grams, axis=0), firsts)
         gram_vectors /= np.diff(spelled.gram_bounds)[:, None]
-        gram_evidence = np.maximum.reduceat(self.evidence[1].take(grams).astype(np.float32), firsts)
+        gram_evidence = np.add.reduceat(self.evidence[1].take(grams).astype(np.float32), firsts)
+        gram_evidence /= np.diff(spelled.gram_bounds)
         word_vectors = self.vectors[0].take(words, axis=0)
         return np.column_stack([word_vectors, gram_vectors, self.evidence[0][words], gram_evidence])
 

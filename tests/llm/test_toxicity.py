@@ -14,12 +14,12 @@ LABELS = "doc_id bigint, toxic int"
 INSULTS = ["snarfblat", "grobnitz", "twerpling"]
 
 
-def corpus(seed, size):
+def corpus(seed, size, insults=INSULTS):
     author, records = Author(seed), []
     for number in range(size):
         words = author.words(10 + number % 120)
         for _ in range(2 * (number % 4 == 0)):
-            words.insert(author.random.randrange(len(words)), author.random.choice(INSULTS))
+            words.insert(author.random.randrange(len(words)), author.random.choice(insults))
         records.append((number, " ".join(words)))
     return records
 
@@ -69,6 +69,15 @@ def test_characters_carry_over_to_unseen_spellings(model):
     assert unseen.as_py() > 5 * neutral.as_py()
 
 
+def test_characters_carry_over_to_inflected_and_misspelled_short_insults():
+    # The insults and their misspellings are made up for the test.
+    texts = pa.array([text for _, text in corpus(25, 400, ["snarf", "glumpf", "twerp"])])
+    model = ToxicityModel.fit(texts, np.arange(400) % 4 == 0)
+    forms = ["the snarfs and twerps", "the glump4 and 5narf", "the kelmis and rosd3n"]
+    inflected, misspelled, neutral = model.score(pa.array(forms)).field("score").to_pylist()
+    assert min(inflected, misspelled) > 5 * neutral
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity_model(documents(spark, []), documents(spark, [], LABELS))
     assert rows(score_toxicity(documents(spark, [(1, "snarfblat")]), untrained).select("toxic")) == [(False,)]
