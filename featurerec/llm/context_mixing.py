@@ -5,6 +5,7 @@ log-odds with weights that a gate selects, and takes a gradient step after every
 An adaptive probability map then refines the mixed prediction. Both go on learning to the end of each text.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,21 +13,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from featurerec.llm.arrays import bounds_of, owners, ranges
+from featurerec.llm.arrays import bounds_of
 from featurerec.llm.contexts import CONTEXTS, END, STEP, STEPS, Contexts, bit_votes, text_stream
 from featurerec.llm.fitting import sigmoid
 
-# The starting weights are the mean of what the mixer learns on segments of at most this many bytes.
-_SEGMENT = 1500
 _LANES = 2048
 # The gate is the place of a bit in its nibble, and the depth in the word in steps of two bytes.
 _DEPTHS = 5
 _LEARNING_RATE = 0.01
-_WARM_UP_RATES = (0.04, 0.03, 0.02, _LEARNING_RATE)
 _LEVELS = 2 * STEPS + 1
 _MAP_PRIOR = 50
-_MAP_DECAY = 0.25
 _MAP_RATE = 1 / 256
+# A bit's pattern is its gate and its votes, each rounded to a grade of this many steps.
+_GRADE = 6
+_MIDDLE_GRADE = round(STEPS / _GRADE)
+_PATTERN_SHAPE = (_DEPTHS, 4, *[2 * _MIDDLE_GRADE + 1] * CONTEXTS)
+PATTERNS = math.prod(_PATTERN_SHAPE)
+_WEIGHT_PRIOR = 10
+_NEWTON_STEPS = 40
+_LONGEST_STEP = 0.1
 
 
 @dataclass(frozen=True)
@@ -44,21 +49,23 @@ class ContextMixer:
 
     @classmethod
     def fit(cls, contexts: Contexts, counts: np.ndarray, warm_up: np.ndarray) -> "ContextMixer":
-        """Build a model from the corpus's ``counts``, and let the mixer and the map settle on a part of its stream.
+        """Build a model from a corpus's ``counts``, with the mixer and the map fitted to a stream that they include.
 
-        That part's own counts are taken out of ``counts`` first, so that the mixer learns how far to trust
-        each context on text that is new to it.
+        Each nibble is predicted without its own count, so that the mixer learns how far to trust each context
+        on text that is new to it.
         """
-        votes = bit_votes(counts)
-        contexts.count(warm_up, counts, -1)
-        groups = list(_lane_groups(contexts, bit_votes(counts), warm_up, _segments(warm_up)))
-        weights, seen = np.full((CONTEXTS, _DEPTHS, 4), 1 / CONTEXTS, np.float32), np.zeros(_LEVELS)
-        for rate in _WARM_UP_RATES:
-            seen *= _MAP_DECAY
-            for lanes in groups:
-                learned = lanes.copies_of(weights)
-                seen += np.bincount(np.concatenate(list(lanes.mix(learned, rate))).ravel(), minlength=_LEVELS)
-                weights = np.average(learned, axis=1, weights=lanes.sizes).astype(np.float32)
+        patterns = count_patterns(contexts, bit_votes(counts, left_out=1), warm_up)
+        return cls.of_patterns(contexts, bit_votes(counts), patterns)
+
+    @classmethod
+    def of_patterns(cls, contexts: Contexts, votes: np.ndarray, patterns: np.ndarray) -> "ContextMixer":
+        """The model whose starting weights and map best predict the bits that :func:`count_patterns` counted."""
+        weights, seen = np.empty((CONTEXTS, _DEPTHS, 4), np.float32), np.zeros(_LEVELS)
+        for depth, bit in np.ndindex(_DEPTHS, 4):
+            gated = patterns.reshape(_PATTERN_SHAPE)[depth, bit]
+            inputs, counts = (np.argwhere(gated) - _MIDDLE_GRADE) * _GRADE, gated[gated > 0]
+            weights[:, depth, bit] = best = _best_weights(inputs * STEP, counts)
+            seen += np.bincount(np.rint(inputs @ best).clip(-STEPS, STEPS).astype(int) + STEPS, counts, _LEVELS)
         # A level is the log-odds of the bit that came, so the mirrored level counts the same prediction failing.
         plain = sigmoid(np.arange(-STEPS, STEPS + 1) * STEP)
         refined = (seen + _MAP_PRIOR * plain) / (seen + seen[::-1] + _MAP_PRIOR)
@@ -92,6 +99,19 @@ class ContextMixer:
         return lanes.segments, spent.sum(axis=1)
 
 
+def count_patterns(contexts: Contexts, votes: np.ndarray, stream: np.ndarray) -> np.ndarray:
+    """How many bits of ``stream`` have each pattern. The counts of separate streams add up to those of all."""
+    patterns, gates = np.zeros(PATTERNS, np.int64), np.arange(4 * _DEPTHS, dtype=np.int32).reshape(-1, 4)
+    grades = (np.rint(np.arange(256, dtype=np.uint8).view(np.int8) / _GRADE) + _MIDDLE_GRADE).astype(np.uint8).tobytes()
+    for cells, depth in contexts.cells(stream, 0, len(stream)):
+        found = gates.take(_gate(depth), axis=0).ravel()
+        for touched in cells:
+            found *= _PATTERN_SHAPE[-1]
+            found += np.frombuffer(votes.take(touched).tobytes().translate(grades), np.uint8)
+        np.add.at(patterns, found, 1)
+    return patterns
+
+
 @dataclass(frozen=True)
 class _Lanes:
     """Segments that are mixed side by side, longest first.
@@ -138,14 +158,20 @@ def _text_bounds(stream: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(stream == END) + 1])
 
 
-def _segments(stream: np.ndarray) -> np.ndarray:
-    """The bounds of the segments in the stream."""
-    texts = _text_bounds(stream)
-    sizes = np.diff(texts)
-    counts = -(-sizes // _SEGMENT)
-    owner = owners(bounds_of(counts))
-    starts = texts[owner] + ranges(np.zeros_like(counts), counts) * sizes[owner] // counts[owner]
-    return np.append(starts, len(stream))
+def _gate(depth: np.ndarray) -> np.ndarray:
+    return ((depth + 1) >> 1).clip(0, _DEPTHS - 1)
+
+
+def _best_weights(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, on log-odds for the bit that came. A prior favours even weights."""
+    weights = even = np.full(CONTEXTS, 1 / CONTEXTS)
+    for _ in range(_NEWTON_STEPS):
+        wrong = sigmoid(-odds @ weights)
+        slope = (counts * wrong) @ odds - _WEIGHT_PRIOR * (weights - even)
+        curvature = (odds.T * (counts * wrong * (1 - wrong))) @ odds + _WEIGHT_PRIOR * np.eye(CONTEXTS)
+        step = np.linalg.solve(curvature, slope)
+        weights = weights + step / max(1, np.abs(step).max() / _LONGEST_STEP)
+    return weights
 
 
 def _lane_groups(contexts: Contexts, votes: np.ndarray, stream: np.ndarray, segments: np.ndarray) -> Iterator[_Lanes]:
@@ -160,6 +186,6 @@ def _lane_groups(contexts: Contexts, votes: np.ndarray, stream: np.ndarray, segm
             part, done = rows[done : done + len(depth)], done + len(depth)
             for context in range(CONTEXTS):
                 part[:, context] = votes.take(cells[context])
-            part[:, -1] = ((depth + 1) >> 1).clip(0, _DEPTHS - 1)
+            part[:, -1] = _gate(depth)
         order = np.argsort(-sizes, kind="stable")
         yield _Lanes(rows, first + order, bounds[order], sizes[order])

@@ -35,10 +35,12 @@ def map_with_votes(
     work: Callable[[pa.Table, Contexts, np.ndarray], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    left_out: int = 0,
 ) -> DataFrame:
     """The rows that ``work`` makes of each block of ``texts``, given slots for its contexts and its cells' votes.
 
-    ``texts`` has non-null columns ``text`` and ``held_out``. The votes come from all rows that are not held out.
+    ``texts`` has non-null columns ``text`` and ``held_out``. The votes come from all rows that are not held out,
+    less ``left_out`` occurrences of the cell that they are for.
     """
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
     ways = max(size // block_bytes + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -64,7 +66,7 @@ def map_with_votes(
     blocks = dealt.repartitionById(ways, "block").groupBy("block")
     asked = blocks.applyInArrow(ask, "shard int, asker int, steps binary, counts binary")
     shards = asked.repartitionById(ways, "shard").groupBy("shard")
-    answered = shards.applyInArrow(_answer, "shard int, asker int, votes binary")
+    answered = shards.applyInArrow(lambda shard: _answer(shard, left_out), "shard int, asker int, votes binary")
     return blocks.cogroup(answered.repartitionById(ways, "asker").groupBy("asker")).applyInArrow(apply, schema)
 
 
@@ -104,7 +106,7 @@ def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return contexts[first], (np.cumsum(first) - 1) << 4 | (keys & 15).view(np.int64)
 
 
-def _answer(shard: pa.Table) -> pa.Table:
+def _answer(shard: pa.Table, left_out: int) -> pa.Table:
     """For each block, the votes of the cells that it sent, in their order."""
     asked = [np.cumsum(_unpack(steps, np.uint64)) for steps in shard["steps"]]
     keys, counts = _add_up(zip(asked, (_unpack(counts, np.int64) for counts in shard["counts"]), strict=True))
@@ -114,7 +116,7 @@ def _answer(shard: pa.Table) -> pa.Table:
         places = cells[part] - first
         table = np.zeros((places[-1] | 15) + 1, np.float32)
         table[places] = counts[part]
-        votes[part] = bit_votes(table)[places]
+        votes[part] = bit_votes(table, left_out)[places]
     packed = [_pack(votes[np.searchsorted(keys, wanted)]) for wanted in asked]
     return pa.table({"shard": shard["shard"], "asker": shard["asker"], "votes": packed})
 

@@ -52,10 +52,15 @@ class Contexts:
 
     @classmethod
     def suited_to(cls, stream: np.ndarray) -> "Contexts":
-        """Give the shortest codes to the bytes that are most common in ``stream``. Every byte gets a code."""
+        """Give the shortest codes to the bytes that are most common in ``stream``."""
+        return cls.for_bytes(np.bincount(stream, minlength=256))
+
+    @classmethod
+    def for_bytes(cls, counts: np.ndarray) -> "Contexts":
+        """Give the shortest codes to the bytes with the highest ``counts``. Every byte gets a code."""
         codes = [*range(0xE), *range(0xE0, 0xF2), *range(0xF20, 0x1000)]
         lengths, spelling = np.zeros(256, np.uint8), np.zeros((256, 4), np.uint32)
-        for byte, code in zip(np.argsort(-np.bincount(stream, minlength=256), kind="stable"), codes, strict=True):
+        for byte, code in zip(np.argsort(-counts, kind="stable"), codes, strict=True):
             digits = f"{code:x}"
             lengths[byte] = len(digits)
             spelling[byte, : len(digits)] = [int(digits[: end + 1], 16) for end in range(len(digits))]
@@ -102,8 +107,11 @@ class Contexts:
             yield [(hashed & ~np.uint64(15)).take(owner) + within for hashed in hashes], depth.take(owner)
 
 
-def bit_votes(counts: np.ndarray) -> np.ndarray:
-    """For every cell, four signed bytes in one integer: the log-odds that its slot gives to each of its bits."""
+def bit_votes(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """For every cell, four signed bytes in one integer: the log-odds that its slot gives to each of its bits.
+
+    Each cell is judged as if it had occurred ``left_out`` times less.
+    """
     slots = counts.reshape(-1, 16)
     votes = np.zeros((len(slots), 16, 4), np.int8)
     used = np.flatnonzero(slots.any(axis=1))
@@ -112,13 +120,18 @@ def bit_votes(counts: np.ndarray) -> np.ndarray:
         found = np.empty((len(below), 4), np.int8)
         for bit in (3, 2, 1, 0):
             zeros, ones = below[0::2], below[1::2]
-            odds = np.rint(np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)) / STEP).clip(-STEPS, STEPS)
-            found[:, bit] = np.stack([-odds, odds], axis=1).astype(np.int8).repeat(8 >> bit)
+            odds = _odds(ones - left_out, zeros)
+            opposite = _odds(zeros - left_out, ones) if left_out else -odds
+            found[:, bit] = np.stack([opposite, odds], axis=1).astype(np.int8).repeat(8 >> bit)
             below = zeros + ones
         votes[part] = found.reshape(-1, 16, 4)
     return votes.view(np.uint32).reshape(counts.shape)
 
 
+def _odds(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
+    return np.rint(np.log((np.maximum(hits, 0) + _COUNT_PRIOR) / (misses + _COUNT_PRIOR)) / STEP).clip(-STEPS, STEPS)
+
+
 def _context_hashes(section: np.ndarray, powers: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The hash of each context before every byte that follows the history, and how many bytes its word has so far."""
     before = section[:-1]

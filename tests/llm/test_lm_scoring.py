@@ -92,6 +92,22 @@ def test_sharded_counts_score_like_one_table_of_all_contexts(spark, block_bytes)
     assert_same_rows(scores.select("doc_id", "bits_per_byte"), list(enumerate((bits / sizes).tolist())))
 
 
+@pytest.mark.parametrize("warm_up_bytes", [1 << 16, 1 << 24])
+def test_the_code_the_weights_and_the_map_come_from_every_training_text(spark, warm_up_bytes):
+    author = Author(28)
+    records = [(n, author.prose(n % 40)) for n in range(1500)]
+    stream = text_stream(pa.array([text for _, text in records]))
+    contexts = Contexts.suited_to(stream).covering(stream)
+    counts = contexts.new_counts(np.float32)
+    contexts.count(stream, counts)
+    wanted = context_mixing.ContextMixer.fit(contexts, counts, stream)
+    found = fit_mixer(documents(spark, records), len(stream), warm_up_bytes)
+    assert np.array_equal(found.contexts.spelling, contexts.spelling)
+    assert np.array_equal(found.weights, wanted.weights)
+    assert np.array_equal(found.costs, wanted.costs)
+    assert context_mixing.count_patterns(contexts, wanted.votes, stream).sum() == 4 * contexts.lengths[stream].sum()
+
+
 def test_the_stream_has_words_and_ends():
     assert text_stream(pa.array(["", " A\t\nÉb ", " ", "c"])).tobytes() == "\na Éb \n\nc \n".encode()
 
