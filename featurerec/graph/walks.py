@@ -1,20 +1,38 @@
 """Where viewers get to by following recommendations at random, in proportion to score."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.numbers import sum_of
+from featurerec.plans import settings
 from featurerec.plans.scratch import LoopState, materialize
-from featurerec.plans.skew import lookup, top_per_group
+from featurerec.plans.skew import lookup, with_group_size
 from featurerec.plans.tiles import partitions_for
 
+# Tasks carry this module's code with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # PageRank takes this many steps between two checks for convergence.
 _STEPS_PER_CHECK = 6
 # Reaches that agree to nine decimals tie, so that the order of summation cannot decide a ranking.
-_REACH_RESOLUTION = 1e9
+_REACH_RESOLUTION = 10**9
+_WALKS_AT_ONCE = 1 << 17
 
 
 def transitions(lists: DataFrame) -> DataFrame:
+    """``item_id, targets, pulls, total``. A target's chance is its pull, a positive score or 0, over the total."""
+    entries = F.collect_list(F.struct("other_id", F.greatest("score", F.lit(0)).alias("pull")))
+    packed = lists.groupBy("item_id").agg(entries["other_id"].alias("targets"), entries["pull"].alias("pulls"))
+    return packed.withColumn("total", F.greatest(sum_of(F.col("pulls"), lambda pull: pull), F.lit(1)))
+
+
+def _chances(lists: DataFrame) -> DataFrame:
     """``item_id, steps``: the ``(other_id, chance)`` of each entry. Only positive scores have a chance."""
     entry = F.struct("other_id", F.greatest("score", F.lit(0)).alias("pull"))
     totalled = lists.groupBy("item_id").agg(F.collect_list(entry).alias("entries"))
@@ -40,7 +58,7 @@ def pagerank(items: DataFrame, lists: DataFrame, damping: float = 0.85, toleranc
     stay = F.struct(F.col("item_id").alias("other_id"), F.lit(0.0).alias("chance"))
     graph = materialize(
         items.select("item_id")
-        .join(transitions(lists), "item_id", "left")
+        .join(_chances(lists), "item_id", "left")
         .withColumn("steps", F.concat(F.coalesce("steps", F.array()), F.array(stay)))
     )
 
@@ -67,31 +85,72 @@ def discoveries(lists: DataFrame, hops: int = 3, length: int = 5) -> DataFrame:
 
     The rows are ``item_id, other_id, reach, position``, where ``reach`` is the exact expected number of
     arrivals. ``lists`` must be short, because an item's walks number ``list length ** hops``.
+
+    Walks are never shuffled. Neighbouring items are dealt to one block, which fetches each list within their
+    reach once and follows the walks where it is.
     """
     if hops < 2:
         raise ValueError("It takes at least two hops to leave an item's own list.")
     graph = materialize(transitions(lists))
-    items, longest = graph.agg(F.count("*"), F.max(F.size("steps"))).first()
-    first_steps = graph.select("item_id", F.inline("steps"))
-    step_itself = F.struct("other_id", F.lit(1.0).alias("chance"))
-    arrivals = F.posexplode(F.concat(F.array(step_itself), F.coalesce("onward", F.array()))).alias("index", "arrival")
-
-    # The arrivals within n + 1 steps are a first step, and the arrivals within n steps from there.
-    onward = graph
-    for hop in range(2, hops + 1):
-        reached = (
-            lookup(first_steps, onward.toDF("other_id", "onward"), "other_id", "left")
-            .repartition(partitions_for(graph.sparkSession, items * (longest or 0) ** hop), "item_id")
-            .sortWithinPartitions("item_id")
-            .select("item_id", "chance", arrivals)
-            .groupBy("item_id", F.col("arrival.other_id").alias("other_id"))
-            .agg(
-                F.sum(F.col("chance") * F.col("arrival.chance")).alias("reach"),
-                F.bool_or(F.col("index") == 0).alias("is_listed"),
-            )
-        )
-        onward = reached.groupBy("item_id").agg(F.collect_list(F.struct("other_id", F.col("reach").alias("chance"))))
-
-    is_new = (F.col("reach") > 0) & ~F.col("is_listed") & (F.col("item_id") != F.col("other_id"))
-    rounded = F.floor(F.col("reach") * _REACH_RESOLUTION + 0.5)
-    return top_per_group(reached.where(is_new).drop("is_listed"), ["item_id"], [rounded.desc(), "other_id"], length)
+    items, longest = graph.agg(F.count("*"), F.coalesce(F.max(F.size("targets")), F.lit(1))).first()
+    blocks = partitions_for(graph.sparkSession, items * longest ** (hops - 1))
+    wanted = _deal_neighbours(graph, blocks).withColumn("is_start", F.lit(True))
+    for _ in range(hops - 1):
+        onward = F.explode(F.array_append("targets", F.col("item_id"))).alias("next_id")
+        reached = lookup(wanted, graph, "item_id").select(*wanted.columns, onward)
+        is_start = F.bool_or(F.col("is_start") & (F.col("item_id") == F.col("next_id")))
+        wanted = reached.groupBy("block", "next_id").agg(is_start).toDF("block", "item_id", "is_start")
+
+    id_type, at_once = dict(lists.dtypes)["other_id"], max(_WALKS_AT_ONCE // longest**hops, 1)
+    schema = f"item_id {id_type}, other_id {id_type}, reach double, position int"
+    fetched = lookup(wanted, graph, "item_id").repartitionById(blocks, "block").groupBy("block")
+    return fetched.applyInArrow(lambda block: _walk(block, hops, length, at_once), schema)
+
+
+def _deal_neighbours(graph: DataFrame, blocks: int) -> DataFrame:
+    """``block, item_id``. An item's *home* is where two steps to the lowest id in sight lead.
+
+    Items with one home reach much the same lists, so they stay together unless they are many.
+    """
+    lowest = graph.select("item_id", F.least("item_id", F.array_min("targets")).alias("via"))
+    homes = lookup(lowest, lowest.toDF("via", "home"), "via", "left").withColumn("home", F.coalesce("home", "via"))
+    strip = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("size") / settings.tile_rows(graph.sparkSession)))
+    block = F.pmod(F.xxhash64("home", strip), F.lit(blocks)).cast("int")
+    return with_group_size(homes, "home", "size").select(block.alias("block"), "item_id")
+
+
+def _walk(block: pa.Table, hops: int, length: int, at_once: int) -> pa.Table:
+    """The discoveries of a block's starts, ``at_once`` at a time. A *key* numbers a start and an item together."""
+    lists = block["targets"].combine_chunks()
+    ids = pc.unique(pa.chunked_array([lists.flatten(), *block["item_id"].cast(lists.type.value_type).chunks])).sort()
+    sources, targets = (pc.index_in(side, ids).to_numpy() for side in (block["item_id"], lists.flatten()))
+    sizes, firsts = np.zeros((2, len(ids)), np.int64)
+    sizes[sources] = lists.value_lengths().to_numpy()
+    firsts[sources] = sizes[sources].cumsum() - sizes[sources]
+    chances = block["pulls"].combine_chunks().flatten().to_numpy() / block["total"].to_numpy().repeat(sizes[sources])
+
+    def step(keys: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = keys % len(ids)
+        ways = sizes[at]
+        entries = (firsts[at] + ways - ways.cumsum()).repeat(ways) + np.arange(ways.sum())
+        return (keys - at).repeat(ways) + targets[entries], shares.repeat(ways) * chances[entries]
+
+    def best(starts: np.ndarray) -> pa.Table:
+        origins, keys, reach = np.arange(len(starts)) * len(ids) + starts, np.empty(0, np.int64), np.empty(0)
+        # The arrivals within n + 1 steps are one step on from the start and from the arrivals within n steps.
+        for _ in range(hops):
+            arrivals, shares = step(np.append(origins, keys), np.append(np.ones(len(starts)), reach))
+            keys, places = np.unique(arrivals, return_inverse=True)
+            reach = np.bincount(places, shares)
+        known = np.append(origins, step(origins, np.ones(len(starts)))[0])
+        places = np.searchsorted(keys, known).clip(max=len(keys) - 1)
+        reach[places[keys[places] == known]] = 0
+        (start, other), reach = np.divmod(keys[reach > 0], len(ids)), reach[reach > 0]
+        rounded = np.floor(reach * _REACH_RESOLUTION + 0.5).astype(np.int64)
+        position = np.arange(len(start)) - np.searchsorted(start, np.arange(len(starts)))[start] + 1
+        kept = np.argsort(start * (hops + 1) * _REACH_RESOLUTION - rounded, kind="stable")[position <= length]
+        pairs = {"item_id": ids.take(starts[start[kept]]), "other_id": ids.take(other[kept])}
+        return pa.table({**pairs, "reach": reach[kept], "position": position[position <= length].astype(np.int32)})
+
+    starts = sources[block["is_start"].to_numpy()]
+    return pa.concat_tables(map(best, np.split(starts, range(at_once, len(starts), at_once)))).combine_chunks()
