@@ -1,11 +1,12 @@
 """What each feature costs and contributes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurerec.functions.features import KEY_FEATURES, feature_set
-from featurerec.functions.lists import LIST_LENGTH, list_order
+from featurerec.functions.lists import LIST_LENGTH, list_order, order_key
 from featurerec.functions.scoring import STANDARD, Scorer, count_term
+from featurerec.matching.cohorts import divide_askers
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.matching.tally import tally_candidates
@@ -16,6 +17,8 @@ from featurerec.plans.scratch import materialize
 from featurerec.plans.sequences import Sequences
 from featurerec.plans.skew import lookup, top_per_group
 
+_EFFECTS = ["pairs_lost", "first_changed", "stranded"]
+
 
 def feature_fanout(postings: DataFrame, feature_names: DataFrame) -> DataFrame:
     """``feature_id, is_defined, holders, pair_rows, running_share`` for every used or defined feature.
@@ -52,13 +55,12 @@ def feature_removal_impact(catalog: DataFrame) -> DataFrame:
     features = materialize(
         postings.groupBy("feature_id").agg(F.count("*").alias("holders"), F.max("feature_rank").alias("last_rank"))
     )
-    outcomes = _first_entries_without(catalog, features)
-    effects = outcomes.groupBy(F.col("removed").alias("feature_id")).agg(
-        F.count_if(~F.equal_null("first_id", "other_id")).alias("first_changed"),
-        F.count_if(F.col("other_id").isNull()).alias("stranded"),
-    )
-    impact = features.join(_sole_feature_pairs(postings), "feature_id", "left").join(effects, "feature_id", "left")
-    return impact.drop("last_rank").fillna(0, ["pairs_lost", "first_changed", "stranded"])
+    listable, hot = divide_askers(FeatureJoin(postings, postings))
+    effects = _effects_from_matches(listable)
+    if hot is not None:
+        effects = effects.unionByName(_effects_by_searching(hot, catalog, features))
+    totals = effects.groupBy("feature_id").agg(*(F.sum(name).alias(name) for name in _EFFECTS))
+    return features.join(totals, "feature_id", "left").drop("last_rank").fillna(0, _EFFECTS)
 
 
 def suggest_missing_features(catalog: DataFrame, arity: int = KEY_FEATURES, length: int = LIST_LENGTH) -> DataFrame:
@@ -80,22 +82,64 @@ def suggest_missing_features(catalog: DataFrame, arity: int = KEY_FEATURES, leng
     return best.where(F.col("position") <= F.col("missing")).drop("missing")
 
 
-def _sole_feature_pairs(postings: DataFrame) -> DataFrame:
+def _effects_from_matches(join: FeatureJoin) -> DataFrame:
+    """The effects of removing each ``feature_id`` on each asker, all in the stage that unpacks the matches.
+
+    Entries that share the same single feature stay or go together, so only the best of them contends.
+    """
+    pair, is_sole = Window.partitionBy("item_id", "other_id"), F.col("is_sole")
+    entry = order_key(F.col("other_id"), F.col("score"))
+    by_feature = (
+        join.matches()
+        .where(join.is_other())
+        .select("item_id", "other_id", "feature_id", join.terms()["score"].alias("points"))
+        .withColumns({"score": F.sum("points").over(pair), "is_sole": F.count("*").over(pair) == 1})
+        .groupBy("item_id", "feature_id", "points", "score", "is_sole", F.when(~is_sole, F.col("other_id")))
+        .agg(F.min("other_id").alias("other_id"), F.count_if(is_sole).alias("pairs_lost"))
+        .groupBy("item_id", "feature_id")
+        .agg(
+            F.sum("pairs_lost").alias("pairs_lost"),
+            F.min(F.when(~is_sole, order_key(F.col("other_id"), F.col("score") - F.col("points")))).alias("weakened"),
+            F.array_append(F.collect_list(F.when(~is_sole, entry)), F.min(F.when(is_sole, entry))).alias("sharing"),
+        )
+    )
+    contenders = F.flatten(F.collect_list(F.array_compact("sharing")).over(Window.partitionBy("item_id")))
+    first_unharmed = F.get(F.array_except("contenders.other_id", "sharing.other_id"), 0)
+    unharmed = F.get("contenders", F.array_position("contenders.other_id", first_unharmed).cast("int") - 1)
+    outcomes = by_feature.withColumn("contenders", F.sort_array(contenders)).withColumns(
+        {"first_id": F.col("contenders")[0]["other_id"], "other_id": F.least("weakened", unharmed)["other_id"]}
+    )
+    return outcomes.select("feature_id", "pairs_lost", *_effects_on_first_entry())
+
+
+def _effects_by_searching(hot: FeatureJoin, catalog: DataFrame, features: DataFrame) -> DataFrame:
+    """The same effects for the askers whose matches are too many to list."""
+    lost = _sole_feature_pairs(feature_postings(catalog), hot.asking.select("item_id").distinct())
+    changed = _first_entries_without(hot, catalog, features).withColumnRenamed("removed", "feature_id")
+    return lost.unionByName(changed.select("feature_id", *_effects_on_first_entry()), allowMissingColumns=True)
+
+
+def _effects_on_first_entry() -> list[Column]:
+    changed, stranded = ~F.equal_null("first_id", "other_id"), F.isnull("other_id")
+    return [changed.cast("long").alias("first_changed"), stranded.cast("long").alias("stranded")]
+
+
+def _sole_feature_pairs(postings: DataFrame, askers: DataFrame) -> DataFrame:
     """``feature_id, pairs_lost``. Where one feature is shared, the sum of the shared ranks names it."""
     scorer = Scorer({"shared": count_term, "rank_sum": lambda posting, _: posting["feature_rank"]})
-    sole = tally_candidates(postings, scorer).where(F.col("shared") == 1)
+    sole = tally_candidates(postings, scorer, askers).where(F.col("shared") == 1)
     named = sole.withColumnRenamed("rank_sum", "feature_rank").join(postings, ["item_id", "feature_rank"])
     return named.groupBy("feature_id").agg(F.sum("candidates").alias("pairs_lost"))
 
 
-def _first_entries_without(catalog: DataFrame, features: DataFrame) -> DataFrame:
+def _first_entries_without(join: FeatureJoin, catalog: DataFrame, features: DataFrame) -> DataFrame:
     """``item_id, removed, first_id, other_id``: a list's first entry with and without a feature.
 
     Only removals that can matter are tried: the first entry holds the feature, or the feature can earn
     negative points, so that removing it lifts a rival.
     """
     postings = feature_postings(catalog)
-    firsts = with_both_lists(top_matches(FeatureJoin.within(postings), 1), catalog)
+    firsts = with_both_lists(top_matches(join, 1), catalog)
     trials = lookup(feature_postings(firsts, ["item_id", "other_id", "other_features"]), features, "feature_id")
 
     def points(other_rank: Column) -> Column:
