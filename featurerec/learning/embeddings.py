@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurerec.learning.factorization import column_factors, project, with_unit_vectors
+from featurerec.learning.factorization import leading_subspace, with_unit_vectors
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import with_group_size
 
@@ -20,7 +20,7 @@ def learn_embeddings(postings: DataFrame, dimensions: int = 32, passes: int = 3,
     counted = with_group_size(postings, "feature_id", "holders")
     weight = F.col("feature_rank") ** -0.5 * F.col("holders") ** -_FEATURE_DAMPING
     entries = materialize(counted.select("item_id", "feature_id", weight).toDF("row", "column", "weight"))
-    vectors = project(entries, column_factors(entries, dimensions, passes, seed), "row", dimensions)
+    vectors = leading_subspace(entries, dimensions, passes, seed).row_vectors()
     return with_unit_vectors(vectors).select(
         F.col("row").alias("item_id"), F.col("vector").cast("array<float>").alias("embedding")
     )
