@@ -4,24 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import list_order
+from featurerec.plans import settings
 from featurerec.plans.scratch import LoopState, materialize
 from featurerec.plans.skew import lookup, top_per_group, with_group_size
+from featurerec.plans.tiles import partitions_for
+
+# This many passes run in one plan, where they share one shuffle of the graph.
+_PASSES_PER_PLAN = 5
 
 
 def propagate_labels(items: DataFrame, lists: DataFrame, passes: int = 10) -> DataFrame:
     """``item_id, community_id, community_size`` by synchronous label propagation.
 
     Items are neighbours if either lists the other. In each pass every item takes the most frequent label
-    among itself and its neighbours; ties go to the lowest label. Votes stay flat rows and are counted
-    before they are shuffled, so a hub that most lists point to is no bottleneck.
+    among itself and its neighbours; ties go to the lowest label. A pass shuffles each vote once. If a hub has too
+    many for one task, votes are counted before they are shuffled instead, so that it is no bottleneck.
     """
     itself = items.select("item_id", F.col("item_id").alias("voter"))
     both_ways = lists.select(F.stack(F.lit(2), "item_id", "other_id", "other_id", "item_id"))
-    voters = materialize(itself.union(both_ways).distinct())
+    spark, edges = items.sparkSession, materialize(itself.union(both_ways).distinct())
+    strip = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("degree") / settings.tile_rows(spark))).alias("strip")
+    by_voter = with_group_size(edges, "voter", "degree").groupBy("voter", "degree", strip)
+    voters = materialize(by_voter.agg(F.sort_array(F.collect_list("item_id")).alias("neighbours")))
+    total, most = (count or 0 for count in voters.agg(F.sum(F.size("neighbours")), F.max("degree")).first())
+
     state, labels = LoopState(), itself.toDF("item_id", "community_id")
-    for _ in range(passes):
-        votes = lookup(voters, labels.withColumnRenamed("item_id", "voter"), "voter")
+    for number in range(1, passes + 1):
+        labelled = lookup(voters, labels.withColumnRenamed("item_id", "voter"), "voter")
+        votes = labelled.select(F.explode("neighbours").alias("item_id"), "community_id")
+        if most <= settings.gather_rows(spark):
+            votes = votes.repartition(partitions_for(spark, total), "item_id")
         tallies = votes.groupBy("item_id", "community_id").count()
         winners = top_per_group(tallies, ["item_id"], list_order("count", "community_id"), 1)
-        labels = state.advance(winners.select("item_id", "community_id"))
+        labels = winners.select("item_id", "community_id")
+        if number % _PASSES_PER_PLAN == 0 or number == passes:
+            labels = state.advance(labels)
     return with_group_size(labels, "community_id", "community_size").select("item_id", "community_id", "community_size")

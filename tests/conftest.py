@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from featurerec.plans.scratch import CHECKPOINT_DIR
+from featurerec.plans.scratch import CHECKPOINT_DIR, LoopState
 from featurerec.session import session_builder
 from featurerec.sources.files import Folder
 from tests import awkward
-from tests.support import SMALL_SESSION, session_with
+from tests.support import SMALL_SESSION, final_plan, session_with
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +55,16 @@ def stop_before_commit(monkeypatch):
 
     monkeypatch.setattr(Folder, "touch", touch_unless_doomed)
     return doomed.add
+
+
+@pytest.fixture
+def loop_plans(monkeypatch):
+    """The physical plans of the states that iterations store during the test."""
+    plans, advance = [], LoopState.advance
+
+    def record_and_advance(loop, state):
+        plans.append(final_plan(state))
+        return advance(loop, state)
+
+    monkeypatch.setattr(LoopState, "advance", record_and_advance)
+    return plans
