@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurerec.functions.features import KEY_FEATURES
 from featurerec.functions.lists import LIST_LENGTH, list_order
 from featurerec.functions.times import micros, micros_between, utc_date
 from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.operators.recommend import top_recommendations
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup, top_per_group
+from featurerec.plans.tiles import Gather, per_owner
 from featurerec.recommenders.viewers import feature_weights, taste_postings, taste_weights
 from featurerec.sources.store import KeyedTable, Table
 from featurerec.sources.tables import LIKES, LISTS_SCHEMA, POSTINGS_SCHEMA
@@ -101,21 +103,25 @@ class TasteProfiles(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         postings = self.postings.read(among=batch.select("item_id"))
-        raised = _add_to(self.weights, taste_weights(batch, postings), version)
+        gains = per_owner(batch, ["viewer_id"], KEY_FEATURES, lambda new, gather: taste_weights(new, postings, gather))
+        raised = _add_to(self.weights, gains, version)
         # Weights only grow, so a new profile consists of old favourites and features that just gained.
         old_profiles = self.profiles.read(version - 1, among=batch.select("viewer_id"))
         favourites = old_profiles.select("viewer_id", F.inline(F.arrays_zip("features", "weights")))
-        contenders = raised.union(favourites).groupBy("viewer_id", "feature_id").agg(F.max("weight").alias("weight"))
-        in_order = F.sort_array(F.collect_list(F.struct("feature_rank", "feature_id", "weight")))
-        by_viewer = taste_postings(contenders).groupBy("viewer_id")
-        profiles = by_viewer.agg(in_order["feature_id"].alias("features"), in_order["weight"].alias("weights"))
-        self.profiles.merge(profiles, version)
+        self.profiles.merge(per_owner(raised.union(favourites), ["viewer_id"], 1, _profiles), version)
 
     def result(self) -> DataFrame:
         """``viewer_id, features, weights``, greatest weight first."""
         return self.profiles.read()
 
 
+def _profiles(contenders: DataFrame, gather: Gather) -> DataFrame:
+    weights = gather(contenders).groupBy("viewer_id", "feature_id").agg(F.max("weight").alias("weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("feature_rank", "feature_id", "weight")))
+    by_viewer = taste_postings(weights).groupBy("viewer_id")
+    return by_viewer.agg(in_order["feature_id"].alias("features"), in_order["weight"].alias("weights"))
+
+
 def _postings_by_item(job: StreamJob, movies: DataFrame) -> KeyedTable:
     key = ["item_id", "feature_id"]
     return job.fixed_table("postings", POSTINGS_SCHEMA, key, lambda: feature_postings(load_catalog(movies)))
