@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurerec.functions.numbers import sum_of
@@ -32,18 +32,6 @@ def transitions(lists: DataFrame) -> DataFrame:
     return packed.withColumn("total", F.greatest(sum_of(F.col("pulls"), lambda pull: pull), F.lit(1)))
 
 
-def _chances(lists: DataFrame) -> DataFrame:
-    """``item_id, steps``: the ``(other_id, chance)`` of each entry. Only positive scores have a chance."""
-    entry = F.struct("other_id", F.greatest("score", F.lit(0)).alias("pull"))
-    totalled = lists.groupBy("item_id").agg(F.collect_list(entry).alias("entries"))
-    totalled = totalled.withColumn("total", F.greatest(sum_of(F.col("entries"), lambda e: e["pull"]), F.lit(1)))
-    steps = F.transform(
-        "entries",
-        lambda e: F.struct(e["other_id"].alias("other_id"), (e["pull"] / F.col("total")).alias("chance")),
-    )
-    return totalled.select("item_id", steps.alias("steps"))
-
-
 def pagerank(items: DataFrame, lists: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``item_id, visit_share``, with every share provably within ``tolerance`` of its true value.
 
@@ -54,27 +42,24 @@ def pagerank(items: DataFrame, lists: DataFrame, damping: float = 0.85, toleranc
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be at least 0 and below 1, and the tolerance positive.")
-    # A step from each item to itself, without a chance, keeps a row for items that nothing leads to.
-    stay = F.struct(F.col("item_id").alias("other_id"), F.lit(0.0).alias("chance"))
-    graph = materialize(
-        items.select("item_id")
-        .join(_chances(lists), "item_id", "left")
-        .withColumn("steps", F.concat(F.coalesce("steps", F.array()), F.array(stay)))
-    )
-
-    visits_after = (1 - damping + damping * F.sum(F.col("visits") * F.col("chance"))).alias("visits")
-    visits_before = F.max(F.when(F.col("item_id") == F.col("other_id"), F.col("visits"))).alias("before")
-
-    def step(visits: DataFrame) -> DataFrame:
-        flows = graph.join(visits, "item_id").select("item_id", "visits", F.inline("steps"))
-        return flows.groupBy(F.col("other_id").alias("item_id")).agg(visits_after, visits_before)
+    graph = materialize(items.select("item_id").join(transitions(lists), "item_id", "left"))
+    inflow = F.zeroifnull(F.sum(F.col("visits") * (F.col("pulls") / F.col("total"))))
+    visits_after = (1 - damping + damping * inflow).alias("visits")
+    visits_before = F.max(F.when(F.col("item_id") == F.col("targets"), F.col("visits"))).alias("before")
+    # A step from each item to itself, without a pull, keeps a row for items that nothing leads to.
+    stay = F.struct(F.col("item_id").alias("targets"), F.lit(0).alias("pulls"))
+    steps = F.concat(F.coalesce(F.arrays_zip("targets", "pulls"), F.array()), F.array(stay))
+
+    def step(visits: DataFrame, *measures: Column) -> DataFrame:
+        flows = graph.join(visits, "item_id").select("item_id", "visits", "total", F.inline(steps))
+        return flows.groupBy(F.col("targets").alias("item_id")).agg(visits_after, *measures)
 
     state, visits = LoopState(), graph.select("item_id", F.lit(1.0).alias("visits"))
     move = (F.col("visits") - F.col("before")) / (1 - damping)
     while True:
-        for _ in range(_STEPS_PER_CHECK):
+        for _ in range(_STEPS_PER_CHECK - 1):
             visits = step(visits)
-        visits = state.advance(visits)
+        visits = state.advance(step(visits, visits_before))
         fall, rise, total = visits.agg(F.min(move), F.max(move), F.sum("visits")).first()
         if total is None or 1 - min(fall, 0) <= (1 + tolerance) * (1 - max(rise, 0)):
             return visits.select("item_id", (F.col("visits") / F.lit(total)).alias("visit_share"))
