@@ -1,5 +1,6 @@
 """Learning from clicks: better constants for the score, and a model for reranking candidates."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurerec.analysis.evaluation import click_counts
-from featurerec.functions.features import shared_ranks
+from featurerec.functions.features import rank_map, shared_ranks
 from featurerec.functions.numbers import sum_of
 from featurerec.functions.scoring import STANDARD
 from featurerec.operators.scoring import with_both_lists
@@ -62,42 +63,46 @@ def learn_score_weights(catalog: DataFrame, impressions: DataFrame) -> DataFrame
 
 
 def describe_impressions(impressions: DataFrame, catalog: DataFrame, feature_names: DataFrame) -> DataFrame:
-    """Add the inputs of :class:`ClickRanker`, and the plain ``score``, to ``item_id, other_id, slot`` rows."""
-    pair = ["item_id", "other_id"]
-    known = with_both_lists(impressions.select(pair).distinct(), catalog).dropna(subset=["features", "other_features"])
-    shared = known.select(*pair, F.inline_outer(shared_ranks(F.col("features"), F.col("other_features"))))
-    points = STANDARD.points(F.col("item_rank"), F.col("other_rank"))
+    """Add the inputs of :class:`ClickRanker`, and the plain ``score``, to ``item_id, other_id, slot`` rows.
+
+    Kinds are joined to the catalog and not to the far more numerous pairs, which are described within their rows.
+    """
+    ranks = catalog.select("item_id", F.explode_outer(rank_map(F.col("features"))).alias("feature_id", "rank"))
+    by_item = with_kind(ranks, feature_names).groupBy("item_id")
+    items = materialize(by_item.agg(F.collect_list(F.struct("feature_id", "rank", "kind")).alias("_own")))
+    others = items.select("item_id", "_own.feature_id", "_own.rank").toDF("other_id", "_features", "_ranks")
+
+    def as_part(own: Column) -> Column:
+        other_rank = F.get("_ranks", F.array_position("_features", own["feature_id"]).cast("int") - 1)
+        points, gap = STANDARD.points(own["rank"], other_rank), F.abs(own["rank"] - other_rank)
+        return F.struct(points.alias("points"), gap.alias("gap"), own["kind"].alias("kind"))
 
     # Only the leading features earn points. Summing over those keeps very long lists from being outliers.
-    def earning(value: Column) -> Column:
-        return F.sum(F.when(points > 0, value))
-
-    pairs = (
-        with_kind(shared, feature_names)
-        .groupBy(pair)
-        .agg(
-            F.lit(0).alias("is_unknown"),
-            F.sum(points).alias("score"),
-            earning(F.lit(1)).alias("shared"),
-            earning(F.abs(F.col("item_rank") - F.col("other_rank"))).alias("gap_sum"),
-            F.greatest(F.max(points), F.lit(0)).alias("best_points"),
-            F.log1p(F.sum(F.when(points < 0, -points))).alias("penalty"),
-            *(earning(F.when(F.col("kind") == kind, points)).alias(f"{kind}_points") for kind in KINDS),
-        )
-    )
+    def earning(value: Callable[[Column], Column]) -> Column:
+        return sum_of(F.col("_parts"), lambda part: F.when(part["points"] > 0, value(part)).otherwise(0))
+
+    def points_of(kind: str) -> Column:
+        return earning(lambda part: F.when(part["kind"] == kind, part["points"]).otherwise(0))
+
+    shared = F.filter("_own", lambda own: F.array_contains("_features", own["feature_id"]))
+    pairs = lookup(lookup(impressions, others, "other_id", "left"), items, "item_id", "left")
     place = F.greatest("slot", F.lit(1))
-    return (
-        lookup(impressions, pairs, pair, "left")
-        .fillna({"is_unknown": 1, "score": 0, **dict.fromkeys(_PAIR_INPUTS, 0)})
-        .withColumns(
-            {
-                "is_same": F.zeroifnull((F.col("item_id") == F.col("other_id")).cast("int")),
-                "slot_place": place,
-                "slot_depth": F.log(place),
-                "slot_missing": F.isnull("slot").cast("int"),
-            }
-        )
+    described = pairs.withColumn("_parts", F.coalesce(F.transform(shared, as_part), F.array())).withColumns(
+        {
+            "is_unknown": (F.isnull("_own") | F.isnull("_features")).cast("int"),
+            "score": sum_of(F.col("_parts"), lambda part: part["points"]),
+            "shared": earning(lambda _: F.lit(1)),
+            "gap_sum": earning(lambda part: part["gap"]),
+            "best_points": F.greatest(F.array_max("_parts.points"), F.lit(0)),
+            "penalty": F.log1p(sum_of(F.col("_parts"), lambda part: F.greatest(-part["points"], F.lit(0)))),
+            **{f"{kind}_points": points_of(kind) for kind in KINDS},
+            "is_same": F.zeroifnull((F.col("item_id") == F.col("other_id")).cast("int")),
+            "slot_place": place,
+            "slot_depth": F.log(place),
+            "slot_missing": F.isnull("slot").cast("int"),
+        }
     )
+    return described.drop("_own", "_features", "_ranks", "_parts")
 
 
 @dataclass(frozen=True)
