@@ -49,17 +49,19 @@ def learn_segments(
     similarity = F.col("cosines")[F.col("segment")]
     would_move = F.array_max("cosines") > similarity + _TIE
     next_segment = F.when(would_move, _nearest()).otherwise(F.col("segment"))
+    verdict, moves = {"similarity": similarity, "next_segment": next_segment}, F.col("next_segment") != F.col("segment")
     for number in range(max_passes):
         assigned = _balanced(assigned, segments, seed + number)
         sums = sum_state.advance(_vector_sums(assigned))
-        fitted = fit_state.advance(assigned.join(_cosines(assigned, sums, segments), "set_id"))
-        moving = fitted.agg(F.sum(F.when(would_move, F.col("copies"))) / F.sum("copies")).first()[0] or 0
+        compared = assigned.join(_cosines(assigned, sums, segments), "set_id")
+        fitted = fit_state.advance(compared.withColumns(verdict).drop("cosines"))
+        moving = fitted.agg(F.sum(F.when(moves, F.col("copies"))) / F.sum("copies")).first()[0] or 0
         if moving <= tolerance:
             break
-        assigned = fitted.withColumn("segment", next_segment).drop("cosines")
+        assigned = fitted.withColumn("segment", F.col("next_segment")).drop(*verdict)
     else:
         raise RuntimeError(f"After {max_passes} passes, {moving:.1%} of the items are nearer to another center.")
-    members = lookup(item_sets(catalog), fitted.withColumn("similarity", similarity), "feature_set")
+    members = lookup(item_sets(catalog), fitted, "feature_set")
     sizes = fitted.groupBy("segment").agg(F.sum("copies").alias("divisor"))
     return Segmentation(members.select("item_id", "segment", "similarity"), _divided(sums, sizes))
 
