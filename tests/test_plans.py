@@ -45,6 +45,14 @@ def test_a_hot_key_is_spread_over_all_tasks_in_bounded_blocks(spark):
     assert max(largest for *_, largest in tasks) <= 2 * settings.tile_rows(session)
 
 
+def test_only_the_rows_of_large_keys_are_shuffled_into_strips(spark):
+    session = session_with(spark, "cohorts")
+    left, right = skewed_rows(session, 200, "a"), skewed_rows(session, 200, "b")
+    plan = final_plan(tiled_join(left, right, "key"))
+    assert "LeftOuter" not in plan
+    assert plan.count("LeftAnti") == 2
+
+
 def test_adaptive_execution_splits_a_skewed_lookup_of_grouped_details(spark):
     session = session_with(spark, "cohorts")
     session.conf.set("spark.sql.shuffle.partitions", "12")
