@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH, list_order
 from featurerec.matching.cohorts import HotSplit, split_hot
+from featurerec.matching.contenders import contending_matches
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.shortlist import CUT, shortlist
 from featurerec.plans.scratch import materialize
@@ -38,7 +39,12 @@ def top_matches(join: FeatureJoin, length: int = LIST_LENGTH, excluded: DataFram
         real_entries = excluded.withColumn(CUT, F.lit(False))
         return top_per_group_except(pairs, join.key, list_order(), length, real_entries)
 
-    return search(join, best, length + _SLACK)
+    def contenders(listable: FeatureJoin) -> DataFrame:
+        return listable.sums(contending_matches(listable, length, [join.scorer.terms["score"]]))
+
+    # Exclusions may take out any number of leaders, and a derived score need not follow one term.
+    can_trim = excluded is None and join.scorer.total is None
+    return search(join, best, length + _SLACK, contenders if can_trim else FeatureJoin.scores)
 
 
 def matches_reaching(join: FeatureJoin, threshold: int) -> DataFrame:
@@ -46,15 +52,21 @@ def matches_reaching(join: FeatureJoin, threshold: int) -> DataFrame:
     return search(join, lambda pairs: pairs.where(F.col("score") >= threshold))
 
 
-def search(join: FeatureJoin, keep: Callable[[DataFrame], DataFrame], depth: int = LIST_LENGTH + _SLACK) -> DataFrame:
+def search(
+    join: FeatureJoin,
+    keep: Callable[[DataFrame], DataFrame],
+    depth: int = LIST_LENGTH + _SLACK,
+    scores: Callable[[FeatureJoin], DataFrame] = FeatureJoin.scores,
+) -> DataFrame:
     """The same rows as ``keep(join.scores())``.
 
     ``keep`` must choose a leading stretch of each asker's list, such as the first ten entries or all
-    above a threshold, and must pass on every column.
+    above a threshold, and must pass on every column. ``scores`` lists the pairs of a join without hot features,
+    and may leave out those that ``keep`` would not choose.
     """
 
     def from_all_pairs(listable: FeatureJoin) -> DataFrame:
-        return keep(listable.scores().withColumn(CUT, F.lit(False)))
+        return keep(scores(listable).withColumn(CUT, F.lit(False)))
 
     settled, tried = [], 0
     while (split := split_hot(join, spare_pairs_per_posting=tried)) is not None:

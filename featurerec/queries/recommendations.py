@@ -8,6 +8,7 @@ from featurerec.matching.search import top_matches
 from featurerec.operators import scoring
 from featurerec.operators.catalog import postings_from_transactions
 from featurerec.operators.ranking import collect_recommendations
+from featurerec.plans.scratch import materialize
 from featurerec.queries.common import (
     POINTS,
     WITH_CATALOG,
@@ -185,7 +186,7 @@ def sample_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies per viewer, from the summed top tens of everything they liked."""
-    liked = viewers.liked_items(LIKES.load(spark, data_dir))
+    liked = materialize(viewers.liked_items(LIKES.load(spark, data_dir)))
     return viewers.combine_offers(liked, collect_recommendations(top_ten(spark, data_dir)), ["viewer_id"])
 
 

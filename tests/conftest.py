@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from featurerec.matching.join import FeatureJoin
 from featurerec.plans.scratch import CHECKPOINT_DIR, LoopState
+from featurerec.plans.tiles import unpack
 from featurerec.session import session_builder
 from featurerec.sources.files import Folder
 from tests import awkward
@@ -57,6 +59,19 @@ def stop_before_commit(monkeypatch):
     return doomed.add
 
 
+@pytest.fixture
+def shipped_shares(monkeypatch):
+    """For each feature join of the test, the share of its matches that travel to their askers."""
+    shares, gathered = [], FeatureJoin.gathered
+
+    def record_and_gather(join, blocks, fan_out):
+        shares.append(unpack(blocks).count() / sum(band.pairs for band in join.fan_out.bands))
+        return gathered(join, blocks, fan_out)
+
+    monkeypatch.setattr(FeatureJoin, "gathered", record_and_gather)
+    return shares
+
+
 @pytest.fixture
 def loop_plans(monkeypatch):
     """The physical plans of the states that iterations store during the test."""

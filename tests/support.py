@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -54,6 +55,16 @@ def catalog_of(spark, features_by_item):
     return table(spark, list(features_by_item.items()), CATALOG_SCHEMA)
 
 
+def crowded_catalog(size=300):
+    """Features of about sixty holders each, at all ranks. Some lists are so long that a shared feature costs points."""
+    chance, catalog = random.Random(7), {}
+    for item in range(size):
+        own = [1000 * (item + 1) + number for number in range(12)]
+        shared = chance.sample(range(6), 2 if item % 5 == 0 else 1)
+        catalog[item] = chance.sample([*shared, *own[:3]], len(shared) + 3) + ([*own[3:], 9] if item < 25 else [])
+    return catalog
+
+
 def rows(result):
     """The rows of a DataFrame as tuples, with structs as tuples too."""
     return [_plain(record) for record in result.toArrow().to_pylist()]
