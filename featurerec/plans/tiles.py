@@ -41,7 +41,7 @@ class FanOut:
     left: DataFrame
     counts: DataFrame
     bands: Sequence[Band]
-    _most_matches: dict[tuple[str, ...], int] = field(default_factory=dict)
+    _exceeded: dict[tuple[int, tuple[str, ...]], bool] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, on: str) -> "FanOut":
@@ -74,14 +74,26 @@ class FanOut:
     def exceeds(self, limit: int, *owner: str) -> bool:
         """Whether the left rows of some ``owner``, which differ in their keys, have over ``limit`` matches in all.
 
-        That takes a Spark job, unless the whole right side is within the limit.
+        That takes a count of the owners' rows, unless the whole right side is within the limit. The rows are only
+        joined to their keys' sizes if the owner of the most rows could be over the limit.
         """
         if sum(band.right_rows for band in self.bands) <= limit:
             return False
-        if owner not in self._most_matches:
-            totals = lookup(self.left, self.counts, self.counts.columns[0]).groupBy(*owner).sum("right_rows")
-            self._most_matches[owner] = totals.agg(F.max("sum(right_rows)")).first()[0] or 0
-        return self._most_matches[owner] > limit
+        if (limit, owner) not in self._exceeded:
+            most_rows = self.left.groupBy(*owner).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+            self._exceeded[limit, owner] = self._match_bound(most_rows) > limit and self._most_matches(owner) > limit
+        return self._exceeded[limit, owner]
+
+    def _match_bound(self, keys: int) -> int:
+        """No ``keys`` different keys have more right rows: all those above some size, and that size for each key."""
+        return min(
+            keys * size + sum(band.right_rows for band in self.bands if band.most_right_rows > size)
+            for size in {band.most_right_rows for band in self.bands}
+        )
+
+    def _most_matches(self, owner: Sequence[str]) -> int:
+        totals = lookup(self.left, self.counts, self.counts.columns[0]).groupBy(*owner).sum("right_rows")
+        return totals.agg(F.max("sum(right_rows)")).first()[0] or 0
 
     @property
     def left_rows(self) -> int:
