@@ -152,12 +152,18 @@ def _divided(vectors: DataFrame, divisors: DataFrame) -> DataFrame:
 
 
 def _cosines(sets: DataFrame, centers: DataFrame, segments: int) -> DataFrame:
-    """``set_id, cosines``: an array with the cosine to each segment's center."""
-    lengths = centers.groupBy("segment").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("divisor"))
-    coordinates = _coordinates(sets.select("set_id", "feature_set"))
-    products = lookup(coordinates, _divided(centers, lengths), "feature_id", "left")
-    cosines = ", ".join(f"sum(if(segment = {segment}, coordinate * weight, 0))" for segment in range(segments))
-    return products.groupBy("set_id").agg(F.expr(f"array({cosines})").alias("cosines"))
+    """``set_id, cosines``: an array with the cosine to each segment's center.
+
+    The sums are divided by both lengths only after the shuffle. Until then they take few values, and compress well.
+    """
+    lengths = dict(centers.groupBy("segment").agg(F.sqrt(F.sum(F.col("weight") ** 2))).collect())
+    divisors = F.lit([lengths.get(segment, 1.0) for segment in range(segments)])
+    entries = sets.select("set_id", F.size("feature_set").alias("size"), F.explode("feature_set").alias("feature_id"))
+    weights = lookup(entries, centers.select("segment", "feature_id", "weight"), "feature_id", "left")
+    sums = ", ".join(f"sum(if(segment = {segment}, weight, 0))" for segment in range(segments))
+    summed = weights.groupBy("set_id").agg(F.expr(f"array({sums})").alias("sums"), F.sqrt(F.max("size")).alias("norm"))
+    cosines = F.zip_with("sums", divisors, lambda total, divisor: total / divisor / F.col("norm"))
+    return summed.select("set_id", cosines.alias("cosines"))
 
 
 def _nearest() -> Column:
