@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featurerec.functions.lists import LIST_LENGTH, list_order
 from featurerec.functions.scoring import STANDARD, Scorer, Weights, plain_scorer, points_term
 from featurerec.matching.cohorts import divide_askers, split_hot
+from featurerec.matching.contenders import contending_matches
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.positions import best_positions
 from featurerec.matching.search import top_matches
@@ -104,7 +105,11 @@ def _top_lists_by_variant(postings: DataFrame, variants: Mapping[str | None, Wei
     """The top lists under each ``variant``. Pairs that can be listed are scored under all of them at once."""
     terms = {f"score_{number}": points_term(weights) for number, weights in enumerate(variants.values())}
     listable, hot = divide_askers(FeatureJoin.within(postings, Scorer(terms)))
-    scores = listable.scores().select("item_id", "other_id", F.posexplode(F.array(*terms)).alias("number", "score"))
+    # Among the pairs that share one given feature, only the sign of the gap's weight affects the order.
+    signs = sorted({(weights.gap > 0) - (weights.gap < 0) for weights in variants.values()})
+    orders = [points_term(Weights(gap=sign)) for sign in signs]
+    sums = listable.sums(contending_matches(listable, length, orders))
+    scores = sums.select("item_id", "other_id", F.posexplode(F.array(*terms)).alias("number", "score"))
     lists = top_per_group(scores, ["item_id", "number"], list_order(), length)
 
     def chosen_term(posting: Column, other_rank: Column) -> Column:
