@@ -33,12 +33,14 @@ def blend_with_co_likes(
 
     liked, scorer = materialize(liked_items(likes)), _blended_scorer(full_bonus)
     audiences = materialize(with_audience(catalog.select("item_id"), liked))
-    viewers = lookup(liked, audiences, "item_id").select("item_id", trait("viewer_id", True), "audience")
+    as_rank = F.col("audience").cast("int")
+    viewers = lookup(liked, audiences, "item_id").select("item_id", trait("viewer_id", True), as_rank)
     features = feature_postings(catalog).select("item_id", trait("feature_id", False), "feature_rank")
     traits = materialize(features.union(viewers))
 
-    # A blockbuster has too many viewers for all its matches to be summed in one task.
-    blockbusters = audiences.where(F.col("audience") > settings.tile_rows(catalog.sparkSession))
+    # A blockbuster has too many viewers for all its matches to be summed in one task. Once the blockbusters are
+    # stored, Spark sees how few they are, and sets them aside without shuffling the traits.
+    blockbusters = materialize(audiences.where(F.col("audience") > settings.tile_rows(catalog.sparkSession)))
     best = top_matches(FeatureJoin(lookup(traits, blockbusters, "item_id", "left_anti"), traits, scorer), length)
     if not blockbusters.isEmpty():
         spread_out = FeatureJoin(traits, traits, scorer, uneven_askers=True).restricted_to(blockbusters)
@@ -51,6 +53,9 @@ def _blended_scorer(full_bonus: int) -> Scorer:
     def is_viewer(posting: Column) -> Column:
         return posting["feature_id"]["is_viewer"]
 
+    def audience_sizes(posting: Column, other_size: Column) -> Column:
+        return F.when(is_viewer(posting), posting["feature_rank"].cast("long") + other_size).otherwise(0)
+
     def total() -> Column:
         # Every common viewer contributed the sum of both audience sizes.
         both = F.col("common_viewers")
@@ -60,6 +65,6 @@ def _blended_scorer(full_bonus: int) -> Scorer:
     terms = {
         "points": lambda posting, rank: F.when(is_viewer(posting), 0).otherwise(points_term()(posting, rank)),
         "common_viewers": lambda posting, _: is_viewer(posting).cast("int"),
-        "audience_sizes": lambda posting, size: F.when(is_viewer(posting), posting["feature_rank"] + size).otherwise(0),
+        "audience_sizes": audience_sizes,
     }
     return Scorer(terms, total=total)
