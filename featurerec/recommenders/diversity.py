@@ -9,6 +9,7 @@ from featurerec.functions.lists import list_order
 from featurerec.functions.numbers import sum_of
 from featurerec.functions.scoring import Scorer, points_term
 from featurerec.matching.cohorts import divide_askers
+from featurerec.matching.contenders import contending_matches
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.operators.catalog import feature_postings
@@ -54,8 +55,7 @@ def _pick_from_matches(join: FeatureJoin, length: int) -> DataFrame:
     shared = F.sort_array(F.collect_list(F.struct("feature_rank", points))).alias("shared")
     kind = F.struct("shared.feature_rank", F.when(F.size("shared") > 1, F.col("shared.points")))
     entries = (
-        join.matches()
-        .where(join.is_other())
+        contending_matches(join, length, [join.scorer.terms["score"]])
         .groupBy("item_id", "other_id")
         .agg(shared, F.sum(points).alias("score"))
         .withColumn("kind", kind)
@@ -64,10 +64,12 @@ def _pick_from_matches(join: FeatureJoin, length: int) -> DataFrame:
     lists = contenders.groupBy("item_id").agg(F.collect_list(F.struct("other_id", "score", "shared")).alias("entries"))
 
     def best(candidates: Column, covered: Column) -> Column:
+        def fresh_points(part: Column) -> Column:
+            return F.when(F.array_contains(covered, part["feature_rank"]), 0).otherwise(part["points"])
+
         def as_pick(entry: Column) -> Column:
-            fresh = F.filter(entry["shared"], lambda part: ~F.array_contains(covered, part["feature_rank"]))
             return F.struct(
-                (-sum_of(fresh, lambda part: part["points"])).alias("minus_fresh"),
+                (-sum_of(entry["shared"], fresh_points)).alias("minus_fresh"),
                 (-entry["score"]).alias("minus_score"),
                 entry["other_id"].alias("other_id"),
                 entry["shared"]["feature_rank"].alias("ranks"),
@@ -75,9 +77,14 @@ def _pick_from_matches(join: FeatureJoin, length: int) -> DataFrame:
 
         return F.slice(F.sort_array(F.transform(candidates, as_pick)), 1, 1)
 
+    def next_pick(so_far: Column) -> Column:
+        unpicked = F.filter("entries", lambda entry: ~F.array_contains(so_far["picked"], entry["other_id"]))
+        return best(unpicked, so_far["covered"])
+
     def take_turn(picks: Column, _turn: Column) -> Column:
-        unpicked = F.filter("entries", lambda entry: ~F.array_contains(picks["other_id"], entry["other_id"]))
-        return F.concat(picks, best(unpicked, F.flatten(picks["ranks"])))
+        # As the argument of a lambda, this is worked out once per turn instead of once per entry.
+        so_far = F.struct(picks["other_id"].alias("picked"), F.flatten(picks["ranks"]).alias("covered"))
+        return F.concat(picks, F.flatten(F.transform(F.array(so_far), next_pick)))
 
     first = best(F.col("entries"), F.array().cast("array<int>"))
     picks = F.aggregate(F.array_repeat(F.lit(0), length - 1), first, take_turn)
