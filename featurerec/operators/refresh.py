@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurerec.functions.lists import LIST_LENGTH, list_order
@@ -11,7 +11,7 @@ from featurerec.matching.join import FeatureJoin
 from featurerec.matching.search import top_matches
 from featurerec.operators.catalog import feature_postings
 from featurerec.plans.scratch import materialize
-from featurerec.plans.skew import lookup, top_per_group
+from featurerec.plans.skew import lookup
 
 _SCORES = ["item_id", "other_id", "score"]
 
@@ -46,25 +46,46 @@ def refresh_differences(
     reachable = materialize(stored.postings(asking.select("feature_id")))
     rebuilt = top_matches(FeatureJoin(asking, reachable), length)
 
-    newcomers = asking.join(changed, "item_id", "left_semi")
-    challengers = top_matches(FeatureJoin(reachable.join(stale, "item_id", "left_anti"), newcomers), length)
+    newcomers = materialize(asking.join(changed, "item_id", "left_semi"))
+    challenged = materialize(reachable.join(stale, "item_id", "left_anti"))
+    challengers = top_matches(FeatureJoin(challenged, newcomers), length)
 
     found = materialize(rebuilt.select(_SCORES).union(challengers.select(_SCORES)))
     old = stored.lists(stale.union(found.select("item_id")))
-    still_valid = old.join(stale, "item_id", "left_anti").select(_SCORES)
-    return list_differences(old, top_per_group(found.union(still_valid), ["item_id"], list_order(), length))
+    return list_differences(_reranked(old, found, stale, length))
 
 
-def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+def list_differences(entries: DataFrame) -> DataFrame:
     """The entries that enter, leave or move between two sets of lists.
 
-    The columns are ``item_id, other_id, old_score, old_position, new_score, new_position``. A side's
-    columns are null where it lacks the entry.
+    ``entries`` has ``item_id, other_id, score`` with an ``old_position``, a ``new_position`` or both. The
+    result has ``item_id, other_id, old_score, old_position, new_score, new_position``. A side's columns are
+    null where it lacks the entry.
     """
 
-    def side(lists: DataFrame, prefix: str) -> DataFrame:
-        return lists.select(*_SCORES, "position").toDF("item_id", "other_id", f"{prefix}_score", f"{prefix}_position")
+    def side(prefix: str) -> list[Column]:
+        position = F.col(f"{prefix}_position")
+        score = F.when(position.isNotNull(), F.col("score"))
+        return [F.max(score).alias(f"{prefix}_score"), F.max(position).alias(f"{prefix}_position")]
 
-    both = side(old, "old").join(side(new, "new"), ["item_id", "other_id"], "full")
+    both = entries.groupBy("item_id", "other_id").agg(*side("old"), *side("new"))
     same = F.equal_null("old_score", "new_score") & F.equal_null("old_position", "new_position")
     return both.where(~same)
+
+
+def _reranked(old: DataFrame, found: DataFrame, stale: DataFrame, length: int) -> DataFrame:
+    """The ``old`` and the newly ``found`` entries with their positions in the old and the new lists.
+
+    An item has at most ``length`` of each, and a row without an entry if it is ``stale``, which withdraws the old
+    ones. So one shuffle by item serves both ranking and comparing them.
+    """
+    entries = (
+        old.select(*_SCORES, F.col("position").alias("old_position"))
+        .unionByName(found, allowMissingColumns=True)
+        .unionByName(stale, allowMissingColumns=True)
+    )
+    of_item, is_entry = Window.partitionBy("item_id"), F.col("other_id").isNotNull()
+    competes = is_entry & (F.isnull("old_position") | F.bool_and(is_entry).over(of_item))
+    place = F.row_number().over(of_item.orderBy(F.desc("competes"), *list_order()))
+    placed = entries.withColumn("competes", competes).withColumn("place", place)
+    return placed.withColumn("new_position", F.when(F.col("competes") & (F.col("place") <= length), F.col("place")))
