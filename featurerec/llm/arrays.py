@@ -1,5 +1,6 @@
 """Texts and their words as flat NumPy arrays. ``bounds`` always means: part ``i`` is ``bounds[i]:bounds[i + 1]``."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,8 @@ import pyarrow.compute as pc
 import xxhash
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_CACHE_BITS = 21
+_KEYS_AT_ONCE = 1 << 14
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -39,6 +42,54 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
 
 
+def thinned(chunks: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Chunks of 64-bit keys without most of their repeats, and the place of each given key among those that stay.
+
+    A cache holds the latest key of each bucket. Any other key stays, so a collision only costs room.
+    """
+    kept, size, places, cache = np.empty(0, np.uint64), 0, [], np.zeros(1 << _CACHE_BITS, np.int32)
+    for keys in chunks:
+        earlier = kept[:size] if size else keys[:1]
+        kept, size = np.empty(len(earlier) + len(keys), np.uint64), len(earlier)
+        kept[:size] = earlier
+        places.append(np.empty(len(keys), np.int32))
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            part, found = keys[first : first + _KEYS_AT_ONCE], places[-1][first : first + _KEYS_AT_ONCE]
+            at = (part * _GOLDEN_RATIO >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+            missed = np.flatnonzero(kept.take(cache.take(at, out=found, mode="clip")) != part)
+            found[missed] = cache[at.take(missed)] = np.arange(size, size + len(missed), dtype=np.int32)
+            kept[size : size + len(missed)], size = part.take(missed), size + len(missed)
+    return kept[:size].copy(), places
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit ``keys`` in ascending order, and the place of each given key among them.
+
+    Sorting values is far faster than sorting indices, so each index takes the place of some middle bits of its key.
+    Keys that differ only in those, which hashes seldom do, are put in order afterwards.
+    """
+    bits = len(keys).bit_length()
+    low, order = np.uint64((16 << bits) - 1), np.arange(len(keys), dtype=np.uint64)
+    for first in range(0, len(keys), _KEYS_AT_ONCE):
+        part = keys[first : first + _KEYS_AT_ONCE]
+        order[first : first + _KEYS_AT_ONCE] |= part & ~low | (part & 15) << bits
+    order.sort()
+    order &= low >> 4
+    order = order.view(np.int64)
+    ordered = keys.take(order)
+    tangled = distinct(ordered[1:][ordered[1:] < ordered[:-1]] & ~low)
+    starts = np.searchsorted(ordered, tangled)
+    tied = ranges(starts, np.searchsorted(ordered, tangled | low, "right") - starts)
+    untied = tied[np.argsort(ordered[tied])]
+    order[tied], ordered[tied] = order[untied], ordered[untied]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    ordered, places = ordered.compress(new), np.empty(len(keys), np.int32)
+    new[:1] = False
+    places[order] = np.cumsum(new, dtype=np.int32)
+    return ordered, places
+
+
 def buckets(keys: np.ndarray, bits: int) -> np.ndarray:
     """Hash integers to ``2 ** bits`` buckets."""
     return (keys.astype(np.uint64, copy=False) * _GOLDEN_RATIO >> np.uint64(64 - bits)).astype(np.int32)

@@ -6,22 +6,27 @@ An adaptive probability map then refines the mixed prediction. Both go on learni
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from featurerec.llm.arrays import bounds_of
-from featurerec.llm.contexts import CONTEXTS, END, STEP, STEPS, Contexts, bit_votes, text_stream
+from featurerec.llm.contexts import CONTEXTS, STEP, STEPS, Contexts, bit_votes, text_stream
+from featurerec.llm.excerpts import Cells, ExcerptedTexts
 from featurerec.llm.fitting import sigmoid
 
-_LANES = 2048
+_LANES = 768
+# Lanes advance this many nibbles at a time.
+_STRIDE = 16
+# The mixer and the map take turns of this many strides, so that each finds its tables in the processor's cache.
+_TURN = 16
+_NIBBLES_AT_ONCE = 1 << 14
 # The gate is the place of a bit in its nibble, and the depth in the word in steps of two bytes.
 _DEPTHS = 5
 _LEARNING_RATE = 0.01
 _LEVELS = 2 * STEPS + 1
+_CORRECTIONS = (_LEARNING_RATE * STEP * sigmoid(np.arange(STEPS, -STEPS - 1, -1) * STEP)).astype(np.float32)
+_LEAST_CHANCE = sigmoid(-STEPS * STEP)
 _MAP_PRIOR = 50
 _MAP_RATE = 1 / 256
 # A bit's pattern is its gate and its votes, each rounded to a grade of this many steps.
@@ -73,89 +78,121 @@ class ContextMixer:
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and the length of its stream. No text influences another."""
-        stream = text_stream(texts)
-        bounds, bits = _text_bounds(stream), np.zeros(len(texts))
-        # Mapping lets go of one group's votes before those of the next are gathered.
-        for numbers, spent in map(self._text_bits, _lane_groups(self.contexts, self.votes, stream, bounds)):
-            bits[numbers] = spent
-        return bits, np.diff(bounds)
-
-    def _text_bits(self, lanes: "_Lanes") -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the lanes' texts, and the bits that each costs.
-
-        A lane's map holds the chance that the mixer is wrong, by the bit's place in its nibble and the log-odds' size.
-        """
-        odds, least = np.arange(-STEPS, STEPS + 1), sigmoid(-STEPS * STEP)
-        strengths, right = np.abs(odds), (odds > 0).astype(np.float32)
-        targets, rates = (1 - right).clip(*np.float32([least, 1 - least])), np.float32(_MAP_RATE) * (odds != 0)
-        spent = np.zeros((len(lanes.sizes), 4))
-        maps = np.tile(np.exp2(-self.costs[STEPS::-1]).astype(np.float32), spent.size)
-        firsts = np.arange(spent.size).reshape(spent.shape) * (STEPS + 1)
-        for levels in lanes.mix(lanes.copies_of(self.weights), _LEARNING_RATE):
-            places = firsts[: len(levels)] + strengths.take(levels)
-            wrong = maps.take(places)
-            spent[: len(levels)] -= np.log2(np.abs(right.take(levels) - wrong))
-            maps[places] = wrong + rates.take(levels) * (targets.take(levels) - wrong)
-        return lanes.segments, spent.sum(axis=1)
+        excerpted = ExcerptedTexts.of([text_stream(texts)])
+        cells = Cells.of(self.contexts, excerpted.excerpts())
+        rows = nibble_rows(cells, self.votes.take(self.contexts.places(cells.keys)))
+        return self.text_bits(rows, *excerpted.nibbles(self.contexts, cells.bounds)), excerpted.sizes()
+
+    def text_bits(self, rows: np.ndarray, nibbles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bits that each text costs. Its ``nibbles``, within ``bounds``, are numbers of :func:`nibble_rows`."""
+        sizes, bits = np.diff(bounds), np.zeros(len(bounds) - 1)
+        # Texts that are mixed side by side take as many steps as the longest, so those of like length go together.
+        for lanes in np.array_split(np.argsort(-sizes), max(round(len(sizes) / _LANES), 1)):
+            bits[lanes] = self._lane_bits(rows, nibbles, bounds[lanes], sizes[lanes])
+        return bits
+
+    def _lane_bits(self, rows: np.ndarray, nibbles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The bits of texts that are mixed side by side, longest first. Each lane has its own weights and map."""
+        weights = np.repeat(self.weights[:, None], len(sizes), axis=1)
+        maps = np.tile(np.exp2(-self.costs[STEPS::-1]).astype(np.float32), (len(sizes), 4, 1))
+        spent, firsts = np.zeros((len(sizes), 4)), np.arange(0, sizes.max(initial=0), _STRIDE)
+        strides = list(zip(firsts.tolist(), np.searchsorted(-sizes, -firsts).tolist(), strict=True))
+        steps = np.arange(_STRIDE)[:, None]
+        for turn in (strides[number : number + _TURN] for number in range(0, len(strides), _TURN)):
+            numbers = (nibbles.take(starts[:active] + (first + steps), mode="clip") for first, active in turn)
+            mixed = [_mix(rows.take(stride, axis=0), weights) for stride in numbers]
+            for (first, active), odds in zip(turn, mixed, strict=True):
+                chances = _refine(odds, maps)
+                # A lane runs on to the end of its last stride, which costs nothing.
+                if sizes[active - 1] < first + _STRIDE:
+                    whole = np.count_nonzero(sizes >= first + _STRIDE)
+                    chances[:, whole:][first + steps >= sizes[whole:active]] = 1
+                spent[:active] -= np.add.reduce(np.log2(chances, out=chances), dtype=np.float64)
+        return spent.sum(axis=1)
+
+
+def nibble_rows(cells: Cells, votes: np.ndarray) -> np.ndarray:
+    """A row for each nibble of some excerpts: the ``votes`` of its cell in each context, and then its gate."""
+    rows = np.empty((len(cells.depths), CONTEXTS + 1), np.uint32)
+    for first in range(0, len(rows), _NIBBLES_AT_ONCE):
+        part = slice(first, first + _NIBBLES_AT_ONCE)
+        for context, places in enumerate(cells.places):
+            rows[part, context] = votes.take(places[part])
+        rows[part, -1] = _gate(cells.depths[part])
+    return rows
 
 
 def count_patterns(contexts: Contexts, votes: np.ndarray, stream: np.ndarray) -> np.ndarray:
     """How many bits of ``stream`` have each pattern. The counts of separate streams add up to those of all."""
+    excerpted = ExcerptedTexts.of([stream])
+    cells = Cells.of(contexts, excerpted.excerpts())
+    return excerpt_patterns(cells, votes.take(contexts.places(cells.keys)), excerpted.occurrences())
+
+
+def excerpt_patterns(cells: Cells, votes: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    """How many bits have each pattern, in excerpts that occur so often and whose cells have these votes."""
     patterns, gates = np.zeros(PATTERNS, np.int64), np.arange(4 * _DEPTHS, dtype=np.int32).reshape(-1, 4)
     grades = (np.rint(np.arange(256, dtype=np.uint8).view(np.int8) / _GRADE) + _MIDDLE_GRADE).astype(np.uint8).tobytes()
-    for cells, depth in contexts.cells(stream, 0, len(stream)):
-        found = gates.take(_gate(depth), axis=0).ravel()
-        for touched in cells:
+    by_nibble = np.repeat(occurrences, np.diff(cells.bounds))
+    for first in range(0, len(by_nibble), _NIBBLES_AT_ONCE):
+        part = slice(first, first + _NIBBLES_AT_ONCE)
+        found = gates.take(_gate(cells.depths[part]), axis=0).ravel()
+        for places in cells.places:
             found *= _PATTERN_SHAPE[-1]
-            found += np.frombuffer(votes.take(touched).tobytes().translate(grades), np.uint8)
-        np.add.at(patterns, found, 1)
+            found += np.frombuffer(votes.take(places[part]).tobytes().translate(grades), np.uint8)
+        np.add.at(patterns, found, by_nibble[part].repeat(4))
     return patterns
 
 
-@dataclass(frozen=True)
-class _Lanes:
-    """Segments that are mixed side by side, longest first.
+def _mix(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log-odds of the bits of the nibbles ``rows[step, lane]``. The ``weights[context, lane, depth, bit]`` learn.
 
-    ``rows`` has a row per nibble, with the votes of each context and then the gate. The segment with the
-    number ``segments[lane]`` has ``sizes[lane]`` rows, from ``starts[lane]`` on.
+    Each bit of a nibble has its own weights, so updating after a nibble equals updating after each bit.
     """
-
-    rows: np.ndarray
-    segments: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    def copies_of(self, weights: np.ndarray) -> np.ndarray:
-        """Weights of its own for every lane, indexed by context, lane, depth and bit."""
-        return np.repeat(weights[:, None], len(self.sizes), axis=1)
-
-    def mix(self, weights: np.ndarray, rate: float) -> Iterator[np.ndarray]:
-        """For one nibble after another, the levels of its bits in the lanes that last. The ``weights`` learn.
-
-        Each bit of a nibble has its own weights, so updating after a nibble equals updating after each bit.
-        """
-        weights = weights.reshape(CONTEXTS, -1, 4)
-        # Seen as one wide number, a set of four weights is stored with a single move.
-        weight_sets = list(weights.view(np.complex128)[..., 0])
-        first_sets = np.arange(len(self.sizes)) * _DEPTHS
-        corrections = (rate * STEP * sigmoid(np.arange(STEPS, -STEPS - 1, -1) * STEP)).astype(np.float32)
-        lowest, middle, highest = np.float32([0, STEPS + 0.5, _LEVELS - 1])
-        for step, active in enumerate((len(self.sizes) - np.cumsum(np.bincount(self.sizes))[:-1]).tolist()):
-            columns = self.rows.take(self.starts[:active] + step, axis=0).T.copy()
-            inputs = columns[:-1, :, None].view(np.int8).astype(np.float32)
-            chosen = first_sets[:active] + columns[-1]
-            gated = weights.take(chosen, axis=1)
-            mixed = np.add.reduce(gated * inputs, initial=middle)
-            levels = mixed.clip(lowest, highest, out=mixed).astype(np.intp)
-            yield levels
-            inputs *= corrections.take(levels)
-            gated += inputs
-            for sets, learned in zip(weight_sets, gated.view(np.complex128)[..., 0], strict=True):
-                sets[chosen] = learned
-
-
-def _text_bounds(stream: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.flatnonzero(stream == END) + 1])
+    steps, lanes, _ = rows.shape
+    columns = np.ascontiguousarray(rows.transpose(0, 2, 1))
+    gates = columns[:, -1] + np.arange(0, lanes * _DEPTHS, _DEPTHS)
+    # Seen as one wide number, a set of four weights is moved at once.
+    sets, moved = weights.view(np.complex128).reshape(CONTEXTS, -1), np.empty((CONTEXTS, lanes), np.complex128)
+    gated, levels = moved.view(np.float32), np.empty((steps, 4 * lanes), np.uint8)
+    inputs, terms = np.empty_like(gated), np.empty_like(gated)
+    (mixed, *others), by_context = terms, list(zip(sets, moved, gated, inputs, strict=True))
+    lowest, middle, highest = np.float32([[0], [STEPS + 0.5], [_LEVELS - 1]]).repeat(4 * lanes, axis=1)
+    for votes, chosen, level in zip(columns[:, :-1].view(np.int8), gates, levels, strict=True):
+        inputs[...] = votes
+        sets.take(chosen, axis=1, out=moved, mode="clip")
+        np.multiply(gated, inputs, out=terms)
+        mixed += middle
+        for term in others:
+            mixed += term
+        level[...] = np.minimum(np.maximum(mixed, lowest, out=mixed), highest, out=mixed)
+        correction = _CORRECTIONS.take(level, out=mixed, mode="clip")
+        for all_sets, own_sets, own_weights, change in by_context:
+            change *= correction
+            own_weights += change
+            all_sets[chosen] = own_sets
+    return (levels - np.uint8(STEPS)).view(np.int8)
+
+
+def _refine(odds: np.ndarray, maps: np.ndarray) -> np.ndarray:
+    """The ``chances[step, lane, bit]`` of bits that the mixer gave these log-odds. The ``maps`` learn.
+
+    A lane's map holds the chance that the mixer is wrong, by the bit's place in its nibble and the log-odds' size.
+    """
+    entries, chosen = maps.ravel(), np.abs(odds).astype(np.intp)
+    chosen += np.arange(odds.shape[1]) * (STEPS + 1)
+    least, most, rate = np.float32([[_LEAST_CHANCE], [1 - _LEAST_CHANCE], [_MAP_RATE]]).repeat(odds.shape[1], axis=1)
+    signs, chances = np.sign(odds).astype(np.float32), np.empty(odds.shape, np.float32)
+    targets = signs * -0.5
+    targets += 0.5
+    np.minimum(np.maximum(targets, least, out=targets), most, out=targets)
+    for places, wrong, learned in zip(chosen, chances, targets, strict=True):
+        learned -= entries.take(places, out=wrong, mode="clip")
+        learned *= rate
+        learned += wrong
+        entries[places] = learned
+    chances -= np.maximum(signs, np.zeros_like(rate), out=signs)
+    return np.abs(chances, out=chances).reshape(len(odds), -1, 4)
 
 
 def _gate(depth: np.ndarray) -> np.ndarray:
@@ -172,20 +209,3 @@ def _best_weights(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
         step = np.linalg.solve(curvature, slope)
         weights = weights + step / max(1, np.abs(step).max() / _LONGEST_STEP)
     return weights
-
-
-def _lane_groups(contexts: Contexts, votes: np.ndarray, stream: np.ndarray, segments: np.ndarray) -> Iterator[_Lanes]:
-    count = len(segments) - 1
-    for first, last in pairwise(np.linspace(0, count, -(-count // _LANES) + 1).astype(int)):
-        start, stop = segments[first], segments[last]
-        lengths = np.frombuffer(stream[start:stop].tobytes().translate(contexts.lengths), np.uint8)
-        sizes = np.add.reduceat(lengths, segments[first:last] - start, dtype=np.int64)
-        bounds, done = bounds_of(sizes), 0
-        rows = np.empty((bounds[-1], CONTEXTS + 1), np.uint32)
-        for cells, depth in contexts.cells(stream, start, stop):
-            part, done = rows[done : done + len(depth)], done + len(depth)
-            for context in range(CONTEXTS):
-                part[:, context] = votes.take(cells[context])
-            part[:, -1] = _gate(depth)
-        order = np.argsort(-sizes, kind="stable")
-        yield _Lanes(rows, first + order, bounds[order], sizes[order])

@@ -1,57 +1,100 @@
 """The counts of all contexts of a corpus, as a table that is sharded by context and joined to the texts.
 
-Texts are dealt into *blocks*. A block sends each of its different cells, with its count in training, to the
+Texts or excerpts are dealt into *blocks*. A block sends each of its different cells, with its count in training, to the
 *shard* that owns the cell's context. The shard adds up the counts and answers with every cell's votes. Blocks and
 shards grow in number with the corpus, so no task holds the whole model, and even the most frequent cell
 travels only once per block.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from featurerec.llm.contexts import Contexts, bit_votes, text_stream
-from featurerec.llm.tasks import slices
+from featurerec.llm.arrays import bounds_of, numbered
+from featurerec.llm.contexts import bit_votes
 
 BLOCK_BYTES = 16 << 20
 
+_ASKED = "shard int, asker int, steps binary, counts binary"
 _ROW_BYTES = 64
-_SORTED_BYTES = 1 << 18
-_PENDING_CELLS = 1 << 19
-_SLOTS_AT_ONCE = 1 << 15
+_CLASSES_PER_DOUBLING = 4
+_CELLS_AT_ONCE = 1 << 15
+_LISTED_COUNTS = 64
 
 # Ascending keys of cells, and their counts.
-_Tally = tuple[np.ndarray, np.ndarray]
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with the number of their ``block``, which is below ``ways``."""
+
+    rows: DataFrame
+    ways: int
+    one_row_each: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+        """Deal rows so that each block has about ``block_bytes`` of a non-null column.
+
+        A block's texts are mixed side by side, for as many steps as the longest takes, so rows of like length go
+        together. Classes of lengths are laid end to end, and a row's hash gives its place in its class. So a block has
+        the same rows each time that it is read, and a large class spreads over many blocks.
+        """
+        size = F.octet_length(column).cast("bigint") + _ROW_BYTES
+        size_class = F.floor(F.log2(size) * _CLASSES_PER_DOUBLING).cast("int")
+        measured = dict(rows.groupBy(size_class).agg(F.sum(size)).collect())
+        totals = [measured.get(number, 0) for number in range(max(measured, default=0) + 1)]
+        ways = max(sum(totals) // block_bytes + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        edges = bounds_of(totals) / max(sum(totals), 1) * ways
+        start, width = (F.lit(values)[size_class] for values in (edges, np.diff(edges)))
+        place = start + width * F.shiftrightunsigned(F.xxhash64(*rows.columns), 32) / (1 << 32)
+        # The longest rows take the most time, so their blocks come first.
+        return cls(rows.withColumn("block", F.greatest(ways - 1 - place.cast("int"), F.lit(0))), ways)
+
+    def groups(self) -> GroupedData:
+        """The blocks, each in a task of its own."""
+        return self.rows.repartitionById(self.ways, "block").groupBy("block")
+
+    def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each block. Blocks of one row need no shuffle."""
+
+        def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from work(pa.table(batch.slice(row, 1))).to_batches()
+
+        return self.rows.mapInArrow(by_row, schema) if self.one_row_each else self.groups().applyInArrow(work, schema)
 
 
 def map_with_votes(
-    texts: DataFrame,
-    contexts: Contexts,
-    work: Callable[[pa.Table, Contexts, np.ndarray], pa.Table],
+    blocks: Blocks,
+    tally: Callable[[pa.Table], Tally],
+    work: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
-    block_bytes: int = BLOCK_BYTES,
     left_out: int = 0,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows that ``work`` makes of each block of ``texts``, given slots for its contexts and its cells' votes.
+    """The rows that ``work`` makes of each block, given the votes of the cells that ``tally`` finds in it.
 
-    ``texts`` has non-null columns ``text`` and ``held_out``. The votes come from all rows that are not held out,
-    less ``left_out`` occurrences of the cell that they are for.
+    The votes come from the counts of all blocks, less ``left_out`` occurrences of the cell that they are for.
+    If ``work`` needs only some ``columns``, the others are not shuffled for it.
     """
-    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
-    ways = max(size // block_bytes + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ways = blocks.ways
 
     def ask(block: pa.Table) -> pa.Table:
-        keys, counts = _add_up(_tallies(contexts, block))
-        shards, starts = np.unique((keys >> 32) * np.uint64(ways) >> 32, return_index=True)
+        keys, counts = tally(block)
+        owners = (keys >> 32) * np.uint64(ways) >> 32
+        starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
         parts = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
         return pa.table(
             {
-                "shard": shards.astype(np.int32),
+                "shard": owners[starts].astype(np.int32),
                 "asker": pa.repeat(block["block"][0], len(parts)),
                 "steps": [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
                 "counts": [_pack(counts[part]) for part in parts],
@@ -59,84 +102,59 @@ def map_with_votes(
         )
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return work(block, *_block_votes(contexts, block, answers))
+        # Shards own ascending ranges of keys, so their answers follow the block's own keys.
+        return work(block, np.concatenate([_unpack(part, np.uint32) for part in answers.sort_by("shard")["votes"]]))
 
-    # A row's block depends on that row alone, so a block has the same cells each time that it is read.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(ways)).cast("int"))
-    blocks = dealt.repartitionById(ways, "block").groupBy("block")
-    asked = blocks.applyInArrow(ask, "shard int, asker int, steps binary, counts binary")
-    shards = asked.repartitionById(ways, "shard").groupBy("shard")
+    shards = blocks.map(ask, _ASKED).repartitionById(ways, "shard").groupBy("shard")
     answered = shards.applyInArrow(lambda shard: _answer(shard, left_out), "shard int, asker int, votes binary")
-    return blocks.cogroup(answered.repartitionById(ways, "asker").groupBy("asker")).applyInArrow(apply, schema)
-
-
-def _tallies(contexts: Contexts, block: pa.Table) -> Iterator[_Tally]:
-    """The cells of one stretch of text after another. Those of held-out texts count nothing."""
-    for weight, chosen in ((0, block["held_out"]), (1, pc.invert(block["held_out"]))):
-        for texts in slices(block["text"].filter(chosen).combine_chunks()):
-            stream = text_stream(texts)
-            for start in range(0, len(stream), _SORTED_BYTES):
-                parts = contexts.keys(stream, start, min(start + _SORTED_BYTES, len(stream)))
-                keys, counts = np.unique(np.concatenate([one for keys, _ in parts for one in keys]), return_counts=True)
-                yield keys, counts * weight
-
+    needed = blocks if columns is None else replace(blocks, rows=blocks.rows.select("block", *columns))
+    return needed.groups().cogroup(answered.repartitionById(ways, "asker").groupBy("asker")).applyInArrow(apply, schema)
 
-def _add_up(tallies: Iterable[_Tally]) -> _Tally:
-    def merged(parts: list[_Tally]) -> _Tally:
-        keys, counts = map(np.concatenate, zip(*parts, strict=True))
-        parts.clear()
-        counts = counts[np.argsort(keys, kind="stable")]
-        keys.sort(kind="stable")
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        return keys[starts], np.add.reduceat(counts, starts)
 
-    parts, pending = [], 0
-    for tally in tallies:
-        if pending > _PENDING_CELLS:
-            parts, pending = [merged(parts)], 0
-        parts.append(tally)
-        pending += len(tally[0])
-    return merged(parts)
+def _votes(keys: np.ndarray, counts: np.ndarray, left_out: int) -> np.ndarray:
+    """The :func:`bit_votes` of cells with ascending keys.
 
-
-def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts of ascending keys, and each key's cell in a table that has a slot for each of those."""
-    contexts = keys >> 4
-    first = np.append(True, contexts[1:] != contexts[:-1])
-    return contexts[first], (np.cumsum(first) - 1) << 4 | (keys & 15).view(np.int64)
+    Most cells are alone in their context and have a small count. Their votes are worked out once, in a list.
+    """
+    listed = bit_votes(np.arange(_LISTED_COUNTS)[:, None, None] * np.eye(16), left_out).diagonal(0, 1, 2).ravel()
+    cuts, found = np.searchsorted(keys, keys[_CELLS_AT_ONCE::_CELLS_AT_ONCE] & ~np.uint64(15)), []
+    for part, seen in zip(np.split(keys, cuts), np.split(counts, cuts), strict=True):
+        nibbles, edges = (part & 15).view(np.int64), np.concatenate([[True], (part[1:] ^ part[:-1]) > 15, [True]])
+        votes = listed.take(seen << 4 | nibbles, mode="clip")
+        others = np.flatnonzero(~(edges[:-1] & edges[1:]) | (seen >= _LISTED_COUNTS))
+        cells = (np.cumsum(edges[others]) - 1) << 4 | nibbles[others]
+        table = np.zeros((cells.max(initial=0) | 15) + 1, np.float32)
+        table[cells] = seen[others]
+        votes[others] = bit_votes(table, left_out)[cells]
+        found.append(votes)
+    return np.concatenate(found)
 
 
 def _answer(shard: pa.Table, left_out: int) -> pa.Table:
     """For each block, the votes of the cells that it sent, in their order."""
     asked = [np.cumsum(_unpack(steps, np.uint64)) for steps in shard["steps"]]
-    keys, counts = _add_up(zip(asked, (_unpack(counts, np.int64) for counts in shard["counts"]), strict=True))
-    cells, votes = _number(keys)[1], np.empty(len(keys), np.uint32)
-    for first in range(0, cells[-1] + 1, 16 * _SLOTS_AT_ONCE):
-        part = slice(*np.searchsorted(cells, [first, first + 16 * _SLOTS_AT_ONCE]))
-        places = cells[part] - first
-        table = np.zeros((places[-1] | 15) + 1, np.float32)
-        table[places] = counts[part]
-        votes[part] = bit_votes(table, left_out)[places]
-    packed = [_pack(votes[np.searchsorted(keys, wanted)]) for wanted in asked]
+    bounds = bounds_of(list(map(len, asked)))
+    asked = np.concatenate(asked)
+    keys, found = numbered(asked)
+    asked, counts = np.split(found, bounds[1:-1]), np.zeros(len(keys), np.int64)
+    for wanted, packed in zip(asked, shard["counts"], strict=True):
+        np.add.at(counts, wanted, _unpack(packed, np.int64))
+    votes = _votes(keys, counts, left_out)
+    packed = [_pack(votes[wanted]) for wanted in asked]
     return pa.table({"shard": shard["shard"], "asker": shard["asker"], "votes": packed})
 
 
-def _block_votes(contexts: Contexts, block: pa.Table, answers: pa.Table) -> tuple[Contexts, np.ndarray]:
-    """Shards own ascending ranges of keys, so their answers follow the block's own keys."""
-    slots, cells = _number(_add_up(_tallies(contexts, block))[0])
-    contexts = contexts.with_slots(slots)
-    votes = contexts.new_counts(np.uint32)
-    votes[cells] = np.concatenate([_unpack(part, np.uint32) for part in answers.sort_by("shard")["votes"]])
-    return contexts, votes
-
-
 def _pack(values: np.ndarray) -> bytes:
-    """Integers, compressed with their bytes of equal rank side by side."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    """Integers from 0 up, compressed with their bytes of equal rank side by side. Unused ranks are left out."""
+    ranks = (int(values.max()).bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(len(values), -1).T[:ranks].flatten()
+    return bytes([ranks]) + len(values).to_bytes(7) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: pa.BinaryScalar, dtype: type) -> np.ndarray:
     data = packed.as_py()
-    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+    ranks, values = data[0], np.zeros(int.from_bytes(data[1:8]), dtype)
+    planes = np.frombuffer(pa.decompress(data[8:], ranks * len(values), "zstd", asbytes=True), np.uint8)
+    for rank, plane in enumerate(planes.reshape(ranks, len(values))):
+        values.view(np.uint8)[rank :: values.itemsize] = plane
+    return values

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from featurerec.llm.arrays import KeyIndex, distinct, string_bytes
+from featurerec.llm.arrays import KeyIndex, byte_windows, distinct, string_bytes
 
 # The contexts are the last few bytes, for each of these numbers, and the current word so far.
 ORDERS = (3, 5)
@@ -25,7 +25,7 @@ _FOLD = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _HISTORY = 32
-_SECTION = 1 << 13
+_SECTION = 1 << 14
 _COUNT_PRIOR = np.float32(0.3)
 
 
@@ -89,21 +89,38 @@ class Contexts:
     def cells(self, stream: np.ndarray, start: int, stop: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
         """Like :meth:`keys`, with the places of the cells in a table."""
         for keys, depth in self.keys(stream, start, stop):
-            yield [self.slots.find(key >> 4) << 4 | (key & 15).view(np.int64) for key in keys], depth
+            yield list(map(self.places, keys)), depth
 
-    def keys(self, stream: np.ndarray, start: int, stop: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        """The key of each nibble in each context, and its depth in its word, in parts that fit a processor's cache."""
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where a table has the cells with these keys."""
+        return self.slots.find(keys >> 4) << 4 | (keys & 15).view(np.int64)
+
+    def nibble_counts(self, stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How many nibbles spell each part of ``stream``. No part may be empty."""
+        lengths = np.frombuffer(stream.tobytes().translate(self.lengths), np.uint8)
+        return np.add.reduceat(lengths, bounds[:-1], dtype=np.uint32).astype(np.int64)
+
+    def keys(
+        self, stream: np.ndarray, start: int, stop: int, wanted: np.ndarray | None = None
+    ) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """The key of each nibble in each context, and its depth in its word, in parts that fit a processor's cache.
+
+        If ``wanted`` marks some bytes of the stream, the others serve only as their contexts.
+        """
         powers = np.cumprod(np.full((_HISTORY + _SECTION, 2), [_MULTIPLIER, _INVERSE]), axis=0).T.copy()
+        present = (np.arange(4) < self.lengths[:, None]).view(np.uint32)
+        spelled = self.spelling.astype(np.uint64)
+        offsets = (spelled >> 4) * np.uint64(0xC2B2AE3D27D4EB4F) << 4 | spelled & 15
         for first in range(start, stop, _SECTION):
             last = min(first + _SECTION, stop)
-            section = np.full(_HISTORY + last - first, END, np.uint64)
+            section = np.full(_HISTORY + last - first, END, np.uint8)
             section[max(_HISTORY - first, 0) :] = stream[max(first - _HISTORY, 0) : last]
-            hashes, depth = _context_hashes(section, powers)
-            current = stream[first:last].astype(np.intp)
-            used = np.flatnonzero((np.arange(4) < self.lengths[:, None]).view(np.uint32).take(current).view(bool))
+            chosen = np.arange(last - first) if wanted is None else np.flatnonzero(wanted[first:last])
+            hashes, depth = _context_hashes(section, chosen + (_HISTORY - 1), powers)
+            current = stream[first:last].take(chosen).astype(np.intp)
+            used = np.flatnonzero(present.take(current).view(bool))
             owner = used >> 2
-            spelled = self.spelling.take(current.take(owner) << 2 | used & 3).astype(np.uint64)
-            within = (spelled >> 4) * np.uint64(0xC2B2AE3D27D4EB4F) << 4 | spelled & 15
+            within = offsets.take(current.take(owner) << 2 | used & 3)
             yield [(hashed & ~np.uint64(15)).take(owner) + within for hashed in hashes], depth.take(owner)
 
 
@@ -132,21 +149,20 @@ def _odds(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
     return np.rint(np.log((np.maximum(hits, 0) + _COUNT_PRIOR) / (misses + _COUNT_PRIOR)) / STEP).clip(-STEPS, STEPS)
 
 
-def _context_hashes(section: np.ndarray, powers: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The hash of each context before every byte that follows the history, and how many bytes its word has so far."""
-    before = section[:-1]
-    ends, values = np.flatnonzero(before == END), before + 1
-    hashes, hashed = [], np.zeros(len(before), np.uint64)
-    for order in range(1, max(ORDERS) + 1):
-        hashed = (np.roll(hashed, 1) + values) * _MULTIPLIER
-        hashed[ends] = 0
-        if order in ORDERS:
-            hashes.append(hashed)
+def _context_hashes(section: np.ndarray, after: np.ndarray, powers: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The hash of each context ``after`` some places in a section, and how many bytes the word there has so far."""
+    recent, ends = byte_windows(section), np.flatnonzero(section == END)
+    # No context reaches past the end of the text before.
+    for size in range(max(ORDERS) if len(ends) else 0):
+        recent[ends[ends + size < len(section)] + size] &= np.uint64((256 << 8 * size) - 1)
+    recent = recent.take(after) << 8
+    hashes = [(recent & np.uint64((256 << 8 * order) - 1)) * _MULTIPLIER for order in ORDERS]
 
     # A word's hash is a polynomial of its bytes: a difference of two running sums, scaled back to the word's start.
-    rising, falling = powers[:, : len(before)]
-    sums, places = np.cumsum(values * rising), np.arange(len(before))
-    depth = np.minimum(places - np.maximum.accumulate(places * ((before == SPACE) | (before == END))), _HISTORY - 2)
-    hashes.append((sums - sums.take(places - depth)) * falling.take(places - depth))
+    rising, falling = powers[:, : len(section)]
+    sums, places = np.cumsum((section + np.uint64(1)) * rising), np.arange(len(section), dtype=np.int32)
+    gaps = np.maximum.accumulate(places * ((section == SPACE) | (section == END)))
+    starts = np.maximum(gaps.take(after), after - (_HISTORY - 2))
+    hashes.append((sums.take(after) - sums.take(starts)) * falling.take(starts))
     # All kinds of context share one table, so their hashes are set apart.
-    return [hashed[_HISTORY - 1 :] + np.uint64(kind << 4) for kind, hashed in enumerate(hashes)], depth[_HISTORY - 1 :]
+    return [hashed + np.uint64(kind << 4) for kind, hashed in enumerate(hashes)], after - starts

@@ -23,7 +23,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop]
-    # Workers outlive their tasks, and Arrow's and the C library's allocators would each hold on to their peak.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and the C library's allocators would each hold on to their peak."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

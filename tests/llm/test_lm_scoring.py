@@ -11,8 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurerec.llm import context_mixing
+from featurerec.llm.arrays import numbered, thinned
 from featurerec.llm.columns import id_fold
+from featurerec.llm.context_table import Blocks
 from featurerec.llm.contexts import STEP, STEPS, Contexts, bit_votes, text_stream
+from featurerec.llm.excerpts import Cells, ExcerptedTexts
 from featurerec.llm.lm_scoring import context_counts, fit_mixer, language_model_scores
 from featurerec.llm.queries import document_likelihoods
 from tests.llm.corpus import Author, documents, odd_documents
@@ -155,3 +158,49 @@ def test_a_score_reflects_its_own_text_only(mixer):
     (alone, backwards), _ = mixer.code_lengths(pa.array([text, text[::-1]]))
     assert mixer.code_lengths(pa.array(["x" * 40_000, "", text, "after"]))[0][2] == alone
     assert alone < 0.5 * backwards
+
+
+def test_words_that_recur_are_not_hashed_again(mixer, monkeypatch):
+    hashed, keys = [], Contexts.keys
+
+    def record_and_hash(*arguments):
+        for found, depths in keys(*arguments):
+            hashed.append(len(depths))
+            yield found, depths
+
+    monkeypatch.setattr(Contexts, "keys", record_and_hash)
+    author = Author(29)
+    words = author.prose(40).split()
+    _, sizes = mixer.code_lengths(pa.array([" ".join(author.random.choices(words, k=300)) for _ in range(100)]))
+    assert 0 < sum(hashed) < sizes.sum() / 5
+
+
+def test_excerpts_give_every_nibble_the_cells_that_it_has_in_its_text(mixer):
+    # Made up for the test: words of every length, zero bytes, and texts shorter than a context.
+    odd = ["", "a", "", "\0", "b\0\0\0\0\0c", "漢字" * 20, " ".join("abc"[n % 3] * n for n in range(40)), "a b c d e"]
+    streams = [text_stream(pa.array(texts, pa.string())) for texts in (odd, [], [Author(30).prose(8000), *odd])]
+    texts, stream = ExcerptedTexts.of(streams), np.concatenate(streams)
+    cells = Cells.of(mixer.contexts, texts.excerpts())
+    nibbles, _ = texts.nibbles(mixer.contexts, cells.bounds)
+    keys, depths = map(np.hstack, zip(*mixer.contexts.keys(stream, 0, len(stream)), strict=True))
+    assert np.array_equal([cells.keys[places[nibbles]] for places in cells.places], keys)
+    assert np.array_equal(cells.depths[nibbles], depths)
+    assert np.array_equal(cells.counts(texts.occurrences()), np.unique(keys, return_counts=True)[1])
+
+
+@pytest.mark.parametrize("limit", [3, 1 << 20, 1 << 64])
+def test_numbering_and_thinning_lose_no_key(limit):
+    keys = np.tile(np.random.default_rng(31).integers(limit, size=30_000, dtype=np.uint64), 3)
+    assert all(map(np.array_equal, numbered(keys), np.unique(keys, return_inverse=True)))
+    kept, places = thinned(np.split(keys, [0, 50_000]))
+    assert np.array_equal(kept[np.concatenate(places)], keys)
+    assert len(kept) < len(keys) / 2
+
+
+def test_blocks_are_even_and_hold_texts_of_like_length(spark):
+    texts = documents(spark, [(n, "x" * (50 if n % 10 else 1000)) for n in range(9000)])
+    blocks = Blocks.of(texts, "text", 200_000)
+    found = rows(blocks.rows.groupBy("block").agg(F.sum(F.length("text")), F.count_distinct("text")))
+    assert sorted(block for block, _, _ in found) == list(range(blocks.ways))
+    assert max(size for _, size, _ in found) < 240_000
+    assert sum(lengths > 1 for _, _, lengths in found) <= 1
