@@ -5,24 +5,27 @@ asker's best few under each feature can be listed. Pairs that may share more are
 *signatures*, small Bloom filters of an owner's other features, which can err only by keeping too much.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import reduce
-from operator import and_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurerec.functions.lists import order_key
 from featurerec.functions.scoring import Term
 from featurerec.matching.join import FeatureJoin
+from featurerec.plans.scratch import materialize
 from featurerec.plans.tiles import BLOCK, deal_to_tiles, unpack
 
+_HOLDER = ["other_id", "other_rank"]
 _SIGNATURE = [f"_signature_{number}" for number in range(3)]
 # Giving a posting its signature costs about as much as listing this many matches.
 _MATCHES_PER_SIGNATURE = 3
 # If all pairs share several features, nothing is trimmed. A task then gets at most this many times its usual rows.
 _MOST_OVERLOAD = 4
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def contending_matches(join: FeatureJoin, length: int, orders: Sequence[Term]) -> DataFrame:
@@ -43,32 +46,85 @@ def contending_matches(join: FeatureJoin, length: int, orders: Sequence[Term]) -
 
 
 def _trimmed_blocks(join: FeatureJoin, length: int, orders: Sequence[Term]) -> DataFrame:
-    """Each asking posting with a block of its feature's leaders, and one for each later holder that may share more."""
+    """Each asking posting with a block of its feature's leaders and of the holders that may share more."""
     # Hashes differ between types, so both sides hash a feature as the type in which they are compared.
     common_type = join.asking.select("feature_id").union(join.offered.select("feature_id")).schema[0].dataType
     feature = F.col("feature_id").cast(common_type)
-    sides = _signed(join.asking, join.key, feature), _signed(join.offered, ["item_id"], feature)
+
+    def signed(postings: DataFrame, owner: Sequence[str]) -> DataFrame:
+        rows = _signed(postings, owner, feature)
+        # Cutting large features into tiles reads each side twice.
+        return materialize(rows) if join.fan_out.needs_tiles else rows
+
+    held = signed(join.offered, ["item_id"])
+    sides = held if join.asking is join.offered and join.key == ["item_id"] else signed(join.asking, join.key), held
     asking, offered, tile = deal_to_tiles(*sides, "feature_id", join.fan_out, join.tile_partitions(join.fan_out))
     as_holder = F.struct(F.col("item_id").alias("other_id"), F.col("feature_rank").alias("other_rank"), *_SIGNATURE)
-    holders = offered.groupBy(*tile).agg(F.collect_list(as_holder).alias("_all"))
+    holders = offered.groupBy(*tile).agg(F.sort_array(F.collect_list(as_holder)).alias("_all"))
     # Askers with equal postings put a feature's holders in the same order, so they share one sort.
     alike = asking.groupBy(*dict.fromkeys([*tile, *join.posting_columns]))
     questions = alike.agg(F.collect_list(F.struct(*join.key, *_SIGNATURE)).alias("_askers"))
-    rankings = {f"_ranking_{number}": _ranking(join, order, length) for number, order in enumerate(orders)}
-    ranked = questions.join(holders.hint("merge"), tile).withColumns(rankings)
-    met = ranked.select(*join.posting_columns, *rankings, F.inline("_askers"))
 
-    def is_other(holder: Column) -> Column:
-        return join.is_other(holder["other_id"])
+    def values_by(order: Term) -> Column:
+        values = F.transform("_all.other_rank", lambda rank: order(F.struct(*join.posting_columns), rank).cast("long"))
+        # If there is room for all holders, any order will do.
+        return F.when(F.size("_all") > length, values).otherwise(F.array_repeat(F.lit(0).cast("long"), F.size("_all")))
+
+    values = {f"_values_{number}": values_by(order) for number, order in enumerate(orders)}
+    met = questions.join(holders.hint("merge"), tile).withColumns(values).drop(*tile[1:])
+    block = F.struct(*(F.col("_all")[name].alias(name) for name in _HOLDER)).alias(BLOCK)
+    shape = met.select("*", F.inline("_askers")).select(*join.key, *join.posting_columns, block).schema.toNullable()
+    return met.mapInArrow(_trimmer(join.key, join.posting_columns, list(values), length), shape)
 
-    def leaders(ranking: str) -> Column:
-        head = F.slice(ranking, 1, F.size("_close") + length + 1)
-        return F.slice(F.filter(head, lambda holder: ~_may_share_more(holder) & is_other(holder)), 1, length)
 
-    close = F.filter(next(iter(rankings)), lambda holder: _may_share_more(holder) & is_other(holder))
-    kept = F.concat("_close", reduce(F.array_union, map(leaders, rankings)))
-    block = F.struct(*(F.col("_kept")[name].alias(name) for name in ("other_id", "other_rank"))).alias(BLOCK)
-    return met.withColumn("_close", close).withColumn("_kept", kept).select(*join.asking.columns, block)
+def _trimmer(key: list[str], posting_columns: list[str], values: list[str], length: int) -> Callable:
+    """Turns rows of ``_askers`` and ``_all`` holders by id, who have ``values`` in each order, into a block per asker.
+
+    Every pair is looked at, which is many times faster in flat arrays than in Spark's interpreted array functions.
+    """
+
+    # Nested functions travel to the executors by value, so those need not have the library installed.
+    def signatures(owners: pa.StructArray) -> tuple[np.ndarray, list[np.ndarray]]:
+        missing = owners.field(_SIGNATURE[0]).is_null().to_numpy(zero_copy_only=False)
+        return missing, [owners.field(word).fill_null(0).to_numpy() for word in _SIGNATURE]
+
+    def blocks(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        askers, holders = rows["_askers"].flatten(), rows["_all"].flatten()
+        (asker_unsigned, asker_words), (holder_unsigned, holder_words) = signatures(askers), signatures(holders)
+        asker_rows, holder_rows = (rows[name].value_parent_indices().to_numpy() for name in ("_askers", "_all"))
+        bounds = np.append(0, np.cumsum(rows["_all"].value_lengths().to_numpy()))
+        worths = (rows[name].flatten().fill_null(np.iinfo(np.int64).min).to_numpy() for name in values)
+        rankings, all_sizes = [np.lexsort((~worth, holder_rows)) for worth in worths], np.diff(bounds)[asker_rows]
+        cuts = np.flatnonzero(np.diff(np.cumsum(all_sizes) // _PAIRS_AT_ONCE)) + 1
+        for some in np.split(np.arange(len(askers)), cuts):
+            sizes = all_sizes[some]
+            firsts = np.cumsum(sizes) - sizes
+            shift = (firsts - bounds[asker_rows[some]]).repeat(sizes)
+            asker, holder = some.repeat(sizes), np.arange(len(shift)) - shift
+            close, is_other = np.ones((2, len(holder)), bool)
+            for own, theirs in zip(asker_words, holder_words, strict=True):
+                close &= (own.take(asker) & theirs.take(holder)) != 0
+            close |= asker_unsigned.take(asker) | holder_unsigned.take(holder)
+            if "item_id" in key:
+                differs = pc.not_equal(askers.field("item_id").take(asker), holders.field("other_id").take(holder))
+                is_other = differs.fill_null(False).to_numpy(zero_copy_only=False)
+            kept, single = is_other & close, is_other & ~close
+            for ranking in rankings:
+                ranked = ranking.take(holder) + shift
+                competing = single.take(ranked)
+                place = np.cumsum(competing)
+                place -= (place[firsts] - competing[firsts]).repeat(sizes)
+                kept[ranked[competing & (place <= length)]] = True
+            kept = np.flatnonzero(kept)
+            offsets = np.append(np.searchsorted(kept, firsts), len(kept)).astype(np.int32)
+            block = [pa.ListArray.from_arrays(offsets, holders.field(name).take(holder[kept])) for name in _HOLDER]
+            yield pa.record_batch(
+                {name: askers.field(name).take(some) for name in key}
+                | {name: rows[name].take(asker_rows[some]) for name in posting_columns}
+                | {BLOCK: pa.StructArray.from_arrays(block, _HOLDER)}
+            )
+
+    return lambda batches: (part for batch in filter(len, batches) for part in blocks(batch))
 
 
 def _signed(postings: DataFrame, owner: Sequence[str], feature: Column) -> DataFrame:
@@ -87,18 +143,3 @@ def _signed(postings: DataFrame, owner: Sequence[str], feature: Column) -> DataF
         return F.when(F.bit_count(every) == F.count("*").over(owned), every.bitwiseXOR(own)).otherwise(every)
 
     return postings.withColumns({name: F.when(is_single, word(seed)) for seed, name in enumerate(_SIGNATURE)})
-
-
-def _may_share_more(holder: Column) -> Column:
-    overlaps = reduce(and_, (holder[word].bitwiseAND(F.col(word)) != 0 for word in _SIGNATURE))
-    return F.coalesce(overlaps, F.lit(True))
-
-
-def _ranking(join: FeatureJoin, order: Term, length: int) -> Column:
-    """A feature's holders in the given order. If there is room for them all, any order will do."""
-
-    def keyed(holder: Column) -> Column:
-        value = order(F.struct(*join.posting_columns), holder["other_rank"])
-        return order_key(holder["other_id"], value, holder.alias("holder"))
-
-    return F.when(F.size("_all") > length, F.sort_array(F.transform("_all", keyed))["holder"]).otherwise(F.col("_all"))

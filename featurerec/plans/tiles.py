@@ -105,6 +105,12 @@ class FanOut:
         """The greatest number of right rows under one key."""
         return max((band.most_right_rows for band in self.bands), default=0)
 
+    @property
+    def needs_tiles(self) -> bool:
+        """Whether some key has more rows on either side than fit one tile."""
+        tile_rows = settings.tile_rows(self.left.sparkSession)
+        return any(max(band.most_left_rows, band.most_right_rows) > tile_rows for band in self.bands)
+
     @property
     def block_partitions(self) -> int:
         """How many tasks should share the join while its output is packed in blocks."""
@@ -168,7 +174,7 @@ def deal_to_tiles(
     """Both sides, partitioned alike into bounded tiles, and the columns that identify a tile: ``on`` comes first."""
     tile_rows = settings.tile_rows(left.sparkSession)
     tile = []
-    if any(max(band.most_left_rows, band.most_right_rows) > tile_rows for band in fan_out.bands):
+    if fan_out.needs_tiles:
         grids = materialize(
             fan_out.counts.where(F.greatest("left_rows", "right_rows") > tile_rows).select(
                 on,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurerec.functions.features import shared_ranks
+from featurerec.functions.features import KEY_FEATURES, rank_of, shared_ranks
 from featurerec.functions.lists import LIST_LENGTH, order_key
 from featurerec.functions.scoring import STANDARD
 from featurerec.matching.join import FeatureJoin
@@ -15,6 +15,9 @@ from featurerec.operators.ranking import collect_recommendations
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
 
+# Lists up to this length are weighed place by place. Spark compiles that, whereas it interprets a loop over an array.
+_SHORT_LIST = 2 * KEY_FEATURES
+
 
 def explain_lists(lists: DataFrame, movies: DataFrame, feature_names: DataFrame) -> DataFrame:
     """Add ``other_title``, the number of ``shared`` features, and the reason for each entry.
@@ -25,16 +28,26 @@ def explain_lists(lists: DataFrame, movies: DataFrame, feature_names: DataFrame)
     details = movies.select("item_id", "features", "title").distinct()
     with_own = lists.join(details.drop("title"), "item_id")
     pairs = lookup(with_own, details.toDF("other_id", "other_features", "other_title"), "other_id")
-
-    def merit(shared: Column) -> Column:
-        points = STANDARD.points(shared["item_rank"], shared["other_rank"])
-        return F.struct(points, -shared["item_rank"], shared["feature_id"].alias("feature_id"))
-
-    reasoned = pairs.withColumn("ranks", shared_ranks(F.col("features"), F.col("other_features"))).select(
+    own, theirs = F.col("features"), F.col("other_features")
+
+    def merit(feature: Column, item_rank: Column, other_rank: Column) -> Column:
+        points = STANDARD.points(item_rank, other_rank)
+        return F.struct(points.alias("points"), (-item_rank).alias("earliness"), feature.alias("feature_id"))
+
+    def merit_at(index: int) -> Column:
+        feature, rank = F.get(own, index), F.lit(index + 1)
+        counts = F.when(F.array_contains(theirs, feature), rank_of(own, feature) == rank)
+        return F.when(counts, merit(feature, rank, rank_of(theirs, feature)))
+
+    is_short, places = F.array_size(own) <= _SHORT_LIST, range(_SHORT_LIST)
+    looped = F.transform(shared_ranks(own, theirs), lambda one: merit(one.feature_id, one.item_rank, one.other_rank))
+    merits = F.when(is_short, F.array(*map(merit_at, places))).otherwise(looped)
+    filled = sum(F.get("merits", index).isNotNull().cast("int") for index in places)
+    reasoned = pairs.withColumn("merits", merits).select(
         *lists.columns,
         "other_title",
-        F.size("ranks").alias("shared"),
-        F.array_max(F.transform("ranks", merit))["feature_id"].alias("reason_id"),
+        F.when(is_short, filled).otherwise(F.size("merits")).alias("shared"),
+        F.array_max("merits")["feature_id"].alias("reason_id"),
     )
     reasons = feature_names.select("feature_id", "kind", "name").toDF("reason_id", "reason_kind", "reason_name")
     return lookup(reasoned, reasons, "reason_id", "left").select(*reasoned.columns, "reason_kind", "reason_name")

@@ -8,7 +8,7 @@ from featurerec.matching.search import top_matches
 from featurerec.operators.ranking import rank_recommendations
 from featurerec.plans.settings import GATHER_ROWS, TILE_ROWS
 from tests import brute_force
-from tests.support import assert_same_rows, catalog_of, crowded_catalog
+from tests.support import assert_same_rows, catalog_of, crowded_catalog, final_plan
 
 
 @pytest.mark.parametrize(
@@ -27,3 +27,11 @@ def test_repeated_postings_all_count_whatever_the_types_of_the_two_sides(spark):
     offered = postings.union(postings.where("item_id % 37 = 36"))
     join = FeatureJoin(offered.withColumn("feature_id", offered["feature_id"].cast("int")), offered)
     assert_same_rows(top_matches(join, 4), rank_recommendations(join.scores()).where("position <= 4"))
+
+
+def test_tiles_do_not_work_out_the_signatures_again(spark):
+    session = spark.newSession()
+    session.conf.set(TILE_ROWS, 40)
+    plan = final_plan(top_recommendations(catalog_of(session, crowded_catalog()), 4))
+    assert "_signature_0" in plan
+    assert "bit_or" not in plan

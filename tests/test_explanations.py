@@ -1,8 +1,12 @@
 """The reasons shown beside recommendations."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from featurerec import top_recommendations
+from featurerec.recommenders import pages
 from featurerec.recommenders.pages import explain_lists
-from featurerec.sources.tables import FEATURE_NAMES
+from featurerec.sources.tables import FEATURE_NAMES, LISTS_SCHEMA
 from tests import brute_force
 from tests.support import assert_same_rows, catalog_of, crowded_catalog, table
 
@@ -17,3 +21,23 @@ def test_every_shared_feature_counts_without_shipping_every_match(spark, shipped
     found = explain_lists(top_recommendations(movies, 3), movies, table(spark, [], FEATURE_NAMES.schema))
     assert_same_rows(found, wanted)
     assert max(shipped_shares) < 0.7
+
+
+def reasons_for_item_one(spark, catalog):
+    movies = catalog_of(spark, catalog).selectExpr("*", "string(item_id) AS title")
+    lists = table(spark, [(1, other, 0, 1) for other in catalog if other != 1], LISTS_SCHEMA)
+    explained = explain_lists(lists, movies, table(spark, [], FEATURE_NAMES.schema))
+    return explained.select("other_id", "shared", "reason_id")
+
+
+def test_short_lists_are_weighed_without_a_loop(spark, monkeypatch):
+    ranks = "array<struct<feature_id:bigint,item_rank:int,other_rank:int>>"
+    monkeypatch.setattr(pages, "shared_ranks", lambda own, _: F.raise_error(own.cast("string")).cast(ranks))
+    catalog = {1: [7, 8, 7], 2: [9, 7], 3: [7, 8]}
+    assert_same_rows(reasons_for_item_one(spark, catalog), [(2, 1, 7), (3, 2, 8)])
+
+
+@pytest.mark.parametrize("length", [4, 10, 11])
+def test_nulls_and_repeats_count_alike_in_short_and_long_lists(spark, length):
+    catalog = {1: [8, *[None] * (length - 3), 7, 8], 2: [None], 3: [8, None, 8], 4: None, 5: [8, 7, None]}
+    assert_same_rows(reasons_for_item_one(spark, catalog), [(2, 0, None), (3, 1, 8), (4, 0, None), (5, 2, 7)])
