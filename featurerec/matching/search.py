recommend_for_taste_profiles: rank matches in tasks sized by the likes

Symptom: The last ranking sorted every viewer's leading matches in a few tasks that Spark sized by compressed bytes, so each held more as the likes grew.
Evidence: In the tool's event log at ten times sf0.1, the leading matches were shuffled for the anti-join and again for the ranking (3.4 million rows, 43 MB). Nothing spills at that size.
Fix: Matches and exclusions are dealt by viewer once, to a number of tasks that follows the likes and the list length, and are vetoed and ranked there. Very busy viewers stay spread out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1906 -> 1956 s, shuffle 7.87 -> 6.59 GB, spill 0.11 -> 0.00 GB, read 2.15 -> 2.31 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 990 -> 923 MB; at 6 GB of input CPU 8294 -> 7748 s, shuffle 48.68 -> 40.91 GB, spill 6.28 -> 0.85 GB, read 10.68 -> 11.21 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 1820 -> 1485 MB; with hot keys, at 1 GB of input CPU 1804 -> 1939 s, shuffle 6.46 -> 5.79 GB, spill 0.01 -> 0.00 GB, read 1.99 -> 2.89 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 1292 -> 889 MB.

@@ -17,7 +17,7 @@ from featurerec.matching.contenders import contending_matches
 from featurerec.matching.join import FeatureJoin
 from featurerec.matching.shortlist import CUT, shortlist
 from featurerec.plans.scratch import materialize
-from featurerec.plans.skew import top_per_group, top_per_group_except
+from featurerec.plans.skew import Gather, top_per_group, top_per_group_except
 from featurerec.plans.tiles import FanOut
 
 # How far the first shortlist reaches beyond the wanted length, and how fast later ones grow.
@@ -25,10 +25,13 @@ _SLACK = 6
 _GROWTH = 16
 
 
-def top_matches(join: FeatureJoin, length: int = LIST_LENGTH, excluded: DataFrame | None = None) -> DataFrame:
+def top_matches(
+    join: FeatureJoin, length: int = LIST_LENGTH, excluded: DataFrame | None = None, gather: Gather | None = None
+) -> DataFrame:
     """The first ``length`` rows of each asker's list, with the columns of ``join.scores`` and ``position``.
 
     ``excluded`` has the asker's key and the ``other_id`` of entries to take out of the whole lists first.
+    ``gather`` deals the askers to the tasks that do so.
     """
     if length < 1:
         raise ValueError("A list must have room for at least one entry.")
@@ -37,7 +40,7 @@ def top_matches(join: FeatureJoin, length: int = LIST_LENGTH, excluded: DataFram
         if excluded is None:
             return top_per_group(pairs, join.key, list_order(), length)
         real_entries = excluded.withColumn(CUT, F.lit(False))
-        return top_per_group_except(pairs, join.key, list_order(), length, real_entries)
+        return top_per_group_except(pairs, join.key, list_order(), length, real_entries, gather)
 
     def contenders(listable: FeatureJoin) -> DataFrame:
         return listable.sums(contending_matches(listable, length, [join.scorer.terms["score"]]))

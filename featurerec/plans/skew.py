@@ -1,6 +1,6 @@
 """Lookups and top-k selections in which one key may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ _KEY_TAG = "_key_tag"
 _SALT = "_salt"
 _SALTS = 256
 
+Gather = Callable[[DataFrame], DataFrame]
+
 
 def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to ``details``, which has few rows per key.
@@ -44,12 +46,18 @@ def top_per_group(
 
 
 def top_per_group_except(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, excluded: DataFrame
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    excluded: DataFrame,
+    gather: Gather | None = None,
 ) -> DataFrame:
     """Like :func:`top_per_group`, after removing the rows that equal a row of ``excluded`` in its columns.
 
     A group with ``n`` exclusions needs only its first ``limit + n`` rows. Each partition drops the others
-    where they are, which spares the anti-join from shuffling them all.
+    where they are, so they are never shuffled. If ``gather`` deals whole groups to tasks, those tasks both apply
+    the exclusions and rank what is left.
     """
     counts = excluded.groupBy(*group).agg(F.count("*").alias("_exclusions"))
     leading = (
@@ -58,7 +66,12 @@ def top_per_group_except(
         .join(counts, list(group), "left")
         .where(F.col("_place") <= limit + F.zeroifnull("_exclusions"))
     )
-    allowed = leading.join(excluded, excluded.columns, "left_anti").select(*rows.columns)
+    # Unlike an anti-join, a window needs no shuffle of its own once the groups are gathered.
+    vetoes = excluded.dropna().withColumn("_vetoed", F.lit(True))
+    entries = leading.select(*rows.columns).unionByName(vetoes, allowMissingColumns=True)
+    dealt = entries if gather is None else gather(entries)
+    marked = dealt.withColumn("_vetoed", F.bool_or("_vetoed").over(Window.partitionBy(*excluded.columns)))
+    allowed = marked.where(F.col("_vetoed").isNull()).select(*rows.columns)
     return top_per_group(allowed, group, order, limit)
 
 

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from featurerec.plans import settings
 from featurerec.plans.scratch import materialize
-from featurerec.plans.skew import lookup
+from featurerec.plans.skew import Gather, lookup
 
 BLOCK = "block"
 ROWS_PER_TASK = 400_000
 # This many entries of a block are about as much work as one row of their own.
 _ENTRIES_PER_ROW = 16
 
-Gather = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Band:

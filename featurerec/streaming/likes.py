@@ -11,8 +11,8 @@ from featurerec.functions.times import micros, micros_between, utc_date
 from featurerec.operators.catalog import feature_postings, load_catalog
 from featurerec.operators.recommend import top_recommendations
 from featurerec.plans.scratch import materialize
-from featurerec.plans.skew import lookup, top_per_group
-from featurerec.plans.tiles import Gather, per_owner
+from featurerec.plans.skew import Gather, lookup, top_per_group
+from featurerec.plans.tiles import per_owner
 from featurerec.recommenders.viewers import feature_weights, taste_postings, taste_weights
 from featurerec.sources.store import KeyedTable, Table
 from featurerec.sources.tables import LIKES, LISTS_SCHEMA, POSTINGS_SCHEMA

@@ -78,6 +78,14 @@ def test_excluded_rows_make_room_for_later_ones(spark):
     assert_same_rows(top.where("key < 4"), [(0, 2, 1), (0, 6, 2), (3, 3, 1), (3, 53, 2)])
 
 
+@pytest.mark.parametrize("gather", [None, lambda entries: entries.repartition(2, "key")])
+def test_null_exclusions_remove_nothing_and_repeated_rows_stay(spark, gather):
+    entries = table(spark, [(0, None), (0, 1), (0, 1), (0, 2), (0, 2), (0, 3), (None, 1)], "key long, a long")
+    excluded = table(spark, [(0, None), (0, 1), (None, 1), (5, 5)], "key long, a long")
+    top = top_per_group_except(entries, ["key"], ["a"], 3, excluded, gather)
+    assert_same_rows(top, [(0, None, 1), (0, 2, 2), (0, 2, 3), (None, 1, 1)])
+
+
 def test_sequences_carry_values_across_the_chunks_of_a_large_group(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "9")

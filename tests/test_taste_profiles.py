@@ -1,8 +1,13 @@
-"""The size of the tasks that keep taste profiles."""
+"""The size of the tasks that keep and match taste profiles."""
 
+import pytest
+
+from featurerec import feature_postings
 from featurerec.plans import tiles
+from featurerec.plans.settings import GATHER_ROWS
+from featurerec.recommenders.viewers import match_taste_profiles
 from featurerec.streaming import likes
-from tests.support import assert_same_rows, catalog_of
+from tests.support import assert_same_rows, catalog_of, table
 
 
 def test_a_larger_batch_is_summed_by_more_tasks(spark, tmp_path, monkeypatch):
@@ -13,3 +18,21 @@ def test_a_larger_batch_is_summed_by_more_tasks(spark, tmp_path, monkeypatch):
     job.apply(spark.range(200).selectExpr("id div 2 AS viewer_id", "id % 2 AS item_id"), 1)
     assert_same_rows(job.result(), [(viewer, [8, 7], [9, 5]) for viewer in range(100)])
     assert tasks[0] >= 10
+
+
+def test_more_viewers_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 200)
+    postings = feature_postings(catalog_of(spark, {item: [7] for item in range(12)}))
+    found = match_taste_profiles(spark.range(200).selectExpr("id AS viewer_id", "0L AS item_id"), postings)
+    assert_same_rows(found, [(viewer, item, 13, item) for viewer in range(200) for item in range(1, 11)])
+    assert found.rdd.getNumPartitions() >= 10
+
+
+@pytest.mark.parametrize("gather_rows", [1000, 12])
+def test_busy_viewers_and_odd_likes_get_the_same_matches_however_they_are_dealt(spark, gather_rows):
+    session = spark.newSession()
+    session.conf.set(GATHER_ROWS, gather_rows)
+    postings = feature_postings(catalog_of(session, {item: [7] for item in range(5)} | {5: None, 6: [None, 7]}))
+    given = [(1, 0), (1, 0), (1, None), (None, 1), (2, 0), (2, 1), (2, 2), (2, 4), (3, 5), (4, 99)]
+    found = match_taste_profiles(table(session, given, "viewer_id long, item_id long"), postings, 2)
+    assert_same_rows(found, [(1, 1, 13, 1), (1, 2, 13, 2), (2, 3, 13, 1), (2, 6, 12, 2)])
