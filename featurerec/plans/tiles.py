blend_with_co_likes: read each input once and count the traits once

Symptom: The catalog was read and de-duplicated twice, the likes were de-duplicated twice, and the table of features and viewers was scanned in full nine times.
Evidence: In the tool's event log at ten times sf0.1, 29.0 million rows were read for 2.0 million of input. Sizing the two searches alone read 10.4 million.
Fix: The likes share one scan and shuffle, the catalog and the blockbusters' traits are stored once, and one stored count per trait sizes both searches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2034 -> 1814 s, shuffle 9.02 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.64 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 12514 -> 12141 s, shuffle 62.72 -> 56.79 GB, spill 7.73 -> 7.91 GB, read 25.02 -> 14.21 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 1244 -> 942 MB; with hot keys, at 1 GB of input CPU 2909 -> 2783 s, shuffle 13.06 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 578 -> 578 MB.

@@ -42,8 +42,8 @@ class FanOut:
     _exceeded: dict[tuple[int, tuple[str, ...]], bool] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame, on: str) -> "FanOut":
-        """Count both sides by key, in one Spark job."""
+    def measure(cls, left: DataFrame, right: DataFrame, on: str, store: bool = False) -> "FanOut":
+        """Count both sides by key, in one pass. With ``store``, later uses of the counts don't repeat that pass."""
         if left is right:
             sides = left.select(on, F.lit(1).alias("left"), F.lit(1).alias("right"))
         else:
@@ -51,6 +51,10 @@ class FanOut:
                 right.select(on, F.lit(0), F.lit(1))
             )
         counts = sides.groupBy(on).agg(F.sum("left").alias("left_rows"), F.sum("right").alias("right_rows"))
+        return cls._of_counts(left, materialize(counts) if store else counts)
+
+    @classmethod
+    def _of_counts(cls, left: DataFrame, counts: DataFrame) -> "FanOut":
         bands = counts.groupBy(F.ceil(F.log2("right_rows")).alias("band")).agg(
             F.max("left_rows"),
             F.max("right_rows"),
@@ -61,6 +65,10 @@ class FanOut:
         measured = [Band(*map(int, row)) for row in bands.drop("band").collect()]
         return cls(left, counts, sorted(measured, key=lambda band: band.most_right_rows))
 
+    def for_the_rest(self, rest: DataFrame) -> "FanOut":
+        """Where the left rows are some of the right rows, the join with the ``rest`` of those on its left."""
+        return self._of_counts(rest, self.counts.withColumn("left_rows", F.col("right_rows") - F.col("left_rows")))
+
     def up_to(self, right_rows: int) -> "FanOut":
         """The same join without the bands whose keys have more than ``right_rows`` right rows."""
         return FanOut(

@@ -1,5 +1,7 @@
 """Adding audience overlap to the feature score, so that items sharing no feature can still match."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from featurerec.operators.catalog import feature_postings
 from featurerec.plans import settings
 from featurerec.plans.scratch import materialize
 from featurerec.plans.skew import lookup
+from featurerec.plans.tiles import FanOut
 from featurerec.recommenders.viewers import liked_items, with_audience
 
 # The bonus for identical audiences, which equals the score for identical features.
@@ -31,24 +34,35 @@ def blend_with_co_likes(
     def trait(identifier: str, is_viewer: bool) -> Column:
         return F.struct(F.col(identifier).alias("id"), F.lit(is_viewer).alias("is_viewer")).alias("feature_id")
 
-    liked, scorer = materialize(liked_items(likes)), _blended_scorer(full_bonus)
-    audiences = materialize(with_audience(catalog.select("item_id"), liked))
-    as_rank = F.col("audience").cast("int")
-    viewers = lookup(liked, audiences, "item_id").select("item_id", trait("viewer_id", True), as_rank)
-    features = feature_postings(catalog).select("item_id", trait("feature_id", False), "feature_rank")
-    traits = materialize(features.union(viewers))
-
-    # A blockbuster has too many viewers for all its matches to be summed in one task. Once the blockbusters are
-    # stored, Spark sees how few they are, and sets them aside without shuffling the traits.
-    blockbusters = materialize(audiences.where(F.col("audience") > settings.tile_rows(catalog.sparkSession)))
-    best = top_matches(FeatureJoin(lookup(traits, blockbusters, "item_id", "left_anti"), traits, scorer), length)
-    if not blockbusters.isEmpty():
-        spread_out = FeatureJoin(traits, traits, scorer, uneven_askers=True).restricted_to(blockbusters)
-        best = best.unionByName(top_matches(spread_out, length))
+    # Both uses of the likes are in one plan, so they share the scan and the shuffle that drops repeated likes.
+    items = materialize(catalog.select("item_id", "features"))
+    liked = lookup(liked_items(likes), with_audience(items.select("item_id"), likes), "item_id")
+    viewers = liked.select("item_id", trait("viewer_id", True), F.col("audience").cast("int"))
+    features = feature_postings(items).select("item_id", trait("feature_id", False), "feature_rank")
+    best = _top_by_traits(materialize(features.union(viewers)), _blended_scorer(full_bonus), length)
     bonus = F.col("score") - F.col("points")
     return best.select("item_id", "other_id", F.col("points").alias("score"), bonus.alias("bonus"), "position")
 
 
+def _top_by_traits(traits: DataFrame, scorer: Scorer, length: int) -> DataFrame:
+    """Every item's top matches. A blockbuster has too many viewers for all of its matches to be summed in one task."""
+    is_viewer = F.col("feature_id.is_viewer")
+    in_large_audience = is_viewer & (F.col("feature_rank") > settings.tile_rows(traits.sparkSession))
+    # Once the blockbusters are stored, Spark sees how few they are, and sets them aside without shuffling the traits.
+    blockbusters = materialize(traits.where(in_large_audience).select("item_id").distinct())
+    if blockbusters.isEmpty():
+        fan_out = FanOut.measure(traits, traits, "feature_id", store=True)
+        return top_matches(FeatureJoin(traits, traits, scorer, measured=fan_out), length)
+
+    # The filter lets the scan skip the viewers of all other items.
+    spread_out = FeatureJoin(traits.where(~is_viewer | in_large_audience), traits, scorer, uneven_askers=True)
+    large = materialize(spread_out.restricted_to(blockbusters).asking)
+    ordinary = lookup(traits, blockbusters, "item_id", "left_anti")
+    fan_out = FanOut.measure(large, traits, "feature_id", store=True)
+    best = top_matches(FeatureJoin(ordinary, traits, scorer, measured=fan_out.for_the_rest(ordinary)), length)
+    return best.unionByName(top_matches(replace(spread_out, asking=large, measured=fan_out), length))
+
+
 def _blended_scorer(full_bonus: int) -> Scorer:
     def is_viewer(posting: Column) -> Column:
         return posting["feature_id"]["is_viewer"]

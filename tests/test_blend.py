@@ -1,6 +1,9 @@
 """Audience overlap where one item is liked by nearly everyone."""
 
+import pytest
+
 from featurerec.plans.settings import TILE_ROWS
+from featurerec.plans.tiles import FanOut
 from featurerec.recommenders import blend
 from tests.support import assert_same_rows, catalog_of, final_plan, table
 
@@ -15,3 +18,20 @@ def test_blockbusters_are_set_aside_without_shuffling_the_other_items(spark, mon
     wanted = [(0, 1, 0, 5, 1), (1, 2, 13, 0, 1), (1, 0, 0, 5, 2), (2, 1, 13, 0, 1)]
     assert_same_rows(blend.blend_with_co_likes(catalog, likes), wanted)
     assert "hashpartitioning" not in final_plan(joins[0].asking)
+
+
+@pytest.mark.parametrize(("tile_rows", "searches"), [(2, 2), (2048, 1)])
+def test_all_searches_are_sized_by_one_stored_count_of_the_traits(spark, monkeypatch, tile_rows, searches):
+    session, joins, top_matches = spark.newSession(), [], blend.top_matches
+    session.conf.set(TILE_ROWS, tile_rows)
+    monkeypatch.setattr(blend, "top_matches", lambda join, length: joins.append(join) or top_matches(join, length))
+    catalog = catalog_of(session, {0: [7], 1: None, 2: [None, 7], 3: []})
+    odd_likes = [(1, 0), (None, 0), (1, None), (1, 99), (2, 99), (3, 99)]
+    likes = table(session, [(1, 0), (2, 0), (3, 0), (1, 1), *odd_likes], "viewer_id long, item_id long")
+    wanted = [(0, 1, 0, 15, 1), (0, 2, 12, 0, 2), (1, 0, 0, 15, 1), (2, 0, 10, 0, 1)]
+    assert_same_rows(blend.blend_with_co_likes(catalog, likes), wanted)
+
+    assert len(joins) == searches
+    (counted,) = {frozenset(join.fan_out.counts.inputFiles()) for join in joins}
+    assert counted.isdisjoint(joins[0].offered.inputFiles())
+    assert joins[0].fan_out.bands == FanOut.measure(joins[0].asking, joins[0].offered, "feature_id").bands
