@@ -45,11 +45,16 @@ class Visits(StreamJob):
         return complete.withColumn("period", self._period("liked_at"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.likes.append(batch.drop("liked_at"), version)
-        stored = self.visits.read(version - 1, among=batch.select("viewer_id"))
+        new_likes = batch.drop("liked_at")
+        self.likes.append(new_likes, version)
+        # Nothing is stored before the first batch, so its viewers need not be looked up.
+        stored = self.visits.read(version - 1, among=batch.select("viewer_id") if version > 1 else None)
         spans = materialize(self._spans_of_touched_visits(batch, stored))
-        by_visit = spans.groupBy("viewer_id", F.col("visit_start").alias("first_at"))
-        touched = self._described(materialize(by_visit.agg(F.max("last_at").alias("last_at"))))
+        # Every earlier like lies in a stored visit, so only the days of the joined ones are read.
+        earlier_likes = self.likes.read(version - 1, among=self._with_periods(spans.where(~F.col("is_new"))))
+        openings = spans.where(F.col("first_at") == F.col("visit_start"))
+        visits = openings.select(*_VISIT, F.col("visit_end").alias("last_at"))
+        touched = self._described(visits, new_likes.unionByName(earlier_likes))
         absorbed = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("visit_start")))
         removals = absorbed.select(*_VISIT, F.lit(True).alias(REMOVED))
         self.visits.merge(touched.unionByName(removals, allowMissingColumns=True), version)
@@ -61,30 +66,35 @@ class Visits(StreamJob):
     def _period(self, instant: str) -> Column:
         return period_number(F.col(instant), self.gap)
 
+    def _with_periods(self, spans: DataFrame) -> DataFrame:
+        return spans.withColumn("period", F.explode(F.sequence(self._period("first_at"), self._period("last_at"))))
+
     def _spans_of_touched_visits(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new spans of likes and the stored visits that they join, each with its ``visit_start``."""
+        """The new spans of likes and the stored visits that they join, each with ``visit_start, visit_end``."""
         new = batch.groupBy("viewer_id", "period").agg(
             F.min("liked_at").alias("first_at"), F.max("liked_at").alias("last_at"), F.lit(True).alias("is_new")
         )
         spans = new.drop("period").union(stored.select(*_VISIT, "last_at", F.lit(False)))
 
         in_time = Window.partitionBy("viewer_id").orderBy("first_at", "is_new")
+        whole_visit = Window.partitionBy("viewer_id", "visit_start")
         busy_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens_visit = busy_until.isNull() | (micros_between(busy_until, F.col("first_at")) > micros(self.gap))
         return (
             spans.withColumn("opening", F.when(opens_visit, F.col("first_at")))
             .withColumn("visit_start", F.max("opening").over(in_time))
-            .withColumn("is_touched", F.bool_or("is_new").over(Window.partitionBy("viewer_id", "visit_start")))
+            .withColumns(
+                {"visit_end": F.max("last_at").over(whole_visit), "is_touched": F.bool_or("is_new").over(whole_visit)}
+            )
             .where("is_touched")
             .drop("opening", "is_touched")
         )
 
-    def _described(self, visits: DataFrame) -> DataFrame:
-        """Add ``liked`` and ``next_id`` from all stored likes of the given visits."""
-        first, last = self._period("first_at"), self._period("last_at")
-        periods = visits.withColumn("period", F.explode(F.sequence(first, last)))
-        of_those_days = self.likes.read(among=periods)
-        liked = materialize(lookup(of_those_days, periods, ["viewer_id", "period"]).drop("period").distinct())
-        recs = self.recs.read(among=liked.select("item_id"))
+    def _described(self, visits: DataFrame, likes: DataFrame) -> DataFrame:
+        """Each of ``visits`` once, with ``liked`` and ``next_id`` from the ``likes`` that fall in it."""
+        in_visits = lookup(likes, self._with_periods(visits), ["viewer_id", "period"])
+        liked = materialize(in_visits.drop("period").distinct())
+        # A lookup reads its keys twice: to choose the buckets, and to pick their rows.
+        recs = self.recs.read(among=materialize(liked.select("item_id").distinct()))
         suggestions = combine_offers(liked, recs, _VISIT, 1).select(*_VISIT, F.col("other_id").alias("next_id"))
         return liked.groupBy(*_VISIT, "last_at").agg(F.count("*").alias("liked")).join(suggestions, _VISIT, "left")
