@@ -21,9 +21,11 @@ def test_a_larger_batch_is_summed_by_more_tasks(spark, tmp_path, monkeypatch):
 
 
 def test_more_viewers_are_ranked_by_more_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(tiles, "ROWS_PER_TASK", 200)
-    postings = feature_postings(catalog_of(spark, {item: [7] for item in range(12)}))
-    found = match_taste_profiles(spark.range(200).selectExpr("id AS viewer_id", "0L AS item_id"), postings)
+    postings = feature_postings(catalog_of(session, {item: [7] for item in range(12)}))
+    found = match_taste_profiles(session.range(200).selectExpr("id AS viewer_id", "0L AS item_id"), postings)
     assert_same_rows(found, [(viewer, item, 13, item) for viewer in range(200) for item in range(1, 11)])
     assert found.rdd.getNumPartitions() >= 10
 
